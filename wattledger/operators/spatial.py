@@ -1,0 +1,158 @@
+"""Exact neighbour searches that do not compare everything in a crowded place with everything else.
+
+Both take rows of ``id``, ``latitude`` and ``longitude``, with one valid position per id.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattledger.functions.geo import (
+    AXES, chord, chord_of_arc, curve_position, great_circle_km, grid_cell, grid_cells_within, point,
+)
+from wattledger.operators.joins import salted_join
+from wattledger.operators.ranking import top_rows
+from wattledger.workspace import materialize
+
+DISTANCE_DECIMALS = 6
+MAX_DIRECT_COMPARISONS = 4096
+
+# Searches reach this much further, to take in ties at the last decimal and floating-point error.
+_SLACK_KM = 2 * 10.0**-DISTANCE_DECIMALS
+_GRID_STEP = 4
+_CURVE_NEIGHBOURS = 32
+_FINEST_DEPTH = 36
+
+
+def nearest_neighbours(places: DataFrame, count: int, within_km: float) -> DataFrame:
+    """Each ``id`` with up to ``count`` nearest others as ``rank``, ``neighbour`` and ``distance_km``.
+
+    Distances are compared to the millimetre, then ids. Each distinct position first gets a radius
+    that is sure to hold enough neighbours, and searches only that far, on a grid as fine as the
+    radius. The work per position is therefore about the same in a city as in a desert.
+    """
+    located = places.select("id", point("latitude", "longitude").alias("spot"), curve_position("latitude", "longitude").alias("curve"))
+    # Of the ids that share a position only the lowest can be anyone's neighbours. One more than
+    # ``count`` is kept throughout, because an id is not its own neighbour.
+    spots = top_rows(located, ["spot"], ["id"], count + 1).groupBy("spot").agg(
+        F.collect_list("id").alias("ids"), F.min("curve").alias("curve")
+    )
+    spots = _with_search_radius(spots, count, chord_of_arc(within_km))
+    spots = materialize(spots.withColumn("side", F.expr(f"pow({_GRID_STEP}, ceil(log({_GRID_STEP}, 2 * radius)))")), "spots")
+
+    sides_in_use = spots.select(F.collect_set("side")).scalar()
+    seekers = spots.select("spot", "radius", "side", F.explode(grid_cells_within("spot", "radius", "side")).alias("cell"))
+    sought = spots.select(F.col("spot").alias("other"), "ids", F.explode(sides_in_use).alias("side"))
+    candidates = (
+        seekers.join(sought.withColumn("cell", grid_cell("other", "side")), ["side", "cell"])
+        .where(chord("spot", "other") <= F.col("radius"))
+        .select("spot", great_circle_km("spot", "other").alias("distance_km"), F.explode("ids").alias("neighbour"))
+        .where(F.col("distance_km") <= within_km)
+    )
+    nearest = top_rows(candidates, ["spot"], [F.round("distance_km", DISTANCE_DECIMALS), "neighbour"], count + 1).groupBy("spot").agg(
+        F.expr("sort_array(collect_list(struct(rank, neighbour, distance_km))) AS nearest")
+    )
+    return (
+        salted_join(located, nearest, ["spot"], "id")
+        .selectExpr("id", f"posexplode(slice(filter(nearest, near -> near.neighbour != id), 1, {count})) AS (place, near)")
+        .selectExpr("id", "place + 1 AS rank", "near.neighbour", "near.distance_km")
+    )
+
+
+def proximity_edges(places: DataFrame, within_km: float) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the ids just as linking every two within ``within_km`` would.
+
+    The grid is so fine that all of a cell is linked, and each cell becomes a star around its lowest
+    id. Two cells are linked if any two of their points are. That is mostly plain from their bounding
+    boxes or from one point of each; cells in doubt are compared point by point if they are small,
+    and are halved until it is plain if they are not.
+    """
+    reach = chord_of_arc(within_km)
+    side = reach / math.sqrt(3) * 0.999
+    located = materialize(places.select("id", point("latitude", "longitude").alias("spot")), "places")
+
+    def in_cells(depth: int) -> DataFrame:
+        return located.withColumn("cell", grid_cell("spot", f"{side / 2**depth!r}D"))
+
+    cells = materialize(_describe_cells(in_cells(0)), "cells")
+    stars = salted_join(in_cells(0), cells.selectExpr("box.cell", "box.id AS hub"), ["cell"], "id")
+    edges = [stars.selectExpr("id AS a", "hub AS b")]
+
+    pairs = _adjacent_cells(cells, reach)
+    for depth in range(_FINEST_DEPTH + 1):
+        pairs = materialize(_judge_cell_pairs(pairs, within_km, last=depth == _FINEST_DEPTH), "cell-pairs")
+        linked = pairs.where("verdict = 'linked'").select("a", "b").union(
+            _compare_points(pairs.where("verdict = 'small'"), in_cells(depth), within_km)
+        )
+        edges.append(linked)
+        crowded = pairs.where("verdict = 'crowded'")
+        if crowded.isEmpty():
+            break
+        pairs = _halve_cells(crowded.join(linked, ["a", "b"], "left_anti"), _describe_cells(in_cells(depth + 1)))
+    return reduce(DataFrame.union, edges)
+
+
+def _with_search_radius(spots: DataFrame, count: int, reach: float) -> DataFrame:
+    """Add a ``radius`` that holds ``count`` other spots or reaches as far as allowed.
+
+    Any ``count`` spots give a valid radius; taking those nearby on the curve makes it a tight one.
+    """
+    width, slack, axes = max(_CURVE_NEIGHBOURS, count), _SLACK_KM, AXES
+
+    def add_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.column_stack([batch["spot"].field(axis).to_numpy() for axis in axes])
+            gaps = np.full((2 * width, len(points)), np.inf)
+            for step in range(1, min(width, len(points) - 1) + 1):
+                gaps[step - 1, step:] = gaps[-step, :-step] = np.linalg.norm(points[step:] - points[:-step], axis=1)
+            enough = np.partition(gaps, count - 1, axis=0)[count - 1]
+            yield batch.append_column("radius", pa.array(np.minimum(enough, reach) + slack))
+
+    along_curve = spots.repartitionByRange("curve").sortWithinPartitions("curve")
+    return along_curve.mapInArrow(add_radius, spots.withColumn("radius", F.lit(None).cast("double")).schema)
+
+
+def _describe_cells(points: DataFrame) -> DataFrame:
+    """One ``box`` per cell: its lowest id with that id's spot, its number of distinct spots and their extent."""
+    spots = points.groupBy("cell", "spot").agg(F.min("id").alias("id"))
+    low, high = (", ".join(f"{extreme}(spot.{axis}) AS {axis}" for axis in AXES) for extreme in ("min", "max"))
+    return spots.groupBy("cell").agg(F.expr(
+        f"struct(cell, min(id) AS id, min_by(spot, id) AS spot, count(*) AS spots, struct({low}) AS low, struct({high}) AS high) AS box"
+    )).select("box")
+
+
+def _adjacent_cells(cells: DataFrame, reach: float) -> DataFrame:
+    """The pairs of boxes that may be linked. A block of the coarse grid used to find them has a fixed number of cells."""
+    # Each box's own spot is within one reach of all its points, so linked boxes' spots are within three.
+    radius = f"{3 * reach + _SLACK_KM!r}D"
+    block = f"2 * {radius}"
+    ones = cells.select(F.col("box").alias("one"), F.explode(grid_cells_within("box.spot", radius, block)).alias("block"))
+    others = cells.select(F.col("box").alias("other"), grid_cell("box.spot", block).alias("block"))
+    return ones.join(others, "block").where("one.id < other.id").selectExpr("one.id AS a", "other.id AS b", "one", "other")
+
+
+def _judge_cell_pairs(pairs: DataFrame, within_km: float, last: bool) -> DataFrame:
+    gaps = (f"pow(greatest(one.low.{axis} - other.high.{axis}, other.low.{axis} - one.high.{axis}, 0), 2)" for axis in AXES)
+    small = F.lit(last) | F.expr(f"double(one.spots) * other.spots <= {MAX_DIRECT_COMPARISONS}")
+    verdict = F.when(great_circle_km("one.spot", "other.spot") <= within_km, "linked").when(small, "small").otherwise("crowded")
+    return pairs.where(F.expr(f"sqrt({' + '.join(gaps)})") <= chord_of_arc(within_km) * (1 + 1e-9)).withColumn("verdict", verdict)
+
+
+def _compare_points(pairs: DataFrame, points: DataFrame, within_km: float) -> DataFrame:
+    spots = points.select("cell", "spot").distinct()
+    for end in ("one", "other"):
+        pairs = pairs.join(spots.toDF(f"{end}_cell", f"{end}_spot"), F.expr(f"{end}.cell = {end}_cell"))
+    return pairs.where(great_circle_km("one_spot", "other_spot") <= within_km).select("a", "b").distinct()
+
+
+def _halve_cells(pairs: DataFrame, halves: DataFrame) -> DataFrame:
+    parent = ", ".join(f"shiftright(box.cell.{axis}, 1) AS {axis}" for axis in AXES)
+    for end in ("one", "other"):
+        children = halves.selectExpr(f"struct({parent}) AS parent", f"box AS {end}")
+        pairs = pairs.withColumn("parent", F.col(f"{end}.cell")).drop(end).join(children, "parent").drop("parent")
+    return pairs

@@ -19,6 +19,7 @@ from wattledger.operators.ranking import number_rows
 from wattledger.operators.reshape import crowded_keys, family_cells, mean_of_distinct, stack_families, unpack_months
 from wattledger.plans.production.releases import current_rows, load_current_rows
 from wattledger.sinks.tables import publish_table
+from wattledger.sources.locations import read_lookup
 from wattledger.sources.tables import read_table
 from wattledger.workspace import new_folder
 
@@ -137,8 +138,8 @@ def busiest_plant(reports: DataFrame) -> int | None:
 
 
 def load_code_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code book of a data folder."""
-    return build_code_book(*(read_table(spark, data_dir, name) for name in ("energy_codes", "mover_codes", "mer_codes")))
+    """The code book of a folder that holds the code lists as tables or as raw files."""
+    return build_code_book(*(read_lookup(spark, data_dir, name) for name in ("energy_codes", "mover_codes", "mer_codes")))
 
 
 def load_series(spark: SparkSession, data_dir: str, metrics: Sequence[Metric] = METRICS) -> DataFrame:
