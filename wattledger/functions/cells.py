@@ -1,29 +1,27 @@
 """Typed values from text cells. Text that is not what it should be gives null, never an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import as_column
 from wattledger.layouts import FIRST_YEAR, LAST_YEAR, MISSING_MARKERS, PLACEHOLDER
 
 _NUMERAL = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_SHORT_NUMERAL = r"^-?+[0-9]{1,18}+\.?+[0-9]*+\z"
 _INTEGER = r"^ *+[+-]?+[0-9]++(?:\.0*+)?+ *+\z"
 
 
-def as_column(column: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def number(cell: Column | str) -> Column:
     """The value of a finite decimal numeral, outer spaces aside. Minus zero reads as zero.
 
     A plain cast would also accept ``NaN``, ``Infinity`` and ``12d``, and costs an exception for every
-    cell that it rejects. Short numerals, which nearly all cells are, skip the test for overflow.
+    cell that it rejects.
     """
     text = as_column(cell)
-    value = text.try_cast("double") + 0.0
-    return F.when(text.rlike(_SHORT_NUMERAL) | (text.rlike(_NUMERAL) & (F.abs(value) < float("inf"))), value)
+    # The remainder leaves a finite value as it is, and is NaN for a numeral such as 1e999.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_NUMERAL), finite + 0.0)
 
 
 def whole_number(cell: Column | str) -> Column:
@@ -66,6 +64,5 @@ def null_if_missing(cell: Column | str) -> Column:
 
 
 def _whole_between(cell: Column | str, lowest: int, highest: int) -> Column:
-    text = as_column(cell)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMERAL) & value.between(lowest, highest) & (value % 1 == 0), value.try_cast("int"))
+    value = number(cell)
+    return F.when(value.between(lowest, highest) & (value % 1 == 0), value.cast("int"))

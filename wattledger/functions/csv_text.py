@@ -7,7 +7,7 @@ folders in which every file has its own.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.cells import as_column
+from wattledger.functions.columns import as_column
 
 # A quote is special only at the start of a field. Possessive loops keep long fields off the stack.
 _QUOTED = r'(?:[^"]++|"")*+'

@@ -3,14 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.cells import as_column
+from wattledger.functions.columns import as_column
 from wattledger.layouts import MONTH_NAMES, MONTHS, REGISTER_ROUTES
 
 LOCK_MARK = "~$"
 
-_REPORT_NAME = r"^(?i:{months})_generator(?:19[0-9][0-9]|20[0-9][0-9]|2100)\z".format(
-    months="|".join(MONTH_NAMES + MONTHS)
-)
+_REPORT_NAME = r"^[A-Za-z]++_generator(?:19[0-9][0-9]|20[0-9][0-9]|2100)\z"
 
 
 def base_name(path: Column | str) -> Column:
@@ -29,8 +27,9 @@ def report_date(file: Column | str) -> Column:
     The month may be written in full or in three letters, in any case.
     """
     stem = F.substring_index(base_name(file), ".", 1)
-    month = F.find_in_set(F.upper(F.substring(stem, 1, 3)), F.lit(",".join(MONTHS)))
-    return F.when(stem.rlike(_REPORT_NAME), F.make_date(F.substring(stem, -4, 4).try_cast("int"), month, F.lit(1)))
+    spelling = F.find_in_set(F.upper(F.substring_index(stem, "_", 1)), F.lit(",".join(MONTH_NAMES + MONTHS)))
+    year = F.substring_index(stem, "_generator", -1).try_cast("int")
+    return F.when((spelling > 0) & stem.rlike(_REPORT_NAME), F.make_date(year, (spelling - 1) % 12 + 1, F.lit(1)))
 
 
 def life_stage(file: Column | str) -> Column:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.layouts import ELECTRIC_FUEL, NET_GENERATION
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.ranking import exact_medians
-from wattledger.plans.production.releases import load_current_rows
-from wattledger.plans.production.series import load_code_book, series_years
+from wattledger.plans.production.series import load_series_inputs, series_years
 from wattledger.workspace import materialize
 
 FEWEST_MONTHS_FOR_CURVE = 12
@@ -59,5 +58,4 @@ def fuel_use_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    reports, code_book = load_current_rows(spark, data_dir), load_code_book(spark, data_dir)
-    return pair_fuel_with_output(series_years(reports, code_book, [NET_GENERATION, ELECTRIC_FUEL]))
+    return pair_fuel_with_output(series_years(*load_series_inputs(spark, data_dir), [NET_GENERATION, ELECTRIC_FUEL]))

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import computed_once
 from wattledger.functions.filenames import life_stage, report_date
 from wattledger.operators.joins import join_summary, salted, salts_in_use
 from wattledger.operators.ranking import last_row
@@ -26,14 +27,17 @@ HALF_YEARS = (date(2024, 1, 1), date(2024, 7, 1), date(2025, 1, 1), date(2025, 7
 
 def dated_reports(snapshots: DataFrame) -> DataFrame:
     """The rows with a plant id, a plant name and a ``report_date``; ``stage`` and ``capacity_mw`` are added."""
-    return snapshots.withColumns({
-        "report_date": report_date("file"), "stage": life_stage("file"), "capacity_mw": F.col("nameplate_capacity_mw"),
-    }).where("plant_id IS NOT NULL AND plant_name IS NOT NULL AND report_date IS NOT NULL")
+    return (
+        snapshots.withColumn("report_date", computed_once(report_date("file")))
+        .where("plant_id IS NOT NULL AND plant_name IS NOT NULL AND report_date IS NOT NULL")
+        .withColumns({"stage": life_stage("file"), "capacity_mw": F.col("nameplate_capacity_mw")})
+    )
 
 
 def undated_files(snapshots: DataFrame) -> DataFrame:
     """Each ``file`` whose name gives no report date, with the number of ``rows`` that are lost with it."""
-    return snapshots.where(report_date("file").isNull()).groupBy("file").agg(F.count("*").alias("rows"))
+    files = snapshots.groupBy("file").agg(F.count("*").alias("rows"))
+    return files.withColumn("month", computed_once(report_date("file"))).where("month IS NULL").drop("month")
 
 
 def with_plant_year(generators: DataFrame, reports: DataFrame, *keys: str) -> DataFrame:

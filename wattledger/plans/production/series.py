@@ -18,9 +18,10 @@ from wattledger.operators.lookups import CODE_COLUMNS, build_code_book, decode_p
 from wattledger.operators.ranking import number_rows
 from wattledger.operators.reshape import crowded_keys, family_cells, mean_of_distinct, stack_families, unpack_months
 from wattledger.plans.production.releases import current_rows, load_current_rows
+from wattledger.session import side_by_side
 from wattledger.sinks.tables import publish_table
 from wattledger.sources.locations import read_lookup
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import read_table, use_all_cores
 from wattledger.workspace import new_folder
 
 SENSOR = ["plant_id", "sensor_name"]
@@ -47,7 +48,7 @@ def sensor_year_rows(
 
     A row is dropped unless all three of its codes decode. ``parts`` holds the pieces of the name.
     """
-    decoded = decode_production_codes(usable_rows(reports), code_book).where(
+    decoded = decode_production_codes(usable_rows(use_all_cores(reports)), code_book).where(
         "fuel IS NOT NULL AND mover IS NOT NULL AND mer IS NOT NULL"
     )
     wordings = {metric.family: metric.wording for metric in metrics}
@@ -81,14 +82,17 @@ def count_unreadable_cells(reports: DataFrame) -> DataFrame:
     """Per file, the cells of the published metrics that hold text other than a number or the placeholder."""
     cells = F.concat(*(family_cells(metric.family) for metric in METRICS))
     unreadable = F.size(F.filter(cells, lambda cell: is_filled(cell) & number(cell).isNull()))
-    return usable_rows(reports).groupBy("file").agg(F.sum(unreadable).alias("unreadable_cells"))
+    return usable_rows(use_all_cores(reports)).groupBy("file").agg(F.sum(unreadable).alias("unreadable_cells"))
 
 
 def publish_series(reports: DataFrame, code_book: DataFrame, output_dir: str) -> DataFrame:
-    """Write the tables ``monthly_series`` and ``unreadable_cells`` from all loaded reports; return the first."""
-    current = current_rows(reports)
-    publish_table(count_unreadable_cells(current), output_dir, "unreadable_cells")
-    return publish_table(build_series(current, code_book).select(*SERIES_COLUMNS), output_dir, "monthly_series")
+    """Write the tables ``monthly_series`` and ``unreadable_cells`` from current rows, and return the first."""
+    series, _ = side_by_side(
+        reports.sparkSession,
+        lambda: publish_table(build_series(reports, code_book).select(*SERIES_COLUMNS), output_dir, "monthly_series"),
+        lambda: publish_table(count_unreadable_cells(reports), output_dir, "unreadable_cells"),
+    )
+    return series
 
 
 def unpivot_readings(reports: DataFrame) -> DataFrame:
@@ -142,9 +146,14 @@ def load_code_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_code_book(*(read_lookup(spark, data_dir, name) for name in ("energy_codes", "mover_codes", "mer_codes")))
 
 
+def load_series_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The current rows and the code book of a data folder."""
+    return side_by_side(spark, lambda: load_current_rows(spark, data_dir), lambda: load_code_book(spark, data_dir))
+
+
 def load_series(spark: SparkSession, data_dir: str, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """The current series of a data folder, with the parts of each sensor name."""
-    return build_series(load_current_rows(spark, data_dir), load_code_book(spark, data_dir), metrics)
+    return build_series(*load_series_inputs(spark, data_dir), metrics)
 
 
 def load_generation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +168,7 @@ def load_plant_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn wide yearly production reports into each plant's named monthly series."""
-    reports = read_table(spark, data_dir, "production_reports")
-    return publish_series(reports, load_code_book(spark, data_dir), output_dir or new_folder(spark, "series"))
+    return publish_series(*load_series_inputs(spark, data_dir), output_dir or new_folder(spark, "series"))
 
 
 def monthly_readings(spark: SparkSession, data_dir: str) -> DataFrame:

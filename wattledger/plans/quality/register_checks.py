@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import computed_once
 from wattledger.functions.filenames import report_date
 from wattledger.functions.months import is_left_open, months_from
 from wattledger.operators.joins import broadcast_if_small
@@ -10,17 +11,18 @@ from wattledger.operators.ranking import last_row
 from wattledger.plans.inventory.master import SERVICE_MONTHS, USABLE_POSITION, with_service_months
 from wattledger.plans.inventory.publication import build_inventory
 from wattledger.plans.inventory.reports import GENERATOR, REPORT_ORDER, dated_reports, with_plant_year
+from wattledger.session import side_by_side
 from wattledger.sinks.tables import publish_table
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import read_table, use_all_cores
 from wattledger.workspace import new_folder
 
 
 def check_records(snapshots: DataFrame, energy_codes: DataFrame, state_names: DataFrame) -> DataFrame:
-    """Add to each snapshot row the names of the rules it breaks, as ``broken_rules``."""
+    """Add to each snapshot row its ``broken_rules``: their names separated by commas, or empty text."""
     states = state_names.selectExpr("explode(array(raw_state, standard_state)) AS plant_state", "true AS known_state")
     sources = energy_codes.selectExpr("code AS energy_source_code", "true AS known_source")
     records = (
-        with_service_months(snapshots)
+        with_service_months(use_all_cores(snapshots))
         .join(broadcast_if_small(states.distinct()), "plant_state", "left")
         .join(broadcast_if_small(sources.distinct()), "energy_source_code", "left")
     )
@@ -35,16 +37,20 @@ def check_records(snapshots: DataFrame, energy_codes: DataFrame, state_names: Da
         "bad_month": F.greatest(*bad_months),
         "retired_before_start": F.expr("retire_on < online_on"),
     }
-    broken = F.array_compact(F.array(*(F.when(breach, name) for name, breach in rules.items())))
-    return records.select(*snapshots.columns, broken.alias("broken_rules"))
+    broken = F.concat_ws(",", *(F.when(breach, name) for name, breach in rules.items()))
+    return records.select(*snapshots.columns, computed_once(broken).alias("broken_rules"))
 
 
 def quarantine_records(snapshots: DataFrame, energy_codes: DataFrame, state_names: DataFrame, output_dir: str) -> DataFrame:
     """Write each record once to the table ``clean`` or ``quarantine``; return a row per record and broken rule."""
     checked = check_records(snapshots, energy_codes, state_names)
-    publish_table(checked.where("size(broken_rules) = 0").drop("broken_rules").distinct(), output_dir, "clean")
-    quarantine = publish_table(checked.where("size(broken_rules) > 0").distinct(), output_dir, "quarantine")
-    return quarantine.selectExpr("record_id", "explode(broken_rules) AS rule", "file")
+    clean, broken = checked.where("broken_rules = ''").drop("broken_rules"), checked.where("broken_rules != ''")
+    quarantine, _ = side_by_side(
+        snapshots.sparkSession,
+        lambda: publish_table(broken.distinct(), output_dir, "quarantine"),
+        lambda: publish_table(clean.distinct(), output_dir, "clean"),
+    )
+    return quarantine.selectExpr("record_id", "explode(split(broken_rules, ',')) AS rule", "file")
 
 
 def find_key_conflicts(inventory: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.cells import number
+from wattledger.functions.columns import computed_once
 from wattledger.layouts import ANNUAL_TOTALS, FAMILIES, PLACEHOLDER
 from wattledger.operators.lookups import CODE_COLUMNS
 from wattledger.operators.reshape import stack_families
 from wattledger.plans.production.releases import load_current_rows
-from wattledger.plans.production.series import load_code_book
-from wattledger.sources.tables import read_table
+from wattledger.plans.production.series import load_series_inputs
+from wattledger.sources.tables import read_table, use_all_cores
 
 # Twelve months, each stated to the nearest whole unit, can be this far from their exact total.
 TOTAL_TOLERANCE = 6
@@ -36,26 +37,32 @@ def profile_cells(reports: DataFrame) -> DataFrame:
 def reconcile_totals(reports: DataFrame) -> DataFrame:
     """The records and families whose months miss the stated annual total by more than the tolerance.
 
-    The sums are taken in decimals, so a difference of exactly the tolerance passes. Figures beyond
-    nineteen digits are compared as doubles.
+    Doubles clear the rows that plainly agree. The rest are judged in decimals, so that a difference
+    of exactly the tolerance passes; only figures beyond nineteen digits are left to the doubles.
     """
+    record = ["record_id", "plant_id", "file"]
     families = dict(zip(ANNUAL_TOTALS, ANNUAL_TOTALS))
-    stacked = stack_families(reports, families, "family", ["record_id", "plant_id", "file", *ANNUAL_TOTALS.values()])
     total_of_family = " ".join(f"WHEN '{family}' THEN {column}" for family, column in ANNUAL_TOTALS.items())
-    figures = stacked.select(
-        "record_id", "family", "plant_id", "file",
-        F.expr(f"CASE family {total_of_family} END").alias("total"),
-        F.filter("cells", lambda cell: number(cell).isNotNull()).alias("cells"),
+    figures = (
+        stack_families(use_all_cores(reports), families, "family", [*record, *ANNUAL_TOTALS.values()])
+        .withColumn("total", F.expr(f"CASE family {total_of_family} END"))
+        .withColumn("stated_total", computed_once(number("total")))
+        .withColumn("numbers", computed_once(F.array_compact(F.transform("cells", number))))
+        .withColumn("month_sum", F.expr("aggregate(numbers, 0D, (so_far, value) -> so_far + value)"))
+    )
+    gap = F.expr("abs(month_sum - stated_total)")
+    float_error = F.expr("1e-12 * aggregate(numbers, abs(stated_total), (so_far, value) -> so_far + abs(value))")
+    exact_sum = _exact_sum(F.filter("cells", lambda cell: number(cell).isNotNull()))
+    return (
+        figures.where(gap + float_error >= TOTAL_TOLERANCE)
+        .withColumn("exact_sum", computed_once(exact_sum))
+        .where(F.coalesce(F.expr(f"abs(exact_sum - try_cast(total AS {_EXACT}))") > TOTAL_TOLERANCE, gap > TOTAL_TOLERANCE))
+        .selectExpr(
+            "record_id", "family", "plant_id", "file", "size(numbers) AS months",
+            "coalesce(double(exact_sum), month_sum) AS month_sum", "stated_total",
+        )
+        .distinct()
     )
-    month_sum, stated_total = _sum_as("double"), number("total")
-    exact_gap = F.when(stated_total.isNotNull(), _sum_as(_EXACT) - F.col("total").try_cast(_EXACT))
-    beyond = F.coalesce(F.abs(exact_gap) > TOTAL_TOLERANCE, F.abs(month_sum - stated_total) > TOTAL_TOLERANCE)
-    return figures.where(beyond).select(
-        "record_id", "family", "plant_id", "file",
-        F.size("cells").alias("months"),
-        F.coalesce(_sum_as(_EXACT).cast("double"), month_sum).alias("month_sum"),
-        stated_total.alias("stated_total"),
-    ).distinct()
 
 
 def find_unmatched_codes(reports: DataFrame, code_book: DataFrame) -> DataFrame:
@@ -88,11 +95,8 @@ def annual_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes that fail to decode and so silently cost series rows."""
-    return find_unmatched_codes(load_current_rows(spark, data_dir), load_code_book(spark, data_dir))
-
+    return find_unmatched_codes(*load_series_inputs(spark, data_dir))
 
-def _sum_as(numeric_type: str) -> Column:
-    def add(total: Column, cell: Column) -> Column:
-        return F.try_add(total, cell.try_cast(numeric_type)).try_cast(numeric_type)
 
-    return F.aggregate("cells", F.lit(0).cast(numeric_type), add)
+def _exact_sum(numerals: Column) -> Column:
+    return F.aggregate(numerals, F.lit(0).cast(_EXACT), lambda so_far, text: (so_far + text.try_cast(_EXACT)).try_cast(_EXACT))

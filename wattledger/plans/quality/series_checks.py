@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.cells import number, valid_year
 from wattledger.layouts import METRICS
-from wattledger.operators.joins import broadcast_if_small
+from wattledger.operators.joins import broadcast_if_small, with_group_totals
 from wattledger.operators.reshape import crowded_keys, family_cells, mean_of_distinct, unpack_months
 from wattledger.plans.inventory.master import load_generators
 from wattledger.plans.production.export import reporting_plants
 from wattledger.plans.production.refresh import SMALLEST_REVISION
-from wattledger.plans.production.releases import file_years, judge_files, load_current_rows, superseded_files
+from wattledger.plans.production.releases import file_years, judge_files, superseded_files
 from wattledger.plans.production.series import (
-    SENSOR, SERIES_KEY, load_code_book, load_series, sensor_year_rows, series_years, usable_rows,
+    SENSOR, SERIES_KEY, load_code_book, load_series, load_series_inputs, sensor_year_rows, series_years, usable_rows,
 )
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import read_table, use_all_cores
 
 
 def find_collisions(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     """The series values that are the mean of differing readings, and whether one file disagrees with itself."""
-    readings = unpack_months(sensor_year_rows(reports, code_book, keep=["record_id", "file"]).drop("parts").distinct())
+    records = sensor_year_rows(reports, code_book, keep=["record_id", "file"]).drop("parts").distinct()
+    # Most years of a sensor rest on a single record, and need not be unpacked.
+    shared = with_group_totals(records, [*SENSOR, "year"], "record_id", records=F.count("*")).where("records > 1")
     # A file disagrees with itself exactly if there are more pairs of file and value than files.
-    pairs = readings.groupBy(*SERIES_KEY, "file", "value").count()
+    pairs = unpack_months(shared).groupBy(*SERIES_KEY, "file", "value").count()
     collisions = pairs.groupBy(*SERIES_KEY).agg(
         F.expr("avg(DISTINCT value) AS mean"),
         F.expr("sum(count) AS readings"),
@@ -66,7 +68,7 @@ def explain_exports(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     tallies = [
         reports.join(superseded.selectExpr("file", "0 AS current_records"), "file", "left")
         .selectExpr("plant_id", "record_id", "1 AS records", "coalesce(current_records, 1) AS current_records").distinct(),
-        usable_rows(current).select("plant_id", "record_id", readings.alias("readings")).distinct(),
+        usable_rows(use_all_cores(current)).select("plant_id", "record_id", readings.alias("readings")).distinct(),
         series_years(current, code_book).selectExpr("plant_id", "size(array_compact(numbers)) AS series_rows"),
         reporting_plants(current).selectExpr("plant_id", "1 AS files"),
     ]
@@ -103,7 +105,7 @@ def compare_coverage(generators: DataFrame, series: DataFrame) -> DataFrame:
 
 def series_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a published value is an average of conflicting readings."""
-    return find_collisions(load_current_rows(spark, data_dir), load_code_book(spark, data_dir))
+    return find_collisions(*load_series_inputs(spark, data_dir))
 
 
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

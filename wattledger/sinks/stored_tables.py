@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattledger.operators.ranking import last_row
@@ -48,7 +49,7 @@ class AppendTable:
             if delivery > after and (through is None or delivery <= through)
         ]
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.createDataFrame(to_arrow_schema(self.schema).empty_table(), self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folders(self) -> dict[int, str]:

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.csv_text import split_fields, split_records
+from wattledger.session import setting
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_plant_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,10 +27,12 @@ def read_plant_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_cells(spark: SparkSession, folder: str) -> DataFrame:
-    # Files are read whole because a quoted sensor name may span lines. Data lines are never quoted.
+    # Left to itself, Spark would list the plants' folders with a task for each.
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        # Files are read whole because a quoted sensor name may span lines. Data lines are never quoted.
+        files = spark.read.schema("value string, plant_id bigint").text(folder, wholetext=True)
     return (
-        spark.read.schema("value string, plant_id bigint").text(folder, wholetext=True)
-        .select("plant_id", split_records("value").alias("lines"))
+        files.select("plant_id", split_records("value").alias("lines"))
         .withColumn("header", split_fields(F.get("lines", 0)))
         .selectExpr("plant_id", "header", "posexplode_outer(lines) AS (line_no, line)")
         .withColumn("cells", F.expr("IF(line_no = 0, header, split(line, ','))"))

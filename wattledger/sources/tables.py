@@ -10,6 +10,9 @@ SHEET_ROWS_SCHEMA = (
     "path string, sheet_index int, sheet_name string, row_index bigint, cells array<string>, error string"
 )
 
+_WORTH_DEALING_BYTES = 256 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def _loaded_rows_schema(fields: Iterable[Field]) -> str:
     columns = ", ".join(f"{field.name} {field.type}" for field in fields)
@@ -41,10 +44,13 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row.
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that come from too few files to keep every core busy, ahead of costly work per row.
 
-    A table large enough to keep every core busy is not shuffled.
+    Parquet is split by row group, so a modest file is read by one task. Large tables are not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if _WORTH_DEALING_BYTES < size < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(min(cores, size // _WORTH_DEALING_BYTES + 1))
+    return rows

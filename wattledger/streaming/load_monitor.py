@@ -30,10 +30,10 @@ class LoadMonitor:
         """Note a delivery's records and recount their days."""
         self.records.append(flag_records(snapshots).sortWithinPartitions("load_day"), delivery)
         uncounted = self.records.read(after=self.days.last_delivery())
-        days = [row.load_day for row in uncounted.select("load_day").distinct().collect()]
+        days = [f"DATE '{row.load_day}'" for row in uncounted.select("load_day").distinct().collect()]
 
         def scope(table: DataFrame) -> DataFrame:
-            return table.where(F.col("load_day").isin(days))
+            return table.where(f"load_day IN ({', '.join(days) or 'NULL'})")
 
         self.days.merge(count_by_day(scope(self.records.read())), delivery, scope)
 
