@@ -41,7 +41,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     expected = connect(data_dir).sql(statement(name))
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {list(zip(expected.columns, types))}"
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "the input has no case that this statement reports"
+    assert_same_rows(result, rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; once the rows have been collected, the plan that really ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
 from wattledger.session import local_session
 
 
@@ -21,17 +22,26 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """A folder of ordinary tables, and one with extra nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("the tables with extra nulls and repeats are not installed")
-    return str(folder)
+@pytest.fixture(scope="session")
+def data_dir(data_root) -> str:
+    """A small folder of ordinary tables."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir(data_root) -> str:
+    """A folder with enough rows to judge models and estimates by."""
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A folder of made-up tables full of rare cases."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture
-def settings(spark):
+def session_settings(spark):
     """Change session settings for one test."""
     earlier = {}
 

@@ -116,6 +116,9 @@ def month_columns(family: str) -> list[str]:
     return [f"{family}_{month.lower()}" for month in MONTHS]
 
 
+METRIC_COLUMNS = tuple(column for metric in METRICS for column in month_columns(metric.family))
+
+
 def production_header(name: str) -> str:
     """The standard production header that a column name stands for."""
     return name.replace("_", " ").upper()

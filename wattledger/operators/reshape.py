@@ -25,9 +25,14 @@ _MEAN_OF_DISTINCT_PER_MONTH = """
 """
 
 
+def cell_array(columns: Sequence[str]) -> Column:
+    """The named columns as one array."""
+    return F.expr(f"array({', '.join(columns)})")
+
+
 def family_cells(family: str) -> Column:
     """The twelve month cells of a column family, as an array."""
-    return F.expr(f"array({', '.join(month_columns(family))})")
+    return cell_array(month_columns(family))
 
 
 def stack_families(wide: DataFrame, families: Mapping[str, str], label: str, keep: Sequence[Column | str]) -> DataFrame:
@@ -62,18 +67,13 @@ def mean_of_distinct(year_rows: DataFrame, keys: Sequence[str], crowded: DataFra
     first reduced to one row in a way that spreads them by value, so no gathered group is unbounded.
     """
     group = [*keys, "year"]
-    others = [F.min(column).alias(column) for column in year_rows.columns if column not in (*group, "numbers")]
+    labels = [column for column in year_rows.columns if column not in (*group, "numbers")]
     if crowded is not None:
-        reduced = (
-            year_rows.join(crowded, crowded.columns, "left_semi")
-            .selectExpr("*", "posexplode(numbers) AS (month, value)").drop("numbers")
-            .distinct()
-            .groupBy(*group).agg(_monthly_means().alias("numbers"), *others)
-        )
+        reduced = _mean_spread_by_value(year_rows.join(crowded, crowded.columns, "left_semi"), group, labels)
         year_rows = year_rows.join(crowded, crowded.columns, "left_anti").unionByName(reduced)
     return (
         year_rows.repartition(*keys)
-        .groupBy(*group).agg(F.collect_list("numbers").alias("gathered"), *others)
+        .groupBy(*group).agg(F.collect_list("numbers").alias("gathered"), *_least(labels))
         .withColumn("numbers", F.expr(_MEAN_OF_DISTINCT_PER_MONTH))
         .drop("gathered")
     )
@@ -84,5 +84,14 @@ def pivot_sensors(series: DataFrame, sensors: Sequence[str]) -> DataFrame:
     return series.groupBy("plant_id", "measured_on").pivot("sensor_name", list(sensors)).agg(F.max("value"))
 
 
-def _monthly_means() -> Column:
-    return F.expr(f"array({', '.join(f'avg(IF(month = {month}, value, NULL))' for month in range(12))})")
+def _mean_spread_by_value(year_rows: DataFrame, group: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    # The labels ride on a thirteenth month without a value, so they cannot make equal values distinct.
+    months = year_rows.selectExpr("*", "posexplode(array_append(numbers, NULL)) AS (month, value)").selectExpr(
+        *group, "month", "value", *(f"IF(month = 12, {label}, NULL) AS {label}" for label in labels)
+    )
+    means = F.array(*(F.expr(f"avg(IF(month = {month}, value, NULL))") for month in range(12)))
+    return months.distinct().groupBy(*group).agg(means.alias("numbers"), *_least(labels))
+
+
+def _least(columns: Sequence[str]) -> list[Column]:
+    return [F.min(column).alias(column) for column in columns]

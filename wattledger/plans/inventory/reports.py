@@ -18,7 +18,7 @@ from wattledger.operators.joins import join_summary, salted, salts_in_use
 from wattledger.operators.ranking import last_row
 from wattledger.sinks.tables import publish_table
 from wattledger.sources.tables import read_table
-from wattledger.workspace import new_folder
+from wattledger.workspace import materialize, new_folder
 
 GENERATOR = ["plant_id", "generator_id"]
 REPORT_ORDER = ["report_date", "record_id"]
@@ -67,7 +67,9 @@ def latest_reports(snapshots: DataFrame) -> DataFrame:
     """All of each generator's rows at its latest report date: ties and repeated rows stay."""
     reports = dated_reports(snapshots)
     last_dates = reports.where("generator_id IS NOT NULL").groupBy(*GENERATOR).agg(F.max("report_date").alias("report_date"))
-    return reports.join(with_plant_year(last_dates, reports).where("in_plant_year"), [*GENERATOR, "report_date"], "left_semi")
+    # Stored, the keys have a known size: Spark broadcasts them if they are few and splits hot ones if not.
+    kept = materialize(with_plant_year(last_dates, reports).where("in_plant_year"), "latest-dates")
+    return reports.join(kept, [*GENERATOR, "report_date"], "left_semi")
 
 
 def listings(snapshots: DataFrame) -> DataFrame:
@@ -82,8 +84,15 @@ def generator_timeline() -> WindowSpec:
 
 def generators_as_of(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     """The generator list as it stood when each of ``days`` began, from only the rows loaded by then."""
-    known_on = F.filter(F.lit(sorted(set(days))), lambda day: F.to_date("loaded_at") < day)
-    reports = dated_reports(snapshots).withColumn("as_of", F.explode(known_on))
+    days = sorted(set(days))
+    first_known = F.coalesce(*(F.when(F.to_date("loaded_at") < day, day) for day in days))
+    arrivals = dated_reports(snapshots).withColumn("first_known", first_known).where("first_known IS NOT NULL")
+    # Only the best row that arrived between two of the days is copied to the later ones.
+    reports = (
+        last_row(arrivals, ["first_known", *GENERATOR], REPORT_ORDER)
+        .withColumn("as_of", F.explode(F.lit(days)))
+        .where("as_of >= first_known")
+    )
     return newest_reports(reports, "as_of").where("generator_id IS NOT NULL").select(
         "as_of", *GENERATOR, "record_id", "report_date", "stage", "status", "capacity_mw"
     )

@@ -20,7 +20,7 @@ HELD_OUT = "plant_id % 3 = 0"
 
 _CATEGORIES = ["status", "technology", "sector"]
 _HASH_SLOTS = 1024
-_PENALTY = 0.01
+_PENALTY = 0.1
 
 
 def describe_projects(listings: DataFrame, month: date) -> DataFrame:
@@ -50,8 +50,7 @@ def score_projects(projects: DataFrame) -> DataFrame:
     training = examples.where("NOT held_out").withColumn("label", F.col("canceled").cast("double"))
     total, canceled = training.selectExpr("count(*)", "count_if(canceled)").first()
     if 0 < canceled < total:
-        # Features share one scale, so without standardising the penalty weighs most on rare categories.
-        model = LogisticRegression(regParam=_PENALTY, standardization=False, tol=1e-5).fit(training)
+        model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(training)
         scored = model.transform(examples).withColumn("risk", F.round(vector_to_array(F.col("probability"))[1], 6))
     else:
         scored = examples.withColumn("risk", F.lit((canceled + 1) / (total + 2)))

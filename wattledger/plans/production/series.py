@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.cells import is_filled, is_not, number, text_or_empty, valid_year
 from wattledger.layouts import (
-    BLANK_FUEL_CODE, ELECTRIC_FUEL, GROSS_GENERATION, METRICS, NET_GENERATION, TOTAL_FUEL, Metric,
+    BLANK_FUEL_CODE, ELECTRIC_FUEL, GROSS_GENERATION, METRIC_COLUMNS, METRICS, NET_GENERATION, TOTAL_FUEL, Metric,
 )
 from wattledger.operators.lookups import CODE_COLUMNS, build_code_book, decode_production_codes
 from wattledger.operators.ranking import number_rows
-from wattledger.operators.reshape import crowded_keys, family_cells, mean_of_distinct, stack_families, unpack_months
+from wattledger.operators.reshape import cell_array, crowded_keys, mean_of_distinct, stack_families, unpack_months
 from wattledger.plans.production.releases import current_rows, load_current_rows
 from wattledger.session import side_by_side
 from wattledger.sinks.tables import publish_table
@@ -80,7 +80,7 @@ def build_series(reports: DataFrame, code_book: DataFrame, metrics: Sequence[Met
 
 def count_unreadable_cells(reports: DataFrame) -> DataFrame:
     """Per file, the cells of the published metrics that hold text other than a number or the placeholder."""
-    cells = F.concat(*(family_cells(metric.family) for metric in METRICS))
+    cells = cell_array(METRIC_COLUMNS)
     unreadable = F.size(F.filter(cells, lambda cell: is_filled(cell) & number(cell).isNull()))
     return usable_rows(use_all_cores(reports)).groupBy("file").agg(F.sum(unreadable).alias("unreadable_cells"))
 
@@ -97,10 +97,13 @@ def publish_series(reports: DataFrame, code_book: DataFrame, output_dir: str) ->
 
 def unpivot_readings(reports: DataFrame) -> DataFrame:
     """One row per record, metric and month cell that holds a number, with its codes still undecoded."""
-    codes = [F.col(column).alias(f"{kind}_code") for kind, column in CODE_COLUMNS.items()]
-    labels = {metric.family: metric.label for metric in METRICS}
-    stacked = stack_families(usable_rows(reports), labels, "metric", ["record_id", "plant_id", *codes, "unit", "file", "year"])
-    year_rows = stacked.distinct().withColumn("numbers", F.transform("cells", number)).drop("cells")
+    record = ["record_id", "plant_id", *CODE_COLUMNS.values(), "unit", "file", "year"]
+    records = usable_rows(reports).selectExpr(*record, *METRIC_COLUMNS).distinct()
+    year_rows = (
+        stack_families(records, {metric.family: metric.label for metric in METRICS}, "metric", record)
+        .withColumn("numbers", F.transform("cells", number))
+        .withColumnsRenamed({column: f"{kind}_code" for kind, column in CODE_COLUMNS.items()})
+    )
     return unpack_months(year_rows).select(
         "record_id", "metric", "measured_on", "plant_id", "fuel_code", "mover_code", "mer_code", "unit", "file", "value"
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.cells import number, valid_year
-from wattledger.layouts import METRICS
+from wattledger.layouts import METRIC_COLUMNS
 from wattledger.operators.joins import broadcast_if_small, with_group_totals
-from wattledger.operators.reshape import crowded_keys, family_cells, mean_of_distinct, unpack_months
+from wattledger.operators.reshape import cell_array, crowded_keys, mean_of_distinct, unpack_months
 from wattledger.plans.inventory.master import load_generators
 from wattledger.plans.production.export import reporting_plants
 from wattledger.plans.production.refresh import SMALLEST_REVISION
@@ -63,7 +63,7 @@ def explain_exports(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     """
     superseded = superseded_files(reports)
     current = reports.join(superseded, "file", "left_anti")
-    cells = F.concat(*(family_cells(metric.family) for metric in METRICS))
+    cells = cell_array(METRIC_COLUMNS)
     readings = F.size(F.filter(cells, lambda cell: number(cell).isNotNull()))
     tallies = [
         reports.join(superseded.selectExpr("file", "0 AS current_records"), "file", "left")

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattledger.operators.ranking import last_row
-from wattledger.workspace import matching_paths
+from wattledger.paths import matching_paths
 
 NO_DELIVERY = -1
 DELIVERIES_PER_SNAPSHOT = 20

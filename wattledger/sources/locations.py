@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import RejectedInput
+from wattledger.paths import matching_paths, qualified_path
 from wattledger.sources.lookup_files import (
     incomplete_code_lists, malformed_state_mappings, parse_code_lists, parse_state_mappings,
 )
 from wattledger.sources.tables import read_table, read_table_at, use_all_cores
-from wattledger.workspace import matching_paths, qualified_path
 
 # The raw file that stands in for each lookup table.
 RAW_LOOKUP_FILES = {

@@ -14,7 +14,7 @@ _CODE_LIST_COLUMNS = ("code", "description", "source_group")
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _ENTRY = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null){_SPACE}"
-_FLAT_OBJECT = rf"\A﻿?{_SPACE}\{{{_SPACE}(?:{_ENTRY}(?:,{_SPACE}{_ENTRY})*+)?+\}}{_SPACE}\z"
+_FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_ENTRY}(?:,{_SPACE}{_ENTRY})*+)?+\}}{_SPACE}\z"
 
 
 def parse_code_lists(files: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def parse_state_mappings(files: DataFrame) -> DataFrame:
     """One row per key of each flat JSON object of state names. Of a repeated key the last value counts."""
     return (
         files.where("kind = 'states'").where(F.col("body").rlike(_FLAT_OBJECT))
-        .selectExpr("path", "posexplode(from_json(substring(body, instr(body, '{')), 'map<string, string>'))")
+        .selectExpr("path", "posexplode(from_json(body, 'map<string, string>'))")
         .groupBy("path", F.col("key").alias("raw_state"))
         .agg(F.max_by("value", "pos").alias("standard_state"))
     )

@@ -1,6 +1,7 @@
 """Links on stored HTML pages."""
 
-import html
+import html.entities
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +19,11 @@ _MARKUP = "(?is)" + "|".join((
     rf"<[a-z]{_ATTRIBUTES}(?:>|\z)",
 ))
 
+# Likewise every attribute is matched, and only ``href`` fills the group.
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|\S*+)"""
-_HREF = rf"(?is)\A(?:[\s/]++|(?!href(?:[\s/=]|\z))[^\s/=]++(?:\s*+=\s*+{_VALUE})?+)*+href\s*+=\s*+({_VALUE})"
+_HREF = rf"(?i)href\s*+=\s*+({_VALUE})|[^\s/=]++(?:\s*+=\s*+{_VALUE})?+"
+_IN_QUOTES = r"""(?s)\A(["'])(.*)\1\z"""
+_ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
 _ORIGIN = r"^[^:/?#]+://[^/?#]*"
 
 
@@ -31,7 +35,8 @@ def extract_links(pages: DataFrame, pattern: str) -> DataFrame:
     ``href`` values, to decode character entities, for which Spark has no function.
     """
     anchors = F.array_remove(F.regexp_extract_all("html", F.lit(_MARKUP), 1), "")
-    as_written = F.regexp_replace(F.regexp_extract("attributes", _HREF, 1), r"""(?s)\A(["'])(.*)\1\z""", "$2")
+    hrefs = F.array_remove(F.regexp_extract_all("attributes", F.lit(_HREF), 1), "")
+    as_written = F.regexp_replace(F.try_element_at(hrefs, F.lit(-1)), _IN_QUOTES, "$2")
     links = (
         pages.withColumn("origin", F.regexp_extract("url", _ORIGIN, 0))
         .select("page_id", "origin", F.posexplode(anchors).alias("position", "attributes"))
@@ -47,9 +52,13 @@ def extract_links(pages: DataFrame, pattern: str) -> DataFrame:
 
 
 def _decode_entities(text: Column) -> Column:
+    # Only whole entity names count, so that the "&reg" of "?a=1&region=2" stays as it is.
+    def character(entity: re.Match) -> str:
+        return html.unescape(entity[0]) if entity[1][0] == "#" else html.entities.html5.get(entity[1], entity[0])
+
     @F.pandas_udf("string")
     def decode(values: pd.Series) -> pd.Series:
-        return values.map(html.unescape)
+        return values.map(lambda value: _ENTITY.sub(character, value), na_action="ignore")
 
     # The mark keeps Spark from running the function a second time for the filter on its result.
     return decode.asNondeterministic()(text)

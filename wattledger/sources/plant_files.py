@@ -1,4 +1,7 @@
-"""Reading a folder of per-plant CSV files, each under its own header."""
+"""Reading a folder of per-plant CSV files, each under its own header.
+
+A plant's file is ``plant_id=<id>/part-*``, as this library writes it, or simply ``<id>.csv``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.csv_text import split_fields, split_records
 from wattledger.session import setting
 
+_PLANT_IN_PATH = r"/(?:plant_id=)?(-?[0-9]+)(?:\.csv|/part-[^/]*)\z"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -30,9 +34,11 @@ def _read_cells(spark: SparkSession, folder: str) -> DataFrame:
     # Left to itself, Spark would list the plants' folders with a task for each.
     with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
         # Files are read whole because a quoted sensor name may span lines. Data lines are never quoted.
-        files = spark.read.schema("value string, plant_id bigint").text(folder, wholetext=True)
+        files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    plant_id = F.regexp_extract("_metadata.file_path", _PLANT_IN_PATH, 1).try_cast("bigint")
     return (
-        files.select("plant_id", split_records("value").alias("lines"))
+        files.select(plant_id.alias("plant_id"), split_records("value").alias("lines"))
+        .where("plant_id IS NOT NULL")
         .withColumn("header", split_fields(F.get("lines", 0)))
         .selectExpr("plant_id", "header", "posexplode_outer(lines) AS (line_no, line)")
         .withColumn("cells", F.expr("IF(line_no = 0, header, split(line, ','))"))

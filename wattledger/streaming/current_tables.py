@@ -12,12 +12,12 @@ from wattledger.workspace import new_folder
 
 def stream_generator_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per generator current as snapshot rows arrive, late and repeated ones included."""
-    folder = new_folder(spark, "generator-stream")
-    generators = replay(spark, data_dir, "generator_snapshots", GeneratorStore(spark, folder), folder)
+    store = GeneratorStore(spark, new_folder(spark, "generators"))
+    generators = replay(spark, data_dir, "generator_snapshots", store)
     return generators.select(*GENERATOR, "record_id", "report_date", "stage", "status", "capacity_mw")
 
 
 def stream_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly series current as production rows arrive, withdrawing superseded releases."""
-    folder = new_folder(spark, "series-stream")
-    return replay(spark, data_dir, "production_reports", SeriesStore(spark, folder, load_code_book(spark, data_dir)), folder)
+    store = SeriesStore(spark, new_folder(spark, "series-store"), load_code_book(spark, data_dir))
+    return replay(spark, data_dir, "production_reports", store)

@@ -64,5 +64,4 @@ def count_by_day(records: DataFrame) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving snapshot rows per day, with repeats, late reports and unusable rows."""
-    folder = new_folder(spark, "monitor-stream")
-    return replay(spark, data_dir, "generator_snapshots", LoadMonitor(spark, folder), folder)
+    return replay(spark, data_dir, "generator_snapshots", LoadMonitor(spark, new_folder(spark, "load-monitor")))

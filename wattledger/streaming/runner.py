@@ -6,13 +6,17 @@ row exactly once. State lives in the store's Parquet tables and no watermark is
 arrives years late still counts, and each batch is aggregated before it meets the state.
 """
 
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.deliveries import split_by_arrival
+from wattledger.paths import move_folder
+from wattledger.session import side_by_side
 from wattledger.sources.tables import SCHEMAS, read_table
+from wattledger.workspace import new_folder
 
 # The column that tells when a row of each streamed table arrived.
 ARRIVAL_COLUMNS = {"generator_snapshots": "loaded_at", "production_reports": "loaded_at", "workbook_files": "modified_at"}
@@ -53,15 +57,16 @@ def start_stream(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, store: Store, folder: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, table: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Backfill a new store by streaming a loaded table in order of arrival, and return its main table.
 
-    The stream resumes from its checkpoint after each delivery has landed whole, which keeps that order.
+    Each delivery appears in the landing folder whole, and the stream resumes from its checkpoint to
+    take it before the next appears.
     """
+    folder = new_folder(spark, "replay")
     deliveries = split_by_arrival(read_table(spark, data_dir, table), ARRIVAL_COLUMNS[table], batches)
-    for number, delivery in enumerate(deliveries):
-        delivery.write.parquet(f"{folder}/landing/{number}")
+    side_by_side(spark, *(partial(rows.write.parquet, f"{folder}/pending/{n}") for n, rows in enumerate(deliveries)))
+    for n in range(len(deliveries)):
+        move_folder(spark, f"{folder}/pending/{n}", f"{folder}/landing/{n}")
         start_stream(spark, table, f"{folder}/landing", store, f"{folder}/checkpoint").awaitTermination()
     return store.read()

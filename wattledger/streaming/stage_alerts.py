@@ -64,5 +64,4 @@ def find_news(reports: DataFrame, known: DataFrame) -> DataFrame:
 
 def stream_stage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a newly arrived report moves a generator to another stage."""
-    folder = new_folder(spark, "alert-stream")
-    return replay(spark, data_dir, "generator_snapshots", StageAlerts(spark, folder), folder)
+    return replay(spark, data_dir, "generator_snapshots", StageAlerts(spark, new_folder(spark, "alerts")))

@@ -52,5 +52,4 @@ class WorkbookIngest:
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest workbooks as they land, each exactly once, keeping a ledger of what was read."""
-    folder = new_folder(spark, "workbook-stream")
-    return replay(spark, data_dir, "workbook_files", WorkbookIngest(spark, folder), folder)
+    return replay(spark, data_dir, "workbook_files", WorkbookIngest(spark, new_folder(spark, "workbooks")))

@@ -10,16 +10,24 @@ import tempfile
 import uuid
 from functools import cache
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.paths import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN = uuid.uuid4().hex
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/wattledger-{application}/{label}-{uuid.uuid4().hex}"
+    """A path in this run's working folder that nothing has used yet."""
+    return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def discard_working_folder(spark: SparkSession) -> None:
+    """Remove the working folder that this run made. DataFrames that read from it become unusable."""
+    file_system, folder = locate(spark, _working_folder(spark))
+    file_system.delete(folder, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -29,22 +37,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob, on any file system that Spark can reach."""
-    literal_folder = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
-    return [match.getPath().toString() for match in file_system.globStatus(glob) or ()]
-
-
-def qualified_path(spark: SparkSession, location: str) -> str:
-    """The location as Spark spells it in file listings: absolute, and with its scheme."""
-    file_system, path = _locate(spark, location)
-    return file_system.makeQualified(path).toString().rstrip("/")
-
-
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+def _working_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/wattledger-{_RUN}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
