@@ -46,7 +46,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "extracts/a/.b/x.xlsx", "extracts/a/b/.x.xlsx", "extracts/a/b/~$.x.xlsx", "extracts/a/b/x.XLSX",
         "extracts/a.xls/b/x", "extracts/x.xlsx", "/extracts/a/b/x.xlsx", "extracts2/a/b/x.xlsx",
     ]
-    files = [(path, datetime(2025, 1, 1), path.encode()) for path in paths]
+    files = [(path, datetime(2025, 1, 1), b"same") for path in paths]
+    files += [(f"extracts/{n}/b/x.xlsx", datetime(2025, 1, n), b"same" * (n % 2)) for n in range(2, 6)]
     return write_tables(folder, **tables, **LOOKUPS, workbook_files=files)
 
 
@@ -71,16 +72,18 @@ def _reports(chance: random.Random) -> list[dict]:
                 for family, column in ANNUAL_TOTALS.items():
                     total = sum(int(cells[month]) for month in month_columns(family) if str(cells[month]).isdecimal())
                     cells[column] = _mostly(chance, str(total + chance.choice([0, 6, -6, 6.5, 70])), ODD_CELLS)
-                file = chance.choice(releases) if year == 2025 else _mostly(chance, f"final{year}", [*releases, "preview"], 0.2)
+                file = _mostly(chance, f"final{year}", [*releases, "preview"], 1 if year == 2025 else 0.2)
+                odd_years = [None, ".", "FY21", "1899", "2101", f"{year}.0", f" {year}", f"{year}.5"]
+                seconds = chance.choice([0, 1] if "M_10" in file else [-1, -1, -1, 0])
                 rows.append(report(
                     plant_id,
-                    _mostly(chance, str(year), [None, ".", "FY21", "1899", "2101", f"{year}.0", f" {year}", f"{year}.5"]),
+                    _mostly(chance, str(year), odd_years),
                     file if plant_id != 11 else "M_8_2025",
                     _mostly(chance, codes, _BAD_CODES),
                     nuclear_unit_id=_mostly(chance, ".", [None, "", "1", " "], 0.2),
                     operator_id=_mostly(chance, "7", [None, ".", "07", "10", "9"], 0.4),
                     operator_name=chance.choice(ODD_TEXTS),
-                    loaded_at=datetime(2025, 12, 1) + timedelta(seconds=chance.choice([0, 1] if "M_10" in file else [-1, -1, -1, 0])),
+                    loaded_at=datetime(2025, 12, 1) + timedelta(seconds=seconds),
                     **cells,
                 ))
     return rows
@@ -92,8 +95,27 @@ def _snapshots(chance: random.Random) -> list[dict]:
         odd = [(None, None), (" ", " "), ("2020", None), (" ", None), ("2020", "88"), ("2021.0", " 03"), ("1899", "1")]
         return dict(zip((f"{prefix}_year", f"{prefix}_month"), _mostly(chance, valid, odd, 0.3)))
 
-    names = ["North Ridge Solar", "NORTH-RIDGE solar!", "North Ridge Solar 2", "Côte Bleue II", "Cote Bleue II", "ab", "AB", "--"]
-    positions = [(None, None), (0.0, 0.0), (0.0, 0.001), (91.0, 0.0), (None, 5.0), (10.0, 179.999), (10.0, -180.0), (90.0, 3.0), (90.0, 80.0)]
+    names = [
+        "North Ridge Solar",
+        "NORTH-RIDGE solar!",
+        "North Ridge Solar 2",
+        "Côte Bleue II",
+        "Cote Bleue II",
+        "ab",
+        "AB",
+        "--",
+    ]
+    positions = [
+        (None, None),
+        (0.0, 0.0),
+        (0.0, 0.001),
+        (91.0, 0.0),
+        (None, 5.0),
+        (10.0, 179.999),
+        (10.0, -180.0),
+        (90.0, 3.0),
+        (90.0, 80.0),
+    ]
     suffixes = [route.suffix for route in REGISTER_ROUTES] + ["_op", "_op", "_retired", "", "_OP"]
     rows = []
     for plant_id in [None, *range(-1, 30)]:
@@ -101,7 +123,8 @@ def _snapshots(chance: random.Random) -> list[dict]:
         position = _mostly(chance, (45 + chance.random() / 20, 7 + chance.random() / 20), positions, 0.5)
         for generator_id in chance.sample([None, "1", "01", "G", "g", ""], chance.choice([1, 1, 4])):
             suffix, capacity = chance.choice(suffixes), chance.choice([1.5, 10.0, 10.0, 250.25])
-            for month in sorted(chance.choices(range(last_month - 12, last_month + 1), k=chance.randint(1, 12))) * chance.choice([1, 1, 2]):
+            months = chance.choices(range(last_month - 12, last_month + 1), k=chance.randint(1, 12))
+            for month in sorted(months) * chance.choice([1, 1, 2]):
                 suffix = _mostly(chance, suffix, suffixes, 0.3)
                 year, spelled = 2023 + month // 12, MONTH_NAMES[month % 12]
                 spelled = _mostly(chance, spelled.lower(), [spelled, spelled[:3].title(), "sept", "draft"], 0.2)
@@ -116,7 +139,9 @@ def _snapshots(chance: random.Random) -> list[dict]:
                     energy_source_code=chance.choice(["F1", "F2", "F3", "F4", "F5", None, "f1"]),
                     nameplate_capacity_mw=_mostly(chance, capacity, [None, 0.0, -2.0, 1.2345e7]),
                     latitude=latitude, longitude=longitude,
-                    loaded_at=datetime(year, month % 12 + 1, 1) + timedelta(days=chance.choice([0, 31, 62, 63, 200]), seconds=-chance.randint(0, 1)),
+                    loaded_at=datetime(year, month % 12 + 1, 1) + timedelta(
+                        days=chance.choice([0, 31, 62, 63, 200]), seconds=-chance.randint(0, 1)
+                    ),
                     **month_parts("operating"), **month_parts("planned_operation"), **month_parts("planned_retirement"),
                 ))
     return rows
@@ -124,7 +149,12 @@ def _snapshots(chance: random.Random) -> list[dict]:
 
 def _damaged(chance: random.Random, header: list, rows: list[list]) -> list:
     preamble = [["Title"]] * chance.randint(0, 2)
-    faults = [[*preamble, *rows], [header, *rows, "cut short"], [[*header[:2], None, *header[3:]], *rows], [["x"] * 99, header, *rows]]
+    faults = [
+        [*preamble, *rows],
+        [header, *rows, "cut short"],
+        [[*header[:2], None, *header[3:]], *rows],
+        [["x"] * 99, header, *rows],
+    ]
     return _mostly(chance, [*preamble, header, *rows, header, ["A footnote"]], faults, 0.15)
 
 
@@ -133,15 +163,22 @@ def _register_sheets(chance: random.Random) -> list[tuple]:
     for number, month in enumerate(MONTH_NAMES):
         names = chance.sample([route.sheet_name for route in REGISTER_ROUTES] + ["planned", "Notes"], 6)
         for index, name in enumerate(names):
-            columns = [field.header for field in REGISTER_FIELDS[1:]] + ["Retirement Month", "Retirement Year", "Status"]
+            columns = [field.header for field in REGISTER_FIELDS[1:]] + [
+                "Retirement Month", "Retirement Year", "Status"
+            ]
             columns = ["Entity ID", *chance.sample(columns, len(columns) - 1)]
-            spellings = ["\n {}", " {}", "{}\n", "{} ", "　\t{}"]
+            spellings = ["\n {}", "\xa0{}", "{}\n", "{} ", "\u3000\t{}"]
             header = [columns[0], *(_mostly(chance, "{}", spellings, 0.2).format(column) for column in columns[1:])]
             lines = [
-                [_mostly(chance, str(chance.randint(1, 6)), ODD_CELLS + ODD_TEXTS, 0.2) for _ in columns[:chance.choice([9, 99, 99])]]
+                [
+                    _mostly(chance, str(chance.randint(1, 6)), ODD_CELLS + ODD_TEXTS, 0.2)
+                    for _ in columns[:chance.choice([9, 99, 99])]
+                ]
                 for _ in range(6)
             ]
-            rows += sheet(f"/r/{month.lower()}_generator{2024 + number % 2}.xlsx", index, name, *_damaged(chance, header, lines))
+            rows += sheet(
+                f"/r/{month.lower()}_generator{2024 + number % 2}.xlsx", index, name, *_damaged(chance, header, lines)
+            )
     return rows
 
 
@@ -151,14 +188,20 @@ def _production_sheets(chance: random.Random) -> list[tuple]:
         "Nuclear Unit I.D.", "AER\nFuel Type Code", "Netgen\nJanuary", "Elec_MMBtuSeptember", "ELEC_MMBTUS_SEP",
         "Electric_MMBtuMay", "MMBtuPer_Unit_March", "Netgen and Tot_MMBtu", "Grossgen June", "Sector Number",
     ]
-    books = [(f"extracts/d{n}/y/M_{n % 3 + 8}_2025.xlsx", 2025) for n in range(8)] + [(f"extracts/a/b/{year}.xlsx", year) for year in range(2008, 2025)]
+    books = [(f"extracts/d{n}/y/M_{n % 3 + 8}_2025.xlsx", 2025) for n in range(8)] + [
+        (f"extracts/a/b/{year}.xlsx", year) for year in range(2008, 2025)
+    ]
     rows = []
     for path, year in books:
         for index, name in enumerate(chance.sample(["Stocks", "Notes", "GENERATION", "Page 1 Generation"], 2)):
             lead = chance.choice([["Plant Id"], ["PLANT ID"], ["A notice", "plant id"]])
             header = [*lead, "Year", *chance.sample(headers, 12)]
             lines = [
-                [*(_mostly(chance, "5", ODD_CELLS, 0.5) for _ in lead), str(year - chance.randint(0, 1)), *chance.choices(ODD_TEXTS, k=12)]
+                [
+                    *(_mostly(chance, "5", ODD_CELLS, 0.5) for _ in lead),
+                    str(year - chance.randint(0, 1)),
+                    *chance.choices(ODD_TEXTS, k=12),
+                ]
                 for _ in range(5)
             ]
             decoy = [["Plant Id", "is in the next column"]] if len(lead) == 2 else []

@@ -18,7 +18,9 @@ from wattledger.operators.lookups import build_code_book
 from wattledger.sources.tables import SCHEMAS
 
 LOOKUPS = {
-    "energy_codes": [(1, "SUN", "Solar", "Renewable"), (2, "NUC", "Nuclear", "Fission"), (3, "GAS", 'Gas, "piped"', None)],
+    "energy_codes": [
+        (1, "SUN", "Solar", "Renewable"), (2, "NUC", "Nuclear", "Fission"), (3, "GAS", 'Gas, "piped"', None)
+    ],
     "mover_codes": [(1, "PV", "Photovoltaic"), (2, "ST", "Steam Turbine")],
     "mer_codes": [(1, "SUN", "Solar"), (2, "NUC", "Nuclear")],
     "state_names": [("ALD", "Aldmyre"), ("DUN", None)],
@@ -28,11 +30,14 @@ SOLAR_FUEL = "Solar - Photovoltaic - Solar - Total Fuel Consumed"
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_LINK_LIST = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 _record_ids = itertools.count(1)
 
 
-def snapshot(plant_id: int | None, generator_id: str | None, report: str = "october 2025", suffix: str = "_op", **columns) -> dict:
+def snapshot(
+    plant_id: int | None, generator_id: str | None, report: str = "october 2025", suffix: str = "_op", **columns
+) -> dict:
     """A generator snapshot row. Later calls get higher record ids."""
     return {
         "record_id": next(_record_ids), "plant_id": plant_id, "generator_id": generator_id, "plant_name": "Plant",
@@ -41,7 +46,13 @@ def snapshot(plant_id: int | None, generator_id: str | None, report: str = "octo
     }
 
 
-def report(plant_id: int | None, year: str | None = "2024", file: str = "a_2024.xlsx", codes: Sequence = ("SUN", "PV", "SUN"), **columns) -> dict:
+def report(
+    plant_id: int | None,
+    year: str | None = "2024",
+    file: str = "a_2024.xlsx",
+    codes: Sequence = ("SUN", "PV", "SUN"),
+    **columns,
+) -> dict:
     """A wide production row; ``codes`` are its fuel, mover and fuel class. Later calls get higher record ids."""
     fuel, mover, mer = codes
     return {
@@ -54,7 +65,9 @@ def report(plant_id: int | None, year: str | None = "2024", file: str = "a_2024.
 def sheet(path: str, index: int, name: str, *rows: Sequence | str) -> list[tuple]:
     """The sheet rows of one sheet. A row given as text is a read error."""
     return [
-        (path, index, name, position, None, row) if isinstance(row, str) else (path, index, name, position, list(row), None)
+        (path, index, name, position, None, row) if isinstance(row, str) else (
+            path, index, name, position, list(row), None
+        )
         for position, row in enumerate(rows)
     ]
 
@@ -62,12 +75,16 @@ def sheet(path: str, index: int, name: str, *rows: Sequence | str) -> list[tuple
 def arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """The rows under a table's declared schema. Columns that a mapping leaves out are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping | tuple] | None = None) -> DataFrame:
     """The rows as a DataFrame; by default those of the standard lookup of that name."""
-    return spark.createDataFrame(arrow_table(name, LOOKUPS[name] if rows is None else rows), StructType.fromDDL(SCHEMAS[name]))
+    return spark.createDataFrame(
+        arrow_table(name, LOOKUPS[name] if rows is None else rows), StructType.fromDDL(SCHEMAS[name])
+    )
 
 
 def code_book(spark: SparkSession) -> DataFrame:
@@ -98,23 +115,35 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]]) -> bytes:
             return f'<c t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         return "<c/>" if value is None else f"<c><v>{value}</v></c>"
 
-    return raw_workbook({name: "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows) for name, rows in sheets.items()})
+    return raw_workbook({
+        name: "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows) for name, rows in sheets.items()
+    })
 
 
 def raw_workbook(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     """An .xlsx file from the XML of each sheet's rows. The sheets are stored in reverse order."""
     def links(targets: Mapping[str, str]) -> str:
-        entries = (f'<Relationship Id="{target}" Type="{_LINKS}/{kind}" Target="{target}"/>' for target, kind in targets.items())
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(entries)}</Relationships>'
+        entries = (
+            f'<Relationship Id="{target}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+            for target, kind in targets.items()
+        )
+        return f'<Relationships xmlns="{_LINK_LIST}">{"".join(entries)}</Relationships>'
 
     parts = {name: f"worksheets/sheet{len(sheets) - index}.xml" for index, name in enumerate(sheets)}
     listed = "".join(f'<sheet name={quoteattr(name)} r:id="{part}"/>' for name, part in parts.items())
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         archive.writestr("_rels/.rels", links({"xl/workbook.xml": "officeDocument"}))
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{listed}</sheets></workbook>')
-        archive.writestr("xl/_rels/workbook.xml.rels", links({"/xl/strings.xml": "sharedStrings", **dict.fromkeys(parts.values(), "worksheet")}))
+        archive.writestr(
+            "xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{listed}</sheets></workbook>'
+        )
+        archive.writestr(
+            "xl/_rels/workbook.xml.rels",
+            links({"/xl/strings.xml": "sharedStrings", **dict.fromkeys(parts.values(), "worksheet")}),
+        )
         archive.writestr("xl/strings.xml", f'<sst xmlns="{_MAIN}">{shared_strings}</sst>')
         for name, part in parts.items():
-            archive.writestr(f"xl/{part}", f'<worksheet xmlns="{_MAIN}"><sheetData>{sheets[name]}</sheetData></worksheet>')
+            archive.writestr(
+                f"xl/{part}", f'<worksheet xmlns="{_MAIN}"><sheetData>{sheets[name]}</sheetData></worksheet>'
+            )
     return content.getvalue()

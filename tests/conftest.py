@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,8 +11,13 @@ from wattledger.session import local_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    shared_folder = tmp_path_factory.mktemp("shared")
-    session = local_session(cores=8, settings={"spark.checkpoint.dir": str(shared_folder)})
+    session = local_session(cores=8, settings={
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Far from UTC, so that a result that depends on the zone shows.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.maxMetadataStringLength": "10000",
+        "spark.sql.debug.maxToStringFields": "100",
+    })
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -53,3 +60,21 @@ def session_settings(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def check_ahead(request):
+    """Start a check for every query ``name`` that the module's selected tests ask for, several at a time.
+
+    On small tables a query leaves most cores idle, so this shortens the run considerably.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec for test in tests if hasattr(test, "callspec")]
+    names = dict.fromkeys(case.params["name"] for case in cases)
+    pool = ThreadPoolExecutor(4)
+
+    def start(check: Callable[[str], None]) -> dict[str, Future]:
+        return {name: pool.submit(check, name) for name in names}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

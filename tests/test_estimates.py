@@ -19,7 +19,9 @@ def test_fleet_counts_are_within_five_percent(spark, large_data_dir):
         WHERE plant_id IS NOT NULL AND generator_id IS NOT NULL AND report_date IS NOT NULL
         GROUP BY report_year, ROLLUP (stage)
     """).fetchall()
-    for estimated, counted in zip(sorted(approx_fleet_counts(spark, large_data_dir).collect()), sorted(exact), strict=True):
+    for estimated, counted in zip(
+        sorted(approx_fleet_counts(spark, large_data_dir).collect()), sorted(exact), strict=True
+    ):
         assert estimated[:2] == counted[:2]
         assert all(abs(estimate - count) <= max(2, 0.05 * count) for estimate, count in zip(estimated[2:], counted[2:]))
 
@@ -29,7 +31,9 @@ def test_quantiles_are_values_near_their_true_rank(spark, large_data_dir):
         SELECT mer, year, list(value ORDER BY value) FROM ({statement("described_series")})
         WHERE metric = 'Generation' GROUP BY ALL
     """).fetchall()
-    for band, (mer, year, values) in zip(sorted(approx_generation_quantiles(spark, large_data_dir).collect()), sorted(groups), strict=True):
+    for band, (mer, year, values) in zip(
+        sorted(approx_generation_quantiles(spark, large_data_dir).collect()), sorted(groups), strict=True
+    ):
         assert band[:3] == (mer, year, len(values))
         for fraction, value in zip((0.1, 0.5, 0.9, 0.99), band[3:]):
             ranks = range(bisect_left(values, value - 1e-6) + 1, bisect_right(values, value + 1e-6) + 1)
@@ -49,7 +53,8 @@ def test_the_sample_takes_one_plant_in_twenty_of_each_state(spark, large_data_di
 def test_the_sample_depends_on_the_seed_alone_and_favours_no_ids(spark):
     plants = spark.range(40_021).selectExpr("id AS plant_id", "IF(id < 40000, 'large', NULL) AS state")
     first, again, other = (
-        {row.plant_id for row in draw_sample(rows, seed).collect()} for rows, seed in [(plants, 1), (plants.repartition(5), 1), (plants, 2)]
+        {row.plant_id for row in draw_sample(rows, seed).collect()}
+        for rows, seed in [(plants, 1), (plants.repartition(5), 1), (plants, 2)]
     )
     assert first == again
     assert len(first & other) < 150

@@ -22,7 +22,10 @@ in_batches = settings(max_examples=8, deadline=None, derandomize=True, database=
 
 
 def evaluate(spark, function, values):
-    return [row[0] for row in spark.createDataFrame(pa.table({"value": list(values)})).select(function(F.col("value"))).collect()]
+    return [
+        row[0]
+        for row in spark.createDataFrame(pa.table({"value": list(values)})).select(function(F.col("value"))).collect()
+    ]
 
 
 def assert_maps(spark, function, cases):
@@ -33,7 +36,9 @@ def assert_maps(spark, function, cases):
 def test_numbers_are_finite_decimal_numerals(spark, session_settings, ansi):
     session_settings({"spark.sql.ansi.enabled": ansi})
     numbers = {"10": 10.0, " -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "4.549E+05": 454900.0, "1e308": 1e308}
-    others = [None, "", " ", ".", "W", "1,234", "NaN", "Infinity", "1e999", "12d", "1f", "0x1p3", "\t1", "1\n", "1 2", "٣"]
+    others = [
+        None, "", " ", ".", "W", "1,234", "NaN", "Infinity", "1e999", "12d", "1f", "0x1p3", "\t1", "1\n", "1 2", "٣"
+    ]
     assert_maps(spark, cells.number, numbers | dict.fromkeys(others))
 
 
@@ -49,7 +54,11 @@ def test_whole_numbers_keep_every_digit(spark):
 
 
 def test_years_and_months_have_bounds(spark):
-    assert_maps(spark, cells.valid_year, {"1900": 1900, "2100.0": 2100, "1899": None, "2101": None, "2024.5": None, "1e20": None, "FY21": None})
+    assert_maps(
+        spark,
+        cells.valid_year,
+        {"1900": 1900, "2100.0": 2100, "1899": None, "2101": None, "2024.5": None, "1e20": None, "FY21": None},
+    )
     assert_maps(spark, cells.valid_month, {"1": 1, "012": 12, "0": None, "88": None, " ": None})
 
 
@@ -96,12 +105,16 @@ def test_production_headers_reach_one_spelling(spark):
         "Reserved\n": "RESERVED",
         "Year ": "YEAR ",
     })
-    assert_maps(spark, headers.without_publisher_initials, {"ABC SECTOR NUMBER": "SECTOR NUMBER", "SECTOR NAME": "SECTOR NAME"})
+    assert_maps(
+        spark, headers.without_publisher_initials, {"ABC SECTOR NUMBER": "SECTOR NUMBER", "SECTOR NAME": "SECTOR NAME"}
+    )
 
 
 def test_register_headers_lose_line_breaks_and_leading_space(spark):
     assert_maps(spark, headers.clean_register_header, {
-        "\n Nameplate Capacity (MW)": "Nameplate Capacity (MW)", "Plant\nName": "PlantName", "\xa0\n\tSector ": "Sector ",
+        "\n Nameplate Capacity (MW)": "Nameplate Capacity (MW)",
+        "Plant\nName": "PlantName",
+        "\xa0\n\tSector ": "Sector ",
     })
 
 
@@ -116,7 +129,9 @@ def test_months_have_their_own_hours(spark):
 
 
 def test_trigrams_count_code_points_of_plain_words(spark):
-    assert_maps(spark, trigrams, {" Cô--TE!": ["cô ", "ô t", " te"], "aaaa": ["aaa"], "a𝒳b": ["a𝒳b"], "ab.": [], None: None})
+    assert_maps(
+        spark, trigrams, {" Cô--TE!": ["cô ", "ô t", " te"], "aaaa": ["aaa"], "a𝒳b": ["a𝒳b"], "ab.": [], None: None}
+    )
 
 
 @in_batches
@@ -124,7 +139,9 @@ def test_trigrams_count_code_points_of_plain_words(spark):
 def test_array_median(spark, arrays):
     arrays = [[1.0], *arrays]
     present = [[value for value in array if value is not None] for array in arrays]
-    assert evaluate(spark, array_median, arrays) == [statistics.median(values) if values else None for values in present]
+    assert evaluate(spark, array_median, arrays) == [
+        statistics.median(values) if values else None for values in present
+    ]
 
 
 @in_batches

@@ -32,7 +32,9 @@ def test_latest_is_decided_by_plant_year_and_then_by_generator_month(spark):
         snapshot(3, "G1", "december 2024", status="left behind by the row above"),
         snapshot(None, "G1", "october 2025", status="no plant"),
     ])
-    assert_same_rows(latest_reports(snapshots).select("status"), snapshots.where("status LIKE 'kept%'").select("status"))
+    assert_same_rows(
+        latest_reports(snapshots).select("status"), snapshots.where("status LIKE 'kept%'").select("status")
+    )
     assert_same_rows(undated_files(snapshots), [("/reports/draft_generator2026.xlsx_op", 1)])
 
 
@@ -47,13 +49,24 @@ def test_the_planned_month_stands_in_only_when_the_actual_one_is_absent(spark, l
         (" ", "88", None, None): " -88-01",
     }
     parts = ["operating_year", "operating_month", "planned_operation_year", "planned_operation_month"]
-    snapshots = table(spark, "generator_snapshots", [snapshot(n, "G", **dict(zip(parts, case))) for n, case in enumerate(cases)])
-    assert_same_rows(build_inventory(snapshots, *lookups).select("plant_id", "operating_year_month"), enumerate(cases.values()))
+    snapshots = table(
+        spark, "generator_snapshots", [snapshot(n, "G", **dict(zip(parts, case))) for n, case in enumerate(cases)]
+    )
+    assert_same_rows(
+        build_inventory(snapshots, *lookups).select("plant_id", "operating_year_month"), enumerate(cases.values())
+    )
 
 
 def test_pasted_rows_collapse_but_rows_of_two_owners_repeat(spark, lookups):
-    rows = [snapshot(1, "G", entity_id=5), snapshot(1, "G", entity_id=5), snapshot(2, "G", entity_id=5), snapshot(2, "G", entity_id=6)]
-    assert_same_rows(build_inventory(table(spark, "generator_snapshots", rows), *lookups).select("plant_id"), [(1,), (2,), (2,)])
+    rows = [
+        snapshot(1, "G", entity_id=5),
+        snapshot(1, "G", entity_id=5),
+        snapshot(2, "G", entity_id=5),
+        snapshot(2, "G", entity_id=6),
+    ]
+    assert_same_rows(
+        build_inventory(table(spark, "generator_snapshots", rows), *lookups).select("plant_id"), [(1,), (2,), (2,)]
+    )
 
 
 def test_a_row_loaded_at_midnight_is_not_yet_known_that_day(spark):
@@ -62,18 +75,49 @@ def test_a_row_loaded_at_midnight_is_not_yet_known_that_day(spark):
         snapshot(1, "G", "may 2024", status="second", loaded_at=datetime(2024, 7, 1)),
     ])
     days = [date(2024, 7, 2), date(2024, 6, 30), date(2024, 7, 1)]
-    assert_same_rows(generators_as_of(snapshots, days).select("as_of", "status"), [(days[2], "first"), (days[0], "second")])
+    assert_same_rows(
+        generators_as_of(snapshots, days).select("as_of", "status"), [(days[2], "first"), (days[0], "second")]
+    )
 
 
 def test_every_record_ends_up_clean_or_quarantined_once(spark, lookups, tmp_path):
     good, bad = snapshot(1, "G", plant_state="Aldmyre"), snapshot(2, None, latitude=4.0)
     violations = quarantine_records(table(spark, "generator_snapshots", [good, bad] * 2), *lookups, str(tmp_path))
     assert_same_rows(violations.select("rule"), [("missing_key",), ("bad_position",)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/clean"), table(spark, "generator_snapshots", [good]))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("broken_rules"), table(spark, "generator_snapshots", [bad]))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/records/outcome=clean").drop("broken_rules"),
+        table(spark, "generator_snapshots", [good]),
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/records/outcome=quarantine").drop("broken_rules"),
+        table(spark, "generator_snapshots", [bad]),
+    )
 
 
 def test_any_text_survives_the_published_csv(spark, tmp_path):
-    texts = [None, "", " ", " x ", "a,b", '"', '""', 'a"b', "\\", 'a\\"', "\n", "\r", "a\r\nb", "#x", "﻿x", "\0", "null", "😀" * 50_000]
+    texts = [
+        None,
+        "",
+        " ",
+        " x ",
+        "a,b",
+        '"',
+        '""',
+        'a"b',
+        "\\",
+        'a\\"',
+        "\n",
+        "\r",
+        "a\r\nb",
+        "#x",
+        "\ufeffx",
+        "\0",
+        "null",
+        "😀" * 50_000,
+    ]
     rows = [(first, number, last) for first in texts for last in texts for number in (None, 1.2345678e-7)]
-    assert_same_rows(publish_csv(spark.createDataFrame(rows, "first string, number double, last string"), str(tmp_path), "texts"), rows, tolerance=0)
+    assert_same_rows(
+        publish_csv(spark.createDataFrame(rows, "first string, number double, last string"), str(tmp_path), "texts"),
+        rows,
+        tolerance=0,
+    )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import report, snapshot, table
+from tests.builders import SOLAR_OUTPUT, report, snapshot, table, write_tables
 from tests.compare import assert_same_rows, sql_rows
 from wattledger.plans.inventory.reports import listings, load_listings
 from wattledger.plans.models import cancellation, forecast, prime_mover, seasonal_types
@@ -22,7 +22,10 @@ def test_the_forecast_beats_last_year(spark, large_data_dir):
     rows = forecast.forecast_generation(spark, large_data_dir).toPandas()
     assert np.isfinite(rows.forecast_mwh).all()
     scored = rows[(rows.actual_mwh > 0) & rows.baseline_mwh.notna()]
-    model, baseline = (((scored[guess] - scored.actual_mwh).abs() / scored.actual_mwh).median() for guess in ("forecast_mwh", "baseline_mwh"))
+    model, baseline = (
+        ((scored[guess] - scored.actual_mwh).abs() / scored.actual_mwh).median()
+        for guess in ("forecast_mwh", "baseline_mwh")
+    )
     assert len(scored) >= 500
     assert model <= 0.95 * baseline
 
@@ -30,7 +33,11 @@ def test_the_forecast_beats_last_year(spark, large_data_dir):
 @pytest.mark.parametrize("actual", [1.0, 1e9])
 def test_the_forecast_ignores_the_test_year_and_a_thousandfold_error(spark, actual):
     def history(plant_id: int, mwh, first_month: int = 1) -> list[tuple]:
-        return [(plant_id, date(year, month, 1), mwh(year, month)) for year in (2021, 2022, 2023) for month in range(first_month, 13)]
+        return [
+            (plant_id, date(year, month, 1), mwh(year, month))
+            for year in (2021, 2022, 2023)
+            for month in range(first_month, 13)
+        ]
 
     output = spark.createDataFrame([
         *history(1, lambda year, month: 100.0 * month * (1000 if (year, month) == (2023, 12) else 1)),
@@ -58,18 +65,24 @@ def test_cancellation_risk_knows_nothing_of_what_held_out_plants_did_later(spark
         return cancellation.score_projects(cancellation.describe_projects(rows, date(2024, 1, 1))).drop("canceled")
 
     all_listings = load_listings(spark, data_dir)
-    assert_same_rows(risks(all_listings), risks(all_listings.where("plant_id % 3 != 0 OR report_date <= '2024-01-01'").repartition(5)))
+    assert_same_rows(
+        risks(all_listings),
+        risks(all_listings.where("plant_id % 3 != 0 OR report_date <= '2024-01-01'").repartition(5)),
+    )
 
 
 def test_projects_get_a_risk_even_if_nothing_can_be_learned(spark):
     snapshots = table(spark, "generator_snapshots", [
-        snapshot(3, "A", "january 2024", "_planned", nameplate_capacity_mw=None), snapshot(3, "A", "may 2024", "_cancel"),
+        snapshot(3, "A", "january 2024", "_planned", nameplate_capacity_mw=None),
+        snapshot(3, "A", "may 2024", "_cancel"),
         snapshot(3, "A", "june 2024", "_planned"),
         snapshot(4, "A", "may 2023", "_cancel"), snapshot(4, "A", "january 2024", "_planned"),
         snapshot(5, "A", "december 2023", "_planned"), snapshot(5, "A", "january 2024"),
     ])
     projects = cancellation.describe_projects(listings(snapshots), date(2024, 1, 1))
-    assert_same_rows(cancellation.score_projects(projects), [(3, "A", True, True, 1 / 3), (4, "A", False, False, 1 / 3)])
+    assert_same_rows(
+        cancellation.score_projects(projects), [(3, "A", True, True, 1 / 3), (4, "A", False, False, 1 / 3)]
+    )
 
 
 def test_inferred_movers_beat_the_commonest_of_the_fuel(spark, large_data_dir):
@@ -77,7 +90,10 @@ def test_inferred_movers_beat_the_commonest_of_the_fuel(spark, large_data_dir):
     rows = load_current_rows(spark, large_data_dir).where("plant_id IS NOT NULL").selectExpr(
         "record_id", "plant_id", "coalesce(reported_fuel_type_code, '') AS fuel", "reported_prime_mover AS mover"
     ).distinct().toPandas().set_index("record_id")
-    wordings = {row.code: row.description for row in read_table(spark, large_data_dir, "mover_codes").orderBy("ordinal").collect()}
+    wordings = {
+        row.code: row.description
+        for row in read_table(spark, large_data_dir, "mover_codes").orderBy("ordinal").collect()
+    }
     training = rows.mover.isin([code for code in wordings if code and wordings[code]]) & (rows.plant_id % 5 != 0)
     assert sorted(predicted.index) == sorted(rows.index[~training])
     assert set(predicted.predicted_mover) <= set(rows.mover[training])
@@ -89,14 +105,28 @@ def test_inferred_movers_beat_the_commonest_of_the_fuel(spark, large_data_dir):
 
 def test_inferred_movers_ignore_held_out_codes_and_partitioning(spark, data_dir):
     reports, codes = load_current_rows(spark, data_dir), read_table(spark, data_dir, "mover_codes")
-    hidden = reports.withColumn("reported_prime_mover", F.expr("IF(plant_id % 5 = 0, NULL, reported_prime_mover)")).repartition(5)
+    hidden = reports.withColumn(
+        "reported_prime_mover", F.expr("IF(plant_id % 5 = 0, NULL, reported_prime_mover)")
+    ).repartition(5)
     assert_same_rows(*(prime_mover.recover_movers(rows, codes).drop("known_mover") for rows in (reports, hidden)))
 
 
 @pytest.mark.parametrize("training, mover", [([report(1)], "PV"), ([], None)])
 def test_a_row_without_clues_gets_a_mover_if_any_was_seen(spark, training, mover):
     reports = table(spark, "production_reports", [*training, report(2, codes=("new", "??", None))])
-    assert_same_rows(prime_mover.recover_movers(reports, table(spark, "mover_codes")).drop("record_id"), [(2, None, mover)])
+    assert_same_rows(
+        prime_mover.recover_movers(reports, table(spark, "mover_codes")).drop("record_id"), [(2, None, mover)]
+    )
+
+
+def test_only_readings_lost_for_their_mover_are_recovered(spark, tmp_path):
+    folder = write_tables(tmp_path, production_reports=[
+        report(1, netgen_jan="1"),
+        report(5, netgen_jan="2"),
+        report(2, codes=("SUN", "??", "SUN"), netgen_jan="3"),
+        report(3, codes=("??", None, "SUN"), netgen_jan="4"),
+    ])
+    assert_same_rows(prime_mover.recovered_series(spark, folder), [(2, date(2024, 1, 1), SOLAR_OUTPUT, 3.0)])
 
 
 def test_seasonal_clusters_are_tight_settled_and_repeatable(spark, data_dir, session_settings):
@@ -109,7 +139,9 @@ def test_seasonal_clusters_are_tight_settled_and_repeatable(spark, data_dir, ses
     assert plants.cluster_plants.equals(plants.groupby("cluster_id").plant_id.transform("size"))
 
     names, own = np.unique(plants.cluster_id, return_inverse=True)
-    distances = np.array([np.linalg.norm(points - points[own == cluster].mean(axis=0), axis=1) for cluster in range(len(names))])
+    distances = np.array([
+        np.linalg.norm(points - points[own == cluster].mean(axis=0), axis=1) for cluster in range(len(names))
+    ])
     assert len(names) == 6
     assert np.allclose(plants.distance, distances[own, range(len(points))])
     assert (distances.argmin(axis=0) == own).mean() >= 0.98
@@ -122,6 +154,8 @@ def test_seasonal_clusters_are_tight_settled_and_repeatable(spark, data_dir, ses
 @pytest.mark.parametrize("shapes", [1, 6, 7])
 def test_few_distinct_shapes_leave_no_cluster_empty(spark, shapes):
     peaks = [1] * 50 + list(range(1, shapes + 1))
-    profiles = [(plant_id, month, float(month == peak)) for plant_id, peak in enumerate(peaks) for month in range(1, 13)]
+    profiles = [
+        (plant_id, month, float(month == peak)) for plant_id, peak in enumerate(peaks) for month in range(1, 13)
+    ]
     clusters = seasonal_types.cluster_shapes(spark.createDataFrame(profiles, PROFILES))
     assert clusters.select("cluster_id").distinct().count() == min(shapes, 6)

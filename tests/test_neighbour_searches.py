@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
-from wattledger.operators import spatial
+from wattledger.operators import proximity
 from wattledger.operators.components import connected_components
+from wattledger.operators.nearest import nearest_neighbours
 from wattledger.operators.similarity import similar_pairs
 
 PLACES = "id long, latitude double, longitude double"
@@ -36,7 +37,10 @@ def numbered(positions, chance) -> list[tuple]:
 
 
 def scatter(chance, latitude, longitude, spread_km, count) -> list[tuple]:
-    return [(latitude + chance.random() * spread_km * KM, longitude + chance.random() * spread_km * KM) for _ in range(count)]
+    return [
+        (latitude + chance.random() * spread_km * KM, longitude + chance.random() * spread_km * KM)
+        for _ in range(count)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +70,9 @@ def test_components_follow_long_chains_and_large_stars(spark, session_settings,
         (5000, 5000), (6001, 6000), (6000, 6001),
     ]
     chance.shuffle(edges)
-    assert_same_rows(connected_components(spark.createDataFrame(edges, "a long, b long")), components_by_flooding(edges))
+    assert_same_rows(
+        connected_components(spark.createDataFrame(edges, "a long, b long")), components_by_flooding(edges)
+    )
 
 
 def test_nearest_neighbours_are_exact(spark, places):
@@ -75,11 +81,11 @@ def test_nearest_neighbours_are_exact(spark, places):
     for row, (id, *_) in zip(distances.tolist(), places):
         in_range = sorted((round(km, 6), other, km) for km, (other, *_) in zip(row, places) if other != id and km <= 50)
         expected += [(id, rank, other, km) for rank, (_, other, km) in enumerate(in_range[:5], 1)]
-    assert_same_rows(spatial.nearest_neighbours(spark.createDataFrame(places, PLACES), 5, 50), expected)
+    assert_same_rows(nearest_neighbours(spark.createDataFrame(places, PLACES), 5, 50), expected)
 
 
 def assert_connects_like_all_pairs(spark, places):
-    edges = spatial.proximity_edges(spark.createDataFrame(places, PLACES), 1).collect()
+    edges = proximity.proximity_edges(spark.createDataFrame(places, PLACES), 1).collect()
     all_links = [(places[one][0], places[other][0]) for one, other in np.argwhere(haversine_km(places) <= 1)]
     assert_same_rows(components_by_flooding(edges), components_by_flooding(all_links))
     assert len(edges) < 3 * len(places)
@@ -90,7 +96,7 @@ def test_few_proximity_edges_connect_what_all_pairs_would(spark, places):
 
 
 def test_crowded_cells_just_within_and_just_beyond_reach(spark, monkeypatch):
-    monkeypatch.setattr(spatial, "MAX_DIRECT_COMPARISONS", 200)
+    monkeypatch.setattr(proximity, "MAX_DIRECT_COMPARISONS", 200)
     chance = random.Random(5)
 
     # Slanted rows of points, whose bounding boxes are nearer to each other than any two points are.
@@ -104,7 +110,10 @@ def test_crowded_cells_just_within_and_just_beyond_reach(spark, monkeypatch):
 @pytest.mark.parametrize("threshold", [0.7, 0.5])
 def test_the_similarity_join_misses_no_pair(spark, threshold):
     chance = random.Random(6)
-    items = [(id, chance.choice(["x", "x", "y", None]), chance.sample("abcdefghijkl", chance.randint(0, 11))) for id in range(400)]
+    items = [
+        (id, chance.choice(["x", "x", "y", None]), chance.sample("abcdefghijkl", chance.randint(0, 11)))
+        for id in range(400)
+    ]
     items += [(id, "x", list("abcdefg")) for id in range(400, 430)]
     expected = [
         (id, other_id, block, similarity)
@@ -113,4 +122,6 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
         and (similarity := len({*tokens} & {*others}) / len({*tokens, *others})) >= threshold
     ]
     assert any(pair[3] == threshold for pair in expected)
-    assert_same_rows(similar_pairs(spark.createDataFrame(items, "id long, block string, tokens array<string>"), threshold), expected)
+    assert_same_rows(
+        similar_pairs(spark.createDataFrame(items, "id long, block string, tokens array<string>"), threshold), expected
+    )

@@ -24,7 +24,9 @@ ON_A_CLUSTER = {
 @pytest.fixture
 def skewed(spark):
     """30,000 rows, of which a third have the key 0 and a few have none."""
-    return spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 1000 != 1 THEN id % 997 END AS key")
+    return spark.range(30_000).selectExpr(
+        "id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 1000 != 1 THEN id % 997 END AS key"
+    )
 
 
 def largest_partition_share(rows) -> float:
@@ -53,7 +55,9 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed, session
 
 def test_a_small_side_is_broadcast(spark, skewed, session_settings):
     session_settings(ON_A_CLUSTER)
-    assert "BroadcastHashJoin" in physical_plan(skewed.join(joins.broadcast_if_small(skewed.groupBy("key").count()), "key"))
+    assert "BroadcastHashJoin" in physical_plan(
+        skewed.join(joins.broadcast_if_small(skewed.groupBy("key").count()), "key")
+    )
 
 
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
@@ -79,7 +83,10 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 
 def test_banded_row_numbers_equal_a_window(skewed):
     numbered = number_rows(skewed, ["key"], F.expr("id DIV 700"), ["id"]).select("id", "position", "group_rows")
-    assert_same_rows(numbered, skewed.selectExpr("id", "row_number() OVER (PARTITION BY key ORDER BY id)", "count(*) OVER (PARTITION BY key)"))
+    assert_same_rows(
+        numbered,
+        skewed.selectExpr("id", "row_number() OVER (PARTITION BY key ORDER BY id)", "count(*) OVER (PARTITION BY key)"),
+    )
 
 
 def test_medians_are_exact_in_groups_of_any_shape(spark):
@@ -115,7 +122,10 @@ def test_the_mean_of_distinct_values_is_the_same_on_either_route(spark, monkeypa
     assert (crowded is None) == (gather_limit == 10_000)
     assert_same_rows(
         reshape.unpack_months(reshape.mean_of_distinct(year_rows, ["key"], crowded)),
-        [(key, min(labels[key, month.year]), month, statistics.fmean(values)) for (key, month), values in readings.items()],
+        [
+            (key, min(labels[key, month.year]), month, statistics.fmean(values))
+            for (key, month), values in readings.items()
+        ],
     )
 
 
@@ -132,7 +142,8 @@ def test_the_two_kinds_of_energy_lookup(spark):
     codes = table(spark, "energy_codes", [(2, "A", "second"), (1, "A", "first"), (3, "B", None), (4, None, "none")])
     rows = spark.createDataFrame([("A",), ("B",), ("Z",), (None,)], "energy_source_code string")
     assert_same_rows(
-        lookups.decode_energy_source(rows, codes).drop("source_group"), [("A", "second"), ("B", None), ("Z", None), (None, None)]
+        lookups.decode_energy_source(rows, codes).drop("source_group"),
+        [("A", "second"), ("B", None), ("Z", None), (None, None)],
     )
     assert_same_rows(
         lookups.list_energy_sources(rows, codes).drop("source_group"),
@@ -142,11 +153,15 @@ def test_the_two_kinds_of_energy_lookup(spark):
 
 def test_a_state_without_a_standard_name_stays(spark):
     rows = spark.createDataFrame([("ALD",), ("DUN",), ("ald",), (None,)], "plant_state string")
-    assert_same_rows(lookups.standardise_state(rows, table(spark, "state_names")), [("Aldmyre",), ("DUN",), ("ald",), (None,)])
+    assert_same_rows(
+        lookups.standardise_state(rows, table(spark, "state_names")), [("Aldmyre",), ("DUN",), ("ald",), (None,)]
+    )
 
 
 def test_deliveries_follow_arrival_and_lose_nothing(spark):
-    rows = spark.range(900).selectExpr("id", "TIMESTAMP_NTZ '2025-03-30 02:00:00.5' + make_dt_interval(0, 0, int(id DIV 10)) AS arrived")
+    rows = spark.range(900).selectExpr(
+        "id", "TIMESTAMP_NTZ '2025-03-30 02:00:00.5' + make_dt_interval(0, 0, int(id DIV 10)) AS arrived"
+    )
     ids = [sorted(row.id for row in delivery.collect()) for delivery in split_by_arrival(rows, "arrived", 3)]
     assert sum(ids, []) == list(range(900))
     assert [250 < len(delivery) < 350 for delivery in ids] == [True] * 3

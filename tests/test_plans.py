@@ -10,21 +10,21 @@ from wattledger.catalog import QUERIES
 from wattledger.plans.production import series
 
 
-@pytest.fixture(autouse=True)
-def full_scan_descriptions(session_settings):
-    session_settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
+@pytest.fixture(scope="module")
+def runs_on_empty_tables(spark, tmp_path_factory, check_ahead):
+    folder = write_tables(tmp_path_factory.mktemp("empty"))
 
+    def check(name: str) -> None:
+        result = QUERIES[name](spark, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert result.collect() == []
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    return check_ahead(check)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_query_joins_all_with_all_or_fails_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert result.collect() == []
+def test_no_query_joins_all_with_all_or_fails_on_empty_tables(runs_on_empty_tables, name):
+    runs_on_empty_tables[name].result()
 
 
 def test_a_series_and_its_gaps_share_one_shuffle(spark, data_dir):

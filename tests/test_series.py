@@ -5,14 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import SOLAR_FUEL, SOLAR_OUTPUT, code_book, report, table, write_files
+from tests.builders import SOLAR_FUEL, SOLAR_OUTPUT, code_book, report, table, write_files, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from wattledger.catalog import QUERIES
 from wattledger.errors import RejectedInput
 from wattledger.operators import joins, reshape
 from wattledger.plans.production.export import export_series
 from wattledger.plans.production.releases import checked_current_rows, current_rows
-from wattledger.plans.production.series import publish_series, series_of_plant
+from wattledger.plans.production.series import publish_series, series_of_plant, single_plant_table
 from wattledger.sources.plant_files import read_plant_series
 
 REPORTS = [
@@ -38,7 +38,9 @@ def file_texts(folder: str) -> list[tuple[str, str]]:
 
 
 def test_each_plant_gets_its_own_columns_a_bare_header_or_no_file(spark, tmp_path):
-    series, folder = export_series(current_rows(table(spark, "production_reports", REPORTS)), code_book(spark), str(tmp_path))
+    series, folder = export_series(
+        current_rows(table(spark, "production_reports", REPORTS)), code_book(spark), str(tmp_path)
+    )
     assert file_texts(folder) == [
         ("plant_id=1", (
             f"measured_on,{SOLAR_OUTPUT},{SOLAR_FUEL}\n"
@@ -47,7 +49,10 @@ def test_each_plant_gets_its_own_columns_a_bare_header_or_no_file(spark, tmp_pat
             "2025-01-01,0.0,0.0\n"
             "2025-03-01,,12345678.0\n"
         )),
-        ("plant_id=3", 'measured_on,"Gas, ""piped"" - Steam Turbine - Nuclear - Generation Unit 2"\n2024-01-01,0.0005\n'),
+        (
+            "plant_id=3",
+            'measured_on,"Gas, ""piped"" - Steam Turbine - Nuclear - Generation Unit 2"\n2024-01-01,0.0005\n',
+        ),
         ("plant_id=4", "measured_on\n"),
         ("plant_id=7", "measured_on\n"),
         ("plant_id=9", "measured_on\n"),
@@ -59,7 +64,9 @@ def test_a_rerun_replaces_the_files_and_touches_nothing_else(spark, tmp_path, se
     session_settings({"spark.sql.sources.partitionOverwriteMode": "dynamic", "spark.sql.files.maxRecordsPerFile": "1"})
     (tmp_path / "notes.txt").write_text("kept")
     for plant_id in (1, 2):
-        _, folder = export_series(table(spark, "production_reports", [report(plant_id, netgen_jan="1")]), code_book(spark), str(tmp_path))
+        _, folder = export_series(
+            table(spark, "production_reports", [report(plant_id, netgen_jan="1")]), code_book(spark), str(tmp_path)
+        )
     assert file_texts(folder) == [("plant_id=2", f"measured_on,{SOLAR_OUTPUT}\n2024-01-01,1.0\n")]
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
@@ -72,8 +79,12 @@ def test_files_named_by_plant_are_read_too(spark, tmp_path):
 
 
 def test_unreadable_cells_are_counted_and_left_out(spark, tmp_path):
-    reports = table(spark, "production_reports", [report(1, netgen_jan="1,234", netgen_feb=".", grossgen_jan=" ", netgen_mar="3")])
-    assert_same_rows(publish_series(reports, code_book(spark), str(tmp_path)), [(1, date(2024, 3, 1), SOLAR_OUTPUT, 3.0)])
+    reports = table(
+        spark, "production_reports", [report(1, netgen_jan="1,234", netgen_feb=".", grossgen_jan=" ", netgen_mar="3")]
+    )
+    assert_same_rows(
+        publish_series(reports, code_book(spark), str(tmp_path)), [(1, date(2024, 3, 1), SOLAR_OUTPUT, 3.0)]
+    )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/unreadable_cells"), [("a_2024.xlsx", 2)])
 
 
@@ -82,14 +93,29 @@ def test_a_superseded_unknown_or_null_plant_has_no_series(spark, plant_id):
     assert series_of_plant(table(spark, "production_reports", REPORTS), code_book(spark), plant_id).isEmpty()
 
 
+def test_a_plant_table_has_the_cells_of_the_file(spark, tmp_path):
+    wide = single_plant_table(spark, write_tables(tmp_path, production_reports=REPORTS))
+    assert wide.columns == ["plant_id", "measured_on", SOLAR_OUTPUT, SOLAR_FUEL]
+    assert_same_rows(wide, [
+        (1, date(2024, 1, 1), 25.0, 34.0),
+        (1, date(2024, 2, 1), -5.0, None),
+        (1, date(2025, 1, 1), 0.0, 0.0),
+        (1, date(2025, 3, 1), None, 12345678.0),
+    ])
+
+
 def test_only_a_latest_year_file_needs_a_release_number(spark):
     assert checked_current_rows(table(spark, "production_reports", REPORTS)).count() == len(REPORTS) - 2
     with pytest.raises(RejectedInput, match="addendum.xlsx"):
         checked_current_rows(table(spark, "production_reports", [*REPORTS, report(None, "2025", "addendum.xlsx")]))
 
 
-@pytest.mark.parametrize("name", ["monthly_series", "sensor_catalog", "release_revisions", "unmatched_codes", "generator_inventory"])
-def test_results_are_the_same_when_plants_are_crowded_and_nothing_can_be_broadcast(spark, awkward_dir, session_settings, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name", ["monthly_series", "sensor_catalog", "release_revisions", "unmatched_codes", "generator_inventory"]
+)
+def test_results_are_the_same_when_plants_are_crowded_and_nothing_can_be_broadcast(
+    spark, awkward_dir, session_settings, monkeypatch, name
+):
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(reshape, "MAX_GATHERED_ROWS", 20)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)

@@ -29,30 +29,45 @@ def test_a_failed_sheet_takes_only_the_later_routes_with_it(spark):
 
 def test_retired_sheets_are_aligned_before_their_headers_are_cleaned(spark):
     lines = (["Entity ID", "Status", "Retirement Year", "\nRetirement Month"], ["1", "(OP)", "2020", "3"])
-    rows = table(spark, "generator_sheet_rows", [*sheet("a", 0, "Retired", *lines), *sheet("a", 1, "Operating", *lines)])
+    rows = table(
+        spark, "generator_sheet_rows", [*sheet("a", 0, "Retired", *lines), *sheet("a", 1, "Operating", *lines)]
+    )
     assert_same_rows(
-        stack_snapshots(rows, route_sheets(rows)).select("file", "status", "planned_retirement_year", "planned_retirement_month"),
+        stack_snapshots(rows, route_sheets(rows)).select(
+            "file", "status", "planned_retirement_year", "planned_retirement_month"
+        ),
         [("a_retired", RETIRED_STATUS, "2020", None), ("a_op", "(OP)", None, None)],
     )
 
 
 def test_a_long_sheet_keeps_every_row_when_it_is_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(sheets, "ROWS_PER_BLOCK", 7)
-    rows = table(spark, "generator_sheet_rows", sheet("a", 0, "Operating", REGISTER[0], *(["1", str(n)] for n in range(200))))
+    rows = table(
+        spark, "generator_sheet_rows", sheet("a", 0, "Operating", REGISTER[0], *(["1", str(n)] for n in range(200)))
+    )
     assert_same_rows(stack_snapshots(rows, route_sheets(rows)).select("plant_id"), [(n,) for n in range(200)])
 
 
 def test_the_first_generation_sheet_is_read_below_the_marker_in_the_second_column(spark):
     rows = table(spark, "production_sheet_rows", [
         *sheet("x/a.xlsx", 0, "Notes", "cut short"),
-        *sheet("x/a.xlsx", 1, "Generation A", ["Plant Id"], ["Notice", "PLANT ID", "Reserved", "Reserved\n"], [None, "7.0", "left", "right"]),
+        *sheet(
+            "x/a.xlsx",
+            1,
+            "Generation A",
+            ["Plant Id"],
+            ["Notice", "PLANT ID", "Reserved", "Reserved\n"],
+            [None, "7.0", "left", "right"],
+        ),
         *sheet("x/a.xlsx", 2, "generation B", ["Plant Id"], ["8"]),
         *sheet("x/b.xlsx", 0, "Generation", ["no marker"]),
         *sheet("x/b.xlsx", 1, "Generation 2", ["Plant Id"], ["9"]),
         *sheet("x/c.xlsx", 0, "Stocks", ["Plant Id"], ["9"]),
     ])
     chosen = choose_sheets(rows)
-    assert_same_rows(chosen.select("file", "verdict"), [("a.xlsx", "loaded"), ("b.xlsx", "no_marker"), ("c.xlsx", "no_sheet")])
+    assert_same_rows(
+        chosen.select("file", "verdict"), [("a.xlsx", "loaded"), ("b.xlsx", "no_marker"), ("c.xlsx", "no_sheet")]
+    )
     assert_same_rows(stack_reports(rows, chosen).select("plant_id", "reserved", "year"), [(7, "left", None)])
 
 

@@ -22,10 +22,12 @@ NOW = datetime(2025, 1, 1)
 ODD_PAGES = [
     None,
     "",
-    "<A HREF=/bare.xlsx>x</A><a\nhref = '/single.xlsx' title='a > b'><a title=\"href='/no.xlsx'\" href=\"/after.xlsx\">",
+    "<A HREF=/bare.xlsx>x</A><a\nhref = '/single.xlsx' title='a > b'>",
+    "<a title=\"href='/no.xlsx'\" href=\"/after.xlsx\">",
     '<a data-href="/no.xlsx"><abbr href="/no.xlsx"><link href="/no.xlsx"><a href><a href=""><a name=top>list.xlsx</a>',
     '<a href="xlsx"><a href="/help/xlsx-files"><a href="/UP.XLSX"><a href="/a.xlsx"/><a href="/a.xlsx">',
-    '<!-- <a href="/no.xlsx"> --><SCRIPT type=x>"<a href=/no.xlsx>"</script ><style><a href=/no.xlsx></style><a href=/yes.xlsx>',
+    '<!-- <a href="/no.xlsx"> --><SCRIPT type=x>"<a href=/no.xlsx>"</script ><a href=/yes.xlsx>',
+    '<style><a href=/no.xlsx></style><a href=/yes.xlsx>',
     '<img alt="<a href=/no.xlsx>"><p title="<!--">1 < 2, it\'s <a href="/yes.xlsx">',
     '<a href="/a&#46;xls&#x78;?b=1&amp;c=2&amp;amp;"><a href="&sol;b&period;xlsx&nosuch;&#0;">',
     '<a href="/first.xlsx" href="/second.xlsx"><a href="/it\'s.xlsx"class=x><a href=/x.xlsx?a=b>',
@@ -35,7 +37,11 @@ ODD_PAGES = [
 
 # Made-up lookup files, several of them deliberately malformed.
 ODD_LOOKUPS = [
-    ("mer", '﻿description,x,fuel_code,fuel_code\r\n\r\n"a,\r\n""b""",1,007,no\r\n 5" pipe\\ ,2, A\nshort\nN/A,,007\n,,NA\n""\n'),
+    (
+        "mer",
+        '\ufeffdescription,x,fuel_code,fuel_code\r\n\r\n"a,\r\n""b""",1,007,no\r\n'
+        ' 5" pipe\\ ,2, A\nshort\nN/A,,007\n,,NA\n""\n',
+    ),
     ("mover", "\nPrime Mover Code,Prime Mover Description\nA,never closed: \"x\nB,\"open"),
     ("energy", "Energy Source Code,Energy Source Description\nA,no group column\n"),
     ("mer", "fuel_code, description\nA,padded header\n"),
@@ -43,7 +49,12 @@ ODD_LOOKUPS = [
     ("mer", ""),
     ("states", '\n {"a": "1", "A": " NA ", "a": null,\r\n "\\u00e9\\"\\\\": "\\ud83d\\ude00\\n", "": ""} '),
     ("states", "{" + ", ".join(f'"key {n}": "value"' for n in range(20_000)) + "}"),
-    *(("states", body) for body in ("{}", "", "null", '["a"]', '{"a": 1}', '{"a": {}}', '{"a": "b",}', "{'a': 'b'}", '{"a": "b"} x', '{"a": "b')),
+    *(
+        ("states", body)
+        for body in (
+            "{}", "", "null", '["a"]', '{"a": 1}', '{"a": {}}', '{"a": "b",}', "{'a': 'b'}", '{"a": "b"} x', '{"a": "b'
+        )
+    ),
 ]
 
 
@@ -78,7 +89,9 @@ def test_query_parameters_are_not_mistaken_for_entities(spark):
 
 def test_code_lists_are_what_the_csv_module_reads(spark, folder):
     lists = [file for file in stored_rows(folder, "lookup_files") if file["kind"] != "states"]
-    assert_same_rows(files.read_code_tables(spark, folder), [row for file in lists for row in plain_readers.code_list_rows(**file)])
+    assert_same_rows(
+        files.read_code_tables(spark, folder), [row for file in lists for row in plain_readers.code_list_rows(**file)]
+    )
 
 
 def test_state_names_are_what_the_json_module_reads(spark, folder):
@@ -94,14 +107,26 @@ def test_faulty_lookup_files_are_reported(spark, tmp_path):
     ])
     files.read_code_tables(spark, folder, f"{tmp_path}/codes")
     files.read_state_mappings(spark, folder, f"{tmp_path}/states")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/codes/errors"), [("bad.csv", "missing_column", "Energy Source Description, Grouping")])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/states/errors").drop("detail"), [("bad.json", "not_a_flat_object")])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/codes/errors"),
+        [("bad.csv", "missing_column", "Energy Source Description, Grouping")],
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/states/errors").drop("detail"), [("bad.json", "not_a_flat_object")]
+    )
 
 
 def test_scanned_cells_are_those_a_text_search_finds(spark, data_dir, tmp_path):
-    cells = {file["path"]: plain_readers.workbook_cells(file["content"]) for file in stored_rows(data_dir, "workbook_files")}
-    assert_same_rows(files.scan_workbooks(spark, data_dir, str(tmp_path)), [(path, *cell) for path in cells for cell in cells[path] or []])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/errors").select("path"), [(path,) for path in cells if cells[path] is None])
+    cells = {
+        file["path"]: plain_readers.workbook_cells(file["content"]) for file in stored_rows(data_dir, "workbook_files")
+    }
+    assert_same_rows(
+        files.scan_workbooks(spark, data_dir, str(tmp_path)),
+        [(path, *cell) for path in cells for cell in cells[path] or []],
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/errors").select("path"), [(path,) for path in cells if cells[path] is None]
+    )
 
 
 @pytest.mark.parametrize("xml, text", [
@@ -123,12 +148,16 @@ def test_scanned_cells_are_those_a_text_search_finds(spark, data_dir, tmp_path):
 def test_cell_texts(xml, text):
     shared = "<si><t>N/A</t></si><si><r><t>two</t></r><r><rPr/><t> runs </t></r><rPh><t>guide</t></rPh></si>"
     content = raw_workbook({"S": f"<row>{xml}<c><v>1</v></c></row>"}, shared)
-    assert xlsx.read_rows(content, MISSING_MARKERS) == [(0, "S", 0, [text, "1"])]
+    assert list(xlsx.read_rows(content, MISSING_MARKERS)) == [(0, "S", 0, [text, "1"])]
 
 
 def test_positions_count_empty_sheets_rows_and_columns():
-    rows = '<row r="2"><c r="C2"><v>1</v></c><c r="D2"/></row><row r="5"><c r="A5"/></row><row><c r="AB6"><v>2</v></c></row>'
-    assert xlsx.read_rows(raw_workbook({"Empty": "", "A & B": rows}), MISSING_MARKERS) == [
+    rows = (
+        '<row r="2"><c r="C2"><v>1</v></c><c r="D2"/></row>'
+        '<row r="5"><c r="A5"/></row>'
+        '<row><c r="AB6"><v>2</v></c></row>'
+    )
+    assert list(xlsx.read_rows(raw_workbook({"Empty": "", "A & B": rows}), MISSING_MARKERS)) == [
         (1, "A & B", 1, [None, None, "1"]), (1, "A & B", 5, [None] * 27 + ["2"]),
     ]
 
@@ -144,7 +173,9 @@ def test_a_file_that_cannot_be_read_whole_gives_a_reason_and_no_rows(spark):
         "unknown string": raw_workbook({"A": '<row><c t="s"><v>3</v></c></row>'}),
         "far column": raw_workbook({"A": '<row><c r="ZZZZZZZ1"><v>3</v></c></row>'}),
     }
-    scan = read_workbooks(table(spark, "workbook_files", [(path, NOW, content) for path, content in {**damaged, "good": good}.items()]))
+    scan = read_workbooks(
+        table(spark, "workbook_files", [(path, NOW, content) for path, content in {**damaged, "good": good}.items()])
+    )
     assert_same_rows(readable_rows(scan), [("good", 0, "S", 0, ["a", "1"], None)])
     reasons = {row.path: row.detail for row in unreadable_files(scan).collect()}
     assert reasons.keys() == damaged.keys()

@@ -20,6 +20,7 @@ QUERIES: dict[str, Query] = {
     for query in (
         files.workbook_links,
         files.discover_production_files,
+        files.duplicate_workbooks,
         files.scan_workbooks,
         files.read_code_tables,
         files.read_state_mappings,
@@ -48,6 +49,7 @@ QUERIES: dict[str, Query] = {
         series.sensor_catalog,
         series.plant_monthly_totals,
         series.single_plant_series,
+        series.single_plant_table,
         audit.audit_sample,
         register_checks.inventory_key_conflicts,
         register_checks.vanished_generators,
@@ -92,6 +94,7 @@ QUERIES: dict[str, Query] = {
         cancellation.cancellation_risk,
         forecast.forecast_generation,
         prime_mover.infer_prime_mover,
+        prime_mover.recovered_series,
         seasonal_types.seasonal_shape_clusters,
         current_tables.stream_generator_master,
         current_tables.stream_monthly_series,

@@ -22,6 +22,7 @@ from wattledger.streaming.load_monitor import LoadMonitor
 from wattledger.streaming.runner import Store, start_stream
 from wattledger.streaming.stage_alerts import StageAlerts
 from wattledger.streaming.workbook_ingest import WorkbookIngest
+from wattledger.workspace import discard_working_folder
 
 # The table whose rows each store takes.
 STORE_INPUTS = {
@@ -47,11 +48,17 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if getattr(options, "kind", None) in ("plants", "series") and not options.lookups:
         parser.error(f"the {options.kind} store needs --lookups")
+    caller_session = SparkSession.getActiveSession()
+    spark = caller_session or build_session()
     try:
-        options.run(SparkSession.getActiveSession() or build_session(), options)
+        options.run(spark, options)
     except RejectedInput as rejection:
         print(f"Input rejected: {rejection}", file=sys.stderr)
         return 1
+    finally:
+        # A caller's own DataFrames may still read from the working folder.
+        if caller_session is None:
+            discard_working_folder(spark)
     return 0
 
 
@@ -92,7 +99,12 @@ def _open_store(spark: SparkSession, options: argparse.Namespace) -> Store:
     if options.kind == "plants":
         lookups = (read_lookup(spark, options.lookups, name) for name in ("energy_codes", "state_names"))
         return PlantRegistry(spark, options.store, *lookups)
-    stores = {"generators": GeneratorStore, "alerts": StageAlerts, "load-monitor": LoadMonitor, "workbooks": WorkbookIngest}
+    stores = {
+        "generators": GeneratorStore,
+        "alerts": StageAlerts,
+        "load-monitor": LoadMonitor,
+        "workbooks": WorkbookIngest,
+    }
     return stores[options.kind](spark, options.store)
 
 
@@ -111,12 +123,12 @@ def _parser() -> argparse.ArgumentParser:
 
     inventory = commands.add_parser("inventory", parents=[output], help="publish the generator inventory")
     inventory.add_argument("--pages", required=True, help="folder or Parquet table of stored index pages")
-    inventory.add_argument("--workbooks", required=True, help="mirror of the publisher's site, or Parquet table of its files")
+    inventory.add_argument("--workbooks", required=True, help="mirror of the site, or Parquet table of its files")
     inventory.add_argument("--lookups", required=True, help=_LOOKUPS_HELP)
     inventory.set_defaults(run=_inventory)
 
-    production = commands.add_parser("production", parents=[output], help="publish the plant dimension and per-plant files")
-    production.add_argument("--extracts", required=True, help="folder of yearly workbooks, or Parquet table of stored files")
+    production = commands.add_parser("production", parents=[output], help="publish the plant dimension and series")
+    production.add_argument("--extracts", required=True, help="folder or Parquet table of yearly workbooks")
     production.add_argument("--lookups", required=True, help=_LOOKUPS_HELP)
     production.add_argument("--strict", action="store_true", help="stop at an unreadable workbook or a failed sheet")
     production.set_defaults(run=_production)
@@ -138,5 +150,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.set_defaults(run=_stream)
 
-    commands.add_parser("export", parents=[store, result], help="write out a store's main table").set_defaults(run=_export)
+    export = commands.add_parser("export", parents=[store, result], help="write out a store's main table")
+    export.set_defaults(run=_export)
     return parser

@@ -32,7 +32,8 @@ def split_fields(record: Column | str) -> Column:
 def quote_if_needed(field: Column) -> Column:
     """The field as it is written: in quotes only if it holds a comma, a quote or a line break."""
     quote = F.lit('"')
-    return F.when(field.rlike(r'[",\r\n]'), F.concat(quote, F.replace(field, quote, F.lit('""')), quote)).otherwise(field)
+    quoted = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
+    return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
 
 
 def plain_decimal(value: Column | str) -> Column:

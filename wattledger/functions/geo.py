@@ -47,10 +47,11 @@ def grid_cell(position: str, side: str) -> Column:
 
 def grid_cells_within(position: str, radius: str, side: str) -> Column:
     """All cubes of that grid that can hold something within ``radius`` of a point."""
-    x, y, z = (
-        f"sequence(floor(({position}.{axis} - ({radius})) / ({side})), floor(({position}.{axis} + ({radius})) / ({side})))"
-        for axis in AXES
-    )
+    def span(axis: str) -> str:
+        first, last = (f"floor(({position}.{axis} {sign} ({radius})) / ({side}))" for sign in "-+")
+        return f"sequence({first}, {last})"
+
+    x, y, z = map(span, AXES)
     return F.expr(f"flatten(flatten(transform({x}, x -> transform({y}, y -> transform({z}, z -> struct(x, y, z))))))")
 
 

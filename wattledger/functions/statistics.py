@@ -12,3 +12,8 @@ def array_median(values: Column) -> Column:
 
     # Passing the sorted array through a lambda has it sorted once instead of at each use.
     return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]
+
+
+def jaccard(one: Column, other: Column) -> Column:
+    """The share of two arrays' distinct values that both have; 0 if both are empty."""
+    return F.size(F.array_intersect(one, other)) / F.greatest(F.size(F.array_union(one, other)), F.lit(1))

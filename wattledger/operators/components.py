@@ -57,11 +57,11 @@ def _is_settled(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's higher neighbours to its lowest neighbour, or to itself if it has no lower one."""
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    return with_group_totals(both_ways, ["node"], "neighbour", lowest=F.min("neighbour")).where("neighbour > node").selectExpr(
-        "neighbour AS a", "least(node, lowest) AS b"
-    ).distinct()
+    stars = with_group_totals(both_ways, ["node"], "neighbour", lowest=F.min("neighbour"))
+    return stars.where("neighbour > node").selectExpr("neighbour AS a", "least(node, lowest) AS b").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    return with_group_totals(edges, ["a"], "b", lowest=F.min("b")).selectExpr("IF(b = lowest, a, b) AS a", "lowest AS b")
+    stars = with_group_totals(edges, ["a"], "b", lowest=F.min("b"))
+    return stars.selectExpr("IF(b = lowest, a, b) AS a", "lowest AS b")

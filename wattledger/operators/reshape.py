@@ -79,9 +79,12 @@ def mean_of_distinct(year_rows: DataFrame, keys: Sequence[str], crowded: DataFra
     )
 
 
-def pivot_sensors(series: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """One row per plant and month with a column for each of the named sensors, null where it has no value."""
-    return series.groupBy("plant_id", "measured_on").pivot("sensor_name", list(sensors)).agg(F.max("value"))
+def pivot_sensors(series: DataFrame, sensors: list[str] | None = None) -> DataFrame:
+    """One row per plant and month with a column per sensor, null where that has no value.
+
+    Unless ``sensors`` are named, all that occur are taken in order of name, up to Spark's pivot limit.
+    """
+    return series.groupBy("plant_id", "measured_on").pivot("sensor_name", sensors).agg(F.max("value"))
 
 
 def _mean_spread_by_value(year_rows: DataFrame, group: Sequence[str], labels: Sequence[str]) -> DataFrame:

@@ -75,7 +75,8 @@ def pick_fields(sheet_rows: DataFrame, sheets: DataFrame, fields: Sequence[Field
         "path", *facts, "row_index",
         *(f"get(cells, places[{index}]) AS {field.name}" for index, field in enumerate(fields)),
     )
-    return cells.withColumns({field.name: _PARSERS[field.type](field.name) for field in fields if field.type in _PARSERS})
+    typed = {field.name: _PARSERS[field.type](field.name) for field in fields if field.type in _PARSERS}
+    return cells.withColumns(typed)
 
 
 def failed_sheets(sheets: DataFrame) -> DataFrame:

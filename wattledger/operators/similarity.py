@@ -8,6 +8,7 @@ tokens. Common tokens therefore pair nothing, and no true pair is missed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.statistics import jaccard
 from wattledger.operators.joins import salted_join, with_group_totals
 from wattledger.workspace import materialize
 
@@ -21,50 +22,71 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     Returns ``id``, a higher ``other_id``, ``block`` and ``similarity``. Equal sets are searched for
     once, however many items have them.
     """
-    items = items.where("block IS NOT NULL AND size(tokens) > 0").withColumn("tokens", F.sort_array("tokens"))
-    items = materialize(items, "items")
-    members = materialize(with_group_totals(items, ["block", "tokens"], "id", set_id=F.min("id")), "members")
+    usable = items.where("block IS NOT NULL AND size(tokens) > 0").withColumn("tokens", F.sort_array("tokens"))
+    members = with_group_totals(materialize(usable, "items"), ["block", "tokens"], "id", set_id=F.min("id"))
+    members = materialize(members, "members")
     sets = members.where("id = set_id").drop("id")
 
-    shared = F.size(F.array_intersect("tokens", "other_tokens"))
     unequal = (
-        _candidates(sets, threshold)
+        _candidates(_prefixes(sets, threshold), threshold)
         .join(sets, "set_id")
         .join(sets.selectExpr("set_id AS other_set_id", "tokens AS other_tokens"), "other_set_id")
-        .select("set_id", "other_set_id", (shared / (F.size("tokens") + F.size("other_tokens") - shared)).alias("similarity"))
+        .select("set_id", "other_set_id", jaccard(F.col("tokens"), F.col("other_tokens")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
     equal = members.where("id != set_id").selectExpr("set_id", "set_id AS other_set_id", "1D AS similarity").distinct()
-    matches = materialize(unequal.union(equal), "similar-sets")
+    return _member_pairs(materialize(unequal.union(equal), "similar-sets"), members)
 
-    halves = salted_join(members.drop("tokens"), matches, ["set_id"], "id")
-    pairs = salted_join(members.selectExpr("id AS other_id", "set_id AS other_set_id"), halves, ["other_set_id"], "other_id")
-    return pairs.where("set_id != other_set_id OR id < other_id").selectExpr(
-        "least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "block", "similarity"
-    )
 
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest tokens that another set has too, with the tokens ``remaining`` from there on.
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of sets that share a token early enough to still reach the overlap they need."""
-    overlap_share = threshold / (1 + threshold)
+    Every token also flips one bit of its set's ``fingerprint``.
+    """
     uses = sets.selectExpr("set_id", "block", "explode(tokens) AS token")
-    ordered = with_group_totals(uses, ["block", "token"], "set_id", frequency=F.count("*")).groupBy("set_id", "block").agg(
-        F.expr("sort_array(collect_list(struct(frequency, token))) AS ordered")
+    counted = with_group_totals(uses, ["block", "token"], "set_id", frequency=F.count("*"))
+    ordered = counted.groupBy("set_id", "block").agg(
+        F.expr("sort_array(collect_list(struct(frequency, token))) AS ordered"),
+        F.expr("bit_xor(shiftleft(1L, pmod(hash(token), 64))) AS fingerprint"),
+        F.count("*").alias("size"),
     )
-    prefixes = materialize(
-        ordered.selectExpr("set_id", "block", "size(ordered) AS size", "posexplode(ordered) AS (position, entry)")
-        .selectExpr("set_id", "block", "entry.*", "size", "size - position AS remaining")
-        .where(f"frequency > 1 AND remaining >= {threshold} * size - {_LEEWAY}"),
-        "prefixes",
+    prefixes = (
+        ordered.selectExpr("*", "posexplode(ordered) AS (position, entry)")
+        .selectExpr("set_id", "block", "entry.*", "fingerprint", "size", "size - position AS remaining")
+        .where(f"frequency > 1 AND remaining >= {threshold} * size - {_LEEWAY}")
     )
+    return materialize(prefixes, "prefixes")
+
+
+def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of sets that meet at a token and can still reach the overlap they need.
+
+    Hopeless pairs are dropped inside the join, so only the few others are shuffled.
+    """
+    overlap_share = threshold / (1 + threshold)
     # The smaller set of a pair needs a greater share of its tokens to overlap, so its prefix is shorter.
     smaller = prefixes.where(f"remaining >= 2 * {overlap_share} * size - {_LEEWAY}").selectExpr(
-        "block", "token", "set_id AS other_set_id", "size AS other_size", "remaining AS other_remaining"
+        "block", "token", "struct(set_id, fingerprint, size, remaining) AS other"
     )
+    # Each bit in which the fingerprints differ takes at least one token that only one set has.
+    most_shared = """least(
+        remaining, other.remaining, (size + other.size - bit_count(fingerprint ^ other.fingerprint)) / 2
+    )"""
     return (
         salted_join(prefixes, smaller, ["block", "token"], "set_id")
-        .where("other_size < size OR (other_size = size AND other_set_id < set_id)")
-        .where(f"least(remaining, other_remaining) >= {overlap_share} * (size + other_size) - {_LEEWAY}")
-        .select("set_id", "other_set_id")
+        .where("other.size < size OR (other.size = size AND other.set_id < set_id)")
+        .where(f"{most_shared} >= {overlap_share} * (size + other.size) - {_LEEWAY}")
+        .selectExpr("set_id", "other.set_id AS other_set_id")
         .distinct()
     )
+
+
+def _member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of items behind pairs of sets. A set with many members is expanded by many tasks."""
+    halves = salted_join(members.drop("tokens"), matches, ["set_id"], "id")
+    others = members.selectExpr("id AS other_id", "set_id AS other_set_id")
+    return (
+        salted_join(others, halves, ["other_set_id"], "other_id")
+        .where("set_id != other_set_id OR id < other_id")
+        .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "block", "similarity")
+    )

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.filenames import life_stage, report_date
-from wattledger.operators.lookups import decode_energy_source
-from wattledger.plans.inventory.master import generator_master, load_generators
+from wattledger.plans.inventory.master import generator_master, load_generators_by_source
 from wattledger.plans.inventory.reports import GENERATOR
 from wattledger.sources.tables import read_table
 
@@ -28,7 +27,8 @@ def trace_capacity(generators: DataFrame) -> DataFrame:
     fleet = generators.withColumn("start", F.coalesce("online_on", "planned_on")).where(
         "stage IN ('operating', 'planned', 'retired') AND capacity_mw IS NOT NULL AND start IS NOT NULL"
     )
-    events = fleet.selectExpr("source_group", "capacity_mw", "stack(2, true, year(start), false, year(retire_on)) AS (adds, year)")
+    start_and_end = "stack(2, true, year(start), false, year(retire_on)) AS (adds, year)"
+    events = fleet.selectExpr("source_group", "capacity_mw", start_and_end)
     years = events.where("year IS NOT NULL").groupBy("source_group", "year").agg(
         F.expr("count_if(adds) AS additions"),
         F.expr("count_if(NOT adds) AS retirements"),
@@ -62,7 +62,7 @@ def capacity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_additions_retirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace capacity added and retired per year and energy group, past and planned."""
-    return trace_capacity(decode_energy_source(load_generators(spark, data_dir), read_table(spark, data_dir, "energy_codes")))
+    return trace_capacity(load_generators_by_source(spark, data_dir))
 
 
 def approx_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:

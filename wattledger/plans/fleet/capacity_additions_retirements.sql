@@ -1,7 +1,8 @@
 -- Capacity that starts and retires per energy group and year.
 WITH fleet AS (
     FROM @generator_master
-    WHERE stage IN ('operating', 'planned', 'retired') AND capacity_mw IS NOT NULL AND coalesce(online_on, planned_on) IS NOT NULL
+    WHERE stage IN ('operating', 'planned', 'retired') AND capacity_mw IS NOT NULL
+      AND coalesce(online_on, planned_on) IS NOT NULL
 ),
 events AS (
     SELECT source_group, year(coalesce(online_on, planned_on)) AS year, capacity_mw AS added FROM fleet

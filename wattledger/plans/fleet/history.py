@@ -11,7 +11,10 @@ from wattledger.plans.production.releases import load_current_rows
 
 # The column behind each flag of the change feed.
 _WATCHED = {
-    "owner_changed": "entity_id", "name_changed": "plant_name", "stage_changed": "stage", "capacity_changed": "capacity_mw",
+    "owner_changed": "entity_id",
+    "name_changed": "plant_name",
+    "stage_changed": "stage",
+    "capacity_changed": "capacity_mw",
 }
 
 
@@ -21,8 +24,8 @@ def status_periods(listings: DataFrame) -> DataFrame:
     periods = runs.groupBy(*GENERATOR, "version", "stage", "status").agg(
         F.min("report_date").alias("valid_from"), F.count("*").alias("listings")
     )
-    valid_to = F.lead("valid_from").over(Window.partitionBy(*GENERATOR).orderBy("version"))
-    return periods.select(*GENERATOR, "version", "stage", "status", "valid_from", valid_to.alias("valid_to"), "listings")
+    valid_to = F.lead("valid_from").over(Window.partitionBy(*GENERATOR).orderBy("version")).alias("valid_to")
+    return periods.select(*GENERATOR, "version", "stage", "status", "valid_from", valid_to, "listings")
 
 
 def listing_changes(listings: DataFrame) -> DataFrame:
@@ -49,14 +52,15 @@ def operator_periods(reports: DataFrame) -> DataFrame:
     )
     elected = top_rows(votes, ["plant_id", "year"], [F.desc("records"), "operator_id"], 1)
     plant = Window.partitionBy("plant_id")
-    periods = number_runs(elected, plant.orderBy("year"), ["operator_id"], "run").groupBy("plant_id", "run", "operator_id").agg(
+    runs = number_runs(elected, plant.orderBy("year"), ["operator_id"], "run")
+    periods = runs.groupBy("plant_id", "run", "operator_id").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.expr("max(naming).operator_name AS operator_name"),
         F.count("*").cast("int").alias("years"),
     )
-    is_latest = F.col("run") == F.max("run").over(plant)
-    return periods.select("plant_id", "first_year", "last_year", "operator_id", "operator_name", "years", is_latest.alias("is_latest"))
+    is_latest = (F.col("run") == F.max("run").over(plant)).alias("is_latest")
+    return periods.select("plant_id", "first_year", "last_year", "operator_id", "operator_name", "years", is_latest)
 
 
 def generator_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ reach(entity_id, reached) AS (
     SELECT entity_id, entity_id FROM holdings
     UNION
     SELECT reach.entity_id, partner.entity_id
-    FROM reach JOIN holdings AS own ON own.entity_id = reached JOIN holdings AS partner ON partner.plant_id = own.plant_id
+    FROM reach
+    JOIN holdings AS own ON own.entity_id = reached
+    JOIN holdings AS partner ON partner.plant_id = own.plant_id
 )
 SELECT reach.entity_id, min(reached) AS network_id, count(DISTINCT reached) AS network_entities,
        count(DISTINCT plant_id) AS network_plants, count(*) FILTER (reached = reach.entity_id) AS own_plants

@@ -40,7 +40,8 @@ def find_networks(snapshots: DataFrame) -> DataFrame:
     links = with_group_totals(holdings, ["plant_id"], "entity_id", lowest_owner=F.min("entity_id"))
     links = materialize(links.groupBy("entity_id", "lowest_owner").agg(F.count("*").alias("plants")), "owner-links")
 
-    networks = connected_components(links.selectExpr("entity_id AS a", "lowest_owner AS b")).toDF("entity_id", "network_id")
+    edges = links.selectExpr("entity_id AS a", "lowest_owner AS b")
+    networks = connected_components(edges).toDF("entity_id", "network_id")
     owners = links.groupBy("entity_id").agg(
         F.sum("plants").alias("own_plants"), F.expr("sum(IF(entity_id = lowest_owner, plants, 0)) AS counted_plants")
     )

@@ -12,7 +12,8 @@ runs AS (
               - row_number() OVER (PARTITION BY plant_id, operator_id ORDER BY year) AS run
     FROM elected
 )
-SELECT plant_id, min(year) AS first_year, max(year) AS last_year, operator_id, arg_max(operator_name, record_id) AS operator_name,
+SELECT plant_id, min(year) AS first_year, max(year) AS last_year, operator_id,
+       arg_max(operator_name, record_id) AS operator_name,
        count(DISTINCT year)::INTEGER AS years, max(year) = max(max(year)) OVER (PARTITION BY plant_id) AS is_latest
 FROM runs JOIN records USING (plant_id, year, operator_id)
 GROUP BY plant_id, operator_id, run

@@ -12,7 +12,8 @@ def with_plans(listings: DataFrame) -> DataFrame:
     """Add the start month that a planned listing announces as ``plan``, and whether it was ``revised`` there."""
     plan = F.when(F.col("stage") == "planned", month_start(*SERVICE_MONTHS["planned_on"]))
     earlier = generator_timeline().rowsBetween(Window.unboundedPreceding, -1)
-    return listings.withColumn("plan", plan).withColumn("revised", F.col("plan") != F.last("plan", ignorenulls=True).over(earlier))
+    previous_plan = F.last("plan", ignorenulls=True).over(earlier)
+    return listings.withColumn("plan", plan).withColumn("revised", F.col("plan") != previous_plan)
 
 
 def measure_slippage(listings: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def cohort_outcomes(listings: DataFrame) -> DataFrame:
     outcomes = projects.groupBy("technology", F.year("report_date").alias("cohort_year"), "outcome").agg(
         F.count("*").alias("projects"), F.expr("coalesce(sum(capacity_mw), 0D) AS capacity_mw")
     )
-    return outcomes.withColumn("share", F.col("projects") / F.sum("projects").over(Window.partitionBy("technology", "cohort_year")))
+    cohort = Window.partitionBy("technology", "cohort_year")
+    return outcomes.withColumn("share", F.col("projects") / F.sum("projects").over(cohort))
 
 
 def planned_start_slippage(spark: SparkSession, data_dir: str) -> DataFrame:

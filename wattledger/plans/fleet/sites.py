@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from wattledger.functions.text import trigrams
 from wattledger.operators.components import connected_components
 from wattledger.operators.joins import with_group_totals
+from wattledger.operators.nearest import nearest_neighbours
+from wattledger.operators.proximity import proximity_edges
 from wattledger.operators.similarity import similar_pairs
-from wattledger.operators.spatial import nearest_neighbours, proximity_edges
 from wattledger.plans.inventory.master import load_plants, load_plants_by_state
 from wattledger.workspace import materialize
 
@@ -28,14 +29,13 @@ def group_into_sites(plants: DataFrame, within_km: float = SITE_LINK_KM) -> Data
     plants = materialize(plants.select("plant_id", "latitude", "longitude", "operating_mw"), "plants")
     sites = connected_components(proximity_edges(_places(plants), within_km)).toDF("plant_id", "site_id")
     members = plants.join(sites, "plant_id", "left").withColumn("site_id", F.coalesce("site_id", "plant_id"))
-    return with_group_totals(members, ["site_id"], "plant_id", site_plants=F.count("*"), site_mw=F.sum("operating_mw")).select(
-        "plant_id", "site_id", "site_plants", "site_mw"
-    )
+    totals = {"site_plants": F.count("*"), "site_mw": F.sum("operating_mw")}
+    return with_group_totals(members, ["site_id"], "plant_id", **totals).select("plant_id", "site_id", *totals)
 
 
 def match_names(plants: DataFrame, threshold: float = NAME_SIMILARITY) -> DataFrame:
     """All pairs of plants in one state whose names have mostly the same runs of three characters."""
-    names = plants.select(F.col("plant_id").alias("id"), F.col("state").alias("block"), trigrams("plant_name").alias("tokens"))
+    names = plants.select("plant_id", "state", trigrams("plant_name")).toDF("id", "block", "tokens")
     return similar_pairs(names, threshold).toDF("plant_id", "other_plant_id", "state", "similarity")
 
 

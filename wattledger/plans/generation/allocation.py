@@ -1,17 +1,20 @@
 """Splitting reported totals into finer estimates. Every split adds up to the total it came from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.cells import number, valid_year
+from wattledger.functions.columns import computed_once
 from wattledger.layouts import ANNUAL_TOTALS, NET_GENERATION
 from wattledger.operators.joins import broadcast_if_small, join_summary, salted, salted_join, salts_in_use
-from wattledger.operators.lookups import CODE_COLUMNS, decode_energy_source
+from wattledger.operators.lookups import CODE_COLUMNS
 from wattledger.operators.reshape import family_cells
-from wattledger.plans.inventory.master import load_generators
+from wattledger.plans.inventory.master import load_generators_by_source
 from wattledger.plans.production.releases import load_current_rows
 from wattledger.plans.production.series import load_generation
-from wattledger.sources.tables import read_table
+from wattledger.session import side_by_side
 from wattledger.workspace import materialize
 
 _IN_SERVICE = "(online_on IS NULL OR online_on <= measured_on) AND (last_month IS NULL OR last_month >= measured_on)"
@@ -29,8 +32,10 @@ def split_among_generators(generation: DataFrame, generators: DataFrame) -> Data
         "plant_id", "energy_source AS fuel", "generator_id", "capacity_mw", "online_on",
         "IF(stage = 'retired', retire_on, NULL) AS last_month",
     )
-    built = materialize(built, "built-generators")
-    amounts = materialize(generation.groupBy(*pool, "measured_on").agg(F.sum("value").alias("mwh")), "fuel-amounts")
+    amounts = generation.groupBy(*pool, "measured_on").agg(F.sum("value").alias("mwh"))
+    built, amounts = side_by_side(
+        built.sparkSession, partial(materialize, built, "generators"), partial(materialize, amounts, "fuel-amounts")
+    )
 
     serving = salted(salted_join(built, amounts, pool, "generator_id").where(_IN_SERVICE), "generator_id")
     served = serving.groupBy(*amounts.columns).agg(F.sum("capacity_mw").alias("pool_mw"), salts_in_use())
@@ -53,7 +58,7 @@ def spread_annual_totals(reports: DataFrame) -> DataFrame:
         number(ANNUAL_TOTALS[NET_GENERATION.family]).alias("total"),
         family_cells(NET_GENERATION.family).alias("cells"),
     )
-    donors = rows.select("record_id", *peers, F.transform("cells", number).alias("months"))
+    donors = rows.select("record_id", *peers, computed_once(F.transform("cells", number)).alias("months"))
     shapes = (
         donors.where("forall(months, mwh -> mwh >= 0)").distinct()
         .groupBy(*peers).agg(F.array(*(F.expr(f"sum(months[{month}])") for month in range(12))).alias("shape"))
@@ -61,7 +66,8 @@ def spread_annual_totals(reports: DataFrame) -> DataFrame:
         .where("shape_total > 0")
     )
     targets = rows.where(F.forall("cells", lambda cell: number(cell).isNull())).where("total IS NOT NULL").drop("cells")
-    months = targets.distinct().join(broadcast_if_small(shapes), peers, "left").selectExpr("*", "explode(sequence(1, 12)) AS month")
+    shaped = targets.distinct().join(broadcast_if_small(shapes), peers, "left")
+    months = shaped.selectExpr("*", "explode(sequence(1, 12)) AS month")
     return months.selectExpr(
         "record_id", "make_date(year, month, 1) AS measured_on", "plant_id",
         "coalesce(total * shape[month - 1] / shape_total, total / 12) AS net_mwh",
@@ -71,8 +77,7 @@ def spread_annual_totals(reports: DataFrame) -> DataFrame:
 
 def allocate_generation_to_generators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each generator's monthly output by splitting its plant's generation by fuel and capacity."""
-    generators = decode_energy_source(load_generators(spark, data_dir), read_table(spark, data_dir, "energy_codes"))
-    return split_among_generators(load_generation(spark, data_dir), generators)
+    return split_among_generators(load_generation(spark, data_dir), load_generators_by_source(spark, data_dir))
 
 
 def allocate_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ FEWEST_MONTHS_FOR_CURVE = 12
 
 def pair_fuel_with_output(year_rows: DataFrame) -> DataFrame:
     """The months in which one machine has both a positive ``net_mwh`` and a positive ``elec_mmbtu``."""
-    sides = {"net_mwh": NET_GENERATION, "elec_mmbtu": ELECTRIC_FUEL}
     machines = year_rows.groupBy("plant_id", "year", "fuel", "mover", "mer", "unit").agg(
-        *(F.expr(f"max(numbers) FILTER (WHERE metric = '{metric.wording}') AS {name}") for name, metric in sides.items())
+        F.expr(f"max(numbers) FILTER (WHERE metric = '{NET_GENERATION.wording}') AS net_mwh"),
+        F.expr(f"max(numbers) FILTER (WHERE metric = '{ELECTRIC_FUEL.wording}') AS elec_mmbtu"),
     )
     months = machines.selectExpr("plant_id", "year", "fuel", "mover", "inline(arrays_zip(net_mwh, elec_mmbtu))")
     return months.where("net_mwh > 0 AND elec_mmbtu > 0")
@@ -34,15 +34,19 @@ def heat_rates(pairs: DataFrame) -> DataFrame:
 
 
 def fit_fuel_curves(pairs: DataFrame) -> DataFrame:
-    """The least-squares line of fuel use on generation: the slope is the incremental heat rate, the intercept no-load fuel."""
-    return pairs.groupBy("plant_id", "fuel", "mover").agg(
+    """The least-squares line of fuel use on generation for each plant, fuel and mover whose months vary.
+
+    The slope is the incremental heat rate, and the intercept the fuel burnt without load.
+    """
+    fits = pairs.groupBy("plant_id", "fuel", "mover").agg(
         F.count("*").alias("pairs"),
         F.regr_slope("elec_mmbtu", "net_mwh").alias("slope"),
         F.regr_intercept("elec_mmbtu", "net_mwh").alias("intercept"),
         F.covar_pop("elec_mmbtu", "net_mwh").alias("covariance"),
         F.var_pop("elec_mmbtu").alias("fuel_variance"),
         F.expr("least(max(net_mwh) - min(net_mwh), max(elec_mmbtu) - min(elec_mmbtu)) AS span"),
-    ).where(f"pairs >= {FEWEST_MONTHS_FOR_CURVE} AND span >= 1").selectExpr(
+    )
+    return fits.where(f"pairs >= {FEWEST_MONTHS_FOR_CURVE} AND span >= 1").selectExpr(
         "plant_id", "fuel", "mover", "pairs", "slope", "intercept", "slope * covariance / fuel_variance AS r_squared"
     )
 

@@ -17,7 +17,8 @@ _SKETCH_ACCURACY = 1000
 def fuel_mix(generation: DataFrame, plants: DataFrame) -> DataFrame:
     """Yearly net generation by state and fuel class. Plants of unknown state form the null state."""
     by_plant = _with_year(generation).groupBy("plant_id", "year", "mer").agg(F.sum("value").alias("net_mwh"))
-    by_state = by_plant.join(plants.select("plant_id", "state"), "plant_id", "left").groupBy("state", "year", "mer").agg(
+    placed = by_plant.join(plants.select("plant_id", "state"), "plant_id", "left")
+    by_state = placed.groupBy("state", "year", "mer").agg(
         F.sum("net_mwh").alias("net_mwh"), F.count("*").alias("plants")
     )
     total = F.sum("net_mwh").over(Window.partitionBy("state", "year"))
@@ -38,14 +39,17 @@ def rank_producers(generation: DataFrame, limit: int = TOP_PLANTS) -> DataFrame:
 def benchmark_bands(generation: DataFrame) -> DataFrame:
     """Percentiles of monthly generation per fuel class and year, each within a thousandth of its true rank."""
     fractions = [percentile / 100 for percentile in BAND_PERCENTILES]
-    return _with_year(generation).groupBy("mer", "year").agg(
+    groups = _with_year(generation).groupBy("mer", "year").agg(
         F.count("*").alias("value_count"), F.percentile_approx("value", fractions, _SKETCH_ACCURACY).alias("bands")
-    ).selectExpr("mer", "year", "value_count", *(f"bands[{index}] AS p{name}" for index, name in enumerate(BAND_PERCENTILES)))
+    )
+    bands = (f"bands[{index}] AS p{percentile}" for index, percentile in enumerate(BAND_PERCENTILES))
+    return groups.selectExpr("mer", "year", "value_count", *bands)
 
 
 def find_fuel_switches(fuel_use: DataFrame) -> DataFrame:
     """The years in which the fuel that a plant burnt most of differs from that of its previous reported year."""
-    burnt = _with_year(fuel_use).where("value > 0").groupBy("plant_id", "year", "fuel").agg(F.sum("value").alias("mmbtu"))
+    months = _with_year(fuel_use).where("value > 0")
+    burnt = months.groupBy("plant_id", "year", "fuel").agg(F.sum("value").alias("mmbtu"))
     main = burnt.groupBy("plant_id", "year").agg(
         F.expr("min(struct(-round(mmbtu, 3), fuel, mmbtu)) AS main"), F.sum("mmbtu").alias("total")
     ).selectExpr("plant_id", "year", "main.fuel", "main.mmbtu / total AS share")

@@ -17,19 +17,24 @@ SHORTEST_IDLE_SPELL = 3
 def find_gaps(series: DataFrame) -> DataFrame:
     """The runs of absent months between two values of a series."""
     return _with_next_value(series).where("missing_months > 0").selectExpr(
-        *SENSOR, "add_months(measured_on, 1) AS gap_start", "add_months(measured_on, missing_months) AS gap_end", "missing_months"
+        *SENSOR,
+        "add_months(measured_on, 1) AS gap_start",
+        "add_months(measured_on, missing_months) AS gap_end",
+        "missing_months",
     )
 
 
 def fill_gaps(series: DataFrame, longest: int = LONGEST_FILLED_GAP) -> DataFrame:
-    """Every month between a series' ends: ``observed``, ``interpolated`` in a short gap, or ``missing`` in a long one."""
+    """Every month between a series' ends: ``observed``, ``interpolated`` in a short gap, else ``missing``."""
     calendar = _with_next_value(series).withColumn("step", F.expr("explode(sequence(0, coalesce(missing_months, 0)))"))
     return calendar.selectExpr(
         "plant_id", "add_months(measured_on, step) AS measured_on", "sensor_name",
         f"""CASE WHEN step = 0 THEN value
                  WHEN missing_months <= {longest} THEN value + (next_value - value) * step / (missing_months + 1)
             END AS value""",
-        f"CASE WHEN step = 0 THEN 'observed' WHEN missing_months <= {longest} THEN 'interpolated' ELSE 'missing' END AS origin",
+        f"""CASE WHEN step = 0 THEN 'observed'
+                 WHEN missing_months <= {longest} THEN 'interpolated'
+                 ELSE 'missing' END AS origin""",
     )
 
 
@@ -69,5 +74,8 @@ def idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_next_value(series: DataFrame) -> DataFrame:
     timeline = Window.partitionBy(*SENSOR).orderBy("measured_on")
-    following = series.withColumns({"next_month": F.lead("measured_on").over(timeline), "next_value": F.lead("value").over(timeline)})
+    following = series.withColumns({
+        "next_month": F.lead("measured_on").over(timeline),
+        "next_value": F.lead("value").over(timeline),
+    })
     return following.withColumn("missing_months", months_from("measured_on", "next_month") - 1)

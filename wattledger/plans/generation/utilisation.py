@@ -39,7 +39,8 @@ def find_output_outside_service(output: DataFrame, generators: DataFrame) -> Dat
         F.expr("IF(every(stage = 'retired' AND retire_on IS NOT NULL), max(retire_on), NULL) AS last_month"),
     )
     early = "measured_on < first_month"
-    return output.where("net_mwh > 0").join(service, "plant_id").where(f"{early} OR measured_on > last_month").selectExpr(
+    months = output.where("net_mwh > 0").join(service, "plant_id")
+    return months.where(f"{early} OR measured_on > last_month").selectExpr(
         "plant_id", "measured_on", "net_mwh",
         f"IF({early}, 'before_start', 'after_retirement') AS finding",
         f"IF({early}, first_month, last_month) AS boundary",

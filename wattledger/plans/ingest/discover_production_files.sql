@@ -9,7 +9,8 @@ judged AS (
     SELECT * EXCLUDE (eligible),
            CASE WHEN NOT eligible THEN 'ignored'
                 WHEN NOT contains(path, '~$') THEN 'workbook'
-                WHEN replace(path, '~$', '') IN (SELECT path FROM files WHERE eligible AND NOT contains(path, '~$')) THEN 'lock'
+                WHEN replace(path, '~$', '') IN (SELECT path FROM files WHERE eligible AND NOT contains(path, '~$'))
+                     THEN 'lock'
                 ELSE 'orphan_lock' END AS verdict
     FROM files
 )

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.filenames import base_name, without_lock_marks
-from wattledger.operators.joins import salted_join
+from wattledger.operators.joins import salted_join, with_group_totals
 from wattledger.sinks.tables import publish_table
 from wattledger.sources.lookup_files import (
     incomplete_code_lists, malformed_state_mappings, parse_code_lists, parse_state_mappings,
 )
 from wattledger.sources.pages import extract_links
-from wattledger.sources.tables import read_table, use_all_cores
+from wattledger.sources.tables import read_table, read_tables, use_all_cores
 from wattledger.sources.workbooks import read_workbooks, readable_rows, unreadable_files
 from wattledger.workspace import materialize, new_folder
 
@@ -57,6 +57,19 @@ def classify_extracts(files: DataFrame, root: str = EXTRACT_ROOT) -> DataFrame:
     )
 
 
+def find_copies(files: DataFrame) -> DataFrame:
+    """The non-empty files with the same bytes as the ``original_path``, which is the earliest of them.
+
+    A ``renamed`` copy counts as a file of its own in the production job, where it may pass for
+    another release. Only digests are shuffled, never contents.
+    """
+    digests = files.where("length(content) > 0").selectExpr("path", "modified_at", "sha2(content, 256) AS digest")
+    earliest = F.min_by("path", F.struct("modified_at", "path"))
+    copies = with_group_totals(materialize(digests, "digests"), ["digest"], "path", original_path=earliest)
+    renamed = base_name("path") != base_name("original_path")
+    return copies.where("path != original_path").select("path", "original_path", renamed.alias("renamed"))
+
+
 def stage_workbooks(files: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read each file once into the table ``sheet_rows``; return its rows and the unreadable files."""
     scan = publish_table(read_workbooks(files), output_dir, "sheet_rows")
@@ -72,7 +85,7 @@ def list_cells(sheet_rows: DataFrame) -> DataFrame:
 
 def workbook_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the workbook links on stored index pages and tell which have a stored file."""
-    return find_workbook_links(read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "workbook_files"))
+    return find_workbook_links(*read_tables(spark, data_dir, "index_pages", "workbook_files"))
 
 
 def discover_production_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +93,11 @@ def discover_production_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_extracts(read_table(spark, data_dir, "workbook_files"))
 
 
+def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List production workbooks that are byte-for-byte copies of another, and whether the name differs."""
+    return find_copies(production_workbooks(read_table(spark, data_dir, "workbook_files")))
+
+
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every stored file into positioned text cells, listing unreadable files with the reason."""
     output_dir = output_dir or new_folder(spark, "scan")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.statistics import jaccard
 from wattledger.functions.text import plain_words, trigrams
 from wattledger.layouts import PRODUCTION_FIELDS, REGISTER_FIELDS, Field
 from wattledger.operators.joins import with_group_totals
@@ -20,14 +21,14 @@ from wattledger.operators.ranking import top_rows
 from wattledger.operators.sheets import data_rows
 from wattledger.plans.ingest.production_sheets import choose_sheets
 from wattledger.plans.ingest.register_sheets import route_sheets
-from wattledger.sources.tables import read_table
+from wattledger.session import side_by_side
+from wattledger.sources.tables import read_tables
 from wattledger.workspace import materialize
 
 LOWEST_SCORE = 0.5
 
 _WEIGHTS = {"spelling": 0.4, "position": 0.3, "contents": 0.3}
 _HEADER = ["layout", "header"]
-_PROPOSAL = [*_HEADER, "candidate"]
 
 
 def observe_columns(sheet_rows: DataFrame, sheets: DataFrame, fields: Sequence[Field], layout: str) -> DataFrame:
@@ -38,9 +39,8 @@ def observe_columns(sheet_rows: DataFrame, sheets: DataFrame, fields: Sequence[F
     """
     standard = F.lit([field.header for field in fields])
     columns = sheets.where("verdict = 'loaded'").selectExpr("names", "posexplode(names) AS (place, header)")
-    neighbours = columns.selectExpr(
-        "header", "stack(2, 'left', coalesce(get(names, place - 1), ''), 'right', coalesce(get(names, place + 1), '')) AS (kind, sign)"
-    )
+    left, right = (f"coalesce(get(names, place {step}), '')" for step in ("- 1", "+ 1"))
+    neighbours = columns.selectExpr("header", f"stack(2, 'left', {left}, 'right', {right}) AS (kind, sign)")
     lacking = columns.where(~F.array_contains(standard, F.col("header"))).select(
         "header", F.lit("lacking"), F.explode_outer(F.array_except(standard, "names"))
     )
@@ -50,44 +50,54 @@ def observe_columns(sheet_rows: DataFrame, sheets: DataFrame, fields: Sequence[F
         .where("cell IS NOT NULL")
         .select("header", F.lit("pattern"), _pattern("cell"))
     )
-    return neighbours.union(lacking).union(patterns).groupBy(F.lit(layout).alias("layout"), "header", "kind", "sign").count()
+    signs = neighbours.union(lacking).union(patterns)
+    return signs.groupBy(F.lit(layout).alias("layout"), "header", "kind", "sign").count()
 
 
 def propose_mappings(observations: DataFrame) -> DataFrame:
     """One row per unknown header with its best ``candidate``, which is the ``suggestion`` if it scores high enough."""
     observations = materialize(observations, "header-signs")
-    candidates = observations.where("kind = 'lacking'").selectExpr(*_HEADER, "sign AS candidate")
     sheets = observations.where("kind = 'left'").groupBy(*_HEADER).agg(F.sum("count").alias("sheets"))
-    shares = with_group_totals(observations.where("kind != 'lacking'"), [*_HEADER, "kind"], "sign", total=F.sum("count")).selectExpr(
-        *_HEADER, "kind", "sign", "count / total AS share"
-    )
-    overlaps = (
-        candidates.join(shares, _HEADER)
-        .join(shares.withColumnsRenamed({"header": "candidate", "share": "usual"}), ["layout", "candidate", "kind", "sign"], "left")
-        .withColumn("overlap", F.expr("least(share, coalesce(usual, 0))"))
-        .groupBy(*_PROPOSAL).agg(
-            F.expr("round(sum(IF(kind = 'pattern', 0, overlap)) / 2, 6) AS position"),
-            F.expr("round(sum(IF(kind = 'pattern', overlap, 0)), 6) AS contents"),
-        )
-    )
-    scored = overlaps.withColumn("spelling", _spelling_similarity("header", "candidate")).withColumn(
-        "score", F.expr(" + ".join(f"{weight} * {evidence}" for evidence, weight in _WEIGHTS.items()))
-    )
-    return top_rows(scored, _HEADER, [F.desc("score"), "candidate"], 1).join(sheets, _HEADER).selectExpr(
-        *_HEADER, "sheets", "candidate", *_WEIGHTS, "score", f"IF(score >= {LOWEST_SCORE}, candidate, NULL) AS suggestion"
+    scored = (
+        _compare_signs(observations)
+        .withColumn("spelling", jaccard(_letter_runs("header"), _letter_runs("candidate")))
+        .withColumn("score", sum(weight * F.col(evidence) for evidence, weight in _WEIGHTS.items()))
+        .withColumn("suggestion", F.when(F.col("score") >= LOWEST_SCORE, F.col("candidate")))
     )
+    best = top_rows(scored, _HEADER, [F.desc("score"), "candidate"], 1)
+    return best.join(sheets, _HEADER).select(*_HEADER, "sheets", "candidate", *_WEIGHTS, "score", "suggestion")
 
 
 def suggest_mappings(register_rows: DataFrame, production_rows: DataFrame) -> DataFrame:
     """:func:`propose_mappings` for the loaded sheets of both kinds of workbook."""
-    registers = observe_columns(register_rows, route_sheets(register_rows), REGISTER_FIELDS, "register")
-    returns = observe_columns(production_rows, choose_sheets(production_rows), PRODUCTION_FIELDS, "production")
+    registers, returns = side_by_side(
+        register_rows.sparkSession,
+        lambda: observe_columns(register_rows, route_sheets(register_rows), REGISTER_FIELDS, "register"),
+        lambda: observe_columns(production_rows, choose_sheets(production_rows), PRODUCTION_FIELDS, "production"),
+    )
     return propose_mappings(registers.union(returns))
 
 
 def suggest_header_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the standard column for headers that no rewrite rule covers."""
-    return suggest_mappings(*(read_table(spark, data_dir, name) for name in ("generator_sheet_rows", "production_sheet_rows")))
+    return suggest_mappings(*read_tables(spark, data_dir, "generator_sheet_rows", "production_sheet_rows"))
+
+
+def _compare_signs(observations: DataFrame) -> DataFrame:
+    """Per header and candidate, how far the shares of their signs overlap, as ``position`` and ``contents``."""
+    candidates = observations.where("kind = 'lacking'").selectExpr(*_HEADER, "sign AS candidate")
+    counts = with_group_totals(observations.where("kind != 'lacking'"), [*_HEADER, "kind"], "sign", seen=F.sum("count"))
+    shares = counts.selectExpr(*_HEADER, "kind", "sign", "count / seen AS share")
+    usual = shares.withColumnsRenamed({"header": "candidate", "share": "usual"})
+    overlaps = (
+        candidates.join(shares, _HEADER)
+        .join(usual, ["layout", "candidate", "kind", "sign"], "left")
+        .withColumn("overlap", F.expr("least(share, coalesce(usual, 0))"))
+    )
+    return overlaps.groupBy(*_HEADER, "candidate").agg(
+        F.expr("round(sum(IF(kind = 'pattern', 0, overlap)) / 2, 6) AS position"),
+        F.expr("round(sum(IF(kind = 'pattern', overlap, 0)), 6) AS contents"),
+    )
 
 
 def _pattern(cell: str) -> Column:
@@ -95,6 +105,5 @@ def _pattern(cell: str) -> Column:
     return F.regexp_replace(F.regexp_replace(cell, "[0-9]", "9"), r"\p{L}[\p{L} ]*+", "a")
 
 
-def _spelling_similarity(first: str, second: str) -> Column:
-    one, other = (trigrams(F.replace(plain_words(header), F.lit(" "))) for header in (first, second))
-    return F.coalesce(F.try_divide(F.array_size(F.array_intersect(one, other)), F.array_size(F.array_union(one, other))), F.lit(0.0))
+def _letter_runs(header: str) -> Column:
+    return trigrams(F.replace(plain_words(F.coalesce(header, F.lit(""))), F.lit(" ")))

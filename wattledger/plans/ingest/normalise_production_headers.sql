@@ -14,7 +14,8 @@ ruled AS (
               || [['ELECTRIC', 'ELEC'], ['&', 'AND']]
               || list_transform(month_names, lambda m: ['MMBTU' || m[:3], 'MMBTU ' || m[:3]])
               || [['MMBTUPER', 'MMBTU PER'], ['MMBTUS', 'MMBTU'], ['NUCLEAR UNIT I.D.', 'NUCLEAR UNIT ID'],
-                  ['PLANT STATE', 'STATE'], ['RESERVED ', 'RESERVED'], ['AER FUEL TYPE CODE', 'MER FUEL TYPE CODE']] AS rules
+                  ['PLANT STATE', 'STATE'], ['RESERVED ', 'RESERVED'],
+                  ['AER FUEL TYPE CODE', 'MER FUEL TYPE CODE']] AS rules
     FROM headers
 ),
 named AS (

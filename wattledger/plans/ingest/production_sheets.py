@@ -23,8 +23,8 @@ def choose_sheets(sheet_rows: DataFrame) -> DataFrame:
     """
     # The rows of all other sheets fold into one nameless sheet, which only shows that the workbook exists.
     wanted = F.lower("sheet_name").contains(PRODUCTION_SHEET_WORD)
-    candidates = sheet_rows.withColumns({name: F.when(wanted, F.col(name)) for name in ("sheet_index", "sheet_name", "cells")})
-    sheets = find_headers(candidates, PRODUCTION_MARKER, [1, 0], ignore_case=True)
+    blanked = {name: F.when(wanted, F.col(name)) for name in ("sheet_index", "sheet_name", "cells")}
+    sheets = find_headers(sheet_rows.withColumns(blanked), PRODUCTION_MARKER, [1, 0], ignore_case=True)
     chosen = top_rows(sheets, ["path"], [F.asc_nulls_last("sheet_index")], 1).withColumns({
         "file": base_name("path"),
         "names": F.transform("headers", lambda header: rewrite_header(clean_production_header(header))),

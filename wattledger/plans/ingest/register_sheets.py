@@ -31,7 +31,9 @@ def route_sheets(sheet_rows: DataFrame) -> DataFrame:
     judged = routed.withColumns({
         "names": F.transform(aligned, clean_register_header),
         "header_row": F.expr("IF(route IS NULL, NULL, header_row)"),
-        "verdict": F.expr("CASE WHEN route IS NULL THEN 'unrouted' WHEN route > first_failure THEN 'skipped' ELSE verdict END"),
+        "verdict": F.expr(
+            "CASE WHEN route IS NULL THEN 'unrouted' WHEN route > first_failure THEN 'skipped' ELSE verdict END"
+        ),
     })
     return materialize(judged.drop("route", "first_failure"), "register-sheets")
 

@@ -3,7 +3,8 @@ WITH sheet_rows AS (SELECT DISTINCT path, sheet_index, row_index, cells FROM gen
 sheets AS (
     SELECT path, sheet_index, file, header_row, sheet_name IN ('Retired', 'Retired_PR') AS retired,
            list_transform(cells, lambda raw: regexp_replace(
-               replace(if(retired AND raw IN ('Retirement Month', 'Retirement Year'), 'Planned ' || raw, raw), chr(10), ''),
+               replace(if(retired AND raw IN ('Retirement Month', 'Retirement Year'), 'Planned ' || raw, raw),
+                       chr(10), ''),
                '^[\s\pZ\x0b\x1c-\x1f\x85]+', '')) AS names
     FROM @route_generator_sheets JOIN sheet_rows USING (path, sheet_index)
     WHERE verdict = 'loaded' AND row_index = header_row

@@ -1,5 +1,7 @@
 -- The wide rows below the header of each loaded production workbook.
-WITH headers AS (SELECT path, list(name ORDER BY column_index) AS names FROM @normalise_production_headers GROUP BY path),
+WITH headers AS (
+    SELECT path, list(name ORDER BY column_index) AS names FROM @normalise_production_headers GROUP BY path
+),
 texts AS (
     SELECT DISTINCT path, string_split(path, '/')[-1] AS file, row_index,
            cells[list_position(names, 'PLANT ID')] AS plant_id,

@@ -1,8 +1,9 @@
 -- The published inventory: every distinct latest row of a generator, once per matching energy code.
 WITH reported AS (
-    SELECT DISTINCT entity_name AS utility_name, plant_id, plant_name, coalesce(standard_state, plant_state) AS state, county,
-           balancing_authority_code, sector, unit_code, technology, generator_id, nameplate_capacity_mw, dc_net_capacity_mw,
-           net_summer_capacity_mw, net_winter_capacity_mw, description AS prime_mover, source_group AS prime_mover_group,
+    SELECT DISTINCT entity_name AS utility_name, plant_id, plant_name,
+           coalesce(standard_state, plant_state) AS state, county, balancing_authority_code, sector, unit_code,
+           technology, generator_id, nameplate_capacity_mw, dc_net_capacity_mw, net_summer_capacity_mw,
+           net_winter_capacity_mw, description AS prime_mover, source_group AS prime_mover_group,
            status, latitude, longitude, report_date AS last_status_date, file, entity_id,
            [operating_year, operating_month] AS operating,
            [planned_operation_year, planned_operation_month] AS planned,

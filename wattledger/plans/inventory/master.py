@@ -34,11 +34,6 @@ def current_generators(snapshots: DataFrame) -> DataFrame:
     return with_service_months(newest_reports(dated_reports(snapshots)).where("generator_id IS NOT NULL"))
 
 
-def decode_generators(generators: DataFrame, energy_codes: DataFrame, state_names: DataFrame) -> DataFrame:
-    """Add ``energy_source``, ``source_group`` and the standard ``state``."""
-    return standardise_state(decode_energy_source(generators, energy_codes), state_names)
-
-
 def summarise_plants(generators: DataFrame) -> DataFrame:
     """One row per plant of the undecoded ``generators``.
 
@@ -60,6 +55,11 @@ def load_generators(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_generators(read_table(spark, data_dir, "generator_snapshots"))
 
 
+def load_generators_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current generators of a data folder, with their ``energy_source`` and ``source_group``."""
+    return decode_energy_source(load_generators(spark, data_dir), read_table(spark, data_dir, "energy_codes"))
+
+
 def load_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current plants of a data folder, with their state as reported."""
     return summarise_plants(load_generators(spark, data_dir))
@@ -72,5 +72,5 @@ def load_plants_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generator_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the snapshots to exactly one decoded, typed row per generator."""
-    lookups = (read_table(spark, data_dir, name) for name in ("energy_codes", "state_names"))
-    return decode_generators(load_generators(spark, data_dir), *lookups).select(*MASTER_COLUMNS)
+    generators = load_generators_by_source(spark, data_dir)
+    return standardise_state(generators, read_table(spark, data_dir, "state_names")).select(*MASTER_COLUMNS)

@@ -1,6 +1,8 @@
 -- One row per plant of the generator master, described by its most recently reported generators.
 WITH generators AS (
-    SELECT *, latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0) AS located,
+    SELECT *,
+           latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+               AND NOT (latitude = 0 AND longitude = 0) AS located,
            row_number() OVER (PARTITION BY plant_id ORDER BY report_date DESC, record_id DESC) AS recency
     FROM @generator_master
 )

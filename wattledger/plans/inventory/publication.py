@@ -14,7 +14,7 @@ from wattledger.plans.inventory.master import SERVICE_MONTHS
 from wattledger.plans.inventory.reports import latest_reports, undated_files
 from wattledger.sinks.tables import publish_csv, publish_table
 from wattledger.sources.locations import read_lookup, read_stored_files, read_stored_pages
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import read_tables
 from wattledger.workspace import materialize, new_folder
 
 # The inventory's readers know the energy source and its group as "prime mover".
@@ -85,13 +85,13 @@ def run_inventory_job(spark: SparkSession, pages: str, workbooks: str, lookups:
 
 def generator_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each generator's last reported status, capacity and location from the loaded snapshots."""
-    tables = (read_table(spark, data_dir, name) for name in ("generator_snapshots", "energy_codes", "state_names"))
+    tables = read_tables(spark, data_dir, "generator_snapshots", "energy_codes", "state_names")
     return publish_csv(build_inventory(*tables), output_dir or new_folder(spark, "inventory"), "generator_inventory")
 
 
 def generator_inventory_from_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the generator inventory from raw sheet rows, setting failed sheets aside."""
-    tables = (read_table(spark, data_dir, name) for name in ("generator_sheet_rows", "energy_codes", "state_names"))
+    tables = read_tables(spark, data_dir, "generator_sheet_rows", "energy_codes", "state_names")
     return publish_from_sheets(*tables, output_dir or new_folder(spark, "inventory"))
 
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.deliveries import split_by_arrival
-from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.lookups import decode_energy_source, standardise_state
 from wattledger.plans.inventory.master import summarise_plants
 from wattledger.plans.inventory.reports import GENERATOR, dated_reports, newest_reports
-from wattledger.sinks.stored_tables import NO_DELIVERY, KeyedTable, Scope
-from wattledger.sources.tables import read_table
+from wattledger.sinks.stored_tables import KeyedTable, Scope
+from wattledger.sources.tables import read_table, read_tables
 from wattledger.workspace import new_folder
 
 _GENERATORS_SCHEMA = """
@@ -22,6 +21,7 @@ _PLANTS_SCHEMA = """
     longitude double, generators bigint, operating_mw double, energy_types bigint
 """
 _ENERGY_TYPES_SCHEMA = "plant_id bigint, energy_source string, generators bigint"
+_ENERGY_TYPE = ["plant_id", "energy_source"]
 
 
 class GeneratorStore:
@@ -37,7 +37,7 @@ class GeneratorStore:
     def apply(self, snapshots: DataFrame, delivery: int) -> None:
         """Merge a delivery of snapshot rows into the plants that it mentions."""
         arrived = dated_reports(snapshots).select(*self.table.schema.names)
-        scope = None if self.table.last_delivery() == NO_DELIVERY else _plants_of(arrived)
+        scope = self.table.scope_of(snapshots.select("plant_id"))
         self.table.merge(newest_reports(self.table.read(scope).unionByName(arrived)), delivery, scope)
 
     def read(self, scope: Scope | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ class PlantRegistry:
         self.energy_codes = energy_codes
         self.state_names = state_names
         self.generators = GeneratorStore(spark, path)
-        self.energy_types = KeyedTable(spark, f"{path}/energy_types", _ENERGY_TYPES_SCHEMA, ["plant_id", "energy_source"])
+        self.energy_types = KeyedTable(spark, f"{path}/energy_types", _ENERGY_TYPES_SCHEMA, _ENERGY_TYPE)
         self.plants = KeyedTable(spark, f"{path}/plants", _PLANTS_SCHEMA, ["plant_id"])
 
     def apply(self, snapshots: DataFrame, delivery: int) -> None:
@@ -61,11 +61,11 @@ class PlantRegistry:
         if delivery <= merged:
             return
         self.generators.apply(snapshots, delivery)
-        scope = None if merged == NO_DELIVERY else _plants_of(self.generators.table.changes(after=merged))
+        scope = self.energy_types.scope_of(self.generators.table.changes(after=merged).select("plant_id"))
         generators = self.generators.read(scope)
 
         sources = decode_energy_source(generators, self.energy_codes).where("energy_source IS NOT NULL")
-        self.energy_types.merge(sources.groupBy(*self.energy_types.keys).agg(F.count("*").alias("generators")), delivery, scope)
+        self.energy_types.merge(sources.groupBy(*_ENERGY_TYPE).agg(F.count("*").alias("generators")), delivery, scope)
 
         counts = self.energy_types.read(scope).groupBy("plant_id").agg(F.count("*").alias("energy_types"))
         plants = summarise_plants(generators).join(counts, "plant_id", "left").fillna({"energy_types": 0})
@@ -76,17 +76,14 @@ class PlantRegistry:
         return self.plants.read()
 
 
-def plant_registry_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def plant_registry_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Merge the snapshots into stored plant and energy-type tables in order of arrival; return the plants."""
-    lookups = (read_table(spark, data_dir, name) for name in ("energy_codes", "state_names"))
+    lookups = read_tables(spark, data_dir, "energy_codes", "state_names")
     registry = PlantRegistry(spark, store_dir or new_folder(spark, "registry"), *lookups)
     snapshots = read_table(spark, data_dir, "generator_snapshots")
     first_unused = registry.generators.table.last_delivery() + 1
     for delivery, rows in enumerate(split_by_arrival(snapshots, "loaded_at", deliveries), first_unused):
         registry.apply(rows, delivery)
     return registry.read()
-
-
-def _plants_of(rows: DataFrame) -> Scope:
-    plants = broadcast_if_small(rows.select("plant_id").distinct())
-    return lambda table: table.join(plants, "plant_id", "left_semi")

@@ -46,7 +46,8 @@ def with_plant_year(generators: DataFrame, reports: DataFrame, *keys: str) -> Da
     Rows of ``reports`` without a generator id help to set that year.
     """
     plant = [*keys, "plant_id"]
-    years = salted(reports, "generator_id").groupBy(*plant).agg(F.max("report_date").alias("plant_report"), salts_in_use())
+    plant_report = F.max("report_date").alias("plant_report")
+    years = salted(reports, "generator_id").groupBy(*plant).agg(plant_report, salts_in_use())
     return (
         join_summary(salted(generators, "generator_id"), years, plant)
         .withColumn("in_plant_year", F.expr("year(report_date) = year(plant_report)"))
@@ -66,7 +67,8 @@ def newest_reports(reports: DataFrame, *keys: str) -> DataFrame:
 def latest_reports(snapshots: DataFrame) -> DataFrame:
     """All of each generator's rows at its latest report date: ties and repeated rows stay."""
     reports = dated_reports(snapshots)
-    last_dates = reports.where("generator_id IS NOT NULL").groupBy(*GENERATOR).agg(F.max("report_date").alias("report_date"))
+    identified = reports.where("generator_id IS NOT NULL")
+    last_dates = identified.groupBy(*GENERATOR).agg(F.max("report_date").alias("report_date"))
     # Stored, the keys have a known size: Spark broadcasts them if they are few and splits hot ones if not.
     kept = materialize(with_plant_year(last_dates, reports).where("in_plant_year"), "latest-dates")
     return reports.join(kept, [*GENERATOR, "report_date"], "left_semi")
@@ -74,7 +76,8 @@ def latest_reports(snapshots: DataFrame) -> DataFrame:
 
 def listings(snapshots: DataFrame) -> DataFrame:
     """One row per generator and report month: of several, the one with the highest ``record_id``."""
-    return last_row(dated_reports(snapshots).where("generator_id IS NOT NULL"), [*GENERATOR, "report_date"], ["record_id"])
+    identified = dated_reports(snapshots).where("generator_id IS NOT NULL")
+    return last_row(identified, [*GENERATOR, "report_date"], ["record_id"])
 
 
 def generator_timeline() -> WindowSpec:

@@ -2,8 +2,10 @@
 SELECT * EXCLUDE (stem, named_month),
        CASE WHEN regexp_full_match(stem, '[A-Za-z]+_generator[0-9]{4}') AND year(named_month) BETWEEN 1900 AND 2100
             THEN named_month::DATE END AS report_date,
-       CASE WHEN regexp_matches(file, '_op(_pr)?$') THEN 'operating' WHEN regexp_matches(file, '_planned(_pr)?$') THEN 'planned'
-            WHEN ends_with(file, '_cancel') THEN 'canceled' WHEN regexp_matches(file, '_retired(_pr)?$') THEN 'retired'
+       CASE WHEN regexp_matches(file, '_op(_pr)?$') THEN 'operating'
+            WHEN regexp_matches(file, '_planned(_pr)?$') THEN 'planned'
+            WHEN ends_with(file, '_cancel') THEN 'canceled'
+            WHEN regexp_matches(file, '_retired(_pr)?$') THEN 'retired'
             ELSE 'unknown' END AS stage,
        nameplate_capacity_mw AS capacity_mw,
        make_date(@valid_year(operating_year), @valid_month(operating_month), 1) AS online_on,

@@ -26,8 +26,9 @@ _PENALTY = 0.1
 def describe_projects(listings: DataFrame, month: date) -> DataFrame:
     """The generators listed as planned in ``month``, as known by then, and whether they were ``canceled`` later."""
     by_then = f"report_date <= DATE '{month}'"
+    listing = f"struct(stage, capacity_mw, {', '.join(_CATEGORIES)})"
     projects = with_plans(listings).groupBy(*GENERATOR).agg(
-        F.expr(f"max(struct(stage, capacity_mw, {', '.join(_CATEGORIES)})) FILTER (WHERE report_date = DATE '{month}') AS listing"),
+        F.expr(f"max({listing}) FILTER (WHERE report_date = DATE '{month}') AS listing"),
         F.expr(f"min_by(plan, report_date) FILTER (WHERE {by_then} AND plan IS NOT NULL) AS first_plan"),
         F.expr(f"max_by(plan, report_date) FILTER (WHERE {by_then} AND plan IS NOT NULL) AS last_plan"),
         F.expr(f"count_if({by_then} AND revised) AS revisions"),
@@ -65,6 +66,6 @@ def cancellation_risk(spark: SparkSession, data_dir: str, month: date = SCORING_
 def _with_features(projects: DataFrame) -> DataFrame:
     # The inverse hyperbolic sine keeps a mistyped year or capacity from outweighing everything else.
     scales = {"capacity_mw": 50, "lead_months": 12, "slip_months": 6, "revisions": 1}
-    scaled = projects.withColumns({name: F.expr(f"asinh(coalesce({name}, 0) / {scale})") for name, scale in scales.items()})
+    scaled = projects.withColumns({name: F.asinh(F.zeroifnull(name) / scale) for name, scale in scales.items()})
     hashed = FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=_HASH_SLOTS).transform(scaled)
     return VectorAssembler(inputCols=["categories", *scales], outputCol="features").transform(hashed)

@@ -20,13 +20,15 @@ def learn_seasons(history: DataFrame) -> DataFrame:
     ``history`` has one row per plant and month, so each window is short, and all share one shuffle.
     """
     plant = Window.partitionBy("plant_id")
+    plant_year, plant_month = (Window.partitionBy("plant_id", period) for period in ("year", "month"))
     months = (
         history.repartition("plant_id")
-        .selectExpr("*", "year(measured_on) AS year", "month(measured_on) AS month", "IF(net_mwh > 0, net_mwh, NULL) AS output")
-        .withColumn("year_level", F.expr("percentile(output, 0.5)").over(Window.partitionBy("plant_id", "year")))
-        .withColumn("season", F.expr("percentile(output / year_level, 0.5)").over(Window.partitionBy("plant_id", "month")))
+        .withColumns({"year": F.year("measured_on"), "month": F.month("measured_on")})
+        .withColumn("output", F.expr("IF(net_mwh > 0, net_mwh, NULL)"))
+        .withColumn("year_level", F.median("output").over(plant_year))
+        .withColumn("season", F.median(F.expr("output / year_level")).over(plant_month))
         .withColumn("age", F.count("output").over(plant.orderBy(F.desc("measured_on"))))
-        .withColumn("level", F.expr(f"percentile(IF(age <= {LEVEL_MONTHS}, output / season, NULL), 0.5)").over(plant))
+        .withColumn("level", F.median(F.expr(f"IF(age <= {LEVEL_MONTHS}, output / season, NULL)")).over(plant))
     )
     seasons = months.groupBy("plant_id", "level", "month", "season").agg(
         F.max_by("net_mwh", "measured_on").alias("last_mwh"), F.count("*").alias("months")
@@ -43,7 +45,8 @@ def backtest_latest_year(output: DataFrame) -> DataFrame:
     year = F.year("measured_on")
     test_year = output.select(F.max(year)).scalar()
     models = learn_seasons(output.where(year < test_year))
-    months = output.where(year == test_year).join(models, "plant_id").withColumn("usual", F.try_element_at("by_month", F.month("measured_on")))
+    usual = F.try_element_at("by_month", F.month("measured_on"))
+    months = output.where(year == test_year).join(models, "plant_id").withColumn("usual", usual)
     return months.selectExpr(
         "plant_id", "measured_on", "net_mwh AS actual_mwh", "usual.last_mwh AS baseline_mwh",
         "round(coalesce(level * usual.season, usual.last_mwh, level, 0), 6) AS forecast_mwh",

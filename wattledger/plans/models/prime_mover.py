@@ -15,12 +15,14 @@ from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.lookups import CODE_COLUMNS, effective_codes
 from wattledger.operators.reshape import family_cells
 from wattledger.plans.production.releases import load_current_rows
-from wattledger.sources.tables import read_table
+from wattledger.plans.production.series import SERIES_COLUMNS, build_series, load_series_inputs
+from wattledger.sources.tables import read_table, use_all_cores
 from wattledger.workspace import materialize
 
 # Every fifth plant is held out, so the result shows how well known codes are recovered.
 TRAINING = "known_mover IS NOT NULL AND plant_id % 5 != 0"
 
+_MOVER = CODE_COLUMNS["mover"]
 _RECORD = ["record_id", "plant_id", "known_mover"]
 _CLUE = ["scope", "clue", "value"]
 _CATEGORIES = [CODE_COLUMNS["mer"], "respondent_frequency"]
@@ -40,8 +42,8 @@ _SCORE_UNITS = 1_000_000
 def describe_rows(reports: DataFrame, mover_codes: DataFrame) -> DataFrame:
     """Each record of a plant once, with its ``known_mover`` if that decodes, and the binned clues to it."""
     known = effective_codes(mover_codes).where("description IS NOT NULL").selectExpr("code AS known_mover")
-    rows = reports.where("plant_id IS NOT NULL").join(
-        broadcast_if_small(known), F.col(CODE_COLUMNS["mover"]) == F.col("known_mover"), "left"
+    rows = use_all_cores(reports).where("plant_id IS NOT NULL").join(
+        broadcast_if_small(known), F.col(_MOVER) == F.col("known_mover"), "left"
     ).select(
         *_RECORD, *_CATEGORIES, F.col(CODE_COLUMNS["fuel"]).alias("fuel"),
         _positive_months(NET_GENERATION).alias("output"), _positive_months(ELECTRIC_FUEL).alias("heat"),
@@ -63,7 +65,8 @@ def learn_movers(training: DataFrame) -> DataFrame:
     counts = _clues(smeared, "mover", "weight").groupBy(*_CLUE, "mover").agg(F.sum("weight").alias("weight"))
     totals = counts.where("clue = 'prior'").selectExpr("scope", "mover", "weight AS total")
     evidence = f"IF(clue = 'prior', ln(total / {_ROW_WEIGHT}), log1p(weight / total / {_UNSEEN_SHARE}))"
-    return counts.join(totals, ["scope", "mover"]).selectExpr(*_CLUE, "mover", f"bigint({evidence} * {_SCORE_UNITS}) AS score")
+    score = f"bigint({evidence} * {_SCORE_UNITS}) AS score"
+    return counts.join(totals, ["scope", "mover"]).selectExpr(*_CLUE, "mover", score)
 
 
 def predict_movers(rows: DataFrame, model: DataFrame) -> DataFrame:
@@ -82,11 +85,24 @@ def recover_movers(reports: DataFrame, mover_codes: DataFrame) -> DataFrame:
     return predict_movers(rows.where(f"NOT ({TRAINING})"), learn_movers(rows.where(TRAINING)))
 
 
+def recover_series(reports: DataFrame, code_book: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The series of the records that were lost for their mover code alone, under their predicted mover."""
+    guesses = predictions.where("known_mover IS NULL").selectExpr("record_id", f"predicted_mover AS {_MOVER}")
+    repaired = reports.drop(_MOVER).join(materialize(guesses, "guessed-movers"), "record_id")
+    return build_series(repaired, code_book).select(*SERIES_COLUMNS)
+
+
 def infer_prime_mover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the prime mover of report rows whose code is missing or unknown."""
     return recover_movers(load_current_rows(spark, data_dir), read_table(spark, data_dir, "mover_codes"))
 
 
+def recovered_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the monthly values that inferred prime movers win back. They are kept apart from the published series."""
+    reports, code_book = load_series_inputs(spark, data_dir)
+    return recover_series(reports, code_book, recover_movers(reports, read_table(spark, data_dir, "mover_codes")))
+
+
 def _positive_months(metric: Metric) -> Column:
     return F.transform(F.transform(family_cells(metric.family), number), lambda value: F.when(value > 0, value))
 

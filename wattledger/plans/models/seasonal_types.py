@@ -23,7 +23,9 @@ def cluster_shapes(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 1)
 
     No cluster is empty, and there are fewer only if there are fewer distinct shapes.
     """
-    shares = (F.expr(f"round(max(mean_share) FILTER (WHERE month = {month}), {_SHARE_DECIMALS})") for month in range(1, 13))
+    shares = (
+        F.expr(f"round(max(mean_share) FILTER (WHERE month = {month}), {_SHARE_DECIMALS})") for month in range(1, 13)
+    )
     plants = materialize(profiles.groupBy("plant_id").agg(F.array(*shares).alias("shape")), "shapes")
     shapes = plants.groupBy("shape").agg(F.count("*").alias("plants"), F.min("plant_id").alias("plant_id"))
     distinct_shapes = shapes.count()

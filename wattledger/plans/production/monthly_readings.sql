@@ -7,4 +7,5 @@ JOIN @month_cells USING (record_id, file)
 JOIN (VALUES ('netgen', 'generation'), ('grossgen', 'gross-generation'),
              ('elec_mmbtu', 'quantity-consumed-electricity'), ('tot_mmbtu', 'total-fuel-consumed')
      ) AS metrics(family, metric) USING (family)
-WHERE plant_id IS NOT NULL AND valid_year IS NOT NULL AND reported_fuel_type_code IS DISTINCT FROM '   ' AND value IS NOT NULL
+WHERE plant_id IS NOT NULL AND valid_year IS NOT NULL AND reported_fuel_type_code IS DISTINCT FROM '   '
+  AND value IS NOT NULL

@@ -14,6 +14,7 @@ readings AS (
     JOIN movers ON movers.code = reported_prime_mover
     JOIN classes ON classes.code = mer_fuel_type_code
 )
-SELECT *, fuel || ' - ' || mover || ' - ' || mer || ' - ' || metric || if(unit = '', '', ' Unit ' || unit) AS sensor_name
+SELECT *,
+       fuel || ' - ' || mover || ' - ' || mer || ' - ' || metric || if(unit = '', '', ' Unit ' || unit) AS sensor_name
 FROM readings
 WHERE plant_id IS NOT NULL AND measured_on IS NOT NULL AND value IS NOT NULL AND sensor_name IS NOT NULL

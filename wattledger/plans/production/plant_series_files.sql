@@ -10,6 +10,7 @@ file_lines AS (
     UNION SELECT plant_id, dense_rank() OVER (PARTITION BY plant_id ORDER BY measured_on), measured_on FROM series
 )
 SELECT plant_id, line_no::INTEGER AS line_no, column_no::INTEGER AS column_no,
-       CASE WHEN line_no = 0 THEN coalesce(sensor_name, 'measured_on') WHEN column_no = 0 THEN measured_on::VARCHAR END AS label,
+       CASE WHEN line_no = 0 THEN coalesce(sensor_name, 'measured_on')
+            WHEN column_no = 0 THEN measured_on::VARCHAR END AS label,
        value
 FROM file_lines JOIN file_columns USING (plant_id) LEFT JOIN series USING (plant_id, measured_on, sensor_name)

@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.cells import is_filled, is_not, number, text_or_empty, valid_year
+from wattledger.functions.columns import computed_once
 from wattledger.layouts import (
     BLANK_FUEL_CODE, ELECTRIC_FUEL, GROSS_GENERATION, METRIC_COLUMNS, METRICS, NET_GENERATION, TOTAL_FUEL, Metric,
 )
 from wattledger.operators.lookups import CODE_COLUMNS, build_code_book, decode_production_codes
 from wattledger.operators.ranking import number_rows
-from wattledger.operators.reshape import cell_array, crowded_keys, mean_of_distinct, stack_families, unpack_months
+from wattledger.operators.reshape import (
+    cell_array, crowded_keys, mean_of_distinct, pivot_sensors, stack_families, unpack_months,
+)
 from wattledger.plans.production.releases import current_rows, load_current_rows
 from wattledger.session import side_by_side
 from wattledger.sinks.tables import publish_table
 from wattledger.sources.locations import read_lookup
 from wattledger.sources.tables import read_table, use_all_cores
-from wattledger.workspace import new_folder
+from wattledger.workspace import materialize, new_folder
 
 SENSOR = ["plant_id", "sensor_name"]
 SENSOR_PARTS = ["fuel", "mover", "mer", "metric", "unit"]
@@ -79,10 +82,15 @@ def build_series(reports: DataFrame, code_book: DataFrame, metrics: Sequence[Met
 
 
 def count_unreadable_cells(reports: DataFrame) -> DataFrame:
-    """Per file, the cells of the published metrics that hold text other than a number or the placeholder."""
-    cells = cell_array(METRIC_COLUMNS)
-    unreadable = F.size(F.filter(cells, lambda cell: is_filled(cell) & number(cell).isNull()))
-    return usable_rows(use_all_cores(reports)).groupBy("file").agg(F.sum(unreadable).alias("unreadable_cells"))
+    """The files in which cells of the published metrics hold text other than a number or the placeholder."""
+    unreadable = F.filter(cell_array(METRIC_COLUMNS), lambda cell: is_filled(cell) & number(cell).isNull())
+    return (
+        usable_rows(use_all_cores(reports))
+        .select("file", "record_id", computed_once(F.size(unreadable)).alias("cells"))
+        .where("cells > 0")
+        .distinct()
+        .groupBy("file").agg(F.sum("cells").alias("unreadable_cells"))
+    )
 
 
 def publish_series(reports: DataFrame, code_book: DataFrame, output_dir: str) -> DataFrame:
@@ -121,10 +129,11 @@ def catalog_sensors(series: DataFrame) -> DataFrame:
 
 def total_by_plant_month(series: DataFrame) -> DataFrame:
     """One row per plant and month, each metric summed over its sensors and null if it has none."""
-    return series.groupBy("plant_id", "measured_on").agg(
-        *(F.expr(f"sum(IF(metric = '{metric.wording}', value, NULL)) AS {name}") for name, metric in _TOTAL_COLUMNS.items()),
-        F.count("*").alias("sensors"),
+    totals = (
+        F.expr(f"sum(value) FILTER (WHERE metric = '{metric.wording}') AS {name}")
+        for name, metric in _TOTAL_COLUMNS.items()
     )
+    return series.groupBy("plant_id", "measured_on").agg(*totals, F.count("*").alias("sensors"))
 
 
 def series_of_plant(reports: DataFrame, code_book: DataFrame, plant_id: int | None) -> DataFrame:
@@ -139,14 +148,15 @@ def series_of_plant(reports: DataFrame, code_book: DataFrame, plant_id: int | No
 
 def busiest_plant(reports: DataFrame) -> int | None:
     """The plant with the most records, the lowest id on a tie."""
-    records = reports.where("plant_id IS NOT NULL").groupBy("plant_id").agg(F.count_distinct("record_id").alias("records"))
-    busiest = records.orderBy(F.desc("records"), "plant_id").first()
+    records = reports.groupBy("plant_id").agg(F.count_distinct("record_id").alias("records"))
+    busiest = records.where("plant_id IS NOT NULL").orderBy(F.desc("records"), "plant_id").first()
     return busiest.plant_id if busiest else None
 
 
 def load_code_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code book of a folder that holds the code lists as tables or as raw files."""
-    return build_code_book(*(read_lookup(spark, data_dir, name) for name in ("energy_codes", "mover_codes", "mer_codes")))
+    code_lists = (read_lookup(spark, data_dir, name) for name in ("energy_codes", "mover_codes", "mer_codes"))
+    return build_code_book(*code_lists)
 
 
 def load_series_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -194,3 +204,8 @@ def single_plant_series(spark: SparkSession, data_dir: str, plant_id: int | None
     reports = read_table(spark, data_dir, "production_reports")
     chosen = busiest_plant(reports) if plant_id is None else plant_id
     return series_of_plant(reports, load_code_book(spark, data_dir), chosen)
+
+
+def single_plant_table(spark: SparkSession, data_dir: str, plant_id: int | None = None) -> DataFrame:
+    """Show one plant as its file does, with a row per month and a column per sensor, without exporting."""
+    return pivot_sensors(materialize(single_plant_series(spark, data_dir, plant_id).drop("position"), "plant"))

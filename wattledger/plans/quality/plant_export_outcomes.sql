@@ -1,5 +1,8 @@
 -- Where each plant's rows went on the way to its file.
-WITH plants AS (SELECT plant_id, count(DISTINCT record_id) AS records FROM production_reports WHERE plant_id IS NOT NULL GROUP BY ALL),
+WITH plants AS (
+    SELECT plant_id, count(DISTINCT record_id) AS records FROM production_reports WHERE plant_id IS NOT NULL
+    GROUP BY ALL
+),
 counted AS (
     SELECT *,
            (SELECT count(*) FROM @current_rows AS own WHERE own.plant_id = plants.plant_id) AS current_records,

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import computed_once
 from wattledger.functions.filenames import report_date
 from wattledger.functions.months import is_left_open, months_from
 from wattledger.operators.joins import broadcast_if_small
@@ -11,9 +10,8 @@ from wattledger.operators.ranking import last_row
 from wattledger.plans.inventory.master import SERVICE_MONTHS, USABLE_POSITION, with_service_months
 from wattledger.plans.inventory.publication import build_inventory
 from wattledger.plans.inventory.reports import GENERATOR, REPORT_ORDER, dated_reports, with_plant_year
-from wattledger.session import side_by_side
 from wattledger.sinks.tables import publish_table
-from wattledger.sources.tables import read_table, use_all_cores
+from wattledger.sources.tables import read_table, read_tables
 from wattledger.workspace import new_folder
 
 
@@ -22,7 +20,7 @@ def check_records(snapshots: DataFrame, energy_codes: DataFrame, state_names: Da
     states = state_names.selectExpr("explode(array(raw_state, standard_state)) AS plant_state", "true AS known_state")
     sources = energy_codes.selectExpr("code AS energy_source_code", "true AS known_source")
     records = (
-        with_service_months(use_all_cores(snapshots))
+        with_service_months(snapshots)
         .join(broadcast_if_small(states.distinct()), "plant_state", "left")
         .join(broadcast_if_small(sources.distinct()), "energy_source_code", "left")
     )
@@ -38,18 +36,19 @@ def check_records(snapshots: DataFrame, energy_codes: DataFrame, state_names: Da
         "retired_before_start": F.expr("retire_on < online_on"),
     }
     broken = F.concat_ws(",", *(F.when(breach, name) for name, breach in rules.items()))
-    return records.select(*snapshots.columns, computed_once(broken).alias("broken_rules"))
+    return records.select(*snapshots.columns, broken.alias("broken_rules"))
 
 
-def quarantine_records(snapshots: DataFrame, energy_codes: DataFrame, state_names: DataFrame, output_dir: str) -> DataFrame:
-    """Write each record once to the table ``clean`` or ``quarantine``; return a row per record and broken rule."""
-    checked = check_records(snapshots, energy_codes, state_names)
-    clean, broken = checked.where("broken_rules = ''").drop("broken_rules"), checked.where("broken_rules != ''")
-    quarantine, _ = side_by_side(
-        snapshots.sparkSession,
-        lambda: publish_table(broken.distinct(), output_dir, "quarantine"),
-        lambda: publish_table(clean.distinct(), output_dir, "clean"),
-    )
+def quarantine_records(
+    snapshots: DataFrame, energy_codes: DataFrame, state_names: DataFrame, output_dir: str
+) -> DataFrame:
+    """Write each record once to the clean or the quarantine table, and return a row per record and broken rule.
+
+    One pass writes both, as ``records/outcome=clean`` and ``records/outcome=quarantine``.
+    """
+    checked = check_records(snapshots.distinct(), energy_codes, state_names)
+    sorted_out = checked.withColumn("outcome", F.expr("IF(broken_rules = '', 'clean', 'quarantine')"))
+    quarantine = publish_table(sorted_out, output_dir, "records", split_by=["outcome"]).where("outcome = 'quarantine'")
     return quarantine.selectExpr("record_id", "explode(split(broken_rules, ',')) AS rule", "file")
 
 
@@ -68,7 +67,7 @@ def find_key_conflicts(inventory: DataFrame) -> DataFrame:
 
 
 def find_vanished(snapshots: DataFrame) -> DataFrame:
-    """The generators absent from the latest report. Their ``fate`` is ``stale`` while the inventory still shows them."""
+    """The generators absent from the latest report. They are ``stale`` while the inventory still shows them."""
     reports = dated_reports(snapshots)
     listed = reports.where("generator_id IS NOT NULL")
     latest_report = listed.select(F.max("report_date")).scalar()
@@ -97,4 +96,4 @@ def vanished_generators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_register(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("generator_snapshots", "energy_codes", "state_names")]
+    return read_tables(spark, data_dir, "generator_snapshots", "energy_codes", "state_names")

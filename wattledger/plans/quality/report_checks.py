@@ -53,10 +53,11 @@ def reconcile_totals(reports: DataFrame) -> DataFrame:
     gap = F.expr("abs(month_sum - stated_total)")
     float_error = F.expr("1e-12 * aggregate(numbers, abs(stated_total), (so_far, value) -> so_far + abs(value))")
     exact_sum = _exact_sum(F.filter("cells", lambda cell: number(cell).isNotNull()))
+    exact_gap = F.expr(f"abs(exact_sum - try_cast(total AS {_EXACT}))")
     return (
         figures.where(gap + float_error >= TOTAL_TOLERANCE)
         .withColumn("exact_sum", computed_once(exact_sum))
-        .where(F.coalesce(F.expr(f"abs(exact_sum - try_cast(total AS {_EXACT}))") > TOTAL_TOLERANCE, gap > TOTAL_TOLERANCE))
+        .where(F.coalesce(exact_gap > TOTAL_TOLERANCE, gap > TOTAL_TOLERANCE))
         .selectExpr(
             "record_id", "family", "plant_id", "file", "size(numbers) AS months",
             "coalesce(double(exact_sum), month_sum) AS month_sum", "stated_total",
@@ -99,4 +100,5 @@ def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exact_sum(numerals: Column) -> Column:
-    return F.aggregate(numerals, F.lit(0).cast(_EXACT), lambda so_far, text: (so_far + text.try_cast(_EXACT)).try_cast(_EXACT))
+    zero = F.lit(0).cast(_EXACT)
+    return F.aggregate(numerals, zero, lambda so_far, text: (so_far + text.try_cast(_EXACT)).try_cast(_EXACT))

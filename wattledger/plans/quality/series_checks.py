@@ -21,11 +21,11 @@ from wattledger.sources.tables import read_table, use_all_cores
 
 def find_collisions(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     """The series values that are the mean of differing readings, and whether one file disagrees with itself."""
-    records = sensor_year_rows(reports, code_book, keep=["record_id", "file"]).drop("parts").distinct()
-    # Most years of a sensor rest on a single record, and need not be unpacked.
-    shared = with_group_totals(records, [*SENSOR, "year"], "record_id", records=F.count("*")).where("records > 1")
+    rows = sensor_year_rows(reports, code_book, keep=["record_id", "file"]).drop("parts")
+    # Most years of a sensor rest on a single row, and need not be unpacked.
+    shared = with_group_totals(rows, [*SENSOR, "year"], "record_id", sources=F.count("*")).where("sources > 1")
     # A file disagrees with itself exactly if there are more pairs of file and value than files.
-    pairs = unpack_months(shared).groupBy(*SERIES_KEY, "file", "value").count()
+    pairs = unpack_months(shared.distinct()).groupBy(*SERIES_KEY, "file", "value").count()
     collisions = pairs.groupBy(*SERIES_KEY).agg(
         F.expr("avg(DISTINCT value) AS mean"),
         F.expr("sum(count) AS readings"),
@@ -67,7 +67,8 @@ def explain_exports(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     readings = F.size(F.filter(cells, lambda cell: number(cell).isNotNull()))
     tallies = [
         reports.join(superseded.selectExpr("file", "0 AS current_records"), "file", "left")
-        .selectExpr("plant_id", "record_id", "1 AS records", "coalesce(current_records, 1) AS current_records").distinct(),
+        .selectExpr("plant_id", "record_id", "1 AS records", "coalesce(current_records, 1) AS current_records")
+        .distinct(),
         usable_rows(use_all_cores(current)).select("plant_id", "record_id", readings.alias("readings")).distinct(),
         series_years(current, code_book).selectExpr("plant_id", "size(array_compact(numbers)) AS series_rows"),
         reporting_plants(current).selectExpr("plant_id", "1 AS files"),

@@ -12,10 +12,12 @@ uses AS (
     FROM @current_rows
 )
 SELECT uses.kind, uses.code,
-       CASE WHEN uses.code IS NULL THEN 'null_code' WHEN book.code IS NULL THEN 'unknown' ELSE 'no_description' END AS reason,
+       CASE WHEN uses.code IS NULL THEN 'null_code' WHEN book.code IS NULL THEN 'unknown'
+            ELSE 'no_description' END AS reason,
        count(*) AS records, count(DISTINCT plant_id) AS plants, tidied.code AS suggestion
 FROM uses
 LEFT JOIN book ON book.kind = uses.kind AND book.code = uses.code
-LEFT JOIN book AS tidied ON tidied.kind = uses.kind AND tidied.code = upper(trim(uses.code, ' ')) AND tidied.description IS NOT NULL
+LEFT JOIN book AS tidied ON tidied.kind = uses.kind AND tidied.code = upper(trim(uses.code, ' '))
+  AND tidied.description IS NOT NULL
 WHERE book.description IS NULL
 GROUP BY ALL

@@ -24,8 +24,9 @@ _SETTINGS = {
 # On one machine tasks are cheap, while Hadoop's local file system starts a process for most operations.
 _LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.buffer.pageSize": "4m",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages -Xms4g -Djdk.lang.Process.launchMechanism=VFORK"
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
     ),
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

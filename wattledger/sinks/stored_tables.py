@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.ranking import last_row
 from wattledger.paths import matching_paths
 
 NO_DELIVERY = -1
 DELIVERIES_PER_SNAPSHOT = 20
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # Narrows a table to the rows that a job has to look at. It may use only key columns.
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -26,10 +29,10 @@ Scope = Callable[[DataFrame], DataFrame]
 class AppendTable:
     """Rows that are added once per delivery."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
 
     def last_delivery(self) -> int:
         """The highest delivery number that was written completely."""
@@ -40,7 +43,7 @@ class AppendTable:
         if delivery <= self.last_delivery():
             return
         folder = f"{self.path}/{delivery:08d}-{uuid.uuid4().hex}"
-        rows.selectExpr(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows.selectExpr(*self.schema.names).write.option(_MARK_SUCCESS, True).parquet(folder)
 
     def read(self, after: int = NO_DELIVERY, through: int | None = None) -> DataFrame:
         """The rows of a range of deliveries, by default of all."""
@@ -68,7 +71,7 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self._values = StructType([field for field in self.schema if field.name not in keys])
-        stored = StructType(list(self.schema)).add("change", "string").add("previous", self._values).add("delivery", "long")
+        stored = f"{schema}, change string, previous {self._values.simpleString()}, delivery bigint"
         self._changes = AppendTable(spark, f"{path}/changes", stored)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
 
@@ -76,6 +79,13 @@ class KeyedTable:
         """The highest delivery number that was merged completely."""
         return self._changes.last_delivery()
 
+    def scope_of(self, keys: DataFrame) -> Scope | None:
+        """The scope of the rows that match ``keys`` in its columns. A table without deliveries needs none."""
+        if self.last_delivery() == NO_DELIVERY:
+            return None
+        wanted = broadcast_if_small(keys.distinct())
+        return lambda table: table.join(wanted, keys.columns, "left_semi")
+
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows. A ``scope`` is applied at the scan, before anything is shuffled."""
         return self._current(scope).select(*self.schema.names)

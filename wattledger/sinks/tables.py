@@ -4,6 +4,8 @@ A job owns folders with fixed names below its output location and has Spark over
 a rerun, also after a stop, leaves one complete copy. Nothing else in the location is touched.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,10 +23,10 @@ _CSV_DIALECT = {
 _UNUSED_NULL_SPELLING = "\ufdd0\ufdd1"
 
 
-def publish_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+def publish_table(rows: DataFrame, output_dir: str, name: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table ``<output_dir>/<name>``, and return what was written."""
     path = f"{output_dir}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -31,7 +31,8 @@ def read_stored_pages(spark: SparkSession, location: str) -> DataFrame:
     """Index pages as ``page_id``, ``url`` and ``html``. Those of a folder are known by their file path."""
     if _is_table(location):
         return read_table_at(spark, location, "index_pages")
-    return _read_folder(spark, location).selectExpr("xxhash64(path) AS page_id", "path AS url", "string(content) AS html")
+    pages = _read_folder(spark, location)
+    return pages.selectExpr("xxhash64(path) AS page_id", "path AS url", "string(content) AS html")
 
 
 def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Code lists and state names from raw file texts, each file read by its own header."""
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def parse_code_lists(files: DataFrame) -> DataFrame:
     """
     records = (
         _locate_columns(files)
-        .selectExpr("path", "kind", "places", "posexplode(IF(array_contains(places, 0), NULL, records)) AS (ordinal, record)")
+        .selectExpr("*", "posexplode(IF(array_contains(places, 0), NULL, records)) AS (ordinal, record)")
         .where("ordinal > 0")
         .withColumn("fields", split_fields("record"))
         .select("path", "kind", "ordinal", *(
@@ -63,7 +65,7 @@ def malformed_state_mappings(files: DataFrame) -> DataFrame:
 
 def _locate_columns(files: DataFrame) -> DataFrame:
     """Add each file's ``records``, and the ``places`` of its required columns: from 1, or 0 if absent."""
-    required = F.create_map(*(F.lit(item) for kind, headers in CODE_LIST_HEADERS.items() for item in (kind, list(headers))))
+    required = F.from_json(F.lit(json.dumps(CODE_LIST_HEADERS)), "map<string, array<string>>")
     return (
         files.where(F.col("kind").isin(*CODE_LIST_HEADERS))
         .withColumns({"records": split_records("body"), "required": F.try_element_at(required, "kind")})

@@ -39,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table_at(spark, f"{data_dir}/{name}.parquet", name)
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of a data folder."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet data at ``path`` with the schema of the table ``name``."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -1,6 +1,7 @@
 """Workbook bytes to sheet rows, in parallel by file."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,21 +30,24 @@ def read_workbooks(files: DataFrame) -> DataFrame:
     row_type = pa.struct(to_arrow_schema(schema))
     missing = frozenset(MISSING_MARKERS)
 
-    def read_file(path: str, content: bytes) -> list[tuple]:
+    def packed(rows: Iterator[tuple]) -> list[pa.RecordBatch]:
+        chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
+        return [pa.RecordBatch.from_struct_array(pa.array(chunk, row_type)) for chunk in chunks]
+
+    # A file's rows are held back, packed tight, until its last part has been read.
+    def read_file(path: str, content: bytes) -> list[pa.RecordBatch]:
         try:
-            return [(path, *row, None) for row in xlsx.read_rows(content, missing)]
+            return packed((path, *row, None) for row in xlsx.read_rows(content, missing))
         except MemoryError:
             raise
         except Exception as error:
             # Damaged bytes can fail in the archive, the XML or a cell, each with errors of its own.
-            return [(path, None, None, None, None, f"{type(error).__name__}: {error}")]
+            return packed(iter([(path, None, None, None, None, f"{type(error).__name__}: {error}")]))
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = read_file(path.as_py(), content.as_py())
-                for start in range(0, len(rows), _ROWS_PER_BATCH):
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows[start:start + _ROWS_PER_BATCH], row_type))
+                yield from read_file(path.as_py(), content.as_py())
 
     return files.select("path", "content").mapInArrow(read_batches, schema)
 
@@ -55,4 +59,5 @@ def readable_rows(scan: DataFrame) -> DataFrame:
 
 def unreadable_files(scan: DataFrame) -> DataFrame:
     """The files that could not be read, as rows of an error table."""
-    return scan.where("sheet_index IS NULL").selectExpr("path", "sheet_name", "'unreadable' AS problem", "error AS detail")
+    failures = scan.where("sheet_index IS NULL")
+    return failures.selectExpr("path", "sheet_name", "'unreadable' AS problem", "error AS detail")

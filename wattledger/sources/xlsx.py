@@ -12,7 +12,7 @@ SheetRow = tuple[int, str, int, list[str | None]]
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 
 
-def read_rows(content: bytes, missing: Container[str]) -> list[SheetRow]:
+def read_rows(content: bytes, missing: Container[str]) -> Iterator[SheetRow]:
     """``(sheet_index, sheet_name, row_index, cells)`` for every row with a value; raises if any part is damaged."""
     if content.startswith(_LEGACY_SIGNATURE):
         raise ValueError("legacy .xls or encrypted workbook; save it as a plain .xlsx")
@@ -31,11 +31,9 @@ def read_rows(content: bytes, missing: Container[str]) -> list[SheetRow]:
         ]
         if not sheets:
             raise ValueError("the file lists no sheets")
-        return [
-            (sheet_index, name, row_index, cells)
-            for sheet_index, (name, part) in enumerate(sheets)
-            for row_index, cells in _sheet_rows(archive, part, shared, missing)
-        ]
+        for sheet_index, (name, part) in enumerate(sheets):
+            for row_index, cells in _sheet_rows(archive, part, shared, missing):
+                yield sheet_index, name, row_index, cells
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[str, ElementTree.Element]]:
@@ -69,7 +67,7 @@ def _sheet_rows(
         texts, column = {}, -1
         for cell in row.findall(namespace + "c"):
             address = cell.get("r")
-            column = _column_index(address) if address else column + 1
+            column = _column_index(address.rstrip("0123456789")) if address else column + 1
             text = _cell_text(cell, namespace, shared)
             if text and text not in missing:
                 texts[column] = text
@@ -77,10 +75,9 @@ def _sheet_rows(
             yield row_number - 1, [texts.get(index) for index in range(max(texts) + 1)]
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
+def _column_index(letters: str) -> int:
     if len(letters) > 3 or not (letters.isascii() and letters.isupper()):
-        raise ValueError(f"bad cell address {address!r}")
+        raise ValueError(f"bad column {letters!r}")
     index = 0
     for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1

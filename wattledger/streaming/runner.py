@@ -15,11 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.operators.deliveries import split_by_arrival
 from wattledger.paths import move_folder
 from wattledger.session import side_by_side
-from wattledger.sources.tables import SCHEMAS, read_table
+from wattledger.sources.tables import SCHEMAS, read_table, use_all_cores
 from wattledger.workspace import new_folder
 
 # The column that tells when a row of each streamed table arrived.
-ARRIVAL_COLUMNS = {"generator_snapshots": "loaded_at", "production_reports": "loaded_at", "workbook_files": "modified_at"}
+ARRIVAL_COLUMNS = {
+    "generator_snapshots": "loaded_at",
+    "production_reports": "loaded_at",
+    "workbook_files": "modified_at",
+}
 REPLAY_BATCHES = 3
 
 # By default the file source ignores files that are a week older than the newest one.
@@ -53,7 +57,8 @@ def start_stream(
     reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(landing_dir).writeStream.foreachBatch(store.apply).option("checkpointLocation", checkpoint_dir)
+    arrivals = reader.parquet(landing_dir)
+    writer = arrivals.writeStream.foreachBatch(store.apply).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
@@ -65,7 +70,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, store: Store, batches
     """
     folder = new_folder(spark, "replay")
     deliveries = split_by_arrival(read_table(spark, data_dir, table), ARRIVAL_COLUMNS[table], batches)
-    side_by_side(spark, *(partial(rows.write.parquet, f"{folder}/pending/{n}") for n, rows in enumerate(deliveries)))
+    writers = [use_all_cores(rows).write for rows in deliveries]
+    side_by_side(spark, *(partial(writer.parquet, f"{folder}/pending/{n}") for n, writer in enumerate(writers)))
     for n in range(len(deliveries)):
         move_folder(spark, f"{folder}/pending/{n}", f"{folder}/landing/{n}")
         start_stream(spark, table, f"{folder}/landing", store, f"{folder}/checkpoint").awaitTermination()

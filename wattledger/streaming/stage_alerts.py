@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattledger.operators.joins import broadcast_if_small
-from wattledger.operators.ranking import last_row, top_rows
+from wattledger.operators.ranking import top_rows
 from wattledger.plans.inventory.reports import GENERATOR, dated_reports
 from wattledger.sinks.stored_tables import AppendTable, KeyedTable
 from wattledger.streaming.runner import replay
 from wattledger.workspace import new_folder
 
+# A stored stage has neither column, so it sorts before every arriving row.
 _ARRIVAL_ORDER = ["loaded_at", "record_id"]
-_NEWS_SCHEMA = """
+
+_ALERTS_SCHEMA = """
     record_id bigint, plant_id bigint, generator_id string, report_date date, old_stage string, new_stage string,
     capacity_mw double
 """
@@ -26,39 +27,33 @@ class StageAlerts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.news = AppendTable(spark, f"{path}/news", _NEWS_SCHEMA)
+        self.alerts = AppendTable(spark, f"{path}/alerts", _ALERTS_SCHEMA)
         self.stages = KeyedTable(spark, f"{path}/stages", _STAGES_SCHEMA, GENERATOR)
 
     def apply(self, snapshots: DataFrame, delivery: int) -> None:
-        """Store a delivery's news, and only then move the known stages on."""
+        """Store a delivery's alerts, and only then move the known stages on."""
         reports = dated_reports(snapshots).where("generator_id IS NOT NULL")
-        mentioned = broadcast_if_small(reports.select(*GENERATOR).distinct())
-
-        def scope(table: DataFrame) -> DataFrame:
-            return table.join(mentioned, GENERATOR, "left_semi")
-
-        known = self.stages.read(scope)
-        self.news.append(find_news(reports, known), delivery)
-        learned = self.news.read(after=delivery - 1).selectExpr(*GENERATOR, "report_date", "new_stage AS stage")
-        self.stages.merge(last_row(known.unionByName(learned), GENERATOR, ["report_date"]), delivery, scope)
+        scope = self.stages.scope_of(reports.select(*GENERATOR))
+        arrivals = reports.unionByName(self.stages.read(scope), allowMissingColumns=True)
+        self.alerts.append(find_alerts(arrivals), delivery)
+        last_news = top_rows(arrivals, GENERATOR, [F.desc("report_date"), *_ARRIVAL_ORDER], 1)
+        self.stages.merge(last_news, delivery, scope)
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self.news.read().where("old_stage != new_stage")
+        return self.alerts.read()
 
 
-def find_news(reports: DataFrame, known: DataFrame) -> DataFrame:
-    """The arriving rows that are news, given each generator's ``known`` report date and stage."""
+def find_alerts(arrivals: DataFrame) -> DataFrame:
+    """The news among dated reports whose ``new_stage`` differs from the ``old_stage`` of the news before."""
     # Only the first arrival for a month can be news, which leaves a generator one row per month.
-    firsts = top_rows(reports, [*GENERATOR, "report_date"], _ARRIVAL_ORDER, 1)
-    # Known stages have no arrival time, so they sort first.
-    arrivals = Window.partitionBy(*GENERATOR).orderBy(*_ARRIVAL_ORDER)
+    firsts = top_rows(arrivals, [*GENERATOR, "report_date"], _ARRIVAL_ORDER, 1)
+    timeline = Window.partitionBy(*GENERATOR).orderBy(*_ARRIVAL_ORDER)
     return (
-        firsts.unionByName(known, allowMissingColumns=True)
-        .withColumn("reached", F.max("report_date").over(arrivals.rowsBetween(Window.unboundedPreceding, -1)))
-        .where("reached IS NULL OR report_date > reached")
-        .withColumns({"old_stage": F.lag("stage").over(arrivals), "new_stage": F.col("stage")})
-        .where("record_id IS NOT NULL")
+        firsts.withColumn("reached", F.max("report_date").over(timeline))
+        .where("report_date = reached")
+        .withColumns({"old_stage": F.lag("stage").over(timeline), "new_stage": F.col("stage")})
+        .where("old_stage != new_stage")
     )
 
 

@@ -10,7 +10,9 @@ from wattledger.sources.workbooks import read_workbooks, readable_rows
 from wattledger.streaming.runner import replay
 from wattledger.workspace import new_folder
 
-_LEDGER_SCHEMA = "path string, status string, size_bytes bigint, sheet_count bigint, row_count bigint, cell_count bigint"
+_LEDGER_SCHEMA = """
+    path string, status string, size_bytes bigint, sheet_count bigint, row_count bigint, cell_count bigint
+"""
 
 
 class WorkbookIngest:
