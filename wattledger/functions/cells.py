@@ -64,5 +64,6 @@ def null_if_missing(cell: Column | str) -> Column:
 
 
 def _whole_between(cell: Column | str, lowest: int, highest: int) -> Column:
-    value = number(cell)
-    return F.when(value.between(lowest, highest) & (value % 1 == 0), value.cast("int"))
+    # Looking the value up parses the cell once; testing it for bounds and fraction would parse it four times.
+    allowed = f"sequence({lowest}, {highest})"
+    return F.try_element_at(F.expr(f"map_from_arrays(cast({allowed} AS array<double>), {allowed})"), number(cell))

@@ -10,9 +10,9 @@ def as_column(column: Column | str) -> Column:
 
 
 def computed_once(expression: Column) -> Column:
-    """Wrap a costly new column that is filtered on later.
+    """Wrap a costly new column that a later filter or lambda uses.
 
-    Spark would push a copy of the expression into the filter for every mention, and compute it again
-    for the rows that pass. It does not push filters through a generator, even one of a single row.
+    Spark would copy the expression to each such use, and so compute it again for every mention or
+    array element. It copies nothing past a generator, even one of a single row.
     """
     return F.explode(F.array(expression))

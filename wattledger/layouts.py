@@ -161,10 +161,32 @@ ANNUAL_TOTALS = {
 # Substring replacements that bring every year's production headers to one spelling. They apply in
 # this order: MMBTUSEP has to be split before MMBTUS loses its S.
 HEADER_REWRITES = (
-    *((name, short) for name, short in zip(MONTH_NAMES, MONTHS) if name != short),
+    ("JANUARY", "JAN"),
+    ("FEBRUARY", "FEB"),
+    ("MARCH", "MAR"),
+    ("APRIL", "APR"),
+    ("JUNE", "JUN"),
+    ("JULY", "JUL"),
+    ("AUGUST", "AUG"),
+    ("SEPTEMBER", "SEP"),
+    ("OCTOBER", "OCT"),
+    ("NOVEMBER", "NOV"),
+    ("DECEMBER", "DEC"),
     ("ELECTRIC", "ELEC"),
     ("&", "AND"),
-    *((f"MMBTU{word}", f"MMBTU {word}") for word in (*MONTHS, "PER")),
+    ("MMBTUJAN", "MMBTU JAN"),
+    ("MMBTUFEB", "MMBTU FEB"),
+    ("MMBTUMAR", "MMBTU MAR"),
+    ("MMBTUAPR", "MMBTU APR"),
+    ("MMBTUMAY", "MMBTU MAY"),
+    ("MMBTUJUN", "MMBTU JUN"),
+    ("MMBTUJUL", "MMBTU JUL"),
+    ("MMBTUAUG", "MMBTU AUG"),
+    ("MMBTUSEP", "MMBTU SEP"),
+    ("MMBTUOCT", "MMBTU OCT"),
+    ("MMBTUNOV", "MMBTU NOV"),
+    ("MMBTUDEC", "MMBTU DEC"),
+    ("MMBTUPER", "MMBTU PER"),
     ("MMBTUS", "MMBTU"),
     ("NUCLEAR UNIT I.D.", "NUCLEAR UNIT ID"),
     ("PLANT STATE", "STATE"),

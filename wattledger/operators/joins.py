@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.session import shuffle_partitions
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_SALTS = 4096
@@ -34,7 +36,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
 def salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
     """Add a salt. It depends only on ``spread_by``, so a retried task gives its rows the same one."""
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
     return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
 
 

@@ -71,17 +71,20 @@ def pick_fields(sheet_rows: DataFrame, sheets: DataFrame, fields: Sequence[Field
     """
     wanted = F.lit([field.header for field in fields])
     places = F.transform(wanted, lambda header: (F.array_position("names", header) - 1).cast("int"))
-    cells = data_rows(sheet_rows, sheets, places.alias("places"), *facts).selectExpr(
-        "path", *facts, "row_index",
-        *(f"get(cells, places[{index}]) AS {field.name}" for index, field in enumerate(fields)),
+    columns = (f"get(picked, {index}) AS {field.name}" for index, field in enumerate(fields))
+    cells = (
+        data_rows(sheet_rows, sheets, places.alias("places"), *facts)
+        .withColumn("picked", F.expr("transform(places, place -> get(cells, place))"))
+        .selectExpr("path", *facts, "row_index", *columns)
     )
     typed = {field.name: _PARSERS[field.type](field.name) for field in fields if field.type in _PARSERS}
     return cells.withColumns(typed)
 
 
-def failed_sheets(sheets: DataFrame) -> DataFrame:
-    """The sheets that could not be loaded, as rows of an error table."""
-    return sheets.where(FAILED).selectExpr("path", "sheet_name", "verdict AS problem", "error AS detail")
+def failed_sheets(sheets: DataFrame, file_errors: DataFrame | None = None) -> DataFrame:
+    """The sheets that could not be loaded, as rows of an error table, together with any ``file_errors``."""
+    errors = sheets.where(FAILED).selectExpr("path", "sheet_name", "verdict AS problem", "error AS detail")
+    return errors if file_errors is None else errors.unionByName(file_errors)
 
 
 def _in_blocks(sheet_rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import computed_once
 from wattledger.functions.filenames import base_name
 from wattledger.functions.headers import (
     clean_production_header, metric_label, rewrite_header, without_publisher_initials,
@@ -10,7 +11,7 @@ from wattledger.functions.headers import (
 from wattledger.layouts import PRODUCTION_FIELDS, PRODUCTION_MARKER, PRODUCTION_SHEET_WORD
 from wattledger.operators.ranking import top_rows
 from wattledger.operators.sheets import count_data_rows, failed_sheets, find_headers, pick_fields
-from wattledger.sinks.tables import publish_table
+from wattledger.sinks.tables import publish_tables
 from wattledger.sources.tables import read_table
 from wattledger.workspace import materialize, new_folder
 
@@ -35,7 +36,7 @@ def choose_sheets(sheet_rows: DataFrame) -> DataFrame:
 
 def stack_reports(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """The wide rows of all sheets that :func:`choose_sheets` loads. Rows that were read twice are still repeated."""
-    sheets = sheets.withColumn("names", F.transform("names", without_publisher_initials))
+    sheets = sheets.withColumn("names", computed_once(F.transform("names", without_publisher_initials)))
     return pick_fields(sheet_rows, sheets, PRODUCTION_FIELDS, "file")
 
 
@@ -89,5 +90,5 @@ def stage_production_sheets(spark: SparkSession, data_dir: str, output_dir: str
     output_dir = output_dir or new_folder(spark, "reports")
     sheet_rows = read_table(spark, data_dir, "production_sheet_rows")
     sheets = choose_sheets(sheet_rows)
-    publish_table(failed_sheets(sheets), output_dir, "errors")
-    return publish_table(stack_reports(sheet_rows.distinct(), sheets), output_dir, "production_reports")
+    reports = stack_reports(sheet_rows.distinct(), sheets)
+    return publish_tables(output_dir, production_reports=reports, errors=failed_sheets(sheets))["production_reports"]

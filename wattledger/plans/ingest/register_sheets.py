@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.headers import align_retirement_header, clean_register_header
 from wattledger.layouts import REGISTER_FIELDS, REGISTER_MARKER, REGISTER_ROUTES, RETIRED_STATUS
 from wattledger.operators.sheets import FAILED, count_data_rows, failed_sheets, find_headers, pick_fields
-from wattledger.sinks.tables import publish_table
+from wattledger.sinks.tables import publish_tables
 from wattledger.sources.tables import read_table
 from wattledger.workspace import materialize, new_folder
 
@@ -58,5 +58,6 @@ def stage_generator_sheets(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or new_folder(spark, "snapshots")
     sheet_rows = read_table(spark, data_dir, "generator_sheet_rows")
     sheets = route_sheets(sheet_rows)
-    publish_table(failed_sheets(sheets), output_dir, "errors")
-    return publish_table(stack_snapshots(sheet_rows, sheets).distinct(), output_dir, "generator_snapshots")
+    snapshots = stack_snapshots(sheet_rows.distinct(), sheets)
+    published = publish_tables(output_dir, generator_snapshots=snapshots, errors=failed_sheets(sheets))
+    return published["generator_snapshots"]

@@ -12,7 +12,8 @@ from wattledger.plans.ingest.files import linked_paths, stage_workbooks
 from wattledger.plans.ingest.register_sheets import route_sheets, stack_snapshots
 from wattledger.plans.inventory.master import SERVICE_MONTHS
 from wattledger.plans.inventory.reports import latest_reports, undated_files
-from wattledger.sinks.tables import publish_csv, publish_table
+from wattledger.session import side_by_side
+from wattledger.sinks.tables import publish_csv, publish_tables
 from wattledger.sources.locations import read_lookup, read_stored_files, read_stored_pages
 from wattledger.sources.tables import read_tables
 from wattledger.workspace import materialize, new_folder
@@ -61,11 +62,15 @@ def publish_from_sheets(
     The earlier inventory stays in place if the input is rejected.
     """
     sheets = route_sheets(sheet_rows)
-    errors = failed_sheets(sheets)
-    publish_table(errors if file_errors is None else errors.unionByName(file_errors), output_dir, "errors")
-    snapshots = publish_table(stack_snapshots(sheet_rows, sheets), output_dir, "generator_snapshots")
-    require_report_dates(snapshots)
-    return publish_csv(build_inventory(snapshots, energy_codes, state_names), output_dir, "generator_inventory")
+    snapshots = publish_tables(
+        output_dir, generator_snapshots=stack_snapshots(sheet_rows, sheets), errors=failed_sheets(sheets, file_errors)
+    )["generator_snapshots"]
+    inventory, _ = side_by_side(
+        snapshots.sparkSession,
+        lambda: build_inventory(snapshots, energy_codes, state_names),
+        lambda: require_report_dates(snapshots),
+    )
+    return publish_csv(inventory, output_dir, "generator_inventory")
 
 
 def run_inventory_job(spark: SparkSession, pages: str, workbooks: str, lookups: str, output_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ a rerun, also after a stop, leaves one complete copy. Nothing else in the locati
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattledger.session import side_by_side
+
 # Quotes are doubled, lines end in LF and white space is data.
 _CSV_DIALECT = {
     "header": True,
@@ -30,6 +33,13 @@ def publish_table(rows: DataFrame, output_dir: str, name: str, split_by: Sequenc
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_tables(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace several Parquet tables at the same time, and return by name what was written."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(publish_table, rows, output_dir, name) for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(spark, *writes)))
+
+
 def publish_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Replace the CSV folder ``<output_dir>/<name>``, and return what was written.
 

@@ -5,11 +5,13 @@ import posixpath
 import zipfile
 from collections.abc import Container, Iterator
 from decimal import Decimal
+from functools import cache
 from xml.etree import ElementTree
 
 SheetRow = tuple[int, str, int, list[str | None]]
 
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
+_CHUNK_BYTES = 64 * 1024
 
 
 def read_rows(content: bytes, missing: Container[str]) -> Iterator[SheetRow]:
@@ -26,7 +28,7 @@ def read_rows(content: bytes, missing: Container[str]) -> Iterator[SheetRow]:
         ]
         sheets = [
             (sheet.attrib["name"], parts[link][1])
-            for _, sheet in _elements(archive, book, "sheet")
+            for _, sheet in _elements(archive, book, "sheets/sheet")
             for attribute, link in sheet.items() if attribute.endswith("}id")
         ]
         if not sheets:
@@ -36,14 +38,27 @@ def read_rows(content: bytes, missing: Container[str]) -> Iterator[SheetRow]:
                 yield sheet_index, name, row_index, cells
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[str, ElementTree.Element]]:
-    """Stream a part's elements of one name with their namespace, dropping each after use."""
-    qualified = "}" + name
+def _elements(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[tuple[str, ElementTree.Element]]:
+    """Stream the elements at ``path`` below a part's root with their namespace, dropping each after use."""
+    *parents, name = path.split("/")
+    builder = ElementTree.TreeBuilder()
+    # The tree grows under this element as the parser is fed, so finished children can be taken from it.
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(qualified) or element.tag == name:
-                yield element.tag[:-len(name)], element
-                element.clear()
+        while True:
+            chunk = stream.read(_CHUNK_BYTES)
+            parser.feed(chunk)
+            if not chunk:
+                parser.close()
+            for parent in document.findall("/".join(["*", *(f"{{*}}{tag}" for tag in parents)])):
+                finished = parent[:-1] if chunk else parent[:]
+                del parent[:len(finished)]
+                for element in finished:
+                    if element.tag.rpartition("}")[2] == name:
+                        yield element.tag[:-len(name)], element
+            if not chunk:
+                return
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -61,13 +76,13 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, s
 def _sheet_rows(
     archive: zipfile.ZipFile, part: str, shared: list[str], missing: Container[str]
 ) -> Iterator[tuple[int, list[str | None]]]:
-    row_number = 0
-    for namespace, row in _elements(archive, part, "row"):
+    row_number, column_index = 0, cache(_column_index)
+    for namespace, row in _elements(archive, part, "sheetData/row"):
         row_number = int(row.get("r", row_number + 1))
         texts, column = {}, -1
         for cell in row.findall(namespace + "c"):
             address = cell.get("r")
-            column = _column_index(address.rstrip("0123456789")) if address else column + 1
+            column = column_index(address.rstrip("0123456789")) if address else column + 1
             text = _cell_text(cell, namespace, shared)
             if text and text not in missing:
                 texts[column] = text
@@ -96,7 +111,7 @@ def _cell_text(cell: ElementTree.Element, namespace: str, shared: list[str]) ->
     if kind == "b":
         return str(stored in ("1", "true"))
     if kind == "n" and float(stored).is_integer():
-        return str(int(Decimal(stored).to_integral_value()))
+        return str(int(stored if stored.isdigit() else Decimal(stored).to_integral_value()))
     return stored
 
 
