@@ -22,6 +22,7 @@ QUERIES: dict[str, Query] = {
         files.discover_production_files,
         files.duplicate_workbooks,
         files.scan_workbooks,
+        files.scan_legacy_workbooks,
         files.read_code_tables,
         files.read_state_mappings,
         header_suggestions.suggest_header_mappings,

@@ -29,10 +29,10 @@ def build_code_book(energy_codes: DataFrame, mover_codes: DataFrame, mer_codes:
 
 
 def decode_production_codes(reports: DataFrame, code_book: DataFrame) -> DataFrame:
-    """Add the descriptions ``fuel``, ``mover`` and ``mer``. A code that does not decode gives null."""
+    """Add the descriptions ``fuel``, ``mover`` and ``mer``. A row is dropped unless it gets all three."""
     for kind, column in CODE_COLUMNS.items():
-        wordings = code_book.where(f"kind = '{kind}'").selectExpr(f"code AS {column}", f"description AS {kind}")
-        reports = reports.join(wordings, column, "left")
+        described = code_book.where(f"kind = '{kind}' AND description IS NOT NULL")
+        reports = reports.join(described.selectExpr(f"code AS {column}", f"description AS {kind}"), column)
     return reports
 
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.cells import number
 from wattledger.layouts import month_columns
 from wattledger.operators.joins import broadcast_if_small
 
@@ -35,25 +36,41 @@ def family_cells(family: str) -> Column:
     return cell_array(month_columns(family))
 
 
-def stack_families(wide: DataFrame, families: Mapping[str, str], label: str, keep: Sequence[Column | str]) -> DataFrame:
+def per_month(expression: str) -> Column:
+    """An array of a SQL expression for each ``{month}`` from 0 to 11."""
+    return cell_array([expression.format(month=month) for month in range(12)])
+
+
+def month_numbers(cells: str) -> Column:
+    """An array of twelve text cells as numbers. Spelled out, the parsing is compiled, which a lambda is not."""
+    return F.array(*(number(F.expr(f"{cells}[{month}]")) for month in range(12)))
+
+
+def stack_families(wide: DataFrame, families: Mapping[str, str], label: str, keep: Sequence[str]) -> DataFrame:
     """One year row of text ``cells`` per wide row and family; ``families`` maps each to its ``label`` value."""
-    pairs = [item for family, name in families.items() for item in (F.lit(name), family_cells(family))]
-    return wide.select(*keep, F.stack(F.lit(len(families)), *pairs).alias(label, "cells"))
+    pairs = ", ".join(f"'{name}', array({', '.join(month_columns(family))})" for family, name in families.items())
+    return wide.selectExpr(*keep, f"stack({len(families)}, {pairs}) AS ({label}, cells)")
 
 
 def unpack_months(year_rows: DataFrame) -> DataFrame:
     """Turn ``year`` and its twelve ``numbers`` into a ``measured_on`` and ``value`` per month that has one."""
     others = [column for column in year_rows.columns if column not in ("year", "numbers")]
     return (
-        year_rows.selectExpr(*others, "year", "posexplode(numbers) AS (month, value)")
+        # Before an inner explode Spark adds a test for empty arrays, and computes the array again for it.
+        year_rows.selectExpr(*others, "year", "posexplode_outer(numbers) AS (month, value)")
         .where("value IS NOT NULL")
         .selectExpr(*others, "make_date(year, month + 1, 1) AS measured_on", "value")
     )
 
 
+def combine_months(year_rows: DataFrame, keys: Sequence[str], aggregate: str = "sum") -> DataFrame:
+    """One year row per ``keys`` and ``year``, each month the SQL ``aggregate`` of its ``numbers``."""
+    return year_rows.groupBy(*keys, "year").agg(per_month(aggregate + "(numbers[{month}])").alias("numbers"))
+
+
 def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The values of ``key`` with too many rows to be gathered in one task, ready to join; None if there are none."""
-    crowded = broadcast_if_small(rows.groupBy(key).count().where(f"count > {MAX_GATHERED_ROWS}").select(key))
+    crowded = broadcast_if_small(rows.groupBy(key).count().where(f"count > {MAX_GATHERED_ROWS}").select(key).dropna())
     return None if crowded.isEmpty() else crowded
 
 
@@ -61,22 +78,22 @@ def mean_of_distinct(year_rows: DataFrame, keys: Sequence[str], crowded: DataFra
     """One year row per ``keys`` and ``year``, each month the mean of its distinct ``numbers``.
 
     A figure that is reported again therefore has no extra weight: 10, 10 and 40 give 25. Other
-    columns take their least value. The result is partitioned by ``keys``.
+    columns take their least value.
 
-    Ordinary groups are gathered in a single shuffle. Those under one of the :func:`crowded_keys` are
-    first reduced to one row in a way that spreads them by value, so no gathered group is unbounded.
+    ``crowded`` holds the :func:`crowded_keys` of the first key, which must not be null. Their groups
+    are first reduced to one row in a way that spreads them by value, so no gathered group is
+    unbounded. The result is partitioned by ``keys``; if nothing is crowded, by the first alone,
+    which saves later steps their shuffles.
     """
     group = [*keys, "year"]
     labels = [column for column in year_rows.columns if column not in (*group, "numbers")]
-    if crowded is not None:
-        reduced = _mean_spread_by_value(year_rows.join(crowded, crowded.columns, "left_semi"), group, labels)
-        year_rows = year_rows.join(crowded, crowded.columns, "left_anti").unionByName(reduced)
-    return (
-        year_rows.repartition(*keys)
-        .groupBy(*group).agg(F.collect_list("numbers").alias("gathered"), *_least(labels))
-        .withColumn("numbers", F.expr(_MEAN_OF_DISTINCT_PER_MONTH))
-        .drop("gathered")
-    )
+    if crowded is None:
+        placed = year_rows.repartition(keys[0])
+    else:
+        reduced = _mean_spread_by_value(year_rows.join(crowded, keys[0], "left_semi"), group, labels)
+        placed = year_rows.join(crowded, keys[0], "left_anti").unionByName(reduced).repartition(*keys)
+    gathered = placed.groupBy(*group).agg(F.collect_list("numbers").alias("gathered"), *_least(labels))
+    return gathered.selectExpr(*group, *labels, f"{_MEAN_OF_DISTINCT_PER_MONTH} AS numbers")
 
 
 def pivot_sensors(series: DataFrame, sensors: list[str] | None = None) -> DataFrame:
@@ -92,7 +109,7 @@ def _mean_spread_by_value(year_rows: DataFrame, group: Sequence[str], labels: Se
     months = year_rows.selectExpr("*", "posexplode(array_append(numbers, NULL)) AS (month, value)").selectExpr(
         *group, "month", "value", *(f"IF(month = 12, {label}, NULL) AS {label}" for label in labels)
     )
-    means = F.array(*(F.expr(f"avg(IF(month = {month}, value, NULL))") for month in range(12)))
+    means = per_month("avg(IF(month = {month}, value, NULL))")
     return months.distinct().groupBy(*group).agg(means.alias("numbers"), *_least(labels))
 
 

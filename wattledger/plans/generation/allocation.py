@@ -10,7 +10,7 @@ from wattledger.functions.columns import computed_once
 from wattledger.layouts import ANNUAL_TOTALS, NET_GENERATION
 from wattledger.operators.joins import broadcast_if_small, join_summary, salted, salted_join, salts_in_use
 from wattledger.operators.lookups import CODE_COLUMNS
-from wattledger.operators.reshape import family_cells
+from wattledger.operators.reshape import family_cells, month_numbers, per_month
 from wattledger.plans.inventory.master import load_generators_by_source
 from wattledger.plans.production.releases import load_current_rows
 from wattledger.plans.production.series import load_generation
@@ -58,10 +58,10 @@ def spread_annual_totals(reports: DataFrame) -> DataFrame:
         number(ANNUAL_TOTALS[NET_GENERATION.family]).alias("total"),
         family_cells(NET_GENERATION.family).alias("cells"),
     )
-    donors = rows.select("record_id", *peers, computed_once(F.transform("cells", number)).alias("months"))
+    donors = rows.select("record_id", *peers, computed_once(month_numbers("cells")).alias("months"))
     shapes = (
         donors.where("forall(months, mwh -> mwh >= 0)").distinct()
-        .groupBy(*peers).agg(F.array(*(F.expr(f"sum(months[{month}])") for month in range(12))).alias("shape"))
+        .groupBy(*peers).agg(per_month("sum(months[{month}])").alias("shape"))
         .withColumn("shape_total", F.expr("aggregate(shape, 0D, (total, mwh) -> total + mwh)"))
         .where("shape_total > 0")
     )

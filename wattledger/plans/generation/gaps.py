@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.months import month_index, months_from
-from wattledger.plans.production.series import SENSOR, load_generation, load_series
+from wattledger.plans.production.series import SENSOR, load_generation_years, load_series, plant_output
 
 LONGEST_FILLED_GAP = 3
 SHORTEST_IDLE_SPELL = 3
@@ -38,17 +38,17 @@ def fill_gaps(series: DataFrame, longest: int = LONGEST_FILLED_GAP) -> DataFrame
     )
 
 
-def find_idle_spells(generation: DataFrame, shortest: int = SHORTEST_IDLE_SPELL) -> DataFrame:
+def find_idle_spells(generation_years: DataFrame, shortest: int = SHORTEST_IDLE_SPELL) -> DataFrame:
     """Runs of consecutive months in which a plant reported generation, but none of it positive.
 
     An unreported month ends a spell, and ``resumed`` tells that the next month was reported.
     """
     timeline = Window.partitionBy("plant_id").orderBy("measured_on")
-    months = generation.groupBy("plant_id", "measured_on").agg(F.max("value").alias("best")).withColumn(
+    months = plant_output(generation_years, "max").withColumn(
         "followed", F.lead("measured_on").over(timeline).eqNullSafe(F.add_months("measured_on", 1))
     )
     # Month and row number rise in step for as long as idle months are consecutive.
-    idle = months.where("best <= 0").withColumn("spell", month_index("measured_on") - F.row_number().over(timeline))
+    idle = months.where("net_mwh <= 0").withColumn("spell", month_index("measured_on") - F.row_number().over(timeline))
     return idle.groupBy("plant_id", "spell").agg(
         F.min("measured_on").alias("first_month"),
         F.max("measured_on").alias("last_month"),
@@ -69,7 +69,7 @@ def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find outages and mothballing: three or more reported months in a row without output."""
-    return find_idle_spells(load_generation(spark, data_dir))
+    return find_idle_spells(load_generation_years(spark, data_dir))
 
 
 def _with_next_value(series: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from wattledger.sources.lookup_files import (
 )
 from wattledger.sources.pages import extract_links
 from wattledger.sources.tables import read_table, read_tables, use_all_cores
-from wattledger.sources.workbooks import read_workbooks, readable_rows, unreadable_files
+from wattledger.sources.workbooks import legacy_files, read_workbooks, readable_rows, unreadable_files
 from wattledger.workspace import materialize, new_folder
 
 EXTRACT_ROOT = "extracts/"
@@ -70,19 +70,26 @@ def find_copies(files: DataFrame) -> DataFrame:
     return copies.where("path != original_path").select("path", "original_path", renamed.alias("renamed"))
 
 
-def stage_workbooks(files: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def stage_workbooks(files: DataFrame, output_dir: str, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read each file once into the table ``sheet_rows``; return its rows and the unreadable files."""
-    scan = publish_table(read_workbooks(files), output_dir, "sheet_rows")
+    scan = publish_table(read_workbooks(files, legacy), output_dir, "sheet_rows")
     return readable_rows(scan), unreadable_files(scan)
 
 
-def list_cells(sheet_rows: DataFrame) -> DataFrame:
-    """One row per cell that has a value, with its position."""
+def scan_files(files: DataFrame, output_dir: str, legacy: bool = False) -> DataFrame:
+    """Write the tables ``sheet_rows`` and ``errors``, and return each cell that has a value with its position."""
+    sheet_rows, unreadable = stage_workbooks(files, output_dir, legacy)
+    publish_table(unreadable, output_dir, "errors")
     return sheet_rows.selectExpr(
         "path", "sheet_index", "sheet_name", "row_index", "posexplode(cells) AS (column_index, cell)"
     ).where("cell IS NOT NULL")
 
 
+def scan_legacy_files(files: DataFrame, output_dir: str) -> DataFrame:
+    """:func:`scan_files` for the binary .xls workbooks among the files."""
+    return scan_files(legacy_files(files), output_dir, legacy=True)
+
+
 def workbook_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the workbook links on stored index pages and tell which have a stored file."""
     return find_workbook_links(*read_tables(spark, data_dir, "index_pages", "workbook_files"))
@@ -100,10 +107,14 @@ def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every stored file into positioned text cells, listing unreadable files with the reason."""
-    output_dir = output_dir or new_folder(spark, "scan")
-    sheet_rows, unreadable = stage_workbooks(use_all_cores(read_table(spark, data_dir, "workbook_files")), output_dir)
-    publish_table(unreadable, output_dir, "errors")
-    return list_cells(sheet_rows)
+    files = use_all_cores(read_table(spark, data_dir, "workbook_files"))
+    return scan_files(files, output_dir or new_folder(spark, "scan"))
+
+
+def scan_legacy_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the early years' binary .xls workbooks into the same sheet rows and cells as newer files."""
+    files = use_all_cores(read_table(spark, data_dir, "workbook_files"))
+    return scan_legacy_files(files, output_dir or new_folder(spark, "legacy-scan"))
 
 
 def read_code_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

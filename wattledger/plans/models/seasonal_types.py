@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.joins import broadcast_if_small
+from wattledger.operators.reshape import per_month
 from wattledger.plans.generation.trends import seasonal_profiles
 from wattledger.workspace import materialize
 
@@ -23,10 +24,8 @@ def cluster_shapes(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 1)
 
     No cluster is empty, and there are fewer only if there are fewer distinct shapes.
     """
-    shares = (
-        F.expr(f"round(max(mean_share) FILTER (WHERE month = {month}), {_SHARE_DECIMALS})") for month in range(1, 13)
-    )
-    plants = materialize(profiles.groupBy("plant_id").agg(F.array(*shares).alias("shape")), "shapes")
+    shares = per_month(f"round(max(mean_share) FILTER (WHERE month = {{month}} + 1), {_SHARE_DECIMALS})")
+    plants = materialize(profiles.groupBy("plant_id").agg(shares.alias("shape")), "shapes")
     shapes = plants.groupBy("shape").agg(F.count("*").alias("plants"), F.min("plant_id").alias("plant_id"))
     distinct_shapes = shapes.count()
     if distinct_shapes <= clusters:
@@ -37,7 +36,7 @@ def cluster_shapes(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 1)
     centres = members.groupBy("cluster").agg(
         F.min("plant_id").alias("cluster_id"),
         F.count("*").alias("cluster_plants"),
-        F.array(*(F.expr(f"avg(shape[{month}])") for month in range(12))).alias("centre"),
+        per_month("avg(shape[{month}])").alias("centre"),
     )
     return members.join(broadcast_if_small(centres), "cluster").selectExpr(
         "plant_id", "cluster_id", "cluster_plants",

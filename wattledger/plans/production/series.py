@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.cells import is_filled, is_not, number, text_or_empty, valid_year
-from wattledger.functions.columns import computed_once
 from wattledger.layouts import (
     BLANK_FUEL_CODE, ELECTRIC_FUEL, GROSS_GENERATION, METRIC_COLUMNS, METRICS, NET_GENERATION, TOTAL_FUEL, Metric,
+    month_columns,
 )
 from wattledger.operators.lookups import CODE_COLUMNS, build_code_book, decode_production_codes
 from wattledger.operators.ranking import number_rows
 from wattledger.operators.reshape import (
-    cell_array, crowded_keys, mean_of_distinct, pivot_sensors, stack_families, unpack_months,
+    cell_array, combine_months, crowded_keys, mean_of_distinct, month_numbers, pivot_sensors, stack_families,
+    unpack_months,
 )
 from wattledger.plans.production.releases import current_rows, load_current_rows
 from wattledger.session import side_by_side
@@ -38,10 +39,15 @@ _TOTAL_COLUMNS = {
 _SENSOR_NAME = "concat(concat_ws(' - ', fuel, mover, mer, metric), IF(unit = '', '', ' Unit '), unit)"
 
 
-def usable_rows(reports: DataFrame) -> DataFrame:
-    """Rows with a plant, a valid year and a fuel code that is not blank; ``year`` is typed and ``unit`` added."""
-    typed = reports.withColumns({"year": valid_year("year"), "unit": text_or_empty("nuclear_unit_id")})
-    return typed.where("plant_id IS NOT NULL AND year IS NOT NULL").where(is_not(CODE_COLUMNS["fuel"], BLANK_FUEL_CODE))
+def usable_rows(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with a plant, a valid year and a fuel code that is not blank.
+
+    They keep the plant, the typed ``year``, the three codes and the given ``columns``, and gain a ``unit``.
+    """
+    reported = reports.where(is_not(CODE_COLUMNS["fuel"], BLANK_FUEL_CODE))
+    typed = reported.withColumns({"year": valid_year("year"), "unit": text_or_empty("nuclear_unit_id")})
+    kept = typed.selectExpr("plant_id", "year", *CODE_COLUMNS.values(), "unit", *columns)
+    return kept.where("plant_id IS NOT NULL AND year IS NOT NULL")
 
 
 def sensor_year_rows(
@@ -51,16 +57,15 @@ def sensor_year_rows(
 
     A row is dropped unless all three of its codes decode. ``parts`` holds the pieces of the name.
     """
-    decoded = decode_production_codes(usable_rows(use_all_cores(reports)), code_book).where(
-        "fuel IS NOT NULL AND mover IS NOT NULL AND mer IS NOT NULL"
-    )
     wordings = {metric.family: metric.wording for metric in metrics}
+    cells = [column for family in wordings for column in month_columns(family)]
+    decoded = decode_production_codes(usable_rows(use_all_cores(reports), [*keep, *cells]), code_book)
     stacked = stack_families(decoded, wordings, "metric", ["plant_id", "year", *CODE_COLUMNS, "unit", *keep])
-    return stacked.where("exists(cells, cell -> cell IS NOT NULL)").select(
+    return stacked.where("array_max(cells) IS NOT NULL").select(
         "plant_id", "year", *keep,
         F.expr(_SENSOR_NAME).alias("sensor_name"),
         F.struct(*SENSOR_PARTS).alias("parts"),
-        F.transform("cells", number).alias("numbers"),
+        month_numbers("cells").alias("numbers"),
     )
 
 
@@ -70,8 +75,12 @@ def series_years(reports: DataFrame, code_book: DataFrame, metrics: Sequence[Met
     Only the columns of the requested ``metrics`` are read. Each row also has the parts of its sensor
     name; should different parts spell the same name, the least stand for the whole series.
     """
-    readings = sensor_year_rows(reports, code_book, metrics)
-    means = mean_of_distinct(readings, SENSOR, crowded_keys(reports, "plant_id"))
+    crowded, readings = side_by_side(
+        reports.sparkSession,
+        lambda: crowded_keys(reports, "plant_id"),
+        lambda: sensor_year_rows(reports, code_book, metrics),
+    )
+    means = mean_of_distinct(readings, SENSOR, crowded)
     named = means.withColumn("parts", F.min("parts").over(Window.partitionBy(*SENSOR)))
     return named.select(*SENSOR, "parts.*", "year", "numbers")
 
@@ -83,14 +92,11 @@ def build_series(reports: DataFrame, code_book: DataFrame, metrics: Sequence[Met
 
 def count_unreadable_cells(reports: DataFrame) -> DataFrame:
     """The files in which cells of the published metrics hold text other than a number or the placeholder."""
-    unreadable = F.filter(cell_array(METRIC_COLUMNS), lambda cell: is_filled(cell) & number(cell).isNull())
-    return (
-        usable_rows(use_all_cores(reports))
-        .select("file", "record_id", computed_once(F.size(unreadable)).alias("cells"))
-        .where("cells > 0")
-        .distinct()
-        .groupBy("file").agg(F.sum("cells").alias("unreadable_cells"))
+    cells = usable_rows(use_all_cores(reports), ["file", "record_id", *METRIC_COLUMNS]).select(
+        "file", "record_id", F.posexplode(cell_array(METRIC_COLUMNS)).alias("place", "cell")
     )
+    unreadable = cells.where(is_filled("cell") & number("cell").isNull()).drop("cell").distinct()
+    return unreadable.groupBy("file").agg(F.count("*").alias("unreadable_cells"))
 
 
 def publish_series(reports: DataFrame, code_book: DataFrame, output_dir: str) -> DataFrame:
@@ -105,11 +111,11 @@ def publish_series(reports: DataFrame, code_book: DataFrame, output_dir: str) ->
 
 def unpivot_readings(reports: DataFrame) -> DataFrame:
     """One row per record, metric and month cell that holds a number, with its codes still undecoded."""
+    records = usable_rows(reports, ["record_id", "file", *METRIC_COLUMNS]).distinct()
     record = ["record_id", "plant_id", *CODE_COLUMNS.values(), "unit", "file", "year"]
-    records = usable_rows(reports).selectExpr(*record, *METRIC_COLUMNS).distinct()
     year_rows = (
         stack_families(records, {metric.family: metric.label for metric in METRICS}, "metric", record)
-        .withColumn("numbers", F.transform("cells", number))
+        .withColumn("numbers", month_numbers("cells"))
         .withColumnsRenamed({column: f"{kind}_code" for kind, column in CODE_COLUMNS.items()})
     )
     return unpack_months(year_rows).select(
@@ -136,6 +142,12 @@ def total_by_plant_month(series: DataFrame) -> DataFrame:
     return series.groupBy("plant_id", "measured_on").agg(*totals, F.count("*").alias("sensors"))
 
 
+def plant_output(generation_years: DataFrame, aggregate: str = "sum") -> DataFrame:
+    """``net_mwh`` per plant and month, the SQL ``aggregate`` over its sensors, partitioned by plant."""
+    plant_years = combine_months(generation_years, ["plant_id"], aggregate).repartition("plant_id")
+    return unpack_months(plant_years).withColumnRenamed("value", "net_mwh")
+
+
 def series_of_plant(reports: DataFrame, code_book: DataFrame, plant_id: int | None) -> DataFrame:
     """One plant's series, with the ``position`` of each value in order of month and sensor name.
 
@@ -169,14 +181,19 @@ def load_series(spark: SparkSession, data_dir: str, metrics: Sequence[Metric] =
     return build_series(*load_series_inputs(spark, data_dir), metrics)
 
 
+def load_generation_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net generation series of a data folder, as year rows."""
+    return series_years(*load_series_inputs(spark, data_dir), [NET_GENERATION])
+
+
 def load_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net generation series of a data folder."""
-    return load_series(spark, data_dir, [NET_GENERATION])
+    return unpack_months(load_generation_years(spark, data_dir))
 
 
 def load_plant_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """``net_mwh`` per plant and month of a data folder."""
-    return total_by_plant_month(load_generation(spark, data_dir)).select("plant_id", "measured_on", "net_mwh")
+    return plant_output(load_generation_years(spark, data_dir))
 
 
 def monthly_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from wattledger.functions.cells import number
 from wattledger.functions.columns import computed_once
 from wattledger.layouts import ANNUAL_TOTALS, FAMILIES, PLACEHOLDER
 from wattledger.operators.lookups import CODE_COLUMNS
-from wattledger.operators.reshape import stack_families
+from wattledger.operators.reshape import month_numbers, stack_families
 from wattledger.plans.production.releases import load_current_rows
 from wattledger.plans.production.series import load_series_inputs
 from wattledger.sources.tables import read_table, use_all_cores
@@ -47,11 +47,11 @@ def reconcile_totals(reports: DataFrame) -> DataFrame:
         stack_families(use_all_cores(reports), families, "family", [*record, *ANNUAL_TOTALS.values()])
         .withColumn("total", F.expr(f"CASE family {total_of_family} END"))
         .withColumn("stated_total", computed_once(number("total")))
-        .withColumn("numbers", computed_once(F.array_compact(F.transform("cells", number))))
-        .withColumn("month_sum", F.expr("aggregate(numbers, 0D, (so_far, value) -> so_far + value)"))
+        .withColumn("numbers", computed_once(month_numbers("cells")))
+        .withColumn("month_sum", F.expr("aggregate(numbers, 0D, (so_far, value) -> so_far + coalesce(value, 0))"))
     )
     gap = F.expr("abs(month_sum - stated_total)")
-    float_error = F.expr("1e-12 * aggregate(numbers, abs(stated_total), (so_far, value) -> so_far + abs(value))")
+    float_error = F.expr("1e-11 * greatest(abs(stated_total), array_max(numbers), -array_min(numbers))")
     exact_sum = _exact_sum(F.filter("cells", lambda cell: number(cell).isNotNull()))
     exact_gap = F.expr(f"abs(exact_sum - try_cast(total AS {_EXACT}))")
     return (
@@ -59,7 +59,7 @@ def reconcile_totals(reports: DataFrame) -> DataFrame:
         .withColumn("exact_sum", computed_once(exact_sum))
         .where(F.coalesce(exact_gap > TOTAL_TOLERANCE, gap > TOTAL_TOLERANCE))
         .selectExpr(
-            "record_id", "family", "plant_id", "file", "size(numbers) AS months",
+            "record_id", "family", "plant_id", "file", "size(array_compact(numbers)) AS months",
             "coalesce(double(exact_sum), month_sum) AS month_sum", "stated_total",
         )
         .distinct()

@@ -8,37 +8,44 @@ from pyspark.sql import functions as F
 from wattledger.functions.cells import number, valid_year
 from wattledger.layouts import METRIC_COLUMNS
 from wattledger.operators.joins import broadcast_if_small, with_group_totals
-from wattledger.operators.reshape import cell_array, crowded_keys, mean_of_distinct, unpack_months
+from wattledger.operators.reshape import cell_array, combine_months, crowded_keys, mean_of_distinct, unpack_months
 from wattledger.plans.inventory.master import load_generators
 from wattledger.plans.production.export import reporting_plants
 from wattledger.plans.production.refresh import SMALLEST_REVISION
 from wattledger.plans.production.releases import file_years, judge_files, superseded_files
 from wattledger.plans.production.series import (
-    SENSOR, SERIES_KEY, load_code_book, load_series, load_series_inputs, sensor_year_rows, series_years, usable_rows,
+    SENSOR, SERIES_KEY, load_code_book, load_series_inputs, sensor_year_rows, series_years, usable_rows,
 )
 from wattledger.sources.tables import read_table, use_all_cores
+from wattledger.workspace import materialize
 
 
 def find_collisions(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     """The series values that are the mean of differing readings, and whether one file disagrees with itself."""
-    rows = sensor_year_rows(reports, code_book, keep=["record_id", "file"]).drop("parts")
-    # Most years of a sensor rest on a single row, and need not be unpacked.
-    shared = with_group_totals(rows, [*SENSOR, "year"], "record_id", sources=F.count("*")).where("sources > 1")
-    # A file disagrees with itself exactly if there are more pairs of file and value than files.
-    pairs = unpack_months(shared.distinct()).groupBy(*SERIES_KEY, "file", "value").count()
-    collisions = pairs.groupBy(*SERIES_KEY).agg(
-        F.expr("avg(DISTINCT value) AS mean"),
-        F.expr("sum(count) AS readings"),
-        F.expr("sum(count * value) AS reading_sum"),
-        F.expr("count(DISTINCT value) AS distinct_values"),
-        F.expr("count(DISTINCT file) AS files"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-        F.expr("count(*) AS pairs"),
+    rows = materialize(sensor_year_rows(reports, code_book, keep=["record_id", "file"]).drop("parts"), "readings")
+    # Most years of a sensor rest on a single row, and need not be looked at.
+    year = [*SENSOR, "year"]
+    shared = with_group_totals(rows, year, "record_id", sources=F.count("*")).where("sources > 1").distinct()
+    readings = unpack_months(materialize(shared, "shared-readings"))
+    values = readings.select(*SERIES_KEY, "value").distinct().groupBy(*SERIES_KEY).agg(
+        F.avg("value").alias("value"), F.count("*").alias("distinct_values")
     )
-    return collisions.where("distinct_values > 1").selectExpr(
-        *SERIES_KEY, "mean AS value", "readings", "reading_sum", "distinct_values", "files", "min_value", "max_value",
-        "IF(pairs > files, 'within_file', 'between_files') AS cause",
+    by_file = readings.groupBy(*SERIES_KEY, "file").agg(
+        F.count("*").alias("readings"),
+        F.sum("value").alias("reading_sum"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
+    sources = by_file.groupBy(*SERIES_KEY).agg(
+        F.sum("readings").alias("readings"),
+        F.sum("reading_sum").alias("reading_sum"),
+        F.count("*").alias("files"),
+        F.min("lowest").alias("min_value"),
+        F.max("highest").alias("max_value"),
+        F.expr("IF(any(lowest < highest), 'within_file', 'between_files') AS cause"),
+    )
+    return values.where("distinct_values > 1").join(sources, SERIES_KEY).select(
+        *SERIES_KEY, "value", "readings", "reading_sum", "distinct_values", "files", "min_value", "max_value", "cause"
     )
 
 
@@ -63,13 +70,13 @@ def explain_exports(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     """
     superseded = superseded_files(reports)
     current = reports.join(superseded, "file", "left_anti")
-    cells = cell_array(METRIC_COLUMNS)
-    readings = F.size(F.filter(cells, lambda cell: number(cell).isNotNull()))
+    usable = usable_rows(use_all_cores(current), ["record_id", *METRIC_COLUMNS])
+    readings = F.size(F.filter(cell_array(METRIC_COLUMNS), lambda cell: number(cell).isNotNull()))
     tallies = [
         reports.join(superseded.selectExpr("file", "0 AS current_records"), "file", "left")
         .selectExpr("plant_id", "record_id", "1 AS records", "coalesce(current_records, 1) AS current_records")
         .distinct(),
-        usable_rows(use_all_cores(current)).select("plant_id", "record_id", readings.alias("readings")).distinct(),
+        usable.select("plant_id", "record_id", readings.alias("readings")).distinct(),
         series_years(current, code_book).selectExpr("plant_id", "size(array_compact(numbers)) AS series_rows"),
         reporting_plants(current).selectExpr("plant_id", "1 AS files"),
     ]
@@ -85,14 +92,14 @@ def explain_exports(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     )
 
 
-def compare_coverage(generators: DataFrame, series: DataFrame) -> DataFrame:
+def compare_coverage(generators: DataFrame, year_rows: DataFrame) -> DataFrame:
     """Per plant, what the generator master and the monthly series each know of it."""
     listed = generators.groupBy("plant_id").agg(
         F.count("*").alias("generators"),
         F.expr("count_if(stage = 'operating') AS operating_generators"),
         F.max("report_date").alias("last_report"),
     )
-    measured = series.select("plant_id", "measured_on").distinct().groupBy("plant_id").agg(
+    measured = unpack_months(combine_months(year_rows, ["plant_id"], "max")).groupBy("plant_id").agg(
         F.count("*").alias("series_months"), F.max("measured_on").alias("last_measured")
     )
     return listed.join(measured, "plant_id", "full").selectExpr(
@@ -121,4 +128,4 @@ def plant_export_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which plants are in the generator inventory, in the monthly series, or in both."""
-    return compare_coverage(load_generators(spark, data_dir), load_series(spark, data_dir))
+    return compare_coverage(load_generators(spark, data_dir), series_years(*load_series_inputs(spark, data_dir)))

@@ -8,9 +8,8 @@ again is skipped, and nothing stored is ever rewritten. A table takes one writer
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattledger.operators.joins import broadcast_if_small
@@ -34,6 +33,10 @@ class AppendTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
+    def deliveries(self) -> list[int]:
+        """The numbers of the deliveries that were written completely, in order."""
+        return sorted(self._folders())
+
     def last_delivery(self) -> int:
         """The highest delivery number that was written completely."""
         return max(self._folders(), default=NO_DELIVERY)
@@ -52,7 +55,7 @@ class AppendTable:
             if delivery > after and (through is None or delivery <= through)
         ]
         if not folders:
-            return self.spark.createDataFrame(to_arrow_schema(self.schema).empty_table(), self.schema)
+            return self.spark.range(0).select().to(self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folders(self) -> dict[int, str]:
@@ -98,12 +101,11 @@ class KeyedTable:
         """Make the rows within ``scope`` equal to ``rows``, unless the table has already got that far."""
         if delivery <= self.last_delivery():
             return
-        values = F.struct(*self._values.names)
-        new = rows.select(*self.keys, values.alias("current"))
-        old = self.read(scope).select(*(F.col(key).alias(f"old_{key}") for key in self.keys), values.alias("previous"))
-        paired = new.join(old, F.expr(" AND ".join(f"{key} <=> old_{key}" for key in self.keys)), "full")
-        changes = paired.where("NOT current <=> previous").selectExpr(
-            *(f"coalesce({key}, old_{key}) AS {key}" for key in self.keys),
+        values = f"struct({', '.join(self._values.names)})"
+        new = rows.selectExpr(*self.keys, f"{values} AS current").alias("new")
+        old = self._current(scope).selectExpr(*self.keys, f"{values} AS previous").alias("old")
+        changes = new.join(old, self._same_key(), "full").where("NOT current <=> previous").selectExpr(
+            *(f"coalesce(new.{key}, old.{key}) AS {key}" for key in self.keys),
             "current.*",
             "CASE WHEN previous IS NULL THEN 'insert' WHEN current IS NULL THEN 'delete' ELSE 'update' END AS change",
             "previous",
@@ -114,6 +116,18 @@ class KeyedTable:
             self._snapshots.append(self._current(), delivery)
 
     def _current(self, scope: Scope | None = None) -> DataFrame:
-        snapshot = self._snapshots.last_delivery()
-        versions = self._snapshots.read(snapshot - 1, snapshot).union(self._changes.read(after=snapshot))
-        return last_row(scope(versions) if scope else versions, self.keys, ["delivery"]).where("change != 'delete'")
+        """The last whole copy of the table, which need not be shuffled, with the later changes applied."""
+        deliveries, snapshots = self._changes.deliveries(), self._snapshots.deliveries()
+        if not deliveries:
+            return self._changes.read()
+        narrow = scope or (lambda rows: rows)
+        copies, copied = (self._snapshots, snapshots[-1]) if snapshots else (self._changes, deliveries[0])
+        whole = narrow(copies.read(copied - 1, copied))
+        if copied == deliveries[-1]:
+            return whole
+        later = narrow(self._changes.read(after=copied))
+        unchanged = whole.alias("old").join(later.alias("new"), self._same_key(), "left_anti")
+        return unchanged.unionByName(last_row(later, self.keys, ["delivery"]).where("change != 'delete'"))
+
+    def _same_key(self) -> Column:
+        return F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))

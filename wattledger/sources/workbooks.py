@@ -6,21 +6,23 @@ from itertools import islice
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattledger.layouts import MISSING_MARKERS
-from wattledger.sources import xlsx
+from wattledger.sources import xls, xlsx
 from wattledger.sources.tables import SHEET_ROWS_SCHEMA
 
-# The cell reader travels with the task, so executors do not need this package installed.
+# The cell readers travel with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(xls)
 cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 10_000
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """Read the ``content`` of every file into sheet rows.
+def read_workbooks(files: DataFrame, legacy: bool = False) -> DataFrame:
+    """Read the ``content`` of every .xlsx file into sheet rows, and with ``legacy`` that of binary .xls files too.
 
     A file that cannot be read whole gives a single row with no sheet and the reason in ``error``, so
     one pass yields both :func:`readable_rows` and :func:`unreadable_files`. Store the result before
@@ -37,7 +39,8 @@ def read_workbooks(files: DataFrame) -> DataFrame:
     # A file's rows are held back, packed tight, until its last part has been read.
     def read_file(path: str, content: bytes) -> list[pa.RecordBatch]:
         try:
-            return packed((path, *row, None) for row in xlsx.read_rows(content, missing))
+            reader = xls if legacy and content.startswith(xls.SIGNATURE) else xlsx
+            return packed((path, *row, None) for row in reader.read_rows(content, missing))
         except MemoryError:
             raise
         except Exception as error:
@@ -52,6 +55,11 @@ def read_workbooks(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(read_batches, schema)
 
 
+def legacy_files(files: DataFrame) -> DataFrame:
+    """The files whose ``content`` starts as that of a binary .xls workbook does, whatever their name."""
+    return files.where(F.col("content").substr(1, len(xls.SIGNATURE)) == F.lit(xls.SIGNATURE))
+
+
 def readable_rows(scan: DataFrame) -> DataFrame:
     """The sheet rows of the files that could be read."""
     return scan.where("sheet_index IS NOT NULL")

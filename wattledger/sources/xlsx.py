@@ -17,7 +17,7 @@ _CHUNK_BYTES = 64 * 1024
 def read_rows(content: bytes, missing: Container[str]) -> Iterator[SheetRow]:
     """``(sheet_index, sheet_name, row_index, cells)`` for every row with a value; raises if any part is damaged."""
     if content.startswith(_LEGACY_SIGNATURE):
-        raise ValueError("legacy .xls or encrypted workbook; save it as a plain .xlsx")
+        raise ValueError("legacy .xls or encrypted workbook, where a plain .xlsx is expected")
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         [book] = (part for kind, part in _linked_parts(archive, "").values() if kind == "officeDocument")
         parts = _linked_parts(archive, book)
