@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.builders import write_tables
+from tests.builders import sheet, snapshot, table, write_tables
 from tests.compare import physical_plan
 from wattledger.catalog import QUERIES
+from wattledger.plans.ingest.register_sheets import route_sheets, stack_snapshots
+from wattledger.plans.inventory.publication import build_inventory
 from wattledger.plans.production import series
 
 
@@ -27,10 +29,15 @@ def test_no_query_joins_all_with_all_or_fails_on_empty_tables(runs_on_empty_tabl
     runs_on_empty_tables[name].result()
 
 
-def test_a_series_and_its_gaps_share_one_shuffle(spark, data_dir):
-    plan = physical_plan(QUERIES["fill_series_gaps"](spark, data_dir))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "SortMergeJoin" not in plan
+def test_a_series_and_the_reports_on_it_share_one_shuffle(spark, data_dir):
+    for report in ("fill_series_gaps", "plant_monthly_totals", "generation_trends", "fuel_switches", "idle_spells"):
+        plan = physical_plan(QUERIES[report](spark, data_dir))
+        assert plan.count("Exchange hashpartitioning") == 1, report
+        assert "SortMergeJoin" not in plan, report
+
+
+def test_colliding_readings_are_averaged_only_once(spark, data_dir):
+    assert physical_plan(series.load_series(spark, data_dir)).count("array_distinct") == 1
 
 
 def test_only_the_cells_of_the_requested_metric_are_read(spark, data_dir):
@@ -48,3 +55,29 @@ def test_generators_are_reduced_before_they_are_shuffled(spark, data_dir):
     plan = physical_plan(QUERIES["owner_concentration"](spark, data_dir))
     assert "row_number(), 1, Partial" in plan
     assert "latitude" not in plan
+
+
+@pytest.fixture
+def large_join_settings(session_settings):
+    """Spark's default handling of joins, with its size limits brought down to a few thousand rows."""
+    session_settings({
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    })
+
+
+def test_the_copies_of_one_snapshot_are_split_over_tasks(spark, large_join_settings):
+    rows = [snapshot(0, "G")] * 100_000 + [snapshot(plant_id, "G") for plant_id in range(1, 9)]
+    lookups = table(spark, "energy_codes"), table(spark, "state_names")
+    inventory = build_inventory(table(spark, "generator_snapshots", rows), *lookups)
+    assert len(inventory.collect()) == 9
+    assert "skew=true" in physical_plan(inventory)
+
+
+def test_a_sheet_that_was_read_very_often_is_split_over_tasks(spark, large_join_settings):
+    rows = table(spark, "generator_sheet_rows", sheet("a", 0, "Operating", ["Entity ID"], ["1"]) * 20_000)
+    snapshots = stack_snapshots(rows, route_sheets(rows)).select("entity_id")
+    assert len(snapshots.collect()) == 20_000
+    assert "skew=true" in physical_plan(snapshots)

@@ -10,7 +10,7 @@ from wattledger.plans.ingest import files, header_suggestions, production_sheets
 from wattledger.plans.inventory import master, publication, registry, reports
 from wattledger.plans.models import cancellation, forecast, prime_mover, seasonal_types
 from wattledger.plans.production import export, refresh, releases, series
-from wattledger.plans.quality import audit, register_checks, report_checks, series_checks
+from wattledger.plans.quality import audit, identity, register_checks, report_checks, series_checks
 from wattledger.streaming import current_tables, load_monitor, stage_alerts, workbook_ingest
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -55,6 +55,7 @@ QUERIES: dict[str, Query] = {
         register_checks.inventory_key_conflicts,
         register_checks.vanished_generators,
         register_checks.generator_rule_violations,
+        register_checks.register_completeness,
         report_checks.unmatched_codes,
         report_checks.measure_cell_profile,
         report_checks.annual_total_mismatches,
@@ -62,6 +63,7 @@ QUERIES: dict[str, Query] = {
         series_checks.series_collisions,
         series_checks.release_revisions,
         series_checks.plant_coverage,
+        identity.plant_identity_conflicts,
         capacity.capacity_rollup,
         capacity.capacity_additions_retirements,
         capacity.approx_fleet_counts,
@@ -70,6 +72,7 @@ QUERIES: dict[str, Query] = {
         history.plant_operator_history,
         ownership.owner_concentration,
         ownership.owner_networks,
+        ownership.ownership_transfers,
         projects.planned_start_slippage,
         projects.project_cohort_outcomes,
         sites.nearest_peer_plants,
@@ -79,6 +82,7 @@ QUERIES: dict[str, Query] = {
         allocation.allocate_annual_totals,
         efficiency.plant_heat_rates,
         efficiency.fuel_use_curves,
+        efficiency.station_own_use,
         fuels.state_fuel_mix,
         fuels.top_plants_by_fuel,
         fuels.fuel_switches,

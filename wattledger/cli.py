@@ -4,8 +4,9 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.catalog import QUERIES
 from wattledger.errors import RejectedInput
@@ -34,6 +35,15 @@ STORE_INPUTS = {
     "workbooks": "workbook_files",
 }
 
+# The parameters that some reports take, and how the option for each is read.
+_REPORT_PARAMETERS = {
+    "plant_id": {"type": int},
+    "seed": {"type": int},
+    "days": {"type": date.fromisoformat, "nargs": "+"},
+    "month": {"type": date.fromisoformat},
+    "cutoff": {"type": date.fromisoformat},
+}
+
 _WRITERS = {"parquet": publish_table, "csv": publish_csv}
 _LOOKUPS_HELP = "folder of lookup tables, or of energy.csv, mover.csv, mer.csv and states.json"
 
@@ -48,6 +58,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if getattr(options, "kind", None) in ("plants", "series") and not options.lookups:
         parser.error(f"the {options.kind} store needs --lookups")
+    for parameter in _given_parameters(options):
+        if parameter not in _parameters(options.name):
+            parser.error(f"{options.name} does not take {_option(parameter)}")
     caller_session = SparkSession.getActiveSession()
     spark = caller_session or build_session()
     try:
@@ -63,18 +76,41 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_inventory_job(spark, options.pages, options.workbooks, options.lookups, options.output)
+    inventory = run_inventory_job(spark, options.pages, options.workbooks, options.lookups, options.output)
+    _summarise(inventory, "inventory rows", options.output)
 
 
 def _production(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_production_job(spark, options.extracts, options.lookups, options.output, options.strict)
+    series = run_production_job(spark, options.extracts, options.lookups, options.output, options.strict)
+    _summarise(series, "monthly values", options.output)
+
+
+def _summarise(published: DataFrame, unit: str, output_dir: str) -> None:
+    """Say what a job published and what it set aside, so that lost files do not pass unnoticed."""
+    print(f"Published {published.count()} {unit} in {output_dir}.")
+    problems = published.sparkSession.read.parquet(f"{output_dir}/errors").groupBy("problem").count()
+    for problem, cases in sorted(problems.collect()):
+        print(f"Set aside as {problem}: {cases}; see {output_dir}/errors.", file=sys.stderr)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = QUERIES[options.name]
+    arguments = _given_parameters(options)
     # Some jobs also write files and error tables of their own.
-    destination = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
-    _WRITERS[options.format](query(spark, options.data, **destination), options.output, "result")
+    if "output_dir" in _parameters(options.name):
+        arguments["output_dir"] = options.output
+    _WRITERS[options.format](QUERIES[options.name](spark, options.data, **arguments), options.output, "result")
+
+
+def _parameters(report: str) -> list[str]:
+    return list(inspect.signature(QUERIES[report]).parameters)
+
+
+def _given_parameters(options: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name, value in vars(options).items() if name in _REPORT_PARAMETERS and value is not None}
+
+
+def _option(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,7 +126,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    _WRITERS[options.format](_open_store(spark, options).read(), options.output, "result")
+    store = _open_store(spark, options)
+    _WRITERS[options.format](store.read(), options.output, "result")
+    if isinstance(store, PlantRegistry):
+        _WRITERS[options.format](store.energy_types.read(), options.output, "energy_types")
 
 
 def _open_store(spark: SparkSession, options: argparse.Namespace) -> Store:
@@ -137,6 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", parents=[result], help="run one report on a folder of tables")
     report.add_argument("name", choices=QUERIES, metavar="name")
     report.add_argument("--data", required=True, help="folder of the loaded tables")
+    for parameter, reading in _REPORT_PARAMETERS.items():
+        takers = (name for name in QUERIES if parameter in _parameters(name))
+        report.add_argument(_option(parameter), help=f"for {', '.join(takers)}", **reading)
     report.set_defaults(run=_report)
 
     merge = commands.add_parser("merge", parents=[store], help="merge one delivery into a store")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.session import shuffle_partitions
+from wattledger.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -26,11 +27,11 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
     Spark cannot tell how small a filtered or aggregated side is until it has also shuffled the large
     one. Measuring first saves that shuffle, and the measured rows are reused. A side beyond the
-    limits is given a shuffle of its own, which lets adaptive execution split hot keys of the join.
+    limits is stored and joined by a shuffle, whose hot keys adaptive execution can split.
     """
     head = side.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return side.hint("rebalance")
+        return materialize(side, "join-side")
     return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
 
 

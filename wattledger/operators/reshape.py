@@ -13,7 +13,7 @@ from wattledger.functions.cells import number
 from wattledger.layouts import month_columns
 from wattledger.operators.joins import broadcast_if_small
 
-MAX_GATHERED_ROWS = 10_000
+MAX_GATHERED_ROWS = 5_000
 
 # Sorting before adding makes the result independent of the order in which rows arrive.
 _MEAN_OF_DISTINCT_PER_MONTH = """

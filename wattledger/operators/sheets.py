@@ -58,8 +58,8 @@ def data_rows(sheet_rows: DataFrame, sheets: DataFrame, *facts: Column | str) ->
 
 def count_data_rows(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """Add to ``sheets`` the number of their ``data_rows``. A row that was read twice counts once."""
-    positions = data_rows(sheet_rows.select(*SHEET, "row_index"), sheets)
-    counts = positions.groupBy(*SHEET).agg(F.count_distinct("row_index").alias("data_rows"))
+    positions = data_rows(sheet_rows.select(*SHEET, "row_index").distinct(), sheets)
+    counts = positions.groupBy(*SHEET).agg(F.count("*").alias("data_rows"))
     return sheets.join(counts, SHEET, "left").fillna({"data_rows": 0})
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.operators.components import connected_components
 from wattledger.operators.joins import with_group_totals
 from wattledger.plans.inventory.master import load_generators
+from wattledger.plans.inventory.reports import generator_timeline, load_listings
 from wattledger.sources.tables import read_table
 from wattledger.workspace import materialize
 
@@ -51,6 +52,22 @@ def find_networks(snapshots: DataFrame) -> DataFrame:
     ).select("entity_id", "network_id", "network_entities", "network_plants", "own_plants")
 
 
+def trace_transfers(listings: DataFrame) -> DataFrame:
+    """What passed from a seller to a buyer with each report. Listings without an owner are passed over."""
+    owned = listings.where("entity_id IS NOT NULL").withColumnRenamed("entity_id", "buyer_id")
+    sold = owned.withColumn("seller_id", F.lag("buyer_id").over(generator_timeline())).where("seller_id != buyer_id")
+    return sold.groupBy("report_date", "seller_id", "buyer_id").agg(
+        F.count("*").alias("generators"),
+        F.count_distinct("plant_id").alias("plants"),
+        F.expr("coalesce(sum(capacity_mw), 0D) AS capacity_mw"),
+    )
+
+
+def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the generators and capacity that changed hands, by month, seller and buyer."""
+    return trace_transfers(load_listings(spark, data_dir))
+
+
 def owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how concentrated the ownership of operating capacity is in each balancing authority."""
     return measure_concentration(load_generators(spark, data_dir))

@@ -1,9 +1,9 @@
-"""How much fuel a plant burns for the electricity it makes."""
+"""How much fuel a plant burns for the electricity it makes, and how much of that it uses itself."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.layouts import ELECTRIC_FUEL, NET_GENERATION
+from wattledger.layouts import ELECTRIC_FUEL, GROSS_GENERATION, NET_GENERATION, Metric
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.ranking import exact_medians
 from wattledger.plans.production.series import load_series_inputs, series_years
@@ -12,14 +12,12 @@ from wattledger.workspace import materialize
 FEWEST_MONTHS_FOR_CURVE = 12
 
 
-def pair_fuel_with_output(year_rows: DataFrame) -> DataFrame:
-    """The months in which one machine has both a positive ``net_mwh`` and a positive ``elec_mmbtu``."""
-    machines = year_rows.groupBy("plant_id", "year", "fuel", "mover", "mer", "unit").agg(
-        F.expr(f"max(numbers) FILTER (WHERE metric = '{NET_GENERATION.wording}') AS net_mwh"),
-        F.expr(f"max(numbers) FILTER (WHERE metric = '{ELECTRIC_FUEL.wording}') AS elec_mmbtu"),
-    )
-    months = machines.selectExpr("plant_id", "year", "fuel", "mover", "inline(arrays_zip(net_mwh, elec_mmbtu))")
-    return months.where("net_mwh > 0 AND elec_mmbtu > 0")
+def pair_metrics(year_rows: DataFrame, **metrics: Metric) -> DataFrame:
+    """One row per machine and month, with a column for each of the named metrics."""
+    machines = year_rows.groupBy("plant_id", "year", "fuel", "mover", "mer", "unit").agg(*(
+        F.expr(f"max(numbers) FILTER (WHERE metric = '{metric.wording}') AS {name}") for name, metric in metrics.items()
+    ))
+    return machines.selectExpr("plant_id", "year", "fuel", "mover", f"inline(arrays_zip({', '.join(metrics)}))")
 
 
 def heat_rates(pairs: DataFrame) -> DataFrame:
@@ -51,15 +49,39 @@ def fit_fuel_curves(pairs: DataFrame) -> DataFrame:
     )
 
 
+def own_use(pairs: DataFrame) -> DataFrame:
+    """Yearly gross and net generation over the months that state both and have output, and the share between them.
+
+    ``impossible_pairs`` counts the months in which net exceeds gross; they stay in the sums.
+    """
+    years = pairs.where("gross_mwh > 0 AND net_mwh IS NOT NULL").groupBy("plant_id", "year", "fuel", "mover").agg(
+        F.count("*").alias("pairs"),
+        F.sum("gross_mwh").alias("gross_mwh"),
+        F.sum("net_mwh").alias("net_mwh"),
+        F.expr("count_if(net_mwh > gross_mwh) AS impossible_pairs"),
+    )
+    return years.withColumn("own_use_share", F.expr("1 - net_mwh / gross_mwh"))
+
+
 def plant_heat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each plant's yearly fuel burnt per unit of electricity and compare it with its kind."""
-    return heat_rates(_load_pairs(spark, data_dir))
+    return heat_rates(_load_fuel_pairs(spark, data_dir))
 
 
 def fuel_use_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each plant's fuel use against its generation, giving no-load fuel and the incremental heat rate."""
-    return fit_fuel_curves(_load_pairs(spark, data_dir))
+    return fit_fuel_curves(_load_fuel_pairs(spark, data_dir))
+
+
+def station_own_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of its gross generation that each plant uses itself, by year, fuel and machine."""
+    return own_use(_load_pairs(spark, data_dir, gross_mwh=GROSS_GENERATION, net_mwh=NET_GENERATION))
+
+
+def _load_fuel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = _load_pairs(spark, data_dir, net_mwh=NET_GENERATION, elec_mmbtu=ELECTRIC_FUEL)
+    return pairs.where("net_mwh > 0 AND elec_mmbtu > 0")
 
 
-def _load_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_fuel_with_output(series_years(*load_series_inputs(spark, data_dir), [NET_GENERATION, ELECTRIC_FUEL]))
+def _load_pairs(spark: SparkSession, data_dir: str, **metrics: Metric) -> DataFrame:
+    return pair_metrics(series_years(*load_series_inputs(spark, data_dir), list(metrics.values())), **metrics)

@@ -70,8 +70,10 @@ def latest_reports(snapshots: DataFrame) -> DataFrame:
     identified = reports.where("generator_id IS NOT NULL")
     last_dates = identified.groupBy(*GENERATOR).agg(F.max("report_date").alias("report_date"))
     # Stored, the keys have a known size: Spark broadcasts them if they are few and splits hot ones if not.
-    kept = materialize(with_plant_year(last_dates, reports).where("in_plant_year"), "latest-dates")
-    return reports.join(kept, [*GENERATOR, "report_date"], "left_semi")
+    # It would not split them if a later step could reuse their partitioning, which the struct rules out.
+    key = F.struct(*GENERATOR, "report_date")
+    kept = with_plant_year(last_dates, reports).where("in_plant_year").select(key.alias("kept"))
+    return reports.join(materialize(kept, "latest-dates"), key == F.col("kept"), "left_semi")
 
 
 def listings(snapshots: DataFrame) -> DataFrame:

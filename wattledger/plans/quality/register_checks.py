@@ -1,6 +1,6 @@
 """Checks on the generator snapshots and on the inventory published from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.filenames import report_date
@@ -14,6 +14,9 @@ from wattledger.sinks.tables import publish_table
 from wattledger.sources.tables import read_table, read_tables
 from wattledger.workspace import new_folder
 
+# A sheet is called short if it lists fewer than this share of the generators that it listed last time.
+SHORT_SHEET_SHARE = 0.5
+
 
 def check_records(snapshots: DataFrame, energy_codes: DataFrame, state_names: DataFrame) -> DataFrame:
     """Add to each snapshot row its ``broken_rules``: their names separated by commas, or empty text."""
@@ -80,6 +83,35 @@ def find_vanished(snapshots: DataFrame) -> DataFrame:
     ).where("months_missing > 0")
 
 
+def judge_completeness(snapshots: DataFrame) -> DataFrame:
+    """The ``generators`` that each district listed per stage and month, from the stage's first to its last report.
+
+    A district is the folder that holds the workbook. The count is ``expected`` to be near the last
+    one that was not zero, and the ``verdict`` is ``missing``, ``short`` or ``ok``. The generators of
+    a sheet that failed to load go stale in the inventory, and nothing else shows it there.
+    """
+    sheet = ["district", "stage"]
+    listed = (
+        dated_reports(snapshots).where("generator_id IS NOT NULL")
+        .withColumn("district", F.expr("split_part(file, '/', -2)"))
+        .groupBy(*sheet, "report_date").agg(F.count_distinct(*GENERATOR).alias("listed"))
+    )
+    timeline = Window.partitionBy(*sheet).orderBy("report_date")
+    beyond_last = F.add_months(F.max("report_date").over(Window.partitionBy("district")), 1)
+    months = listed.withColumns({
+        "span": months_from("report_date", F.coalesce(F.lead("report_date").over(timeline), beyond_last)),
+        "listed_before": F.lag("listed").over(timeline),
+    }).withColumn("step", F.expr("explode(sequence(0, span - 1))"))
+    return months.selectExpr(
+        *sheet, "add_months(report_date, step) AS report_date",
+        "IF(step = 0, listed, 0) AS generators",
+        "IF(step = 0, listed_before, listed) AS expected",
+        f"""CASE WHEN step > 0 THEN 'missing'
+                 WHEN listed < listed_before * {SHORT_SHEET_SHARE} THEN 'short'
+                 ELSE 'ok' END AS verdict""",
+    )
+
+
 def generator_rule_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine snapshot rows with missing keys, unknown codes or impossible values."""
     return quarantine_records(*_load_register(spark, data_dir), output_dir or new_folder(spark, "validation"))
@@ -95,5 +127,10 @@ def vanished_generators(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_vanished(read_table(spark, data_dir, "generator_snapshots"))
 
 
+def register_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the months in which a district's sheet of one stage is missing or much shorter than before."""
+    return judge_completeness(read_table(spark, data_dir, "generator_snapshots"))
+
+
 def _load_register(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "generator_snapshots", "energy_codes", "state_names")

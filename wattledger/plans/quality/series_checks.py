@@ -22,10 +22,9 @@ from wattledger.workspace import materialize
 
 def find_collisions(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     """The series values that are the mean of differing readings, and whether one file disagrees with itself."""
-    rows = materialize(sensor_year_rows(reports, code_book, keep=["record_id", "file"]).drop("parts"), "readings")
-    # Most years of a sensor rest on a single row, and need not be looked at.
-    year = [*SENSOR, "year"]
-    shared = with_group_totals(rows, year, "record_id", sources=F.count("*")).where("sources > 1").distinct()
+    rows = sensor_year_rows(reports, code_book, keep=["record_id", "file"]).drop("parts").distinct()
+    # Most years of a sensor rest on a single row, and need not be unpacked.
+    shared = with_group_totals(rows, [*SENSOR, "year"], "record_id", sources=F.count("*")).where("sources > 1")
     readings = unpack_months(materialize(shared, "shared-readings"))
     values = readings.select(*SERIES_KEY, "value").distinct().groupBy(*SERIES_KEY).agg(
         F.avg("value").alias("value"), F.count("*").alias("distinct_values")
