@@ -1,5 +1,7 @@
 """Stored tables of generators, plants and energy types that take snapshots delivery by delivery."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from wattledger.operators.deliveries import split_by_arrival
 from wattledger.operators.lookups import decode_energy_source, standardise_state
 from wattledger.plans.inventory.master import summarise_plants
 from wattledger.plans.inventory.reports import GENERATOR, dated_reports, newest_reports
+from wattledger.session import side_by_side
 from wattledger.sinks.stored_tables import KeyedTable, Scope
 from wattledger.sources.tables import read_table, read_tables
 from wattledger.workspace import new_folder
@@ -56,25 +59,32 @@ class PlantRegistry:
         self.plants = KeyedTable(spark, f"{path}/plants", _PLANTS_SCHEMA, ["plant_id"])
 
     def apply(self, snapshots: DataFrame, delivery: int) -> None:
-        """Merge a delivery of snapshot rows. ``plants`` is written last, so it shows how far all tables have got."""
-        merged = self.plants.last_delivery()
-        if delivery <= merged:
-            return
+        """Merge a delivery of snapshot rows into the generators, and let the other tables catch up with them."""
         self.generators.apply(snapshots, delivery)
-        scope = self.energy_types.scope_of(self.generators.table.changes(after=merged).select("plant_id"))
-        generators = self.generators.read(scope)
-
-        sources = decode_energy_source(generators, self.energy_codes).where("energy_source IS NOT NULL")
-        self.energy_types.merge(sources.groupBy(*_ENERGY_TYPE).agg(F.count("*").alias("generators")), delivery, scope)
-
-        counts = self.energy_types.read(scope).groupBy("plant_id").agg(F.count("*").alias("energy_types"))
-        plants = summarise_plants(generators).join(counts, "plant_id", "left").fillna({"energy_types": 0})
-        self.plants.merge(standardise_state(plants, self.state_names), delivery, scope)
+        side_by_side(
+            snapshots.sparkSession,
+            lambda: self._catch_up(self.energy_types, self._list_energy_types, delivery),
+            lambda: self._catch_up(self.plants, self._describe_plants, delivery),
+        )
 
     def read(self) -> DataFrame:
         """The stored plants."""
         return self.plants.read()
 
+    def _catch_up(self, table: KeyedTable, derive: Callable[[DataFrame], DataFrame], delivery: int) -> None:
+        changed = self.generators.table.changes(after=table.last_delivery())
+        scope = table.scope_of(changed.select("plant_id"))
+        table.merge(derive(self.generators.read(scope)), delivery, scope)
+
+    def _list_energy_types(self, generators: DataFrame) -> DataFrame:
+        sources = decode_energy_source(generators, self.energy_codes).where("energy_source IS NOT NULL")
+        return sources.groupBy(*_ENERGY_TYPE).agg(F.count("*").alias("generators"))
+
+    def _describe_plants(self, generators: DataFrame) -> DataFrame:
+        counts = self._list_energy_types(generators).groupBy("plant_id").agg(F.count("*").alias("energy_types"))
+        plants = summarise_plants(generators).join(counts, "plant_id", "left").fillna({"energy_types": 0})
+        return standardise_state(plants, self.state_names)
+
 
 def plant_registry_upsert(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, deliveries: int = 2

@@ -22,6 +22,7 @@ from wattledger.workspace import materialize, new_folder
 
 GENERATOR = ["plant_id", "generator_id"]
 REPORT_ORDER = ["report_date", "record_id"]
+STATE_COLUMNS = [*GENERATOR, "record_id", "report_date", "stage", "status", "capacity_mw"]
 HALF_YEARS = (date(2024, 1, 1), date(2024, 7, 1), date(2025, 1, 1), date(2025, 7, 1))
 
 
@@ -67,13 +68,13 @@ def newest_reports(reports: DataFrame, *keys: str) -> DataFrame:
 def latest_reports(snapshots: DataFrame) -> DataFrame:
     """All of each generator's rows at its latest report date: ties and repeated rows stay."""
     reports = dated_reports(snapshots)
-    identified = reports.where("generator_id IS NOT NULL")
-    last_dates = identified.groupBy(*GENERATOR).agg(F.max("report_date").alias("report_date"))
+    last_dates = reports.groupBy(*GENERATOR).agg(F.max("report_date").alias("report_date"))
     # Stored, the keys have a known size: Spark broadcasts them if they are few and splits hot ones if not.
     # It would not split them if a later step could reuse their partitioning, which the struct rules out.
     key = F.struct(*GENERATOR, "report_date")
-    kept = with_plant_year(last_dates, reports).where("in_plant_year").select(key.alias("kept"))
-    return reports.join(materialize(kept, "latest-dates"), key == F.col("kept"), "left_semi")
+    kept = with_plant_year(last_dates, last_dates).where("in_plant_year").select(key.alias("kept"))
+    identified = reports.where("generator_id IS NOT NULL")
+    return identified.join(materialize(kept, "latest-dates"), key == F.col("kept"), "left_semi")
 
 
 def listings(snapshots: DataFrame) -> DataFrame:
@@ -93,14 +94,9 @@ def generators_as_of(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     first_known = F.coalesce(*(F.when(F.to_date("loaded_at") < day, day) for day in days))
     arrivals = dated_reports(snapshots).withColumn("first_known", first_known).where("first_known IS NOT NULL")
     # Only the best row that arrived between two of the days is copied to the later ones.
-    reports = (
-        last_row(arrivals, ["first_known", *GENERATOR], REPORT_ORDER)
-        .withColumn("as_of", F.explode(F.lit(days)))
-        .where("as_of >= first_known")
-    )
-    return newest_reports(reports, "as_of").where("generator_id IS NOT NULL").select(
-        "as_of", *GENERATOR, "record_id", "report_date", "stage", "status", "capacity_mw"
-    )
+    best = last_row(arrivals, ["first_known", *GENERATOR], REPORT_ORDER).select("first_known", *STATE_COLUMNS)
+    reports = materialize(best, "arrivals").withColumn("as_of", F.explode(F.lit(days))).where("as_of >= first_known")
+    return newest_reports(reports, "as_of").where("generator_id IS NOT NULL").select("as_of", *STATE_COLUMNS)
 
 
 def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.cells import is_filled, is_not, number, text_or_empty, valid_year
+from wattledger.functions.columns import computed_once
 from wattledger.layouts import (
     BLANK_FUEL_CODE, ELECTRIC_FUEL, GROSS_GENERATION, METRIC_COLUMNS, METRICS, NET_GENERATION, TOTAL_FUEL, Metric,
     month_columns,
@@ -53,7 +54,7 @@ def usable_rows(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
 def sensor_year_rows(
     reports: DataFrame, code_book: DataFrame, metrics: Sequence[Metric] = METRICS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One year row of ``numbers`` per report row and metric, under its sensor name.
+    """One year row of ``numbers`` per report row and metric that has any, under its sensor name.
 
     A row is dropped unless all three of its codes decode. ``parts`` holds the pieces of the name.
     """
@@ -61,11 +62,10 @@ def sensor_year_rows(
     cells = [column for family in wordings for column in month_columns(family)]
     decoded = decode_production_codes(usable_rows(use_all_cores(reports), [*keep, *cells]), code_book)
     stacked = stack_families(decoded, wordings, "metric", ["plant_id", "year", *CODE_COLUMNS, "unit", *keep])
-    return stacked.where("array_max(cells) IS NOT NULL").select(
-        "plant_id", "year", *keep,
-        F.expr(_SENSOR_NAME).alias("sensor_name"),
-        F.struct(*SENSOR_PARTS).alias("parts"),
-        month_numbers("cells").alias("numbers"),
+    parsed = stacked.withColumn("numbers", computed_once(month_numbers("cells")))
+    return parsed.where("array_max(numbers) IS NOT NULL").selectExpr(
+        "plant_id", "year", *keep, f"{_SENSOR_NAME} AS sensor_name", f"struct({', '.join(SENSOR_PARTS)}) AS parts",
+        "numbers",
     )
 
 

@@ -12,7 +12,7 @@ from wattledger.plans.inventory.publication import build_inventory
 from wattledger.plans.inventory.reports import GENERATOR, REPORT_ORDER, dated_reports, with_plant_year
 from wattledger.sinks.tables import publish_table
 from wattledger.sources.tables import read_table, read_tables
-from wattledger.workspace import new_folder
+from wattledger.workspace import materialize, new_folder
 
 # A sheet is called short if it lists fewer than this share of the generators that it listed last time.
 SHORT_SHEET_SHARE = 0.5
@@ -71,10 +71,11 @@ def find_key_conflicts(inventory: DataFrame) -> DataFrame:
 
 def find_vanished(snapshots: DataFrame) -> DataFrame:
     """The generators absent from the latest report. They are ``stale`` while the inventory still shows them."""
-    reports = dated_reports(snapshots)
-    listed = reports.where("generator_id IS NOT NULL")
+    last = last_row(dated_reports(snapshots), GENERATOR, REPORT_ORDER)
+    last = materialize(last.select(*GENERATOR, "report_date", "stage", "capacity_mw"), "last-listings")
+    listed = last.where("generator_id IS NOT NULL")
     latest_report = listed.select(F.max("report_date")).scalar()
-    return with_plant_year(last_row(listed, GENERATOR, REPORT_ORDER), reports).select(
+    return with_plant_year(listed, last).select(
         *GENERATOR,
         F.col("report_date").alias("last_report"),
         months_from("report_date", latest_report).alias("months_missing"),

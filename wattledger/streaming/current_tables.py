@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.plans.inventory.registry import GeneratorStore
-from wattledger.plans.inventory.reports import GENERATOR
+from wattledger.plans.inventory.reports import STATE_COLUMNS
 from wattledger.plans.production.refresh import SeriesStore
 from wattledger.plans.production.series import load_code_book
 from wattledger.streaming.runner import replay
@@ -13,8 +13,7 @@ from wattledger.workspace import new_folder
 def stream_generator_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per generator current as snapshot rows arrive, late and repeated ones included."""
     store = GeneratorStore(spark, new_folder(spark, "generators"))
-    generators = replay(spark, data_dir, "generator_snapshots", store)
-    return generators.select(*GENERATOR, "record_id", "report_date", "stage", "status", "capacity_mw")
+    return replay(spark, data_dir, "generator_snapshots", store).select(*STATE_COLUMNS)
 
 
 def stream_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
