@@ -96,25 +96,12 @@ def _snapshots(chance: random.Random) -> list[dict]:
         return dict(zip((f"{prefix}_year", f"{prefix}_month"), _mostly(chance, valid, odd, 0.3)))
 
     names = [
-        "North Ridge Solar",
-        "NORTH-RIDGE solar!",
-        "North Ridge Solar 2",
-        "Côte Bleue II",
-        "Cote Bleue II",
-        "ab",
-        "AB",
-        "--",
+        "North Ridge Solar", "NORTH-RIDGE solar!", "North Ridge Solar 2", "Côte Bleue II", "Cote Bleue II",
+        "ab", "AB", "--",
     ]
     positions = [
-        (None, None),
-        (0.0, 0.0),
-        (0.0, 0.001),
-        (91.0, 0.0),
-        (None, 5.0),
-        (10.0, 179.999),
-        (10.0, -180.0),
-        (90.0, 3.0),
-        (90.0, 80.0),
+        (None, None), (0.0, 0.0), (0.0, 0.001), (91.0, 0.0), (None, 5.0),
+        (10.0, 179.999), (10.0, -180.0), (90.0, 3.0), (90.0, 80.0),
     ]
     suffixes = [route.suffix for route in REGISTER_ROUTES] + ["_op", "_op", "_retired", "", "_OP"]
     rows = []
@@ -176,9 +163,8 @@ def _register_sheets(chance: random.Random) -> list[tuple]:
                 ]
                 for _ in range(6)
             ]
-            rows += sheet(
-                f"/r/{month.lower()}_generator{2024 + number % 2}.xlsx", index, name, *_damaged(chance, header, lines)
-            )
+            path = f"/r/{month.lower()}_generator{2024 + number % 2}.xlsx"
+            rows += sheet(path, index, name, *_damaged(chance, header, lines))
     return rows
 
 
@@ -188,9 +174,8 @@ def _production_sheets(chance: random.Random) -> list[tuple]:
         "Nuclear Unit I.D.", "AER\nFuel Type Code", "Netgen\nJanuary", "Elec_MMBtuSeptember", "ELEC_MMBTUS_SEP",
         "Electric_MMBtuMay", "MMBtuPer_Unit_March", "Netgen and Tot_MMBtu", "Grossgen June", "Sector Number",
     ]
-    books = [(f"extracts/d{n}/y/M_{n % 3 + 8}_2025.xlsx", 2025) for n in range(8)] + [
-        (f"extracts/a/b/{year}.xlsx", year) for year in range(2008, 2025)
-    ]
+    books = [(f"extracts/d{n}/y/M_{n % 3 + 8}_2025.xlsx", 2025) for n in range(8)]
+    books += [(f"extracts/a/b/{year}.xlsx", year) for year in range(2008, 2025)]
     rows = []
     for path, year in books:
         for index, name in enumerate(chance.sample(["Stocks", "Notes", "GENERATION", "Page 1 Generation"], 2)):

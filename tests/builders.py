@@ -65,9 +65,7 @@ def report(
 def sheet(path: str, index: int, name: str, *rows: Sequence | str) -> list[tuple]:
     """The sheet rows of one sheet. A row given as text is a read error."""
     return [
-        (path, index, name, position, None, row) if isinstance(row, str) else (
-            path, index, name, position, list(row), None
-        )
+        (path, index, name, position, *((None, row) if isinstance(row, str) else (list(row), None)))
         for position, row in enumerate(rows)
     ]
 
@@ -75,16 +73,14 @@ def sheet(path: str, index: int, name: str, *rows: Sequence | str) -> list[tuple
 def arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """The rows under a table's declared schema. Columns that a mapping leaves out are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist(
-        [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema
-    )
+    mappings = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(mappings, schema)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping | tuple] | None = None) -> DataFrame:
     """The rows as a DataFrame; by default those of the standard lookup of that name."""
-    return spark.createDataFrame(
-        arrow_table(name, LOOKUPS[name] if rows is None else rows), StructType.fromDDL(SCHEMAS[name])
-    )
+    rows = LOOKUPS[name] if rows is None else rows
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
 
 
 def code_book(spark: SparkSession) -> DataFrame:

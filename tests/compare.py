@@ -17,9 +17,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     """Both sides hold the same rows equally often. Floats may differ by the order in which they were summed."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(
-            _same(a, b, tolerance) for a, b in zip(got, wanted)
-        ), f"{got} != {wanted}"
+        same = len(got) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(got, wanted))
+        assert same, f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
@@ -42,9 +41,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     """The result has the columns, types and rows of one of the library's SQL statements."""
     expected = connect(data_dir).sql(statement(name))
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(
-        zip(expected.columns, types)
-    ), f"{result.dtypes} != {list(zip(expected.columns, types))}"
+    columns = list(zip(expected.columns, types))
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     rows = expected.fetchall()
     assert rows, "the input has no case that this statement reports"
     assert_same_rows(result, rows)

@@ -30,18 +30,16 @@ def workbook_hrefs(page: str | None) -> list[str]:
 
 
 def code_list_rows(path: str, kind: str, body: str) -> list[tuple]:
-    header, *records = [
-        record for record in csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline="")) if record
-    ] or [[]]
+    lines = io.StringIO(body.removeprefix("\ufeff"), newline="")
+    header, *records = [record for record in csv.reader(lines) if record] or [[]]
     if not set(CODE_LIST_HEADERS[kind]) <= set(header):
         return []
     places = [header.index(name) for name in CODE_LIST_HEADERS[kind]]
-    entries = [
-        [
-            record[place] if place < len(record) and record[place] not in MISSING_MARKERS else None for place in places
-        ] + [None]
-        for record in records
-    ]
+
+    def field(record: list[str], place: int) -> str | None:
+        return record[place] if place < len(record) and record[place] not in MISSING_MARKERS else None
+
+    entries = [[*(field(record, place) for place in places), None] for record in records]
     last = {entry[0]: ordinal for ordinal, entry in enumerate(entries, 1) if entry[0] is not None}
     return [
         (path, kind, ordinal, *entry[:3], last.get(entry[0]) == ordinal) for ordinal, entry in enumerate(entries, 1)
@@ -70,12 +68,10 @@ def workbook_cells(content: bytes) -> list[tuple] | None:
     shared = [text_in(item) for item in re.findall(r"(?s)<si>.*?</si>", parts.get("xl/sharedStrings.xml", ""))]
     targets = dict(re.findall(r'Id="(\w+)" Type="[^"]*" Target="([^"]*)"', parts["xl/_rels/workbook.xml.rels"]))
     cells = []
-    for index, (name, link) in enumerate(
-        re.findall(r'<sheet name="([^"]*)"[^>]* r:id="(\w+)"', parts["xl/workbook.xml"])
-    ):
-        for letters, row, kind, xml in re.findall(
-            r'(?s)<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', parts[f"xl/{targets[link]}"]
-        ):
+    sheets = re.findall(r'<sheet name="([^"]*)"[^>]* r:id="(\w+)"', parts["xl/workbook.xml"])
+    for index, (name, link) in enumerate(sheets):
+        sheet = parts[f"xl/{targets[link]}"]
+        for letters, row, kind, xml in re.findall(r'(?s)<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', sheet):
             text = shared[int(text_in(xml))] if kind == "s" else text_in(xml)
             if not kind and text and float(text) % 1 == 0:
                 text = str(int(float(text)))

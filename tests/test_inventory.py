@@ -96,28 +96,9 @@ def test_every_record_ends_up_clean_or_quarantined_once(spark, lookups, tmp_path
 
 def test_any_text_survives_the_published_csv(spark, tmp_path):
     texts = [
-        None,
-        "",
-        " ",
-        " x ",
-        "a,b",
-        '"',
-        '""',
-        'a"b',
-        "\\",
-        'a\\"',
-        "\n",
-        "\r",
-        "a\r\nb",
-        "#x",
-        "\ufeffx",
-        "\0",
-        "null",
-        "😀" * 50_000,
+        None, "", " ", " x ", "a,b", '"', '""', 'a"b', "\\", 'a\\"',
+        "\n", "\r", "a\r\nb", "#x", "\ufeffx", "\0", "null", "😀" * 50_000,
     ]
     rows = [(first, number, last) for first in texts for last in texts for number in (None, 1.2345678e-7)]
-    assert_same_rows(
-        publish_csv(spark.createDataFrame(rows, "first string, number double, last string"), str(tmp_path), "texts"),
-        rows,
-        tolerance=0,
-    )
+    written = spark.createDataFrame(rows, "first string, number double, last string")
+    assert_same_rows(publish_csv(written, str(tmp_path), "texts"), rows, tolerance=0)

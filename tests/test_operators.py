@@ -55,9 +55,8 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed, session
 
 def test_a_small_side_is_broadcast(spark, skewed, session_settings):
     session_settings(ON_A_CLUSTER)
-    assert "BroadcastHashJoin" in physical_plan(
-        skewed.join(joins.broadcast_if_small(skewed.groupBy("key").count()), "key")
-    )
+    side = joins.broadcast_if_small(skewed.groupBy("key").count())
+    assert "BroadcastHashJoin" in physical_plan(skewed.join(side, "key"))
 
 
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])

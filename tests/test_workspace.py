@@ -19,9 +19,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    assert workspace.new_folder(
-        cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x"
-    ).startswith("hdfs:///shared/w")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert workspace.new_folder(configured, "x").startswith("hdfs:///shared/w")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_folder(cluster_session({}), "x")
 

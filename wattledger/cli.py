@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -61,6 +62,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     for parameter in _given_parameters(options):
         if parameter not in _parameters(options.name):
             parser.error(f"{options.name} does not take {_option(parameter)}")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wattledger").setLevel(logging.INFO)
     caller_session = SparkSession.getActiveSession()
     spark = caller_session or build_session()
     try:

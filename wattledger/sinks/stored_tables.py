@@ -5,6 +5,7 @@ folder with ``_SUCCESS``. A stopped write is therefore never seen, a delivery nu
 again is skipped, and nothing stored is ever rewritten. A table takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -16,6 +17,8 @@ from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.ranking import last_row
 from wattledger.paths import matching_paths
 
+_log = logging.getLogger(__name__)
+
 NO_DELIVERY = -1
 DELIVERIES_PER_SNAPSHOT = 20
 
@@ -41,12 +44,20 @@ class AppendTable:
         """The highest delivery number that was written completely."""
         return max(self._folders(), default=NO_DELIVERY)
 
+    def has_reached(self, delivery: int) -> bool:
+        """Whether the table has already got as far as a delivery, which is then not to be written."""
+        last = self.last_delivery()
+        if delivery <= last:
+            _log.warning("Skipped delivery %d: %s is already at %d", delivery, self.path, last)
+        return delivery <= last
+
     def append(self, rows: DataFrame, delivery: int) -> None:
         """Add a delivery, unless the table has already got that far."""
-        if delivery <= self.last_delivery():
+        if self.has_reached(delivery):
             return
         folder = f"{self.path}/{delivery:08d}-{uuid.uuid4().hex}"
         rows.selectExpr(*self.schema.names).write.option(_MARK_SUCCESS, True).parquet(folder)
+        _log.info("Stored delivery %d in %s", delivery, self.path)
 
     def read(self, after: int = NO_DELIVERY, through: int | None = None) -> DataFrame:
         """The rows of a range of deliveries, by default of all."""
@@ -82,6 +93,10 @@ class KeyedTable:
         """The highest delivery number that was merged completely."""
         return self._changes.last_delivery()
 
+    def has_reached(self, delivery: int) -> bool:
+        """Whether the table has already got as far as a delivery, which is then not to be merged."""
+        return self._changes.has_reached(delivery)
+
     def scope_of(self, keys: DataFrame) -> Scope | None:
         """The scope of the rows that match ``keys`` in its columns. A table without deliveries needs none."""
         if self.last_delivery() == NO_DELIVERY:
@@ -99,7 +114,7 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, delivery: int, scope: Scope | None = None) -> None:
         """Make the rows within ``scope`` equal to ``rows``, unless the table has already got that far."""
-        if delivery <= self.last_delivery():
+        if self.has_reached(delivery):
             return
         values = f"struct({', '.join(self._values.names)})"
         new = rows.selectExpr(*self.keys, f"{values} AS current").alias("new")

@@ -4,6 +4,7 @@ A job owns folders with fixed names below its output location and has Spark over
 a rerun, also after a stop, leaves one complete copy. Nothing else in the location is touched.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from wattledger.session import side_by_side
 
+_log = logging.getLogger(__name__)
+
 # Quotes are doubled, lines end in LF and white space is data.
 _CSV_DIALECT = {
     "header": True,
@@ -30,6 +33,7 @@ def publish_table(rows: DataFrame, output_dir: str, name: str, split_by: Sequenc
     """Replace the Parquet table ``<output_dir>/<name>``, and return what was written."""
     path = f"{output_dir}/{name}"
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
+    _log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,6 +51,7 @@ def publish_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """
     path = f"{output_dir}/{name}"
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    _log.info("Wrote %s", path)
     return read_published_csv(rows.sparkSession, path, rows.schema)
 
 
