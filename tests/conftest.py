@@ -70,7 +70,7 @@ def check_ahead(request):
     """
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [test.callspec for test in tests if hasattr(test, "callspec")]
-    names = dict.fromkeys(case.params["name"] for case in cases)
+    names = dict.fromkeys(case.params["name"] for case in cases if "name" in case.params)
     pool = ThreadPoolExecutor(4)
 
     def start(check: Callable[[str], None]) -> dict[str, Future]:

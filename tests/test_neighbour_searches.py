@@ -107,8 +107,9 @@ def test_crowded_cells_just_within_and_just_beyond_reach(spark, monkeypatch):
     assert_connects_like_all_pairs(spark, numbered([*row(1, 0), *row(1, 0.9999), *row(2, 0), *row(2, 1.0001)], chance))
 
 
-@pytest.mark.parametrize("threshold", [0.7, 0.5])
-def test_the_similarity_join_misses_no_pair(spark, threshold):
+@pytest.mark.parametrize("threshold, sets_per_piece", [(0.7, 5_000), (0.5, 5_000), (0.7, 10)])
+def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold, sets_per_piece):
+    monkeypatch.setattr("wattledger.operators.similarity.SETS_PER_PIECE", sets_per_piece)
     chance = random.Random(6)
     items = [
         (id, chance.choice(["x", "x", "y", None]), chance.sample("abcdefghijkl", chance.randint(0, 11)))

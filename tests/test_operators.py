@@ -12,7 +12,7 @@ from tests.builders import table
 from tests.compare import assert_same_rows, physical_plan
 from wattledger.operators import joins, lookups, reshape
 from wattledger.operators.deliveries import split_by_arrival
-from wattledger.operators.ranking import exact_medians, number_rows, top_rows
+from wattledger.operators.ranking import exact_medians, number_rows, spreads_evenly, top_rows
 
 ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,6 +80,12 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 2, Partial" in physical_plan(top)
 
 
+def test_a_hot_key_is_noticed_before_a_shuffle(skewed):
+    assert not spreads_evenly(skewed, ["key"])
+    assert spreads_evenly(skewed, ["key", "id"])
+    assert spreads_evenly(skewed.limit(0), ["key"])
+
+
 def test_banded_row_numbers_equal_a_window(skewed):
     numbered = number_rows(skewed, ["key"], F.expr("id DIV 700"), ["id"]).select("id", "position", "group_rows")
     assert_same_rows(

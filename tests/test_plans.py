@@ -7,8 +7,10 @@ import pytest
 from tests.builders import sheet, snapshot, table, write_tables
 from tests.compare import physical_plan
 from wattledger.catalog import QUERIES
+from wattledger.plans.fleet.history import status_periods
 from wattledger.plans.ingest.register_sheets import route_sheets, stack_snapshots
 from wattledger.plans.inventory.publication import build_inventory
+from wattledger.plans.inventory.reports import listings
 from wattledger.plans.production import series
 
 
@@ -57,6 +59,14 @@ def test_generators_are_reduced_before_they_are_shuffled(spark, data_dir):
     assert "latitude" not in plan
 
 
+@pytest.mark.parametrize("corrections, shuffles", [(10, 1), (5_000, 2)])
+def test_timelines_take_a_second_shuffle_only_for_a_hot_generator(spark, corrections, shuffles):
+    rows = [snapshot(1, "G", status=str(number)) for number in range(corrections)]
+    periods = status_periods(listings(table(spark, "generator_snapshots", rows)))
+    assert physical_plan(periods).count("Exchange hashpartitioning") == shuffles
+    assert [period.status for period in periods.collect()] == [str(corrections - 1)]
+
+
 @pytest.fixture
 def large_join_settings(session_settings):
     """Spark's default handling of joins, with its size limits brought down to a few thousand rows."""

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.operators.joins import with_group_totals
+from wattledger.session import shuffle_partitions
 
 _SKETCH_ACCURACY = 10_000
+_FEWEST_BUCKETS = 256
+_HARMLESS_ROWS = 1_000
 
 
 def top_rows(
@@ -27,6 +30,14 @@ def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return top_rows(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 
+def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle on ``keys`` would give no task more than about twice its share. Only counts are shuffled."""
+    buckets = max(shuffle_partitions(rows.sparkSession), _FEWEST_BUCKETS)
+    sizes = rows.groupBy(F.pmod(F.hash(*keys), F.lit(buckets))).count()
+    largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
+    return not total or largest <= 2 * total / buckets + _HARMLESS_ROWS
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_rows`` of that group.
 

@@ -12,6 +12,8 @@ from wattledger.functions.statistics import jaccard
 from wattledger.operators.joins import salted_join, with_group_totals
 from wattledger.workspace import materialize
 
+SETS_PER_PIECE = 5_000
+
 # Keeps a bound that is met exactly from failing by floating-point error.
 _LEEWAY = 1e-9
 
@@ -53,7 +55,7 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     prefixes = (
         ordered.selectExpr("*", "posexplode(ordered) AS (position, entry)")
         .selectExpr("set_id", "block", "entry.*", "fingerprint", "size", "size - position AS remaining")
-        .where(f"frequency > 1 AND remaining >= {threshold} * size - {_LEEWAY}")
+        .where(f"frequency > 1 AND remaining >= {threshold}D * size - {_LEEWAY}")
     )
     return materialize(prefixes, "prefixes")
 
@@ -61,22 +63,26 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
 def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
     """The pairs of sets that meet at a token and can still reach the overlap they need.
 
+    A frequent token's sets are cut into pieces, each of which meets its own copy of the smaller sets.
     Hopeless pairs are dropped inside the join, so only the few others are shuffled.
     """
     overlap_share = threshold / (1 + threshold)
+    pieces = f"ceil(frequency / {SETS_PER_PIECE})"
+    larger = prefixes.withColumn("piece", F.expr(f"pmod(xxhash64(set_id), {pieces})"))
     # The smaller set of a pair needs a greater share of its tokens to overlap, so its prefix is shorter.
-    smaller = prefixes.where(f"remaining >= 2 * {overlap_share} * size - {_LEEWAY}").selectExpr(
-        "block", "token", "struct(set_id, fingerprint, size, remaining) AS other"
+    smaller = prefixes.where(f"remaining >= 2 * {overlap_share}D * size - {_LEEWAY}").selectExpr(
+        "block", "token", f"explode(sequence(0, {pieces} - 1)) AS piece",
+        *(f"{column} AS other_{column}" for column in ("set_id", "fingerprint", "size", "remaining")),
     )
     # Each bit in which the fingerprints differ takes at least one token that only one set has.
     most_shared = """least(
-        remaining, other.remaining, (size + other.size - bit_count(fingerprint ^ other.fingerprint)) / 2
+        remaining, other_remaining, shiftright(size + other_size - bit_count(fingerprint ^ other_fingerprint), 1)
     )"""
     return (
-        salted_join(prefixes, smaller, ["block", "token"], "set_id")
-        .where("other.size < size OR (other.size = size AND other.set_id < set_id)")
-        .where(f"{most_shared} >= {overlap_share} * (size + other.size) - {_LEEWAY}")
-        .selectExpr("set_id", "other.set_id AS other_set_id")
+        larger.join(smaller, ["block", "token", "piece"])
+        .where(f"{most_shared} >= {overlap_share}D * (size + other_size) - {_LEEWAY}")
+        .where("other_size < size OR (other_size = size AND other_set_id < set_id)")
+        .select("set_id", "other_set_id")
         .distinct()
     )
 

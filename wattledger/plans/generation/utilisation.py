@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.months import hours_in_month
 from wattledger.plans.inventory.master import load_generators
-from wattledger.plans.inventory.reports import load_listings
+from wattledger.plans.inventory.reports import listings
 from wattledger.plans.production.series import load_plant_output
+from wattledger.sources.tables import read_table
 
 
-def capacity_factors(output: DataFrame, listings: DataFrame) -> DataFrame:
+def capacity_factors(output: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Monthly output as a share of what the operating capacity of the plant's latest report by then could make.
 
     Reports and months are merged into one timeline per plant, of at most two rows per calendar
     month, along which the last report is carried forward.
     """
-    reports = listings.groupBy("plant_id", "report_date").agg(
+    reports = listings(snapshots, for_timelines=False).groupBy("plant_id", "report_date").agg(
         F.expr("coalesce(sum(capacity_mw) FILTER (WHERE stage = 'operating'), 0D) AS capacity_mw")
     ).selectExpr("plant_id", "report_date AS measured_on", "struct(report_date, capacity_mw) AS report")
     last_report = F.max("report").over(Window.partitionBy("plant_id").orderBy("measured_on"))
@@ -49,7 +50,7 @@ def find_output_outside_service(output: DataFrame, generators: DataFrame) -> Dat
 
 def plant_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each plant's monthly generation to the capacity it was reported to have at that time."""
-    return capacity_factors(load_plant_output(spark, data_dir), load_listings(spark, data_dir))
+    return capacity_factors(load_plant_output(spark, data_dir), read_table(spark, data_dir, "generator_snapshots"))
 
 
 def generation_outside_service(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,10 +48,11 @@ def observe_columns(sheet_rows: DataFrame, sheets: DataFrame, fields: Sequence[F
         data_rows(sheet_rows.distinct(), sheets, "names")
         .selectExpr("inline(arrays_zip(names, cells)) AS (header, cell)")
         .where("cell IS NOT NULL")
-        .select("header", F.lit("pattern"), _pattern("cell"))
+        .groupBy("header", F.expr("mask(cell, 'a', 'a', '9')").alias("masked")).count()
+        .select("header", F.lit("pattern"), _pattern("masked"), "count")
     )
-    signs = neighbours.union(lacking).union(patterns)
-    return signs.groupBy(F.lit(layout).alias("layout"), "header", "kind", "sign").count()
+    signs = neighbours.union(lacking).withColumn("count", F.lit(1)).union(patterns)
+    return signs.groupBy(F.lit(layout).alias("layout"), "header", "kind", "sign").agg(F.sum("count").alias("count"))
 
 
 def propose_mappings(observations: DataFrame) -> DataFrame:
@@ -100,9 +101,9 @@ def _compare_signs(observations: DataFrame) -> DataFrame:
     )
 
 
-def _pattern(cell: str) -> Column:
-    """The cell with 9 for each digit and one letter for each stretch of words: ``Unit no 12`` gives ``a99``."""
-    return F.regexp_replace(F.regexp_replace(cell, "[0-9]", "9"), r"\p{L}[\p{L} ]*+", "a")
+def _pattern(masked: str) -> Column:
+    """A masked cell with one letter for each stretch of words: ``aaaa aa 99``, from ``Unit no 12``, gives ``a99``."""
+    return F.regexp_replace(masked, r"\p{L}[\p{L} ]*+", "a")
 
 
 def _letter_runs(header: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import computed_once
 from wattledger.functions.filenames import life_stage, report_date
 from wattledger.operators.joins import join_summary, salted, salts_in_use
-from wattledger.operators.ranking import last_row
+from wattledger.operators.ranking import last_row, spreads_evenly
 from wattledger.sinks.tables import publish_table
 from wattledger.sources.tables import read_table
 from wattledger.workspace import materialize, new_folder
@@ -77,10 +77,17 @@ def latest_reports(snapshots: DataFrame) -> DataFrame:
     return identified.join(materialize(kept, "latest-dates"), key == F.col("kept"), "left_semi")
 
 
-def listings(snapshots: DataFrame) -> DataFrame:
-    """One row per generator and report month: of several, the one with the highest ``record_id``."""
-    identified = dated_reports(snapshots).where("generator_id IS NOT NULL")
-    return last_row(identified, [*GENERATOR, "report_date"], ["record_id"])
+def listings(snapshots: DataFrame, for_timelines: bool = True) -> DataFrame:
+    """One row per generator and report month: of several, the one with the highest ``record_id``.
+
+    ``for_timelines``, the rows are shuffled by generator, so that windows over one need no second
+    shuffle. If some generator has too many rows for that, they are shuffled by generator and month.
+    """
+    identified = snapshots.dropna(subset=GENERATOR)
+    reports = dated_reports(identified)
+    if for_timelines and spreads_evenly(identified, GENERATOR):
+        reports = reports.repartition(*GENERATOR)
+    return last_row(reports, [*GENERATOR, "report_date"], ["record_id"])
 
 
 def generator_timeline() -> WindowSpec:

@@ -16,15 +16,17 @@ RAW_LOOKUP_FILES = {
 }
 
 
-def read_stored_files(spark: SparkSession, location: str, root: str) -> DataFrame:
+def read_stored_files(spark: SparkSession, location: str, root: str, names: str = "*") -> DataFrame:
     """Files as ``path`` and ``content``. Those of a folder get the path ``<root><path within the folder>``.
 
-    Spark's file listing leaves out empty files and names that start with a dot or an underscore.
+    Of a folder, only files whose name matches the glob ``names`` are opened. Spark's file listing
+    also leaves out empty files and names that start with a dot or an underscore.
     """
     if _is_table(location):
         return use_all_cores(read_table_at(spark, location, "workbook_files"))
     within_folder = F.substr(F.col("path"), F.lit(len(qualified_path(spark, location)) + 2))
-    return _read_folder(spark, location).select(F.concat(F.lit(root), within_folder).alias("path"), "content")
+    files = _read_folder(spark, location, names)
+    return files.select(F.concat(F.lit(root), within_folder).alias("path"), "content")
 
 
 def read_stored_pages(spark: SparkSession, location: str) -> DataFrame:
@@ -59,5 +61,5 @@ def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def _read_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
