@@ -5,12 +5,14 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.catalog import QUERIES
 from wattledger.errors import RejectedInput
+from wattledger.paths import matching_paths
+from wattledger.plans.ingest.loading import build_data_folder
 from wattledger.plans.inventory.publication import run_inventory_job
 from wattledger.plans.inventory.registry import GeneratorStore, PlantRegistry
 from wattledger.plans.production.export import run_production_job
@@ -45,6 +47,7 @@ _REPORT_PARAMETERS = {
     "cutoff": {"type": date.fromisoformat},
 }
 
+_CHECKPOINT = "checkpoint"
 _WRITERS = {"parquet": publish_table, "csv": publish_csv}
 _LOOKUPS_HELP = "folder of lookup tables, or of energy.csv, mover.csv, mer.csv and states.json"
 
@@ -57,11 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
-    if getattr(options, "kind", None) in ("plants", "series") and not options.lookups:
-        parser.error(f"the {options.kind} store needs --lookups")
-    for parameter in _given_parameters(options):
-        if parameter not in _parameters(options.name):
-            parser.error(f"{options.name} does not take {_option(parameter)}")
+    _check_combinations(parser, options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattledger").setLevel(logging.INFO)
     caller_session = SparkSession.getActiveSession()
@@ -78,6 +77,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _check_combinations(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    if getattr(options, "kind", None) in ("plants", "series") and not options.lookups:
+        parser.error(f"the {options.kind} store needs --lookups")
+    if getattr(options, "raw", False) and options.kind != "workbooks":
+        parser.error("only the workbooks store takes --raw")
+    for parameter in _given_parameters(options):
+        if parameter not in _parameters(options.name):
+            parser.error(f"{options.name} does not take {_option(parameter)}")
+
+
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
     inventory = run_inventory_job(spark, options.pages, options.workbooks, options.lookups, options.output)
     _summarise(inventory, "inventory rows", options.output)
@@ -116,16 +125,28 @@ def _option(parameter: str) -> str:
     return "--" + parameter.replace("_", "-")
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    build_data_folder(spark, options.output, options.lookups, now, options.inventory, options.production)
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    if matching_paths(spark, options.store, _CHECKPOINT):
+        raise RejectedInput(f"{options.store} is fed by a stream; put {options.rows} into its landing folder instead.")
     _open_store(spark, options).apply(read_table_at(spark, options.rows, STORE_INPUTS[options.kind]), options.delivery)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    store, checkpoint = _open_store(spark, options), f"{options.store}/checkpoint"
-    query = start_stream(
-        spark, STORE_INPUTS[options.kind], options.landing, store, checkpoint, options.every, options.files_per_batch
-    )
-    query.awaitTermination()
+    start_stream(
+        spark,
+        table=STORE_INPUTS[options.kind],
+        landing_dir=options.landing,
+        store=_open_store(spark, options),
+        checkpoint_dir=f"{options.store}/{_CHECKPOINT}",
+        interval=options.every,
+        files_per_batch=options.files_per_batch,
+        raw=options.raw,
+    ).awaitTermination()
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -175,6 +196,12 @@ def _parser() -> argparse.ArgumentParser:
     production.add_argument("--strict", action="store_true", help="stop at an unreadable workbook or a failed sheet")
     production.set_defaults(run=_production)
 
+    load = commands.add_parser("load", parents=[output], help="turn the jobs' output into tables for the reports")
+    load.add_argument("--inventory", help="output folder of the inventory job")
+    load.add_argument("--production", help="output folder of the production job")
+    load.add_argument("--lookups", required=True, help=_LOOKUPS_HELP)
+    load.set_defaults(run=_load)
+
     commands.add_parser("list", help="list the reports")
     report = commands.add_parser("report", parents=[result], help="run one report on a folder of tables")
     report.add_argument("name", choices=QUERIES, metavar="name")
@@ -191,8 +218,9 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", parents=[store], help="feed a store from a landing folder")
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
-    stream.add_argument("--every", help="keep running at this interval, such as '10 minutes'; else stop when caught up")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 hour'; else stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--raw", action="store_true", help="for workbooks: the files themselves arrive, not Parquet")
     stream.set_defaults(run=_stream)
 
     export = commands.add_parser("export", parents=[store, result], help="write out a store's main table")

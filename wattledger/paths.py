@@ -23,6 +23,13 @@ def qualified_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString().rstrip("/")
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and any missing parents."""
+    file_system, folder = locate(spark, location)
+    if not file_system.mkdirs(folder):
+        raise OSError(f"Could not create {location}.")
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not in use yet."""
     file_system, destination = locate(spark, target)

@@ -43,6 +43,10 @@ class GeneratorStore:
         scope = self.table.scope_of(snapshots.select("plant_id"))
         self.table.merge(newest_reports(self.table.read(scope).unionByName(arrived)), delivery, scope)
 
+    def last_delivery(self) -> int:
+        """The highest delivery number in use."""
+        return self.table.last_delivery()
+
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The stored generators, without the id-less rows that only hold their plant's report year."""
         return self.table.read(scope).where("generator_id IS NOT NULL")
@@ -67,6 +71,10 @@ class PlantRegistry:
             lambda: self._catch_up(self.plants, self._describe_plants, delivery),
         )
 
+    def last_delivery(self) -> int:
+        """The highest delivery number in use."""
+        return self.generators.last_delivery()
+
     def read(self) -> DataFrame:
         """The stored plants."""
         return self.plants.read()
@@ -93,7 +101,7 @@ def plant_registry_upsert(
     lookups = read_tables(spark, data_dir, "energy_codes", "state_names")
     registry = PlantRegistry(spark, store_dir or new_folder(spark, "registry"), *lookups)
     snapshots = read_table(spark, data_dir, "generator_snapshots")
-    first_unused = registry.generators.table.last_delivery() + 1
+    first_unused = registry.last_delivery() + 1
     for delivery, rows in enumerate(split_by_arrival(snapshots, "loaded_at", deliveries), first_unused):
         registry.apply(rows, delivery)
     return registry.read()

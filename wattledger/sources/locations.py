@@ -24,8 +24,12 @@ def read_stored_files(spark: SparkSession, location: str, root: str, names: str
     """
     if _is_table(location):
         return use_all_cores(read_table_at(spark, location, "workbook_files"))
-    within_folder = F.substr(F.col("path"), F.lit(len(qualified_path(spark, location)) + 2))
-    files = _read_folder(spark, location, names)
+    return named_within(_read_folder(spark, location, names), location, root)
+
+
+def named_within(files: DataFrame, folder: str, root: str = "") -> DataFrame:
+    """The ``path`` and ``content`` of a folder's files, with ``root`` in place of the folder in each path."""
+    within_folder = F.substr(F.col("path"), F.lit(len(qualified_path(files.sparkSession, folder)) + 2))
     return files.select(F.concat(F.lit(root), within_folder).alias("path"), "content")
 
 

@@ -37,6 +37,10 @@ class LoadMonitor:
 
         self.days.merge(count_by_day(scope(self.records.read())), delivery, scope)
 
+    def last_delivery(self) -> int:
+        """The highest delivery number in use."""
+        return self.records.last_delivery()
+
     def read(self) -> DataFrame:
         """The daily counts."""
         return self.days.read()

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.deliveries import split_by_arrival
-from wattledger.paths import move_folder
+from wattledger.paths import make_folder, matching_paths, move_folder
 from wattledger.session import side_by_side
+from wattledger.sources.locations import named_within
 from wattledger.sources.tables import SCHEMAS, read_table, use_all_cores
 from wattledger.workspace import new_folder
 
@@ -29,6 +30,9 @@ REPLAY_BATCHES = 3
 # By default the file source ignores files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 
+_RAW_FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FIRST_DELIVERY = "first-delivery"
+
 
 class Store(Protocol):
     """Tables that are kept current by numbered deliveries."""
@@ -36,6 +40,9 @@ class Store(Protocol):
     def apply(self, rows: DataFrame, delivery: int, /) -> None:
         """Merge a delivery; do nothing if it has been merged before."""
 
+    def last_delivery(self) -> int:
+        """The highest delivery number that any of the store's tables has taken."""
+
     def read(self) -> DataFrame:
         """The store's main table."""
 
@@ -48,18 +55,24 @@ def start_stream(
     checkpoint_dir: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    raw: bool = False,
 ) -> StreamingQuery:
-    """Stream the Parquet files of ``table`` that land in a folder into a store.
+    """Stream the Parquet files of ``table`` that land in a folder into a store, or with ``raw`` the files as they are.
 
-    Without an ``interval`` the query stops once it has caught up. The checkpoint numbers the
-    deliveries, so it has to be kept for as long as the store is.
+    Without an ``interval`` the query stops once it has caught up. The store may already hold
+    deliveries, but from now on the checkpoint numbers them: keep it, and feed the store in no other way.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    arrivals = reader.parquet(landing_dir)
-    writer = arrivals.writeStream.foreachBatch(store.apply).option("checkpointLocation", checkpoint_dir)
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    if raw:
+        arrivals = named_within(reader.load(landing_dir, "binaryFile", _RAW_FILES_SCHEMA), landing_dir)
+    else:
+        arrivals = reader.load(landing_dir, "parquet", SCHEMAS[table])
+    first = _first_delivery(spark, store, checkpoint_dir)
+    writer = arrivals.writeStream.foreachBatch(lambda rows, batch: store.apply(rows, first + batch))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start(checkpointLocation=checkpoint_dir)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -76,3 +89,12 @@ def replay(spark: SparkSession, data_dir: str, table: str, store: Store, batches
         move_folder(spark, f"{folder}/pending/{n}", f"{folder}/landing/{n}")
         start_stream(spark, table, f"{folder}/landing", store, f"{folder}/checkpoint").awaitTermination()
     return store.read()
+
+
+def _first_delivery(spark: SparkSession, store: Store, checkpoint_dir: str) -> int:
+    """The delivery number of the stream's batch 0, which its first start notes in the checkpoint as a folder name."""
+    if notes := matching_paths(spark, checkpoint_dir, f"{_FIRST_DELIVERY}=*"):
+        return int(notes[0].rpartition("=")[2])
+    first = store.last_delivery() + 1
+    make_folder(spark, f"{checkpoint_dir}/{_FIRST_DELIVERY}={first}")
+    return first

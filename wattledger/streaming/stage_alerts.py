@@ -39,6 +39,10 @@ class StageAlerts:
         last_news = top_rows(arrivals, GENERATOR, [F.desc("report_date"), *_ARRIVAL_ORDER], 1)
         self.stages.merge(last_news, delivery, scope)
 
+    def last_delivery(self) -> int:
+        """The highest delivery number in use."""
+        return self.alerts.last_delivery()
+
     def read(self) -> DataFrame:
         """The alerts raised so far."""
         return self.alerts.read()

@@ -43,6 +43,10 @@ class WorkbookIngest:
         status = F.expr("CASE WHEN is_lock THEN 'lock' WHEN errors > 0 THEN 'unreadable' ELSE 'read' END")
         self.ledger.append(sizes.join(contents, "path", "left").fillna(0).withColumn("status", status), delivery)
 
+    def last_delivery(self) -> int:
+        """The highest delivery number in use."""
+        return self.staging.last_delivery()
+
     def read(self) -> DataFrame:
         """The ledger."""
         return self.ledger.read()
