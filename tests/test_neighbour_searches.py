@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from wattledger.operators import proximity
-from wattledger.operators.components import connected_components
+from wattledger.operators.components import connected_components, merge_into_stars
 from wattledger.operators.nearest import nearest_neighbours
 from wattledger.operators.similarity import similar_pairs
 
@@ -84,6 +84,14 @@ def test_nearest_neighbours_are_exact(spark, places):
     assert_same_rows(nearest_neighbours(spark.createDataFrame(places, PLACES), 5, 50), expected)
 
 
+def test_a_repeated_task_makes_the_same_stars_whatever_order_its_rows_come_in(spark, session_settings):
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    chain = [(node, node + 1) for node in range(200)]
+    orders = (chain, random.Random(7).sample(chain, len(chain)))
+    attempts = (spark.createDataFrame(edges, "a long, b long").coalesce(1) for edges in orders)
+    assert_same_rows(*map(merge_into_stars, attempts))
+
+
 def assert_connects_like_all_pairs(spark, places):
     edges = proximity.proximity_edges(spark.createDataFrame(places, PLACES), 1).collect()
     all_links = [(places[one][0], places[other][0]) for one, other in np.argwhere(haversine_km(places) <= 1)]

@@ -22,18 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The lowest nodes themselves are left out, like nodes without edges: they are their own component.
     """
     while True:
-        edges = materialize(_contract_locally(edges), "edges")
+        edges = materialize(merge_into_stars(edges), "edges")
         if _is_settled(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))
 
 
-def _contract_locally(edges: DataFrame) -> DataFrame:
+def merge_into_stars(edges: DataFrame) -> DataFrame:
     """Replace each batch of edges by stars that connect the same nodes, with ``a`` above ``b``.
 
     This needs no shuffle, and saves the passes for whatever already lies together.
     """
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, ends = np.unique([batch["a"].to_numpy(), batch["b"].to_numpy()], return_inverse=True)
             ends = ends.reshape(2, -1)
@@ -45,7 +45,9 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
             leaves = nodes[roots] != nodes
             yield pa.record_batch({"a": nodes[leaves], "b": nodes[roots][leaves]})
 
-    return edges.select("a", "b").where("a != b").mapInArrow(contract, "a bigint, b bigint").distinct()
+    # Sorted, a task that is repeated after an executor was lost cuts the same batches and makes the same stars.
+    ordered = edges.select("a", "b").where("a != b").sortWithinPartitions("b", "a")
+    return ordered.mapInArrow(to_stars, "a bigint, b bigint").distinct()
 
 
 def _is_settled(edges: DataFrame) -> bool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import computed_once
 from wattledger.functions.filenames import life_stage, report_date
 from wattledger.plans.inventory.master import generator_master, load_generators_by_source
 from wattledger.plans.inventory.reports import GENERATOR
@@ -46,7 +47,8 @@ def estimate_fleet_counts(snapshots: DataFrame) -> DataFrame:
     shuffled, and those of the stages are merged for the year.
     """
     counted = {"plants": F.col("plant_id"), "generators": F.xxhash64(*GENERATOR), "owners": F.col("entity_id")}
-    rows = snapshots.withColumns({"report_year": F.year(report_date("file")), "stage": life_stage("file")})
+    report_year = computed_once(F.year(report_date("file")))
+    rows = snapshots.withColumns({"report_year": report_year, "stage": life_stage("file")})
     sketches = rows.dropna(subset=["report_year", *GENERATOR]).groupBy("report_year", "stage").agg(
         *(F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items())
     )
