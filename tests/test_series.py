@@ -110,9 +110,10 @@ def test_only_a_latest_year_file_needs_a_release_number(spark):
         checked_current_rows(table(spark, "production_reports", [*REPORTS, report(None, "2025", "addendum.xlsx")]))
 
 
-@pytest.mark.parametrize(
-    "name", ["monthly_series", "sensor_catalog", "release_revisions", "unmatched_codes", "generator_inventory"]
-)
+@pytest.mark.parametrize("name", [
+    "monthly_series", "sensor_catalog", "release_revisions", "unmatched_codes", "generator_inventory",
+    "plant_export_outcomes", "monthly_series_refresh", "generation_trends",
+])
 def test_results_are_the_same_when_plants_are_crowded_and_nothing_can_be_broadcast(
     spark, awkward_dir, session_settings, monkeypatch, name
 ):
