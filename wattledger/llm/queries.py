@@ -4,11 +4,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.decontamination import find_contamination
+from wattledger.llm.html_extraction import extract_main_text, fit_content_model
 from wattledger.llm.line_dedup import drop_common_lines
 from wattledger.llm.mixing import cycle_weights, measure_documents, plan_mix, source_targets
 from wattledger.llm.quality import judge_quality
+from wattledger.llm.secret_scan import BASE_PATTERNS, assigned_credentials, learn_formats, scan_secrets
 from wattledger.llm.simhash import near_duplicate_groups
+from wattledger.llm.starter_credentials import starter_credentials
+from wattledger.llm.starter_pages import starter_pages
+from wattledger.llm.substring_dedup import remove_repeated_passages
 from wattledger.llm.tables import read_corpus_table
+from wattledger.llm.token_counts import TokenLedger, count_tokens, inserts
+from wattledger.llm.toxicity import fit_toxicity, score_toxicity
+from wattledger.workspace import new_folder
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that occur earlier in the corpus, and where they stood."""
+    return remove_repeated_passages(_texts(spark, data_dir))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document, by the fixed patterns and by formats learned from starter and corpus examples."""
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    docs = _texts(spark, data_dir)
+    formats = learn_formats(starter_credentials(spark).union(assigned_credentials(docs)))
+    return scan_secrets(docs, formats).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_PATTERNS),
+        _sha256(listed(of_kinds(*BASE_PATTERNS))).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +51,16 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str, ledger_folder: str | None = None) -> DataFrame:
+    """Commit the folder's documents to a ledger, by default a new one, and return its totals.
+
+    The batch is named after the folder, so loading the same folder again changes nothing.
+    """
+    ledger = TokenLedger(spark, ledger_folder or new_folder(spark, "token-ledger"))
+    ledger.commit(data_dir, inserts(count_tokens(read_corpus_table(spark, data_dir, "documents"))))
+    return ledger.totals()
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and where."""
     return find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).select(
@@ -32,6 +73,22 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model fitted on the starter pages."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), fit_content_model(starter_pages(spark)))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A fifth of the ids are held out: their labels are never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _texts(spark, data_dir)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and compression ratios, and whether it is kept."""
     return judge_quality(_texts(spark, data_dir)).drop("text")
