@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from tests.recording import install_recorder
 from wattledger.session import local_session
 
 
@@ -19,7 +20,9 @@ def spark(tmp_path_factory):
         "spark.sql.debug.maxToStringFields": "100",
     })
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        install_recorder(patch)
+        yield session
     session.stop()
 
 

@@ -5,12 +5,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from wattledger.functions.text import trigrams
 from wattledger.operators import proximity
 from wattledger.operators.components import connected_components, merge_into_stars
 from wattledger.operators.nearest import nearest_neighbours
-from wattledger.operators.similarity import similar_pairs
+from wattledger.operators.similarity import band_meetings, similar_pairs
 
 PLACES = "id long, latitude double, longitude double"
 KM = 1 / 111.195
@@ -116,7 +118,7 @@ def test_crowded_cells_just_within_and_just_beyond_reach(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("threshold, sets_per_piece", [(0.7, 5_000), (0.5, 5_000), (0.7, 10)])
-def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold, sets_per_piece):
+def test_the_similarity_join_finds_99_in_100_pairs_and_no_false_one(spark, monkeypatch, threshold, sets_per_piece):
     monkeypatch.setattr("wattledger.operators.similarity.SETS_PER_PIECE", sets_per_piece)
     chance = random.Random(6)
     items = [
@@ -131,6 +133,16 @@ def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold, sets_
         and (similarity := len({*tokens} & {*others}) / len({*tokens, *others})) >= threshold
     ]
     assert any(pair[3] == threshold for pair in expected)
-    assert_same_rows(
-        similar_pairs(spark.createDataFrame(items, "id long, block string, tokens array<string>"), threshold), expected
-    )
+    found = similar_pairs(spark.createDataFrame(items, "id long, block string, tokens array<string>"), threshold)
+    found = [tuple(pair) for pair in found.collect()]
+    assert set(found) <= set(expected) and len(set(found)) == len(found) >= 0.99 * len(expected)
+
+
+def test_comparisons_grow_far_slower_than_the_square_of_a_block(spark):
+    chance = random.Random(7)
+    words = ["".join(chance.choices("aeioubdklmnrst", k=6)) for _ in range(300)]
+    names = [(n, f"{' '.join(chance.sample(words, 2))} {chance.choice(['Solar', 'Wind'])} Farm") for n in range(4_000)]
+    sets = spark.createDataFrame(names, "set_id long, name string")
+    sets = sets.withColumns({"block": F.lit("x"), "tokens": trigrams("name")})
+    few, many = (band_meetings(sets.where(F.col("set_id") < count), 0.7).count() for count in (1_000, 4_000))
+    assert many < 6 * few

@@ -12,6 +12,7 @@ from tests.builders import table
 from tests.compare import assert_same_rows, physical_plan
 from wattledger.operators import joins, lookups, reshape
 from wattledger.operators.deliveries import split_by_arrival
+from wattledger.operators.means import distinct_means, mean_of_distinct
 from wattledger.operators.ranking import exact_medians, number_rows, spreads_evenly, top_rows
 
 ON_A_CLUSTER = {
@@ -106,9 +107,29 @@ def test_medians_are_exact_in_groups_of_any_shape(spark):
     assert dict(medians.collect()) == {key: statistics.median(values) for key, values in groups.items()}
 
 
-@pytest.mark.parametrize("gather_limit", [0, 40, 10_000])
-def test_the_mean_of_distinct_values_is_the_same_on_either_route(spark, monkeypatch, gather_limit):
-    monkeypatch.setattr(reshape, "MAX_GATHERED_ROWS", gather_limit)
+def test_means_are_exact_and_lose_no_magnitude(spark):
+    readings = {
+        0.0: [0.4, -0.1, -0.3, 0.4], 0.15: [0.1, 0.2], 1e300: [1e300, 1e300], 5e-324: [5e-324], 1 / 3: [1 / 3],
+        1.6e308: [1.7e308, 1.5e308], 2e-200: [1e-200, 3e-200], 1.0: [1e40, 3.0, -1e40], 2e12: [3.5e12, 0.5e12],
+    }
+    rows = spark.createDataFrame([(mean, value) for mean in readings for value in readings[mean]], ["mean", "value"])
+    means = {row.mean: row.value for row in distinct_means(rows, ["mean"]).collect()}
+    assert means == pytest.approx({mean: mean for mean in readings}, rel=1e-12, abs=0)
+    assert all(means[mean] == mean for mean in (0.0, 0.15, 1e300, 1 / 3, 1.0))
+
+
+def test_a_hot_plant_and_its_copies_are_averaged_by_many_tasks(spark, session_settings):
+    session_settings(ON_A_CLUSTER)
+    year_rows = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS plant", "id % 20 AS sensor", "int(2000 + id % 7) AS year",
+        "array_repeat(double(id % 11), 12) AS numbers",
+    )
+    means = mean_of_distinct(year_rows, ["plant", "sensor"])
+    assert largest_partition_share(means.where("plant = 0")) < 0.1
+    assert "collect_list(numbers" not in physical_plan(means)
+
+
+def test_the_mean_of_distinct_values_matches_plain_python(spark):
     chance = random.Random(2)
     rows = [
         (chance.choice([0, 0, chance.randint(1, 60)]), chance.choice([2023, 2024]), chance.choice("ab"),
@@ -123,10 +144,8 @@ def test_the_mean_of_distinct_values_is_the_same_on_either_route(spark, monkeypa
                 readings[key, date(year, month, 1)].add(value)
 
     year_rows = spark.createDataFrame(rows, "key int, year int, label string, numbers array<double>")
-    crowded = reshape.crowded_keys(year_rows, "key")
-    assert (crowded is None) == (gather_limit == 10_000)
     assert_same_rows(
-        reshape.unpack_months(reshape.mean_of_distinct(year_rows, ["key"], crowded)),
+        reshape.unpack_months(mean_of_distinct(year_rows, ["key"])),
         [
             (key, min(labels[key, month.year]), month, statistics.fmean(values))
             for (key, month), values in readings.items()

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tests.builders import sheet, snapshot, table, write_tables
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan
+from tests.recording import recorded_plans, shuffled_columns
 from wattledger.catalog import QUERIES
+from wattledger.operators import joins
 from wattledger.plans.fleet.history import status_periods
 from wattledger.plans.ingest.register_sheets import route_sheets, stack_snapshots
 from wattledger.plans.inventory.publication import build_inventory
@@ -19,9 +21,11 @@ def runs_on_empty_tables(spark, tmp_path_factory, check_ahead):
     folder = write_tables(tmp_path_factory.mktemp("empty"))
 
     def check(name: str) -> None:
-        result = QUERIES[name](spark, folder)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-        assert result.collect() == []
+        with recorded_plans() as plans:
+            rows = QUERIES[name](spark, folder).toArrow()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "\n".join(plans))
+        # An empty delivery lacks all five key columns.
+        assert len(rows) == (5 if name == "publication_preflight" else 0)
 
     return check_ahead(check)
 
@@ -31,15 +35,35 @@ def test_no_query_joins_all_with_all_or_fails_on_empty_tables(runs_on_empty_tabl
     runs_on_empty_tables[name].result()
 
 
-def test_a_series_and_the_reports_on_it_share_one_shuffle(spark, data_dir):
+def test_reports_on_a_series_add_no_shuffle_to_its_own(spark, data_dir):
+    own = physical_plan(series.load_series(spark, data_dir)).count("Exchange hashpartitioning")
     for report in ("fill_series_gaps", "plant_monthly_totals", "generation_trends", "fuel_switches", "idle_spells"):
         plan = physical_plan(QUERIES[report](spark, data_dir))
-        assert plan.count("Exchange hashpartitioning") == 1, report
+        assert plan.count("Exchange hashpartitioning") == own, report
         assert "SortMergeJoin" not in plan, report
 
 
-def test_colliding_readings_are_averaged_only_once(spark, data_dir):
-    assert physical_plan(series.load_series(spark, data_dir)).count("array_distinct") == 1
+@pytest.mark.parametrize("query, table_name, column, scans, scans_of_column", [
+    ("monthly_series", "production_reports", "netgen_jan", 2, 1),
+    ("plant_series_files", "production_reports", "netgen_jan", 2, 1),
+    ("generator_master", "generator_snapshots", "status", 1, 1),
+    ("generator_inventory", "generator_snapshots", "status", 2, 1),
+])
+def test_a_job_reads_the_wide_columns_once(spark, data_dir, query, table_name, column, scans, scans_of_column):
+    with recorded_plans() as plans:
+        QUERIES[query](spark, data_dir).toArrow()
+    found = re.findall(rf"FileScan.*/{table_name}\.parquet.*", "\n".join(plans))
+    assert (len(found), sum(column in scan for scan in found)) == (scans, scans_of_column)
+
+
+@pytest.mark.parametrize("query", ["generator_inventory_from_workbooks", "stream_workbook_ingest"])
+def test_workbook_bytes_are_never_shuffled(spark, data_dir, session_settings, monkeypatch, query):
+    expected = QUERIES[query](spark, data_dir).collect()
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    with recorded_plans(shuffled_columns) as shuffled:
+        assert_same_rows(QUERIES[query](spark, data_dir), expected)
+    assert "path" in set().union(*shuffled) and "content" not in set().union(*shuffled)
 
 
 def test_only_the_cells_of_the_requested_metric_are_read(spark, data_dir):
@@ -54,7 +78,9 @@ def test_a_plant_filter_reaches_the_scan(spark, data_dir):
 
 
 def test_generators_are_reduced_before_they_are_shuffled(spark, data_dir):
-    plan = physical_plan(QUERIES["owner_concentration"](spark, data_dir))
+    with recorded_plans() as plans:
+        QUERIES["owner_concentration"](spark, data_dir).toArrow()
+    plan = "\n".join(plans)
     assert "row_number(), 1, Partial" in plan
     assert "latitude" not in plan
 

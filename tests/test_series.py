@@ -1,5 +1,6 @@
 """The monthly series and the per-plant files, on cases worked out by hand."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,8 @@ from tests.builders import SOLAR_FUEL, SOLAR_OUTPUT, code_book, report, table, w
 from tests.compare import assert_matches_sql, assert_same_rows
 from wattledger.catalog import QUERIES
 from wattledger.errors import RejectedInput
-from wattledger.operators import joins, reshape
+from wattledger.layouts import month_columns
+from wattledger.operators import joins
 from wattledger.plans.production.export import export_series
 from wattledger.plans.production.releases import checked_current_rows, current_rows
 from wattledger.plans.production.series import publish_series, series_of_plant, single_plant_table
@@ -34,7 +36,7 @@ REPORTS = [
 
 
 def file_texts(folder: str) -> list[tuple[str, str]]:
-    return sorted((file.parent.name, file.read_bytes().decode()) for file in Path(folder).glob("*/part-*"))
+    return sorted((file.name, file.read_bytes().decode()) for file in Path(folder).glob("[!._]*"))
 
 
 def test_each_plant_gets_its_own_columns_a_bare_header_or_no_file(spark, tmp_path):
@@ -42,7 +44,7 @@ def test_each_plant_gets_its_own_columns_a_bare_header_or_no_file(spark, tmp_pat
         current_rows(table(spark, "production_reports", REPORTS)), code_book(spark), str(tmp_path)
     )
     assert file_texts(folder) == [
-        ("plant_id=1", (
+        ("1.csv", (
             f"measured_on,{SOLAR_OUTPUT},{SOLAR_FUEL}\n"
             "2024-01-01,25.0,34.0\n"
             "2024-02-01,-5.0,\n"
@@ -50,12 +52,12 @@ def test_each_plant_gets_its_own_columns_a_bare_header_or_no_file(spark, tmp_pat
             "2025-03-01,,12345678.0\n"
         )),
         (
-            "plant_id=3",
+            "3.csv",
             'measured_on,"Gas, ""piped"" - Steam Turbine - Nuclear - Generation Unit 2"\n2024-01-01,0.0005\n',
         ),
-        ("plant_id=4", "measured_on\n"),
-        ("plant_id=7", "measured_on\n"),
-        ("plant_id=9", "measured_on\n"),
+        ("4.csv", "measured_on\n"),
+        ("7.csv", "measured_on\n"),
+        ("9.csv", "measured_on\n"),
     ]
     assert_same_rows(read_plant_series(spark, folder), series, tolerance=0)
 
@@ -67,7 +69,7 @@ def test_a_rerun_replaces_the_files_and_touches_nothing_else(spark, tmp_path, se
         _, folder = export_series(
             table(spark, "production_reports", [report(plant_id, netgen_jan="1")]), code_book(spark), str(tmp_path)
         )
-    assert file_texts(folder) == [("plant_id=2", f"measured_on,{SOLAR_OUTPUT}\n2024-01-01,1.0\n")]
+    assert file_texts(folder) == [("2.csv", f"measured_on,{SOLAR_OUTPUT}\n2024-01-01,1.0\n")]
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
@@ -93,7 +95,8 @@ def test_a_superseded_unknown_or_null_plant_has_no_series(spark, plant_id):
     assert series_of_plant(table(spark, "production_reports", REPORTS), code_book(spark), plant_id).isEmpty()
 
 
-def test_a_plant_table_has_the_cells_of_the_file(spark, tmp_path):
+def test_a_plant_table_has_the_cells_of_the_file_beyond_the_pivot_limit(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.pivotMaxValues": "1"})
     wide = single_plant_table(spark, write_tables(tmp_path, production_reports=REPORTS))
     assert wide.columns == ["plant_id", "measured_on", SOLAR_OUTPUT, SOLAR_FUEL]
     assert_same_rows(wide, [
@@ -114,10 +117,23 @@ def test_only_a_latest_year_file_needs_a_release_number(spark):
     "monthly_series", "sensor_catalog", "release_revisions", "unmatched_codes", "generator_inventory",
     "plant_export_outcomes", "monthly_series_refresh", "generation_trends",
 ])
-def test_results_are_the_same_when_plants_are_crowded_and_nothing_can_be_broadcast(
-    spark, awkward_dir, session_settings, monkeypatch, name
-):
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, session_settings, monkeypatch, name):
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(reshape, "MAX_GATHERED_ROWS", 20)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+
+
+@pytest.mark.parametrize("repeats", [0, 10_000])
+def test_readings_that_cancel_give_exactly_zero_however_rows_repeat(spark, tmp_path, repeats):
+    months = month_columns("netgen")[:9]
+    rows = [
+        report(1, **{month: f"{tenths * number / 10:.1f}" for number, month in enumerate(months, 1)})
+        for tenths in (4, -1, -3)
+    ]
+    rows += rows[:1] * repeats
+    random.Random(repeats).shuffle(rows)
+    data = write_tables(tmp_path, production_reports=rows)
+    for name in ("monthly_series", "series_collisions"):
+        assert_same_rows(QUERIES[name](spark, data).select("value"), [(0.0,)] * 9, tolerance=0)
+    assert_same_rows(QUERIES["sensor_catalog"](spark, data).select("months", "zero_months"), [(9, 9)])
+    assert_same_rows(QUERIES["idle_spells"](spark, data).select("plant_id", "months"), [(1, 9)])

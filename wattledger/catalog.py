@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.plans.fleet import capacity, history, ownership, projects, sites
 from wattledger.plans.generation import allocation, efficiency, fuels, gaps, trends, utilisation
-from wattledger.plans.ingest import files, header_suggestions, production_sheets, register_sheets
+from wattledger.plans.ingest import (
+    files, header_suggestions, measure_cells, preflight, production_sheets, register_sheets,
+)
 from wattledger.plans.inventory import master, publication, registry, reports
 from wattledger.plans.models import cancellation, forecast, prime_mover, seasonal_types
 from wattledger.plans.production import export, refresh, releases, series
@@ -29,7 +31,10 @@ QUERIES: dict[str, Query] = {
         production_sheets.locate_production_headers,
         production_sheets.normalise_production_headers,
         production_sheets.header_drift,
+        production_sheets.resolve_measure_columns,
         production_sheets.stage_production_sheets,
+        measure_cells.quarantine_measure_cells,
+        preflight.publication_preflight,
         register_sheets.route_generator_sheets,
         register_sheets.stage_generator_sheets,
         master.generator_master,
@@ -56,6 +61,7 @@ QUERIES: dict[str, Query] = {
         register_checks.vanished_generators,
         register_checks.generator_rule_violations,
         register_checks.register_completeness,
+        register_checks.remote_register_completeness,
         report_checks.unmatched_codes,
         report_checks.measure_cell_profile,
         report_checks.annual_total_mismatches,

@@ -13,6 +13,7 @@ from wattledger.catalog import QUERIES
 from wattledger.errors import RejectedInput
 from wattledger.paths import matching_paths
 from wattledger.plans.ingest.loading import build_data_folder
+from wattledger.plans.ingest.preflight import ALL_FINDINGS, BLOCKING, run_preflight
 from wattledger.plans.inventory.publication import run_inventory_job
 from wattledger.plans.inventory.registry import GeneratorStore, PlantRegistry
 from wattledger.plans.production.export import run_production_job
@@ -82,19 +83,30 @@ def _check_combinations(parser: argparse.ArgumentParser, options: argparse.Names
         parser.error(f"the {options.kind} store needs --lookups")
     if getattr(options, "raw", False) and options.kind != "workbooks":
         parser.error("only the workbooks store takes --raw")
+    if getattr(options, "raw", False) and options.files_per_batch:
+        parser.error("--raw takes all new files in one batch")
     for parameter in _given_parameters(options):
         if parameter not in _parameters(options.name):
             parser.error(f"{options.name} does not take {_option(parameter)}")
 
 
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
-    inventory = run_inventory_job(spark, options.pages, options.workbooks, options.lookups, options.output)
+    stop_at = ALL_FINDINGS if options.strict else BLOCKING
+    inventory = run_inventory_job(spark, options.pages, options.workbooks, options.lookups, options.output, stop_at)
     _summarise(inventory, "inventory rows", options.output)
 
 
 def _production(spark: SparkSession, options: argparse.Namespace) -> None:
-    series = run_production_job(spark, options.extracts, options.lookups, options.output, options.strict)
+    series = run_production_job(spark, options.extracts, options.lookups, options.output, options.strict, options.xls)
     _summarise(series, "monthly values", options.output)
+    if cells := spark.read.parquet(f"{options.output}/quarantined_cells").count():
+        print(f"Set aside as unreadable cells: {cells}; see {options.output}/quarantined_cells.", file=sys.stderr)
+
+
+def _preflight(spark: SparkSession, options: argparse.Namespace) -> None:
+    findings = run_preflight(spark, options.pages, options.workbooks, options.extracts, options.output, options.xls)
+    for job, finding, blocking, cases in sorted(findings.groupBy("job", "finding", "blocking").count().collect()):
+        print(f"{job}: {cases} {finding}{' (blocks publication)' if blocking else ''}")
 
 
 def _summarise(published: DataFrame, unit: str, output_dir: str) -> None:
@@ -180,22 +192,28 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("kind", choices=STORE_INPUTS)
     store.add_argument("--store", required=True, help="folder of the stored tables")
     store.add_argument("--lookups", help=_LOOKUPS_HELP)
+    registers = argparse.ArgumentParser(add_help=False)
+    registers.add_argument("--pages", required=True, help="folder or Parquet table of stored index pages")
+    registers.add_argument("--workbooks", required=True, help="mirror of the site, or Parquet table of its files")
+    returns = argparse.ArgumentParser(add_help=False)
+    returns.add_argument("--extracts", required=True, help="folder or Parquet table of yearly workbooks")
+    returns.add_argument("--xls", action="store_true", help="also read binary .xls returns; else they are unreadable")
+    job = argparse.ArgumentParser(add_help=False, parents=[output])
+    job.add_argument("--lookups", required=True, help=_LOOKUPS_HELP)
+    job.add_argument("--strict", action="store_true", help="stop at any file, sheet or key column that is lost")
 
     parser = argparse.ArgumentParser(prog="wattledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    inventory = commands.add_parser("inventory", parents=[output], help="publish the generator inventory")
-    inventory.add_argument("--pages", required=True, help="folder or Parquet table of stored index pages")
-    inventory.add_argument("--workbooks", required=True, help="mirror of the site, or Parquet table of its files")
-    inventory.add_argument("--lookups", required=True, help=_LOOKUPS_HELP)
+    inventory = commands.add_parser("inventory", parents=[registers, job], help="publish the generator inventory")
     inventory.set_defaults(run=_inventory)
 
-    production = commands.add_parser("production", parents=[output], help="publish the plant dimension and series")
-    production.add_argument("--extracts", required=True, help="folder or Parquet table of yearly workbooks")
-    production.add_argument("--lookups", required=True, help=_LOOKUPS_HELP)
-    production.add_argument("--strict", action="store_true", help="stop at an unreadable workbook or a failed sheet")
+    production = commands.add_parser("production", parents=[returns, job], help="publish the dimension and the series")
     production.set_defaults(run=_production)
 
+    preflight = commands.add_parser("preflight", parents=[registers, returns, output], help="check both jobs' input")
+    preflight.set_defaults(run=_preflight)
+
     load = commands.add_parser("load", parents=[output], help="turn the jobs' output into tables for the reports")
     load.add_argument("--inventory", help="output folder of the inventory job")
     load.add_argument("--production", help="output folder of the production job")

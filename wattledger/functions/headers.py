@@ -5,7 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.layouts import HEADER_REWRITES, METRICS, RETIREMENT_HEADERS, production_header
+from wattledger.layouts import (
+    DIMENSION_FIELDS, HEADER_REWRITES, METRICS, MONTHS, RETIREMENT_HEADERS, TOTAL_FIELDS, YEAR_FIELD, production_header,
+)
 
 
 def align_retirement_header(header: Column) -> Column:
@@ -30,13 +32,24 @@ def rewrite_header(header: Column, rewrites: Iterable[tuple[str, str]] = HEADER_
     return header
 
 
-def without_publisher_initials(header: Column) -> Column:
-    """Drop the initials that some publishers put before ``SECTOR NUMBER``."""
-    return F.regexp_replace(header, r"\A[A-Z]+ (?=SECTOR NUMBER\z)", "")
-
-
 def metric_label(header: Column) -> Column:
     """The label of the metric that a standard header mentions. Of several, the last listed wins."""
     return F.coalesce(*(
         F.when(header.contains(production_header(metric.family)), metric.label) for metric in reversed(METRICS)
     ))
+
+
+def header_month(header: Column) -> Column:
+    """The month, from 1, that is the last word of a standard header."""
+    return F.nullifzero(F.array_position(F.lit(list(MONTHS)), F.substring_index(header, " ", -1))).cast("int")
+
+
+def header_role(header: Column) -> Column:
+    """What a column holds: ``descriptive``, ``annual_total``, ``measure``, ``undated`` (no month) or ``other``."""
+    return (
+        F.when(header.isin([field.header for field in (*DIMENSION_FIELDS, YEAR_FIELD)]), "descriptive")
+        .when(header.isin([field.header for field in TOTAL_FIELDS]), "annual_total")
+        .when(metric_label(header).isNull(), "other")
+        .when(header_month(header).isNull(), "undated")
+        .otherwise("measure")
+    )

@@ -96,6 +96,9 @@ REGISTER_FIELDS = (
     Field("planned_retirement_year", "Planned Retirement Year"),
 )
 
+# A register row without one of these is left out of the inventory.
+REGISTER_KEYS = tuple(field for field in REGISTER_FIELDS if field.name in ("plant_id", "plant_name", "generator_id"))
+
 # A production return is read from the first sheet with this word in its name, below this marker.
 PRODUCTION_SHEET_WORD = "generation"
 PRODUCTION_MARKER = "plant id"
@@ -139,16 +142,26 @@ DIMENSION_FIELDS = (
     ),
 )
 
-PRODUCTION_FIELDS = (
-    *DIMENSION_FIELDS,
-    *_production_fields(*(column for family in FAMILIES for column in month_columns(family))),
+YEAR_FIELD = Field("year", "YEAR")
+TOTAL_FIELDS = (
     *_production_fields(
         "total_fuel_consumption_quantity", "elec_fuel_consumption_quantity",
         "total_fuel_consumption_mmbtu", "elec_fuel_consumption_mmbtu",
     ),
     Field("net_generation_mwh", "NET GENERATION (MEGAWATTHOURS)"),
-    Field("year", "YEAR"),
 )
+PRODUCTION_FIELDS = (
+    *DIMENSION_FIELDS,
+    *_production_fields(*(column for family in FAMILIES for column in month_columns(family))),
+    *TOTAL_FIELDS,
+    YEAR_FIELD,
+)
+
+# A production row without one of these is left out of the series.
+PRODUCTION_KEYS = (DIMENSION_FIELDS[0], YEAR_FIELD)
+
+# Other spellings of standard production headers. One is read only where a sheet lacks the standard header.
+HEADER_ALIASES = {"EIA SECTOR NUMBER": "SECTOR NUMBER"}
 
 # The column that states each family's total for the year.
 ANNUAL_TOTALS = {

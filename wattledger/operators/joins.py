@@ -8,6 +8,7 @@ spread over the whole cluster while a small one costs no more than its own rows.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,20 @@ SALT = "_salt"
 SALTS = "_salts"
 
 
+def small_copy(rows: DataFrame) -> DataFrame | None:
+    """The rows as a local table marked for broadcast, or None if they are beyond the limits above.
+
+    They are measured by an executor, and leave it only if they are within both limits.
+    """
+    row = F.struct("*")
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).select(row.alias("row"), F.octet_length(row.cast("string")).alias("size"))
+    fits = (F.count("*") <= MAX_BROADCAST_ROWS) & (F.coalesce(F.sum("size"), F.lit(0)) <= MAX_BROADCAST_BYTES)
+    [[gathered]] = head.select(F.when(fits, F.collect_list("row"))).toArrow().columns
+    if not gathered.is_valid:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_struct_array(gathered.values), rows.schema))
+
+
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Measure a join side now, and mark it for broadcast only if it is within the limits above.
 
@@ -29,10 +44,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     one. Measuring first saves that shuffle, and the measured rows are reused. A side beyond the
     limits is stored and joined by a shuffle, whose hot keys adaptive execution can split.
     """
-    head = side.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(side, "join-side")
-    return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
+    return small_copy(side) or materialize(side, "join-side")
 
 
 def salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:

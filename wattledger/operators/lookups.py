@@ -28,11 +28,11 @@ def build_code_book(energy_codes: DataFrame, mover_codes: DataFrame, mer_codes:
     return broadcast_if_small(effective_codes(fuels.union(movers).union(classes), "kind"))
 
 
-def decode_production_codes(reports: DataFrame, code_book: DataFrame) -> DataFrame:
-    """Add the descriptions ``fuel``, ``mover`` and ``mer``. A row is dropped unless it gets all three."""
+def decode_production_codes(reports: DataFrame, code_book: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the descriptions ``fuel``, ``mover`` and ``mer``. An inner join drops a row unless it gets all three."""
     for kind, column in CODE_COLUMNS.items():
         described = code_book.where(f"kind = '{kind}' AND description IS NOT NULL")
-        reports = reports.join(described.selectExpr(f"code AS {column}", f"description AS {kind}"), column)
+        reports = reports.join(described.selectExpr(f"code AS {column}", f"description AS {kind}"), column, how)
     return reports
 
 

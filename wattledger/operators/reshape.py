@@ -11,19 +11,6 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.cells import number
 from wattledger.layouts import month_columns
-from wattledger.operators.joins import broadcast_if_small
-
-MAX_GATHERED_ROWS = 5_000
-
-# Sorting before adding makes the result independent of the order in which rows arrive.
-_MEAN_OF_DISTINCT_PER_MONTH = """
-    IF(size(gathered) = 1, gathered[0], transform(
-        transform(sequence(0, 11), month -> sort_array(array_distinct(array_compact(
-            transform(gathered, numbers -> numbers[month])
-        )))),
-        readings -> try_divide(aggregate(readings, 0D, (total, reading) -> total + reading), size(readings))
-    ))
-"""
 
 
 def cell_array(columns: Sequence[str]) -> Column:
@@ -68,50 +55,6 @@ def combine_months(year_rows: DataFrame, keys: Sequence[str], aggregate: str = "
     return year_rows.groupBy(*keys, "year").agg(per_month(aggregate + "(numbers[{month}])").alias("numbers"))
 
 
-def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The values of ``key`` with too many rows to be gathered in one task, ready to join; None if there are none."""
-    crowded = broadcast_if_small(rows.groupBy(key).count().where(f"count > {MAX_GATHERED_ROWS}").select(key).dropna())
-    return None if crowded.isEmpty() else crowded
-
-
-def mean_of_distinct(year_rows: DataFrame, keys: Sequence[str], crowded: DataFrame | None) -> DataFrame:
-    """One year row per ``keys`` and ``year``, each month the mean of its distinct ``numbers``.
-
-    A figure that is reported again therefore has no extra weight: 10, 10 and 40 give 25. Other
-    columns take their least value.
-
-    ``crowded`` holds the :func:`crowded_keys` of the first key, which must not be null. Their groups
-    are first reduced to one row in a way that spreads them by value, so no gathered group is
-    unbounded. The result is partitioned by ``keys``; if nothing is crowded, by the first alone,
-    which saves later steps their shuffles.
-    """
-    group = [*keys, "year"]
-    labels = [column for column in year_rows.columns if column not in (*group, "numbers")]
-    if crowded is None:
-        placed = year_rows.repartition(keys[0])
-    else:
-        reduced = _mean_spread_by_value(year_rows.join(crowded, keys[0], "left_semi"), group, labels)
-        placed = year_rows.join(crowded, keys[0], "left_anti").unionByName(reduced).repartition(*keys)
-    gathered = placed.groupBy(*group).agg(F.collect_list("numbers").alias("gathered"), *_least(labels))
-    return gathered.selectExpr(*group, *labels, f"{_MEAN_OF_DISTINCT_PER_MONTH} AS numbers")
-
-
-def pivot_sensors(series: DataFrame, sensors: list[str] | None = None) -> DataFrame:
-    """One row per plant and month with a column per sensor, null where that has no value.
-
-    Unless ``sensors`` are named, all that occur are taken in order of name, up to Spark's pivot limit.
-    """
+def pivot_sensors(series: DataFrame, sensors: list[str]) -> DataFrame:
+    """One row per plant and month with a column for each of the ``sensors``, null where that has no value."""
     return series.groupBy("plant_id", "measured_on").pivot("sensor_name", sensors).agg(F.max("value"))
-
-
-def _mean_spread_by_value(year_rows: DataFrame, group: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    # The labels ride on a thirteenth month without a value, so they cannot make equal values distinct.
-    months = year_rows.selectExpr("*", "posexplode(array_append(numbers, NULL)) AS (month, value)").selectExpr(
-        *group, "month", "value", *(f"IF(month = 12, {label}, NULL) AS {label}" for label in labels)
-    )
-    means = per_month("avg(IF(month = {month}, value, NULL))")
-    return months.distinct().groupBy(*group).agg(means.alias("numbers"), *_least(labels))
-
-
-def _least(columns: Sequence[str]) -> list[Column]:
-    return [F.min(column).alias(column) for column in columns]

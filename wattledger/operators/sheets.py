@@ -81,10 +81,30 @@ def pick_fields(sheet_rows: DataFrame, sheets: DataFrame, fields: Sequence[Field
     return cells.withColumns(typed)
 
 
-def failed_sheets(sheets: DataFrame, file_errors: DataFrame | None = None) -> DataFrame:
-    """The sheets that could not be loaded, as rows of an error table, together with any ``file_errors``."""
-    errors = sheets.where(FAILED).selectExpr("path", "sheet_name", "verdict AS problem", "error AS detail")
-    return errors if file_errors is None else errors.unionByName(file_errors)
+def failed_sheets(sheets: DataFrame) -> DataFrame:
+    """The sheets that could not be loaded, as rows of an error table."""
+    return sheets.where(FAILED).selectExpr("path", "sheet_name", "verdict AS problem", "error AS detail")
+
+
+def sheet_errors(sheets: DataFrame, keys: Sequence[Field], *file_errors: DataFrame) -> DataFrame:
+    """One error table of the failed sheets, the loaded ones that lack a key column, and any ``file_errors``."""
+    lacking = _key_columns(sheets, keys).where("NOT present")
+    errors = failed_sheets(sheets).union(lacking.selectExpr("path", "sheet_name", "'missing_column'", "name"))
+    for further in file_errors:
+        errors = errors.unionByName(further, allowMissingColumns=True)
+    return errors
+
+
+def columns_nowhere(sheets: DataFrame, keys: Sequence[Field]) -> DataFrame:
+    """The ``name`` of each key column that no loaded sheet has."""
+    somewhere = _key_columns(sheets, keys).where("present").select(F.collect_set("name").alias("names"))
+    return somewhere.select(F.explode(F.array_except(F.lit([key.name for key in keys]), "names")).alias("name"))
+
+
+def _key_columns(sheets: DataFrame, keys: Sequence[Field]) -> DataFrame:
+    present = [F.struct(F.lit(key.name).alias("name"), F.array_contains("names", key.header)) for key in keys]
+    loaded = sheets.where("verdict = 'loaded'")
+    return loaded.select("path", "sheet_name", F.inline(F.array(*present)).alias("name", "present"))
 
 
 def _in_blocks(sheet_rows: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
-"""An exact self-join on the Jaccard similarity of sets.
+"""A self-join on the Jaccard similarity of sets: candidates from MinHash bands, each verified exactly.
 
-Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008):
-with every set in one order, rarest token first, two similar sets must share one of their first few
-tokens. Common tokens therefore pair nothing, and no true pair is missed.
+Two sets agree on a MinHash value as often as they are alike (Broder, "On the resemblance and containment of
+documents", 1997), and are compared only if they agree on all values of some band. Bands grow wider with the
+block, so that chance meetings do not grow with the square of its size, and more numerous, so that a pair right
+at the threshold is still found more than 99 times in 100. More similar pairs are missed far less often.
 """
 
+import math
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,10 @@ from wattledger.workspace import materialize
 
 SETS_PER_PIECE = 5_000
 
+_MIN_HASHES = 256
+_BAND_WIDTHS = range(2, 13)
+_MISS_RATE = 0.001
+
 # Keeps a bound that is met exactly from failing by floating-point error.
 _LEEWAY = 1e-9
 
@@ -30,7 +38,7 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     sets = members.where("id = set_id").drop("id")
 
     unequal = (
-        _candidates(_prefixes(sets, threshold), threshold)
+        _hopeful(band_meetings(sets, threshold), threshold)
         .join(sets, "set_id")
         .join(sets.selectExpr("set_id AS other_set_id", "tokens AS other_tokens"), "other_set_id")
         .select("set_id", "other_set_id", jaccard(F.col("tokens"), F.col("other_tokens")).alias("similarity"))
@@ -40,51 +48,47 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     return _member_pairs(materialize(unequal.union(equal), "similar-sets"), members)
 
 
-def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's rarest tokens that another set has too, with the tokens ``remaining`` from there on.
+def band_meetings(sets: DataFrame, threshold: float) -> DataFrame:
+    """A row for each band in which two sets of ``set_id``, ``block`` and ``tokens`` agree.
 
-    Every token also flips one bit of its set's ``fingerprint``.
+    The sets of a crowded band value are cut into pieces, each of which meets its own copy of the others.
     """
-    uses = sets.selectExpr("set_id", "block", "explode(tokens) AS token")
-    counted = with_group_totals(uses, ["block", "token"], "set_id", frequency=F.count("*"))
-    ordered = counted.groupBy("set_id", "block").agg(
-        F.expr("sort_array(collect_list(struct(frequency, token))) AS ordered"),
-        F.expr("bit_xor(shiftleft(1L, pmod(hash(token), 64))) AS fingerprint"),
-        F.count("*").alias("size"),
+    shared = with_group_totals(_band_values(sets, threshold), ["block", "band"], "set_id", frequency=F.count("*"))
+    shared = materialize(shared.where("frequency > 1"), "shared-bands")
+    pieces = f"ceil(frequency / {SETS_PER_PIECE})"
+    others = shared.selectExpr(
+        "block", "band", f"explode(sequence(0, {pieces} - 1)) AS piece",
+        *(f"{column} AS other_{column}" for column in ("set_id", "fingerprint", "size")),
     )
-    prefixes = (
-        ordered.selectExpr("*", "posexplode(ordered) AS (position, entry)")
-        .selectExpr("set_id", "block", "entry.*", "fingerprint", "size", "size - position AS remaining")
-        .where(f"frequency > 1 AND remaining >= {threshold}D * size - {_LEEWAY}")
+    in_pieces = shared.withColumn("piece", F.expr(f"pmod(xxhash64(set_id), {pieces})"))
+    return in_pieces.join(others, ["block", "band", "piece"]).where("other_set_id < set_id")
+
+
+def _band_values(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's value in every ``band``, a fixed random choice of its MinHashes. Tokens flip ``fingerprint`` bits."""
+    band_counts = [math.ceil(math.log(_MISS_RATE) / math.log1p(-min(threshold, 0.99) ** n)) for n in _BAND_WIDTHS]
+    band_counts = [count for count in band_counts if count <= max(500, band_counts[0])]
+    step = f"least(greatest(int(log2(block_sets)) - 5, 0), {len(band_counts) - 1})"
+    signed = with_group_totals(sets, ["block"], "set_id", block_sets=F.count("*")).selectExpr(
+        "set_id", "block", "size(tokens) AS size",
+        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, pmod(hash(token), 64))) AS fingerprint",
+        f"transform(sequence(1, {_MIN_HASHES}), n -> array_min(transform(tokens, token -> hash(n, token)))) AS lowest",
+        f"{_BAND_WIDTHS[0]} + {step} AS width", f"array({', '.join(map(str, band_counts))})[{step}] AS bands",
+    )
+    chance = random.Random(0)
+    choices = [chance.sample(range(_MIN_HASHES), _BAND_WIDTHS[-1]) for _ in range(band_counts[-1])]
+    chosen = F.slice(F.from_json(F.lit(str(choices)), "array<array<int>>"), 1, "bands")
+    return materialize(signed, "min-hashes").withColumn("places", F.explode(chosen)).selectExpr(
+        "set_id", "block", "size", "fingerprint", "xxhash64(transform(slice(places, 1, width), n -> lowest[n])) AS band"
     )
-    return materialize(prefixes, "prefixes")
-
 
-def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of sets that meet at a token and can still reach the overlap they need.
 
-    A frequent token's sets are cut into pieces, each of which meets its own copy of the smaller sets.
-    Hopeless pairs are dropped inside the join, so only the few others are shuffled.
-    """
-    overlap_share = threshold / (1 + threshold)
-    pieces = f"ceil(frequency / {SETS_PER_PIECE})"
-    larger = prefixes.withColumn("piece", F.expr(f"pmod(xxhash64(set_id), {pieces})"))
-    # The smaller set of a pair needs a greater share of its tokens to overlap, so its prefix is shorter.
-    smaller = prefixes.where(f"remaining >= 2 * {overlap_share}D * size - {_LEEWAY}").selectExpr(
-        "block", "token", f"explode(sequence(0, {pieces} - 1)) AS piece",
-        *(f"{column} AS other_{column}" for column in ("set_id", "fingerprint", "size", "remaining")),
-    )
+def _hopeful(meetings: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs that can still reach the overlap they need. The others are dropped inside the join."""
     # Each bit in which the fingerprints differ takes at least one token that only one set has.
-    most_shared = """least(
-        remaining, other_remaining, shiftright(size + other_size - bit_count(fingerprint ^ other_fingerprint), 1)
-    )"""
-    return (
-        larger.join(smaller, ["block", "token", "piece"])
-        .where(f"{most_shared} >= {overlap_share}D * (size + other_size) - {_LEEWAY}")
-        .where("other_size < size OR (other_size = size AND other_set_id < set_id)")
-        .select("set_id", "other_set_id")
-        .distinct()
-    )
+    most_shared = "least(size, other_size, (size + other_size - bit_count(fingerprint ^ other_fingerprint)) DIV 2)"
+    needed = f"{threshold / (1 + threshold)}D * (size + other_size) - {_LEEWAY}"
+    return meetings.where(f"{most_shared} >= {needed}").select("set_id", "other_set_id").distinct()
 
 
 def _member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,8 +1,13 @@
 """Paths on any file system that Spark can reach."""
 
+import re
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and the location as its path."""
@@ -23,6 +28,23 @@ def qualified_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString().rstrip("/")
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The location as pyarrow's file systems spell it, for tasks that open files themselves."""
+    scheme, authority, path = re.match(r"(?s)([^:]+):(?://([^/]*))?(.*)", qualified_path(spark, location)).groups("")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{authority}{quote(path)}"
+
+
+def many_files_options(spark: SparkSession, folder: str) -> dict[str, object]:
+    """Writer options for many small files. On a plain disk, creating files is slow, so none gets a checksum twin."""
+    return _WITHOUT_CHECKSUMS if qualified_path(spark, folder).startswith("file:") else {}
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made under a name of its own. Never pass one that a user or the data named."""
+    file_system, path = locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and any missing parents."""
     file_system, folder = locate(spark, location)

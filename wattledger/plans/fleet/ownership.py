@@ -70,7 +70,7 @@ def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how concentrated the ownership of operating capacity is in each balancing authority."""
-    return measure_concentration(load_generators(spark, data_dir))
+    return measure_concentration(load_generators(spark, data_dir, ["entity_id", "balancing_authority_code"]))
 
 
 def owner_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def group_into_sites(plants: DataFrame, within_km: float = SITE_LINK_KM) -> Data
 
 
 def match_names(plants: DataFrame, threshold: float = NAME_SIMILARITY) -> DataFrame:
-    """All pairs of plants in one state whose names have mostly the same runs of three characters."""
+    """The pairs of plants in one state whose names have mostly the same runs of three characters."""
     names = plants.select("plant_id", "state", trigrams("plant_name")).toDF("id", "block", "tokens")
     return similar_pairs(names, threshold).toDF("plant_id", "other_plant_id", "state", "similarity")
 

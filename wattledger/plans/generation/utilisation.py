@@ -55,4 +55,5 @@ def plant_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generation_outside_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag output reported before a plant's first generator started or after its last one retired."""
-    return find_output_outside_service(load_plant_output(spark, data_dir), load_generators(spark, data_dir))
+    generators = load_generators(spark, data_dir, ["online_on", "retire_on"])
+    return find_output_outside_service(load_plant_output(spark, data_dir), generators)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.filenames import base_name, without_lock_marks
 from wattledger.operators.joins import salted_join, with_group_totals
 from wattledger.sinks.tables import publish_table
+from wattledger.sources.folders import file_sizes
 from wattledger.sources.lookup_files import (
     incomplete_code_lists, malformed_state_mappings, parse_code_lists, parse_state_mappings,
 )
@@ -45,7 +46,7 @@ def classify_extracts(files: DataFrame, root: str = EXTRACT_ROOT) -> DataFrame:
     file is resolved to the ``workbook_path`` it belongs to, and is an orphan if there is none.
     """
     workbooks = production_workbooks(files, root).selectExpr("path AS workbook_path")
-    return _under_root(files, root).withColumn("size_bytes", F.length("content").cast("bigint")).join(
+    return _under_root(file_sizes(files), root).join(
         workbooks, F.expr("eligible AND resolved = workbook_path"), "left"
     ).selectExpr(
         "path", "file", "depth", "size_bytes",
@@ -70,17 +71,11 @@ def find_copies(files: DataFrame) -> DataFrame:
     return copies.where("path != original_path").select("path", "original_path", renamed.alias("renamed"))
 
 
-def stage_workbooks(files: DataFrame, output_dir: str, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Read each file once into the table ``sheet_rows``; return its rows and the unreadable files."""
-    scan = publish_table(read_workbooks(files, legacy), output_dir, "sheet_rows")
-    return readable_rows(scan), unreadable_files(scan)
-
-
 def scan_files(files: DataFrame, output_dir: str, legacy: bool = False) -> DataFrame:
     """Write the tables ``sheet_rows`` and ``errors``, and return each cell that has a value with its position."""
-    sheet_rows, unreadable = stage_workbooks(files, output_dir, legacy)
-    publish_table(unreadable, output_dir, "errors")
-    return sheet_rows.selectExpr(
+    scan = publish_table(read_workbooks(files, legacy), output_dir, "sheet_rows")
+    publish_table(unreadable_files(scan), output_dir, "errors")
+    return readable_rows(scan).selectExpr(
         "path", "sheet_index", "sheet_name", "row_index", "posexplode(cells) AS (column_index, cell)"
     ).where("cell IS NOT NULL")
 
@@ -113,8 +108,8 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def scan_legacy_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the early years' binary .xls workbooks into the same sheet rows and cells as newer files."""
-    files = use_all_cores(read_table(spark, data_dir, "workbook_files"))
-    return scan_legacy_files(files, output_dir or new_folder(spark, "legacy-scan"))
+    archived, recent = read_tables(spark, data_dir, "legacy_workbook_files", "workbook_files")
+    return scan_legacy_files(use_all_cores(archived.union(recent)), output_dir or new_folder(spark, "legacy-scan"))
 
 
 def read_code_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

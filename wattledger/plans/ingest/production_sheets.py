@@ -1,14 +1,18 @@
 """From the raw sheets of yearly production returns to one wide table of reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import computed_once
 from wattledger.functions.filenames import base_name
 from wattledger.functions.headers import (
-    clean_production_header, metric_label, rewrite_header, without_publisher_initials,
+    clean_production_header, header_month, header_role, metric_label, rewrite_header,
+)
+from wattledger.layouts import (
+    HEADER_ALIASES, METRICS, PRODUCTION_FIELDS, PRODUCTION_MARKER, PRODUCTION_SHEET_WORD, production_header,
 )
-from wattledger.layouts import PRODUCTION_FIELDS, PRODUCTION_MARKER, PRODUCTION_SHEET_WORD
 from wattledger.operators.ranking import top_rows
 from wattledger.operators.sheets import count_data_rows, failed_sheets, find_headers, pick_fields
 from wattledger.sinks.tables import publish_tables
@@ -34,10 +38,49 @@ def choose_sheets(sheet_rows: DataFrame) -> DataFrame:
     return materialize(chosen.drop("rank"), "production-sheets")
 
 
-def stack_reports(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The wide rows of all sheets that :func:`choose_sheets` loads. Rows that were read twice are still repeated."""
-    sheets = sheets.withColumn("names", computed_once(F.transform("names", without_publisher_initials)))
-    return pick_fields(sheet_rows, sheets, PRODUCTION_FIELDS, "file")
+def described_columns() -> Column:
+    """A sheet's kept columns as ``column_index``, ``name``, ``role``, ``metric`` and ``month``."""
+    columns = F.transform("names", lambda name, index: F.struct(
+        index.alias("column_index"), name.alias("name"), header_role(name).alias("role"),
+        metric_label(name).alias("metric"), header_month(name).alias("month"),
+    ))
+    return F.filter(columns, lambda column, index: F.array_position("names", column["name"]) == index + 1)
+
+
+def stack_reports(sheet_rows: DataFrame, sheets: DataFrame, aliases: Mapping[str, str] = HEADER_ALIASES) -> DataFrame:
+    """The wide rows of all sheets that :func:`choose_sheets` loads. Rows that were read twice are still repeated.
+
+    A measure column is known by the metric that its name contains and the month that ends it. Where several
+    columns mean the same, the standard header comes first and then the leftmost. Each further measure column
+    gives a further row with the same description, so that no reading is lost.
+    """
+    def lookup(table: Mapping[str, str], key: Column) -> Column:
+        keys, values = (F.lit(list(texts)).cast("array<string>") for texts in (table, table.values()))
+        return F.try_element_at(F.map_from_arrays(keys, values), key)
+
+    def meaning(name: Column) -> Column:
+        family = lookup({metric.label: production_header(metric.family) for metric in METRICS}, metric_label(name))
+        measure = F.when(header_month(name).isNotNull(), F.concat(family, F.lit(" "), F.substring(name, -3, 3)))
+        return F.coalesce(measure, lookup(aliases, name), name)
+
+    # A column's turn is the number of other names with its meaning that come before it.
+    turns = """transform(names, (name, index) -> IF(name = meanings[index], 0, size(filter(names, (other, at) ->
+        meanings[at] = meanings[index] AND other != name AND array_position(names, other) = at + 1
+        AND (other = meanings[at] OR at + 1 < array_position(names, name))
+    ))))"""
+    in_turn = """transform(meanings, (meaning, index) ->
+        IF(turns[index] = IF(roles[index] = 'descriptive', 0, turn), meaning, NULL)
+    )"""
+    last_turn = "array_max(zip_with(turns, roles, (turn, role) -> IF(role = 'measure', turn, 0)))"
+    readings = (
+        sheets.where("verdict = 'loaded'")
+        .withColumn("meanings", computed_once(F.transform("names", meaning)))
+        .withColumn("roles", computed_once(F.transform("meanings", header_role)))
+        .withColumn("turns", computed_once(F.expr(turns)))
+        .withColumn("turn", F.expr(f"explode(sequence(0, {last_turn}))"))
+        .withColumn("names", computed_once(F.expr(in_turn)))
+    )
+    return pick_fields(sheet_rows, readings, PRODUCTION_FIELDS, "file")
 
 
 def list_headers(sheets: DataFrame) -> DataFrame:
@@ -80,6 +123,12 @@ def normalise_production_headers(spark: SparkSession, data_dir: str) -> DataFram
     return list_headers(choose_sheets(read_table(spark, data_dir, "production_sheet_rows")))
 
 
+def resolve_measure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each production workbook's measure columns by name, and show which columns give no readings."""
+    sheets = choose_sheets(read_table(spark, data_dir, "production_sheet_rows"))
+    return sheets.where("verdict = 'loaded'").select("path", F.inline(described_columns()))
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how production columns come, go, move and change spelling across workbooks."""
     return summarise_drift(choose_sheets(read_table(spark, data_dir, "production_sheet_rows")))

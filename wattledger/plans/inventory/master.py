@@ -1,11 +1,13 @@
 """Exactly one row per generator and per plant: the tables that are safe to join and to sum."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.months import month_start
 from wattledger.operators.lookups import decode_energy_source, standardise_state
-from wattledger.plans.inventory.reports import GENERATOR, REPORT_ORDER, dated_reports, newest_reports
+from wattledger.plans.inventory.reports import GENERATOR, REPORT_ORDER, STATE_COLUMNS, dated_reports, newest_reports
 from wattledger.sources.tables import read_table
 
 MASTER_COLUMNS = [
@@ -21,6 +23,11 @@ SERVICE_MONTHS = {
     "retire_on": ("planned_retirement_year", "planned_retirement_month"),
 }
 
+# What reports may ask for beyond a generator's state. Only the snapshot columns behind these are read.
+PLANT_DETAILS = ("plant_name", "entity_id", "plant_state", "latitude", "longitude")
+SERVICE_DETAILS = ("energy_source_code", *SERVICE_MONTHS)
+ALL_DETAILS = (*PLANT_DETAILS, *SERVICE_DETAILS, "balancing_authority_code", "technology")
+
 USABLE_POSITION = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
 
 
@@ -29,9 +36,12 @@ def with_service_months(reports: DataFrame) -> DataFrame:
     return reports.withColumns({name: month_start(*parts) for name, parts in SERVICE_MONTHS.items()})
 
 
-def current_generators(snapshots: DataFrame) -> DataFrame:
-    """Each generator's latest row with typed service months. Its state and energy source are not yet decoded."""
-    return with_service_months(newest_reports(dated_reports(snapshots)).where("generator_id IS NOT NULL"))
+def current_generators(snapshots: DataFrame, details: Sequence[str] = ALL_DETAILS) -> DataFrame:
+    """Each generator's latest state and ``details``. Service months are typed; nothing is decoded yet."""
+    columns = [column for detail in details for column in SERVICE_MONTHS.get(detail, [detail])]
+    newest = newest_reports(dated_reports(snapshots).select(*STATE_COLUMNS, *columns))
+    months = {name: month_start(*parts) for name, parts in SERVICE_MONTHS.items() if name in details}
+    return newest.where("generator_id IS NOT NULL").withColumns(months)
 
 
 def summarise_plants(generators: DataFrame) -> DataFrame:
@@ -50,19 +60,21 @@ def summarise_plants(generators: DataFrame) -> DataFrame:
     ).select("plant_id", "identity.*", "last_report", "position.*", "generators", "operating_mw")
 
 
-def load_generators(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_generators(spark: SparkSession, data_dir: str, details: Sequence[str] = ()) -> DataFrame:
     """The current, undecoded generators of a data folder."""
-    return current_generators(read_table(spark, data_dir, "generator_snapshots"))
+    return current_generators(read_table(spark, data_dir, "generator_snapshots"), details)
 
 
-def load_generators_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_generators_by_source(
+    spark: SparkSession, data_dir: str, details: Sequence[str] = SERVICE_DETAILS
+) -> DataFrame:
     """The current generators of a data folder, with their ``energy_source`` and ``source_group``."""
-    return decode_energy_source(load_generators(spark, data_dir), read_table(spark, data_dir, "energy_codes"))
+    return decode_energy_source(load_generators(spark, data_dir, details), read_table(spark, data_dir, "energy_codes"))
 
 
 def load_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current plants of a data folder, with their state as reported."""
-    return summarise_plants(load_generators(spark, data_dir))
+    return summarise_plants(load_generators(spark, data_dir, PLANT_DETAILS))
 
 
 def load_plants_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +84,5 @@ def load_plants_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generator_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the snapshots to exactly one decoded, typed row per generator."""
-    generators = load_generators_by_source(spark, data_dir)
+    generators = load_generators_by_source(spark, data_dir, ALL_DETAILS)
     return standardise_state(generators, read_table(spark, data_dir, "state_names")).select(*MASTER_COLUMNS)

@@ -1,22 +1,24 @@
 """The published generator inventory, built from loaded snapshots, from raw sheets or from workbooks."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import RejectedInput
 from wattledger.functions.months import is_absent, month_text
-from wattledger.operators.joins import broadcast_if_small
+from wattledger.layouts import REGISTER_KEYS
 from wattledger.operators.lookups import list_energy_sources, standardise_state
-from wattledger.operators.sheets import failed_sheets
-from wattledger.plans.ingest.files import linked_paths, stage_workbooks
+from wattledger.operators.sheets import sheet_errors
+from wattledger.plans.ingest.preflight import BLOCKING, UNRANKABLE, stage_registers
 from wattledger.plans.ingest.register_sheets import route_sheets, stack_snapshots
 from wattledger.plans.inventory.master import SERVICE_MONTHS
 from wattledger.plans.inventory.reports import latest_reports, undated_files
 from wattledger.session import side_by_side
 from wattledger.sinks.tables import publish_csv, publish_tables
-from wattledger.sources.locations import read_lookup, read_stored_files, read_stored_pages
+from wattledger.sources.locations import read_lookup
 from wattledger.sources.tables import read_tables
-from wattledger.workspace import materialize, new_folder
+from wattledger.workspace import new_folder
 
 # The inventory's readers know the energy source and its group as "prime mover".
 _REPORTED_COLUMNS = (
@@ -51,11 +53,7 @@ def require_report_dates(snapshots: DataFrame) -> None:
 
 
 def publish_from_sheets(
-    sheet_rows: DataFrame,
-    energy_codes: DataFrame,
-    state_names: DataFrame,
-    output_dir: str,
-    file_errors: DataFrame | None = None,
+    sheet_rows: DataFrame, energy_codes: DataFrame, state_names: DataFrame, output_dir: str
 ) -> DataFrame:
     """Write ``errors``, ``generator_snapshots`` and the ``generator_inventory`` CSV, and return the inventory.
 
@@ -63,7 +61,7 @@ def publish_from_sheets(
     """
     sheets = route_sheets(sheet_rows)
     snapshots = publish_tables(
-        output_dir, generator_snapshots=stack_snapshots(sheet_rows, sheets), errors=failed_sheets(sheets, file_errors)
+        output_dir, generator_snapshots=stack_snapshots(sheet_rows, sheets), errors=sheet_errors(sheets, REGISTER_KEYS)
     )["generator_snapshots"]
     inventory, _ = side_by_side(
         snapshots.sparkSession,
@@ -73,19 +71,28 @@ def publish_from_sheets(
     return publish_csv(inventory, output_dir, "generator_inventory")
 
 
-def run_inventory_job(spark: SparkSession, pages: str, workbooks: str, lookups: str, output_dir: str) -> DataFrame:
+def run_inventory_job(
+    spark: SparkSession, pages: str, workbooks: str, lookups: str, output_dir: str, stop_at: Collection[str] = BLOCKING
+) -> DataFrame:
     """Publish the inventory from the workbooks that the index pages link, each read once.
 
-    ``workbooks`` mirrors the publisher's site, so that a link is the path of its file. Dead links,
-    unreadable workbooks and failed sheets go to the ``errors`` table and do not stop the job.
+    ``workbooks`` mirrors the publisher's site, so that a link is the path of its file. The findings
+    ``stop_at`` stop the job before it has written anything to ``output_dir``. Dead links, unreadable
+    workbooks, failed sheets and sheets without a key column go to the ``errors`` table.
     """
     energy_codes, state_names = (read_lookup(spark, lookups, name) for name in ("energy_codes", "state_names"))
-    files = read_stored_files(spark, workbooks, "/")
-    links = materialize(linked_paths(read_stored_pages(spark, pages)), "links")
-    sheet_rows, unreadable = stage_workbooks(files.join(broadcast_if_small(links), "path", "left_semi"), output_dir)
-    dead_links = links.join(files.select("path"), "path", "left_anti").selectExpr("path", "'dead_link' AS problem")
-    file_errors = unreadable.unionByName(dead_links, allowMissingColumns=True)
-    return publish_from_sheets(sheet_rows, energy_codes, state_names, output_dir, file_errors)
+    staged = stage_registers(spark, pages, workbooks)
+    inventory, _ = side_by_side(
+        spark, lambda: build_inventory(staged.rows, energy_codes, state_names), lambda: staged.stop_at(stop_at)
+    )
+    published, _ = side_by_side(
+        spark,
+        lambda: publish_csv(inventory, output_dir, "generator_inventory"),
+        lambda: publish_tables(
+            output_dir, sheet_rows=staged.scan, generator_snapshots=staged.rows, errors=staged.errors
+        ),
+    )
+    return published
 
 
 def generator_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,4 +115,5 @@ def generator_inventory_from_workbooks(spark: SparkSession, data_dir: str, outpu
         workbooks=f"{data_dir}/workbook_files.parquet",
         lookups=data_dir,
         output_dir=output_dir or new_folder(spark, "inventory"),
+        stop_at=UNRANKABLE,
     )

@@ -10,7 +10,7 @@ from wattledger.operators.lookups import decode_energy_source, standardise_state
 from wattledger.plans.inventory.master import summarise_plants
 from wattledger.plans.inventory.reports import GENERATOR, dated_reports, newest_reports
 from wattledger.session import side_by_side
-from wattledger.sinks.stored_tables import KeyedTable, Scope
+from wattledger.sinks.stored_tables import EVERYTHING, KeyedTable, Scope
 from wattledger.sources.tables import read_table, read_tables
 from wattledger.workspace import new_folder
 
@@ -39,15 +39,18 @@ class GeneratorStore:
 
     def apply(self, snapshots: DataFrame, delivery: int) -> None:
         """Merge a delivery of snapshot rows into the plants that it mentions."""
+        self.table.require_in_order(delivery)
+        if self.table.has_reached(delivery):
+            return
         arrived = dated_reports(snapshots).select(*self.table.schema.names)
-        scope = self.table.scope_of(snapshots.select("plant_id"))
-        self.table.merge(newest_reports(self.table.read(scope).unionByName(arrived)), delivery, scope)
+        stored = self.table.read_once(self.table.scope_of(snapshots.select("plant_id")))
+        self.table.merge(newest_reports(stored.unionByName(arrived)), delivery, replacing=stored)
 
     def last_delivery(self) -> int:
         """The highest delivery number in use."""
         return self.table.last_delivery()
 
-    def read(self, scope: Scope | None = None) -> DataFrame:
+    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The stored generators, without the id-less rows that only hold their plant's report year."""
         return self.table.read(scope).where("generator_id IS NOT NULL")
 
@@ -82,7 +85,7 @@ class PlantRegistry:
     def _catch_up(self, table: KeyedTable, derive: Callable[[DataFrame], DataFrame], delivery: int) -> None:
         changed = self.generators.table.changes(after=table.last_delivery())
         scope = table.scope_of(changed.select("plant_id"))
-        table.merge(derive(self.generators.read(scope)), delivery, scope)
+        table.merge(derive(self.generators.read(scope)), delivery, replacing=table.read(scope))
 
     def _list_energy_types(self, generators: DataFrame) -> DataFrame:
         sources = decode_energy_source(generators, self.energy_codes).where("energy_source IS NOT NULL")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import computed_once
 from wattledger.functions.filenames import life_stage, report_date
-from wattledger.operators.joins import join_summary, salted, salts_in_use
+from wattledger.operators.joins import with_group_totals
 from wattledger.operators.ranking import last_row, spreads_evenly
 from wattledger.sinks.tables import publish_table
 from wattledger.sources.tables import read_table
@@ -41,16 +41,13 @@ def undated_files(snapshots: DataFrame) -> DataFrame:
     return files.withColumn("month", computed_once(report_date("file"))).where("month IS NULL").drop("month")
 
 
-def with_plant_year(generators: DataFrame, reports: DataFrame, *keys: str) -> DataFrame:
-    """Add ``in_plant_year``: whether a row is from the latest year in which ``reports`` list its plant.
+def with_plant_year(last_reports: DataFrame, *keys: str) -> DataFrame:
+    """Add ``in_plant_year``: whether a row is from the latest year in which the rows list its plant.
 
-    Rows of ``reports`` without a generator id help to set that year.
+    Rows without a generator id help to set that year. The rows are read twice.
     """
-    plant = [*keys, "plant_id"]
-    plant_report = F.max("report_date").alias("plant_report")
-    years = salted(reports, "generator_id").groupBy(*plant).agg(plant_report, salts_in_use())
     return (
-        join_summary(salted(generators, "generator_id"), years, plant)
+        with_group_totals(last_reports, [*keys, "plant_id"], "generator_id", plant_report=F.max("report_date"))
         .withColumn("in_plant_year", F.expr("year(report_date) = year(plant_report)"))
         .drop("plant_report")
     )
@@ -60,19 +57,20 @@ def newest_reports(reports: DataFrame, *keys: str) -> DataFrame:
     """Each generator's one latest row, the highest ``record_id`` on a tie, separately for further ``keys``.
 
     A plant's latest row without a generator id stays too, since it vouches for the plant's year.
+    The reports are read once and the reduced rows stored, so pass only the columns that are needed.
     """
-    last = last_row(reports, [*keys, *GENERATOR], REPORT_ORDER)
-    return with_plant_year(last, reports, *keys).where("in_plant_year").drop("in_plant_year")
+    last = materialize(last_row(reports, [*keys, *GENERATOR], REPORT_ORDER), "last-reports")
+    return with_plant_year(last, *keys).where("in_plant_year").drop("in_plant_year")
 
 
 def latest_reports(snapshots: DataFrame) -> DataFrame:
     """All of each generator's rows at its latest report date: ties and repeated rows stay."""
     reports = dated_reports(snapshots)
-    last_dates = reports.groupBy(*GENERATOR).agg(F.max("report_date").alias("report_date"))
+    last_dates = materialize(reports.groupBy(*GENERATOR).agg(F.max("report_date").alias("report_date")), "last-dates")
     # Stored, the keys have a known size: Spark broadcasts them if they are few and splits hot ones if not.
     # It would not split them if a later step could reuse their partitioning, which the struct rules out.
     key = F.struct(*GENERATOR, "report_date")
-    kept = with_plant_year(last_dates, last_dates).where("in_plant_year").select(key.alias("kept"))
+    kept = with_plant_year(last_dates).where("in_plant_year").select(key.alias("kept"))
     identified = reports.where("generator_id IS NOT NULL")
     return identified.join(materialize(kept, "latest-dates"), key == F.col("kept"), "left_semi")
 

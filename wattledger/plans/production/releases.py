@@ -13,11 +13,13 @@ from wattledger.functions.cells import valid_year
 from wattledger.functions.filenames import release_number
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.sources.tables import read_table
+from wattledger.workspace import materialize
 
 
-def file_years(reports: DataFrame) -> DataFrame:
-    """Each ``file`` with its greatest valid year as ``last_year``."""
-    return reports.groupBy("file").agg(F.max(valid_year("year")).alias("last_year"))
+def file_years(reports: DataFrame, *keys: str) -> DataFrame:
+    """Each ``file`` with its greatest valid year as ``last_year``. Judging reads this twice, so it is stored."""
+    files = reports.groupBy(*keys, "file").agg(F.max(valid_year("year")).alias("last_year"))
+    return materialize(files, "file-years")
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def count_release_records(reports: DataFrame) -> DataFrame:
         F.sum("count").alias("records"),
         F.max_by("count", "year").alias("last_year_records"),
     )
-    return judge_files(files).selectExpr(
+    return judge_files(materialize(files, "file-records")).selectExpr(
         "file", "last_year", "release_number", "verdict", "records",
         "IF(verdict = 'history', records, records - last_year_records) AS other_year_records",
     )

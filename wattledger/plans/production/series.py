@@ -7,24 +7,24 @@ preview and a final release do, the value is the mean of the distinct figures.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.cells import is_filled, is_not, number, text_or_empty, valid_year
+from wattledger.functions.cells import is_filled, is_not, text_or_empty, valid_year
 from wattledger.functions.columns import computed_once
 from wattledger.layouts import (
-    BLANK_FUEL_CODE, ELECTRIC_FUEL, GROSS_GENERATION, METRIC_COLUMNS, METRICS, NET_GENERATION, TOTAL_FUEL, Metric,
-    month_columns,
+    BLANK_FUEL_CODE, ELECTRIC_FUEL, FAMILIES, GROSS_GENERATION, METRIC_COLUMNS, METRICS, NET_GENERATION, PLACEHOLDER,
+    TOTAL_FUEL, Metric, month_columns,
 )
 from wattledger.operators.lookups import CODE_COLUMNS, build_code_book, decode_production_codes
+from wattledger.operators.means import mean_of_distinct
 from wattledger.operators.ranking import number_rows
 from wattledger.operators.reshape import (
-    cell_array, combine_months, crowded_keys, mean_of_distinct, month_numbers, pivot_sensors, stack_families,
-    unpack_months,
+    cell_array, combine_months, month_numbers, pivot_sensors, stack_families, unpack_months,
 )
 from wattledger.plans.production.releases import current_rows, load_current_rows
 from wattledger.session import side_by_side
-from wattledger.sinks.tables import publish_table
+from wattledger.sinks.tables import publish_tables
 from wattledger.sources.locations import read_lookup
 from wattledger.sources.tables import read_table, use_all_cores
 from wattledger.workspace import materialize, new_folder
@@ -73,14 +73,10 @@ def series_years(reports: DataFrame, code_book: DataFrame, metrics: Sequence[Met
     """The series of the given report rows, as one row of twelve ``numbers`` per sensor and year.
 
     Only the columns of the requested ``metrics`` are read. Each row also has the parts of its sensor
-    name; should different parts spell the same name, the least stand for the whole series.
+    name; should different parts spell the same name, the least stand for the whole series. The
+    reduced rows are partitioned by plant, which saves the reports on them their own shuffles.
     """
-    crowded, readings = side_by_side(
-        reports.sparkSession,
-        lambda: crowded_keys(reports, "plant_id"),
-        lambda: sensor_year_rows(reports, code_book, metrics),
-    )
-    means = mean_of_distinct(readings, SENSOR, crowded)
+    means = mean_of_distinct(sensor_year_rows(reports, code_book, metrics), SENSOR).repartition("plant_id")
     named = means.withColumn("parts", F.min("parts").over(Window.partitionBy(*SENSOR)))
     return named.select(*SENSOR, "parts.*", "year", "numbers")
 
@@ -90,23 +86,49 @@ def build_series(reports: DataFrame, code_book: DataFrame, metrics: Sequence[Met
     return unpack_months(series_years(reports, code_book, metrics))
 
 
-def count_unreadable_cells(reports: DataFrame) -> DataFrame:
-    """The files in which cells of the published metrics hold text other than a number or the placeholder."""
-    cells = usable_rows(use_all_cores(reports), ["file", "record_id", *METRIC_COLUMNS]).select(
-        "file", "record_id", F.posexplode(cell_array(METRIC_COLUMNS)).alias("place", "cell")
+def is_reporting() -> Column:
+    """Whether a report row fills in some month cell, whether or not that can be used."""
+    any_filled = F.exists(cell_array([column for family in FAMILIES for column in month_columns(family)]), is_filled)
+    return is_not("year", PLACEHOLDER) & is_not(CODE_COLUMNS["fuel"], BLANK_FUEL_CODE) & any_filled
+
+
+def parse_reports(reports: DataFrame, code_book: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Read the month cells once for a job with several outputs, and store a year row per reporting row and metric.
+
+    ``unreadable`` counts the cells with text other than a number or the placeholder. ``year`` is null unless it is
+    valid, and ``sensor_name`` unless all codes decode; :func:`parsed_series` leaves such rows out.
+    """
+    reporting = use_all_cores(reports).where("plant_id IS NOT NULL").where(is_reporting())
+    typed = reporting.withColumns({"year": valid_year("year"), "unit": text_or_empty("nuclear_unit_id")})
+    stacked = stack_families(
+        decode_production_codes(typed, code_book, "left"),
+        {metric.family: metric.wording for metric in METRICS},
+        "metric",
+        ["plant_id", "year", *CODE_COLUMNS, "unit", *keep],
     )
-    unreadable = cells.where(is_filled("cell") & number("cell").isNull()).drop("cell").distinct()
-    return unreadable.groupBy("file").agg(F.count("*").alias("unreadable_cells"))
+    unreadable = " + ".join(f"IF(cells[{n}] != '{PLACEHOLDER}' AND numbers[{n}] IS NULL, 1, 0)" for n in range(12))
+    parsed = stacked.withColumn("numbers", computed_once(month_numbers("cells"))).selectExpr(
+        "plant_id", "year", *keep, "metric", "numbers", f"{unreadable} AS unreadable",
+        f"IF(concat(fuel, mover, mer) IS NULL, NULL, {_SENSOR_NAME}) AS sensor_name",
+    )
+    return materialize(parsed, "parsed-reports")
+
+
+def parsed_series(parsed: DataFrame) -> DataFrame:
+    """The series of :func:`parse_reports`, as one row of twelve ``numbers`` per sensor and year."""
+    usable = parsed.dropna(subset=["year", "sensor_name"]).where("array_max(numbers) IS NOT NULL")
+    return mean_of_distinct(usable.select(*SENSOR, "year", "numbers"), SENSOR)
 
 
 def publish_series(reports: DataFrame, code_book: DataFrame, output_dir: str) -> DataFrame:
-    """Write the tables ``monthly_series`` and ``unreadable_cells`` from current rows, and return the first."""
-    series, _ = side_by_side(
-        reports.sparkSession,
-        lambda: publish_table(build_series(reports, code_book).select(*SERIES_COLUMNS), output_dir, "monthly_series"),
-        lambda: publish_table(count_unreadable_cells(reports), output_dir, "unreadable_cells"),
-    )
-    return series
+    """Write ``monthly_series`` and each file's count of ``unreadable_cells`` from current rows; return the series."""
+    parsed = parse_reports(reports, code_book, keep=["file", "record_id"])
+    records = parsed.where("unreadable > 0 AND year IS NOT NULL").select("file", "record_id", "metric", "unreadable")
+    return publish_tables(
+        output_dir,
+        monthly_series=unpack_months(parsed_series(parsed)).select(*SERIES_COLUMNS),
+        unreadable_cells=records.distinct().groupBy("file").agg(F.sum("unreadable").alias("unreadable_cells")),
+    )["monthly_series"]
 
 
 def unpivot_readings(reports: DataFrame) -> DataFrame:
@@ -225,4 +247,5 @@ def single_plant_series(spark: SparkSession, data_dir: str, plant_id: int | None
 
 def single_plant_table(spark: SparkSession, data_dir: str, plant_id: int | None = None) -> DataFrame:
     """Show one plant as its file does, with a row per month and a column per sensor, without exporting."""
-    return pivot_sensors(materialize(single_plant_series(spark, data_dir, plant_id).drop("position"), "plant"))
+    series = materialize(single_plant_series(spark, data_dir, plant_id).drop("position"), "plant")
+    return pivot_sensors(series, sorted(row.sensor_name for row in series.select("sensor_name").distinct().collect()))

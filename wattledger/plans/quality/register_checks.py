@@ -73,9 +73,9 @@ def find_vanished(snapshots: DataFrame) -> DataFrame:
     """The generators absent from the latest report. They are ``stale`` while the inventory still shows them."""
     last = last_row(dated_reports(snapshots), GENERATOR, REPORT_ORDER)
     last = materialize(last.select(*GENERATOR, "report_date", "stage", "capacity_mw"), "last-listings")
-    listed = last.where("generator_id IS NOT NULL")
-    latest_report = listed.select(F.max("report_date")).scalar()
-    return with_plant_year(listed, last).select(
+    identified = F.col("generator_id").isNotNull()
+    latest_report = last.where(identified).select(F.max("report_date")).scalar()
+    return with_plant_year(last).where(identified).select(
         *GENERATOR,
         F.col("report_date").alias("last_report"),
         months_from("report_date", latest_report).alias("months_missing"),
@@ -85,9 +85,10 @@ def find_vanished(snapshots: DataFrame) -> DataFrame:
 
 
 def judge_completeness(snapshots: DataFrame) -> DataFrame:
-    """The ``generators`` that each district listed per stage and month, from the stage's first to its last report.
+    """The ``generators`` that each district listed per stage and month, from the stage's first report on.
 
-    A district is the folder that holds the workbook. The count is ``expected`` to be near the last
+    A district is the folder that holds the workbook. Its calendar runs to the latest report of any
+    district, so one that stops reporting shows too. The count is ``expected`` to be near the last
     one that was not zero, and the ``verdict`` is ``missing``, ``short`` or ``ok``. The generators of
     a sheet that failed to load go stale in the inventory, and nothing else shows it there.
     """
@@ -97,8 +98,9 @@ def judge_completeness(snapshots: DataFrame) -> DataFrame:
         .withColumn("district", F.expr("split_part(file, '/', -2)"))
         .groupBy(*sheet, "report_date").agg(F.count_distinct(*GENERATOR).alias("listed"))
     )
+    listed = materialize(listed, "sheet-sizes")
     timeline = Window.partitionBy(*sheet).orderBy("report_date")
-    beyond_last = F.add_months(F.max("report_date").over(Window.partitionBy("district")), 1)
+    beyond_last = F.add_months(listed.select(F.max("report_date")).scalar(), 1)
     months = listed.withColumns({
         "span": months_from("report_date", F.coalesce(F.lead("report_date").over(timeline), beyond_last)),
         "listed_before": F.lag("listed").over(timeline),
@@ -133,5 +135,10 @@ def register_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_completeness(read_table(spark, data_dir, "generator_snapshots"))
 
 
+def remote_register_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the missing and short sheets of the remote districts, which report irregularly."""
+    return judge_completeness(read_table(spark, data_dir, "remote_snapshots"))
+
+
 def _load_register(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "generator_snapshots", "energy_codes", "state_names")

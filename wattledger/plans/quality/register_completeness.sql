@@ -7,7 +7,7 @@ WITH listed AS (
     GROUP BY ALL
 ), spans AS (
     SELECT district, stage, min(report_date) AS first_month,
-           max(max(report_date)) OVER (PARTITION BY district) AS last_month
+           max(max(report_date)) OVER () AS last_month
     FROM listed GROUP BY district, stage
 ), months AS (
     SELECT district, stage, report_date, coalesce(listed.generators, 0) AS generators,

@@ -1,6 +1,6 @@
 -- The latest year's values that changed from one release to the next that has them.
 WITH editions AS (
-    SELECT plant_id, measured_on, sensor_name, release_number, avg(DISTINCT value) AS value
+    SELECT plant_id, measured_on, sensor_name, release_number, @distinct_mean(value) AS value
     FROM @named_readings JOIN @release_verdicts USING (file)
     WHERE release_number IS NOT NULL AND year(measured_on) = last_year GROUP BY ALL
 )

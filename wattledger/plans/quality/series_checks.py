@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from wattledger.functions.cells import number, valid_year
 from wattledger.layouts import METRIC_COLUMNS
 from wattledger.operators.joins import broadcast_if_small, with_group_totals
-from wattledger.operators.reshape import cell_array, combine_months, crowded_keys, mean_of_distinct, unpack_months
+from wattledger.operators.means import distinct_means, mean_of_distinct
+from wattledger.operators.reshape import cell_array, combine_months, unpack_months
 from wattledger.plans.inventory.master import load_generators
-from wattledger.plans.production.export import reporting_plants
 from wattledger.plans.production.refresh import SMALLEST_REVISION
 from wattledger.plans.production.releases import file_years, judge_files, superseded_files
 from wattledger.plans.production.series import (
-    SENSOR, SERIES_KEY, load_code_book, load_series_inputs, sensor_year_rows, series_years, usable_rows,
+    SENSOR, SERIES_KEY, is_reporting, load_code_book, load_series_inputs, sensor_year_rows, series_years, usable_rows,
 )
 from wattledger.sources.tables import read_table, use_all_cores
 from wattledger.workspace import materialize
@@ -26,9 +26,7 @@ def find_collisions(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     # Most years of a sensor rest on a single row, and need not be unpacked.
     shared = with_group_totals(rows, [*SENSOR, "year"], "record_id", sources=F.count("*")).where("sources > 1")
     readings = unpack_months(materialize(shared, "shared-readings"))
-    values = readings.select(*SERIES_KEY, "value").distinct().groupBy(*SERIES_KEY).agg(
-        F.avg("value").alias("value"), F.count("*").alias("distinct_values")
-    )
+    values = distinct_means(readings, SERIES_KEY)
     by_file = readings.groupBy(*SERIES_KEY, "file").agg(
         F.count("*").alias("readings"),
         F.sum("value").alias("reading_sum"),
@@ -53,7 +51,7 @@ def find_revisions(reports: DataFrame, code_book: DataFrame) -> DataFrame:
     releases = judge_files(file_years(reports)).where("release_number IS NOT NULL").drop("verdict")
     released = reports.join(broadcast_if_small(releases), "file").where(valid_year("year") == F.col("last_year"))
     readings = sensor_year_rows(released, code_book, keep=["release_number"]).drop("parts")
-    values = unpack_months(mean_of_distinct(readings, [*SENSOR, "release_number"], crowded_keys(released, "plant_id")))
+    values = unpack_months(mean_of_distinct(readings, [*SENSOR, "release_number"]))
     editions = Window.partitionBy(*SERIES_KEY).orderBy("release_number")
     return values.select(
         *SERIES_KEY, "release_number", "value",
@@ -77,7 +75,7 @@ def explain_exports(reports: DataFrame, code_book: DataFrame) -> DataFrame:
         .distinct(),
         usable.select("plant_id", "record_id", readings.alias("readings")).distinct(),
         series_years(current, code_book).selectExpr("plant_id", "size(array_compact(numbers)) AS series_rows"),
-        reporting_plants(current).selectExpr("plant_id", "1 AS files"),
+        current.where(is_reporting()).selectExpr("plant_id", "1 AS files"),
     ]
     counts = ["records", "current_records", "readings", "series_rows"]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)

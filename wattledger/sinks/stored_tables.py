@@ -1,48 +1,90 @@
 """Parquet tables that grow by numbered deliveries.
 
 Each delivery is an ordinary Spark write into a new folder, and counts once Spark has marked that
-folder with ``_SUCCESS``. A stopped write is therefore never seen, a delivery number that is offered
-again is skipped, and nothing stored is ever rewritten. A table takes one writer at a time.
+folder with ``_SUCCESS``. A stopped write is therefore never seen, and a delivery number that is
+offered again is skipped. Rows lie in hash buckets of their first key and are sorted within them, so
+a job opens only the buckets that it touches and skips row groups there.
+
+A table takes one writer at a time. It lists its folder once, when it is first used, so open it again
+to see what another process has written since.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattledger.errors import RejectedInput
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.ranking import last_row
-from wattledger.paths import matching_paths
+from wattledger.paths import many_files_options, matching_paths, remove_own_folder
+from wattledger.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
 NO_DELIVERY = -1
 DELIVERIES_PER_SNAPSHOT = 20
 
+# Part of the stored format. A large bucket is written as many files.
+BUCKETS = 16
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# Narrows a table to the rows that a job has to look at. It may use only key columns.
-Scope = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Scope:
+    """The rows that a job has to look at: the ``buckets`` they lie in, and a filter that uses only key columns."""
+
+    buckets: Collection[int]
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+EVERYTHING = Scope(range(BUCKETS))
+
+
+def bucket_of(key: str) -> Column:
+    """The bucket in which the rows with this first key lie."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+
+
+def scope_of(keys: DataFrame) -> Scope:
+    """The scope of the rows that match ``keys`` in its columns, of which the first must be the table's first key."""
+    wanted = broadcast_if_small(keys.dropna().distinct())
+    # As text, the bounds pass through Python unchanged whatever their type.
+    bounds = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+    buckets, *ranges = wanted.select(F.collect_set(bucket_of(keys.columns[0])), *bounds).first()
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        for field, ends in zip(keys.schema, ranges):
+            rows = rows.where(F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends)))
+        return rows.join(wanted, keys.columns, "left_semi")
+
+    return Scope(buckets, narrow)
 
 
 class AppendTable:
-    """Rows that are added once per delivery."""
+    """Rows that are added once per delivery. Without ``keys`` they all lie in one bucket, unsorted."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.keys = list(keys)
+        self._written_here: set[int] = set()
 
     def deliveries(self) -> list[int]:
         """The numbers of the deliveries that were written completely, in order."""
-        return sorted(self._folders())
+        return sorted(self._folders)
 
     def last_delivery(self) -> int:
         """The highest delivery number that was written completely."""
-        return max(self._folders(), default=NO_DELIVERY)
+        return max(self._folders, default=NO_DELIVERY)
 
     def has_reached(self, delivery: int) -> bool:
         """Whether the table has already got as far as a delivery, which is then not to be written."""
@@ -51,34 +93,70 @@ class AppendTable:
             _log.warning("Skipped delivery %d: %s is already at %d", delivery, self.path, last)
         return delivery <= last
 
+    def require_in_order(self, delivery: int) -> None:
+        """Reject a number that was passed over: skipping it like a repeated one would lose its rows."""
+        if delivery <= self.last_delivery() and delivery not in self._folders:
+            raise RejectedInput(f"Delivery {delivery} was never merged; give it a number above {self.last_delivery()}.")
+
     def append(self, rows: DataFrame, delivery: int) -> None:
         """Add a delivery, unless the table has already got that far."""
         if self.has_reached(delivery):
             return
         folder = f"{self.path}/{delivery:08d}-{uuid.uuid4().hex}"
-        rows.selectExpr(*self.schema.names).write.option(_MARK_SUCCESS, True).parquet(folder)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        if self.keys:
+            rows = rows.withColumn("bucket", bucket_of(self.keys[0])).hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions("bucket", *self.keys)
+        else:
+            rows = rows.withColumn("bucket", F.lit(0))
+        writer = rows.write.option(_MARK_SUCCESS, True).options(**many_files_options(self.spark, folder))
+        writer.partitionBy("bucket").parquet(folder)
+        self._folders[delivery] = _by_bucket(matching_paths(self.spark, folder, "bucket=*"))
+        self._written_here.add(delivery)
         _log.info("Stored delivery %d in %s", delivery, self.path)
 
-    def read(self, after: int = NO_DELIVERY, through: int | None = None) -> DataFrame:
+    def read(self, after: int = NO_DELIVERY, through: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows of a range of deliveries, by default of all."""
-        folders = [
-            folder for delivery, folder in self._folders().items()
+        pieces = [
+            (delivery, bucket) for delivery, bucket in self.pieces()
             if delivery > after and (through is None or delivery <= through)
         ]
+        return self.read_pieces(pieces, scope)
+
+    def pieces(self) -> list[tuple[int, int]]:
+        """Each delivery and bucket that has rows, in order."""
+        return sorted((delivery, bucket) for delivery, buckets in self._folders.items() for bucket in buckets)
+
+    def read_pieces(self, pieces: Collection[tuple[int, int]], scope: Scope) -> DataFrame:
+        """The rows of some :meth:`pieces` that lie within a scope. Other buckets are not opened."""
+        folders = [self._folders[delivery][bucket] for delivery, bucket in pieces if bucket in scope.buckets]
         if not folders:
             return self.spark.range(0).select().to(self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _folders(self) -> dict[int, str]:
-        folders = (marker.removesuffix("/_SUCCESS") for marker in matching_paths(self.spark, self.path, "*/_SUCCESS"))
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+        return scope.narrow(self.spark.read.schema(self.schema).parquet(*folders))
+
+    def release(self, pieces: Collection[tuple[int, int]]) -> None:
+        """Remove pieces that are no longer needed, as far as this object wrote them. Those of other runs stay."""
+        for delivery, bucket in pieces:
+            if delivery in self._written_here:
+                remove_own_folder(self.spark, self._folders[delivery].pop(bucket))
+
+    @cached_property
+    def _folders(self) -> dict[int, dict[int, str]]:
+        """The folder of each bucket of each complete delivery."""
+        entries = {}
+        for path in matching_paths(self.spark, self.path, "*/{_SUCCESS,bucket=*}"):
+            entries.setdefault(path.rpartition("/")[0], []).append(path)
+        return {
+            int(folder.rpartition("/")[2].partition("-")[0]): _by_bucket(set(paths) - {f"{folder}/_SUCCESS"})
+            for folder, paths in entries.items() if f"{folder}/_SUCCESS" in paths
+        }
 
 
 class KeyedTable:
     """One row per key, kept current by storing only what each delivery inserts, updates and deletes.
 
-    Now and then the whole table is written as a snapshot, so that a read never has more than
-    ``DELIVERIES_PER_SNAPSHOT`` sets of changes to apply.
+    A bucket that has gathered ``DELIVERIES_PER_SNAPSHOT`` sets of changes is written anew as a snapshot, while
+    the other buckets are left alone. What lay behind its previous snapshot is then released.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -86,8 +164,8 @@ class KeyedTable:
         self.keys = list(keys)
         self._values = StructType([field for field in self.schema if field.name not in keys])
         stored = f"{schema}, change string, previous {self._values.simpleString()}, delivery bigint"
-        self._changes = AppendTable(spark, f"{path}/changes", stored)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
+        self._changes = AppendTable(spark, f"{path}/changes", stored, keys)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, keys)
 
     def last_delivery(self) -> int:
         """The highest delivery number that was merged completely."""
@@ -97,29 +175,34 @@ class KeyedTable:
         """Whether the table has already got as far as a delivery, which is then not to be merged."""
         return self._changes.has_reached(delivery)
 
-    def scope_of(self, keys: DataFrame) -> Scope | None:
-        """The scope of the rows that match ``keys`` in its columns. A table without deliveries needs none."""
-        if self.last_delivery() == NO_DELIVERY:
-            return None
-        wanted = broadcast_if_small(keys.distinct())
-        return lambda table: table.join(wanted, keys.columns, "left_semi")
+    def require_in_order(self, delivery: int) -> None:
+        """Reject a delivery number that was passed over."""
+        self._changes.require_in_order(delivery)
+
+    def scope_of(self, keys: DataFrame) -> Scope:
+        """The :func:`scope_of` the keys. A table without deliveries has nothing to narrow."""
+        return EVERYTHING if self.last_delivery() == NO_DELIVERY else scope_of(keys)
 
-    def read(self, scope: Scope | None = None) -> DataFrame:
+    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The current rows. A ``scope`` is applied at the scan, before anything is shuffled."""
         return self._current(scope).select(*self.schema.names)
 
+    def read_once(self, scope: Scope) -> DataFrame:
+        """:meth:`read`, copied to the working folder for a job that uses the rows several times."""
+        return self.read(scope) if self.last_delivery() == NO_DELIVERY else materialize(self.read(scope), "stored")
+
     def changes(self, after: int = NO_DELIVERY, through: int | None = None) -> DataFrame:
-        """The changed rows of a range of deliveries, with the kind of ``change`` and the ``previous`` values."""
+        """The changed rows of recent deliveries, with the kind of ``change`` and the ``previous`` values."""
         return self._changes.read(after, through)
 
-    def merge(self, rows: DataFrame, delivery: int, scope: Scope | None = None) -> None:
-        """Make the rows within ``scope`` equal to ``rows``, unless the table has already got that far."""
+    def merge(self, rows: DataFrame, delivery: int, replacing: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of some current rows, by default of all, unless the table has already got that far."""
         if self.has_reached(delivery):
             return
         values = f"struct({', '.join(self._values.names)})"
         new = rows.selectExpr(*self.keys, f"{values} AS current").alias("new")
-        old = self._current(scope).selectExpr(*self.keys, f"{values} AS previous").alias("old")
-        changes = new.join(old, self._same_key(), "full").where("NOT current <=> previous").selectExpr(
+        old = (self.read() if replacing is None else replacing).selectExpr(*self.keys, f"{values} AS previous")
+        changes = new.join(old.alias("old"), self._same_key(), "full").where("NOT current <=> previous").selectExpr(
             *(f"coalesce(new.{key}, old.{key}) AS {key}" for key in self.keys),
             "current.*",
             "CASE WHEN previous IS NULL THEN 'insert' WHEN current IS NULL THEN 'delete' ELSE 'update' END AS change",
@@ -127,22 +210,42 @@ class KeyedTable:
             f"{delivery}L AS delivery",
         )
         self._changes.append(changes, delivery)
-        if delivery - self._snapshots.last_delivery() >= DELIVERIES_PER_SNAPSHOT:
-            self._snapshots.append(self._current(), delivery)
-
-    def _current(self, scope: Scope | None = None) -> DataFrame:
-        """The last whole copy of the table, which need not be shuffled, with the later changes applied."""
-        deliveries, snapshots = self._changes.deliveries(), self._snapshots.deliveries()
-        if not deliveries:
-            return self._changes.read()
-        narrow = scope or (lambda rows: rows)
-        copies, copied = (self._snapshots, snapshots[-1]) if snapshots else (self._changes, deliveries[0])
-        whole = narrow(copies.read(copied - 1, copied))
-        if copied == deliveries[-1]:
+        self._compact(delivery)
+
+    def _compact(self, delivery: int) -> None:
+        copied = self._last_snapshots()
+        changes = self._changes_since(copied)
+        backlog = Counter(bucket for _, bucket in changes)
+        if due := [bucket for n, bucket in changes if n == delivery and backlog[bucket] >= DELIVERIES_PER_SNAPSHOT]:
+            self._snapshots.append(self._current(Scope(due)), delivery)
+            # A reader may still be at work on the previous snapshot and the changes after it.
+            behind = {bucket: copied[bucket] for bucket in due if bucket in copied}
+            self._snapshots.release([(n, b) for n, b in self._snapshots.pieces() if n < behind.get(b, NO_DELIVERY)])
+            self._changes.release([(n, b) for n, b in self._changes.pieces() if n <= behind.get(b, NO_DELIVERY)])
+
+    def _current(self, scope: Scope) -> DataFrame:
+        """Each bucket's last whole copy, which need not be shuffled, with the later changes applied."""
+        copied = self._last_snapshots()
+        changes = [(n, bucket) for n, bucket in self._changes_since(copied) if bucket in scope.buckets]
+        # Until a bucket has a snapshot, its first changes are one: they can only be inserts.
+        firsts = set({bucket: (n, bucket) for n, bucket in reversed(changes) if bucket not in copied}.values())
+        whole = self._snapshots.read_pieces([(n, bucket) for bucket, n in copied.items()], scope)
+        whole = whole.unionByName(self._changes.read_pieces(firsts, scope))
+        if len(firsts) == len(changes):
             return whole
-        later = narrow(self._changes.read(after=copied))
+        later = self._changes.read_pieces(set(changes) - firsts, scope)
         unchanged = whole.alias("old").join(later.alias("new"), self._same_key(), "left_anti")
         return unchanged.unionByName(last_row(later, self.keys, ["delivery"]).where("change != 'delete'"))
 
+    def _last_snapshots(self) -> dict[int, int]:
+        return {bucket: delivery for delivery, bucket in self._snapshots.pieces()}
+
+    def _changes_since(self, copied: dict[int, int]) -> list[tuple[int, int]]:
+        return [(n, bucket) for n, bucket in self._changes.pieces() if n > copied.get(bucket, NO_DELIVERY)]
+
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
+
+
+def _by_bucket(folders: Collection[str]) -> dict[int, str]:
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}

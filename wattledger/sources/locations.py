@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import RejectedInput
-from wattledger.paths import matching_paths, qualified_path
+from wattledger.paths import matching_paths
+from wattledger.sources.folders import list_files, with_content
 from wattledger.sources.lookup_files import (
     incomplete_code_lists, malformed_state_mappings, parse_code_lists, parse_state_mappings,
 )
-from wattledger.sources.tables import read_table, read_table_at, use_all_cores
+from wattledger.sources.tables import read_table, read_table_at
 
 # The raw file that stands in for each lookup table.
 RAW_LOOKUP_FILES = {
@@ -16,28 +17,18 @@ RAW_LOOKUP_FILES = {
 }
 
 
-def read_stored_files(spark: SparkSession, location: str, root: str, names: str = "*") -> DataFrame:
-    """Files as ``path`` and ``content``. Those of a folder get the path ``<root><path within the folder>``.
-
-    Of a folder, only files whose name matches the glob ``names`` are opened. Spark's file listing
-    also leaves out empty files and names that start with a dot or an underscore.
-    """
+def read_stored_files(spark: SparkSession, location: str, root: str) -> DataFrame:
+    """Files by ``path``. A table holds their ``content``; a folder is only listed, as ``<root><path within it>``."""
     if _is_table(location):
-        return use_all_cores(read_table_at(spark, location, "workbook_files"))
-    return named_within(_read_folder(spark, location, names), location, root)
-
-
-def named_within(files: DataFrame, folder: str, root: str = "") -> DataFrame:
-    """The ``path`` and ``content`` of a folder's files, with ``root`` in place of the folder in each path."""
-    within_folder = F.substr(F.col("path"), F.lit(len(qualified_path(files.sparkSession, folder)) + 2))
-    return files.select(F.concat(F.lit(root), within_folder).alias("path"), "content")
+        return read_table_at(spark, location, "workbook_files")
+    return list_files(spark, location, root)
 
 
 def read_stored_pages(spark: SparkSession, location: str) -> DataFrame:
     """Index pages as ``page_id``, ``url`` and ``html``. Those of a folder are known by their file path."""
     if _is_table(location):
         return read_table_at(spark, location, "index_pages")
-    pages = _read_folder(spark, location)
+    pages = with_content(list_files(spark, location))
     return pages.selectExpr("xxhash64(path) AS page_id", "path AS url", "string(content) AS html")
 
 
@@ -63,7 +54,3 @@ def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
-
-
-def _read_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)

@@ -1,6 +1,6 @@
 """Reading a folder of per-plant CSV files, each under its own header.
 
-A plant's file is ``plant_id=<id>/part-*``, as this library writes it, or simply ``<id>.csv``.
+A plant's file is ``<id>.csv``, as this library writes it, or ``plant_id=<id>/part-*``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,6 +10,7 @@ SHEET_ROWS_SCHEMA = (
     "path string, sheet_index int, sheet_name string, row_index bigint, cells array<string>, error string"
 )
 
+_FILES_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 _WORTH_DEALING_BYTES = 256 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -21,10 +22,12 @@ def _loaded_rows_schema(fields: Iterable[Field]) -> str:
 
 SCHEMAS = {
     "generator_snapshots": _loaded_rows_schema(REGISTER_FIELDS),
+    "remote_snapshots": _loaded_rows_schema(REGISTER_FIELDS),
     "production_reports": _loaded_rows_schema(PRODUCTION_FIELDS),
     "generator_sheet_rows": SHEET_ROWS_SCHEMA,
     "production_sheet_rows": SHEET_ROWS_SCHEMA,
-    "workbook_files": "path string, modified_at timestamp_ntz, content binary",
+    "workbook_files": _FILES_SCHEMA,
+    "legacy_workbook_files": _FILES_SCHEMA,
     "index_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
     "lookup_files": "path string, kind string, body string",
     "energy_codes": "ordinal bigint, code string, description string, source_group string",

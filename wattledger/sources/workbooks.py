@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattledger.layouts import MISSING_MARKERS
+from wattledger.operators.joins import small_copy
 from wattledger.sources import xls, xlsx
+from wattledger.sources.folders import with_content
 from wattledger.sources.tables import SHEET_ROWS_SCHEMA
 
 # The cell readers travel with the task, so executors do not need this package installed.
@@ -22,7 +24,7 @@ _ROWS_PER_BATCH = 10_000
 
 
 def read_workbooks(files: DataFrame, legacy: bool = False) -> DataFrame:
-    """Read the ``content`` of every .xlsx file into sheet rows, and with ``legacy`` that of binary .xls files too.
+    """Read every stored or listed .xlsx file into sheet rows, and with ``legacy`` binary .xls files too.
 
     A file that cannot be read whole gives a single row with no sheet and the reason in ``error``, so
     one pass yields both :func:`readable_rows` and :func:`unreadable_files`. Store the result before
@@ -52,7 +54,22 @@ def read_workbooks(files: DataFrame, legacy: bool = False) -> DataFrame:
             for path, content in zip(batch["path"], batch["content"]):
                 yield from read_file(path.as_py(), content.as_py())
 
-    return files.select("path", "content").mapInArrow(read_batches, schema)
+    return with_content(files).mapInArrow(read_batches, schema)
+
+
+def read_chosen_workbooks(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """:func:`read_workbooks` for the files with one of the stored ``paths``, without ever shuffling their bytes.
+
+    Listed files are chosen before they are opened. In a table, either the chosen or the other paths are
+    broadcast to the scan; if both are too many, all files are read and the choice is made among the rows.
+    """
+    if "content" not in files.columns:
+        return read_workbooks(files.join(paths, "path", "left_semi"))
+    if chosen := small_copy(paths):
+        return read_workbooks(files.join(chosen, "path", "left_semi"))
+    if others := small_copy(files.select("path").join(paths, "path", "left_anti")):
+        return read_workbooks(files.join(others, "path", "left_anti"))
+    return read_workbooks(files).join(paths, "path", "left_semi")
 
 
 def legacy_files(files: DataFrame) -> DataFrame:

@@ -23,19 +23,15 @@ class LoadMonitor:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.records = AppendTable(spark, f"{path}/records", _RECORDS_SCHEMA)
+        self.records = AppendTable(spark, f"{path}/records", _RECORDS_SCHEMA, ["load_day"])
         self.days = KeyedTable(spark, f"{path}/days", _DAYS_SCHEMA, ["load_day"])
 
     def apply(self, snapshots: DataFrame, delivery: int) -> None:
         """Note a delivery's records and recount their days."""
-        self.records.append(flag_records(snapshots).sortWithinPartitions("load_day"), delivery)
-        uncounted = self.records.read(after=self.days.last_delivery())
-        days = [f"DATE '{row.load_day}'" for row in uncounted.select("load_day").distinct().collect()]
-
-        def scope(table: DataFrame) -> DataFrame:
-            return table.where(f"load_day IN ({', '.join(days) or 'NULL'})")
-
-        self.days.merge(count_by_day(scope(self.records.read())), delivery, scope)
+        self.records.require_in_order(delivery)
+        self.records.append(flag_records(snapshots), delivery)
+        scope = self.days.scope_of(self.records.read(after=self.days.last_delivery()).select("load_day"))
+        self.days.merge(count_by_day(self.records.read(scope=scope)), delivery, replacing=self.days.read(scope))
 
     def last_delivery(self) -> int:
         """The highest delivery number in use."""

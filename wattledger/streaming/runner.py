@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.operators.deliveries import split_by_arrival
 from wattledger.paths import make_folder, matching_paths, move_folder
 from wattledger.session import side_by_side
-from wattledger.sources.locations import named_within
-from wattledger.sources.tables import SCHEMAS, read_table, use_all_cores
-from wattledger.workspace import new_folder
+from wattledger.sources.folders import list_files
+from wattledger.sources.tables import SCHEMAS, read_table
+from wattledger.workspace import new_folder, scratch_space
 
 # The column that tells when a row of each streamed table arrived.
 ARRIVAL_COLUMNS = {
@@ -30,7 +30,6 @@ REPLAY_BATCHES = 3
 # By default the file source ignores files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 
-_RAW_FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FIRST_DELIVERY = "first-delivery"
 
 
@@ -61,16 +60,22 @@ def start_stream(
 
     Without an ``interval`` the query stops once it has caught up. The store may already hold
     deliveries, but from now on the checkpoint numbers them: keep it, and feed the store in no other way.
+    Spark's file source would pass over some raw files, so for those a clock ticks, and each batch is
+    the folder's whole listing, of which the store takes the paths that are new to it.
     """
+    def deliver(rows: DataFrame, batch: int) -> None:
+        with scratch_space(spark):
+            store.apply(list_files(spark, landing_dir) if raw else rows, first + batch)
+
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if raw:
-        arrivals = named_within(reader.load(landing_dir, "binaryFile", _RAW_FILES_SCHEMA), landing_dir)
+        arrivals = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     else:
         arrivals = reader.load(landing_dir, "parquet", SCHEMAS[table])
     first = _first_delivery(spark, store, checkpoint_dir)
-    writer = arrivals.writeStream.foreachBatch(lambda rows, batch: store.apply(rows, first + batch))
+    writer = arrivals.writeStream.foreachBatch(deliver)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=checkpoint_dir)
 
@@ -83,8 +88,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, store: Store, batches
     """
     folder = new_folder(spark, "replay")
     deliveries = split_by_arrival(read_table(spark, data_dir, table), ARRIVAL_COLUMNS[table], batches)
-    writers = [use_all_cores(rows).write for rows in deliveries]
-    side_by_side(spark, *(partial(writer.parquet, f"{folder}/pending/{n}") for n, writer in enumerate(writers)))
+    side_by_side(spark, *(partial(rows.write.parquet, f"{folder}/pending/{n}") for n, rows in enumerate(deliveries)))
     for n in range(len(deliveries)):
         move_folder(spark, f"{folder}/pending/{n}", f"{folder}/landing/{n}")
         start_stream(spark, table, f"{folder}/landing", store, f"{folder}/checkpoint").awaitTermination()

@@ -32,12 +32,13 @@ class StageAlerts:
 
     def apply(self, snapshots: DataFrame, delivery: int) -> None:
         """Store a delivery's alerts, and only then move the known stages on."""
+        self.alerts.require_in_order(delivery)
         reports = dated_reports(snapshots).where("generator_id IS NOT NULL")
-        scope = self.stages.scope_of(reports.select(*GENERATOR))
-        arrivals = reports.unionByName(self.stages.read(scope), allowMissingColumns=True)
+        stored = self.stages.read_once(self.stages.scope_of(reports.select(*GENERATOR)))
+        arrivals = reports.unionByName(stored, allowMissingColumns=True)
         self.alerts.append(find_alerts(arrivals), delivery)
         last_news = top_rows(arrivals, GENERATOR, [F.desc("report_date"), *_ARRIVAL_ORDER], 1)
-        self.stages.merge(last_news, delivery, scope)
+        self.stages.merge(last_news, delivery, replacing=stored)
 
     def last_delivery(self) -> int:
         """The highest delivery number in use."""

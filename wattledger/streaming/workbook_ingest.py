@@ -1,14 +1,15 @@
 """Reading workbooks as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.filenames import LOCK_MARK, base_name
-from wattledger.sinks.stored_tables import AppendTable
-from wattledger.sources.tables import SHEET_ROWS_SCHEMA, use_all_cores
-from wattledger.sources.workbooks import read_workbooks, readable_rows
+from wattledger.sinks.stored_tables import AppendTable, scope_of
+from wattledger.sources.folders import file_sizes
+from wattledger.sources.tables import SHEET_ROWS_SCHEMA
+from wattledger.sources.workbooks import read_chosen_workbooks, readable_rows
 from wattledger.streaming.runner import replay
-from wattledger.workspace import new_folder
+from wattledger.workspace import materialize, new_folder
 
 _LEDGER_SCHEMA = """
     path string, status string, size_bytes bigint, sheet_count bigint, row_count bigint, cell_count bigint
@@ -19,29 +20,26 @@ class WorkbookIngest:
     """Stages the sheet rows of each arriving path once, and keeps a ledger of what became of it.
 
     A file's status is ``read``, ``unreadable`` or, for a spreadsheet program's lock file, ``lock``.
+    What is new is decided on paths alone, so the files' bytes are never shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.staging = AppendTable(spark, f"{path}/sheet_rows", SHEET_ROWS_SCHEMA)
-        self.ledger = AppendTable(spark, f"{path}/ledger", _LEDGER_SCHEMA)
+        self.staging = AppendTable(spark, f"{path}/sheet_rows", f"{SHEET_ROWS_SCHEMA}, size_bytes bigint")
+        self.ledger = AppendTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, ["path"])
 
     def apply(self, files: DataFrame, delivery: int) -> None:
-        """Read the delivery's files that the ledger does not have yet."""
-        new_files = (
-            use_all_cores(files)
-            .join(self.ledger.read(), "path", "left_anti")
-            .withColumn("is_lock", base_name("path").startswith(LOCK_MARK))
-        )
-        self.staging.append(read_workbooks(new_files.where("NOT is_lock")), delivery)
-        contents = self.staging.read(after=delivery - 1).groupBy("path").agg(
-            F.count("error").alias("errors"),
-            F.count_distinct("sheet_index").alias("sheet_count"),
-            F.count("row_index").alias("row_count"),
-            F.sum(F.array_size(F.array_compact("cells"))).alias("cell_count"),
-        )
-        sizes = new_files.select("path", "is_lock", F.length("content").cast("bigint").alias("size_bytes"))
-        status = F.expr("CASE WHEN is_lock THEN 'lock' WHEN errors > 0 THEN 'unreadable' ELSE 'read' END")
-        self.ledger.append(sizes.join(contents, "path", "left").fillna(0).withColumn("status", status), delivery)
+        """Read those of the stored or listed files that the ledger does not have yet."""
+        self.staging.require_in_order(delivery)
+        self._update_ledger()
+        if self.staging.has_reached(delivery):
+            return
+        offered = materialize(file_sizes(files), "offered-files")
+        known = self.ledger.read(scope=scope_of(offered.select("path")))
+        new = materialize(offered.join(known, "path", "left_anti"), "new-files")
+        scan = read_chosen_workbooks(files, new.where(~_is_lock()).select("path"))
+        # Each file also gets a row with its size, so that the ledger can be made from the staged rows alone.
+        self.staging.append(scan.unionByName(new, allowMissingColumns=True), delivery)
+        self._update_ledger()
 
     def last_delivery(self) -> int:
         """The highest delivery number in use."""
@@ -53,7 +51,24 @@ class WorkbookIngest:
 
     def sheet_rows(self) -> DataFrame:
         """The staged rows of all workbooks read so far."""
-        return readable_rows(self.staging.read())
+        return readable_rows(self.staging.read()).drop("size_bytes")
+
+    def _update_ledger(self) -> None:
+        listed, staged = self.ledger.last_delivery(), self.staging.last_delivery()
+        if listed < staged:
+            status = F.when(_is_lock(), "lock").when(F.count("error") > 0, "unreadable").otherwise("read")
+            files = self.staging.read(after=listed).groupBy("path").agg(
+                status.alias("status"),
+                F.max("size_bytes").alias("size_bytes"),
+                F.count_distinct("sheet_index").alias("sheet_count"),
+                F.count("row_index").alias("row_count"),
+                F.sum(F.array_size(F.array_compact("cells"))).alias("cell_count"),
+            )
+            self.ledger.append(files.fillna(0), staged)
+
+
+def _is_lock() -> Column:
+    return base_name("path").startswith(LOCK_MARK)
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,26 +8,41 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.paths import locate
+from wattledger.paths import remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN = uuid.uuid4().hex
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in this run's working folder that nothing has used yet."""
-    return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or _working_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that a long-running stream does not pile them up."""
+    folder = new_folder(spark, "scratch")
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        remove_own_folder(spark, folder)
 
 
 def discard_working_folder(spark: SparkSession) -> None:
     """Remove the working folder that this run made. DataFrames that read from it become unusable."""
-    file_system, folder = locate(spark, _working_folder(spark))
-    file_system.delete(folder, True)
+    remove_own_folder(spark, _working_folder(spark))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
