@@ -10,7 +10,8 @@ from wattledger.workspace import materialize
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     banner, leaked = prose(50, 60), max((row["text"] for row in stored_rows(data_dir, "benchmark")), key=len)
     rows = [(number, f"{banner}\n{prose(number)}") for number in range(20, 24)]
-    rows += [(19, prose(20)), (24, f"{banner}\n{prose(24)}"), (25, f"{banner}\n{'spam ' * 99}"), (26, f"{prose(26)} {leaked}")]
+    rows += [(19, prose(20)), (24, f"{banner}\n{prose(24)}"), (25, f"{banner}\n{'spam ' * 99}")]
+    rows += [(26, f"{prose(26)} {leaked}")]
     docs = with_clashing_columns(documents(spark, odd_rows() + rows))
     columns, ids, losses = docs.columns, Counter(row.doc_id for row in docs.collect()), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

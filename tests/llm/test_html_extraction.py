@@ -70,7 +70,8 @@ def test_hand_written_layouts(spark, model, layout):
 
 def test_held_out_pages(spark, model):
     held_out = starter_pages(spark, 300, seed=1).withColumnRenamed("text", "wanted")
-    pairs = [(set(row.text.splitlines()), set(row.wanted.splitlines())) for row in extract_main_text(held_out, model).collect()]
+    rows = extract_main_text(held_out, model).collect()
+    pairs = [(set(row.text.splitlines()), set(row.wanted.splitlines())) for row in rows]
     right = sum(len(got & wanted) for got, wanted in pairs)
     assert right >= 0.98 * sum(len(got) for got, _ in pairs) and right >= 0.98 * sum(len(wanted) for _, wanted in pairs)
 

@@ -71,7 +71,8 @@ def test_a_hot_source_is_rounded_in_a_tree_and_reruns_agree(spark):
     sizes = made_up_sizes(spark, 9_000, "IF(id % 3 = 0, 0, id % 50)", "1 + id % 7")
     targets = source_targets(sizes, cycle_weights(sizes))
     plan = plan_mix(sizes, targets, fan_in=16)
-    assert plan.groupBy("source").agg(F.expr("abs(sum(size * copies) - max(target)) AS miss")).where("miss >= 7").isEmpty()
+    misses = plan.groupBy("source").agg(F.expr("abs(sum(size * copies) - max(target)) AS miss"))
+    assert misses.where("miss >= 7").isEmpty()
     assert_same_rows(plan_mix(sizes.repartition(5), targets, fan_in=16), plan, tolerance=0)
     assert not plan_mix(sizes, targets, seed=1).exceptAll(plan).isEmpty()
 

@@ -2,6 +2,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from hypothesis import given
@@ -46,12 +48,15 @@ def test_a_very_long_text_has_all_its_shingles_counted():
     assert fingerprint(text.encode()) == signed(plain_fingerprint(text))
 
 
-def test_the_query_matches_brute_force(spark, data_dir):
-    docs = sorted((row["doc_id"], plain_fingerprint(row["text"])) for row in stored_rows(data_dir, "documents"))
+def test_the_query_matches_brute_force(spark, data_dir, tmp_path):
+    rows = stored_rows(data_dir, "documents")
+    rows += [row | {"doc_id": -1 - row["doc_id"], "text": f"{row['text']} edited"} for row in rows[:300]]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    docs = sorted((row["doc_id"], plain_fingerprint(row["text"])) for row in rows)
     groups = groups_by_brute_force([code for _, code in docs])
     assert len(set(groups)) < len({code for _, code in docs})
     expected = [(doc_id, f"{code:016x}", docs[group][0]) for (doc_id, code), group in zip(docs, groups)]
-    assert_same_rows(simhash_near_dedup(spark, data_dir), expected)
+    assert_same_rows(simhash_near_dedup(spark, str(tmp_path)), expected)
 
 
 def test_gray_rank_inverts_the_gray_code(spark):
@@ -70,8 +75,9 @@ def test_the_index_loses_no_link_among_chains_and_a_crowd(spark, page_codes, max
         [((number, 0), signed(code)) for number, code in enumerate(codes)],
         "document struct<doc_id: bigint, text_hash: bigint>, fingerprint bigint",
     )
-    grouped = group_fingerprints(rows, max_distance, page_codes).selectExpr("document.doc_id", "keeper.doc_id AS keeper")
-    assert_same_rows(grouped, enumerate(groups_by_brute_force(codes, max_distance)))
+    grouped = group_fingerprints(rows, max_distance, page_codes)
+    keepers = grouped.selectExpr("document.doc_id", "keeper.doc_id AS keeper")
+    assert_same_rows(keepers, enumerate(groups_by_brute_force(codes, max_distance)))
 
 
 def test_upper_levels_rule_out_most_pairs_of_pages(spark):

@@ -41,7 +41,7 @@ def gray_rank(code: Column) -> Column:
 
 
 def build_pages(codes: DataFrame, page_codes: int = PAGE_CODES) -> DataFrame:
-    """Store the distinct values of ``code`` as the pages of both trees.
+    """Store a table with each ``code`` once as the pages of both trees.
 
     A page has its ``tree``, its place (``part``, then ``page``), its ``mask`` and ``pattern``, and the sorted Gray
     ``ranks`` of its codes. Ranks sort as signed numbers, which only starts the cyclic sequence half-way.

@@ -12,7 +12,9 @@ BLOCK_TAGS = frozenset("""
 """.split())
 
 # Elements whose content a reader does not see as text.
-UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN_TAGS = frozenset("""
+    audio canvas iframe noscript object script select style svg template textarea title video
+""".split())
 
 # Words in class, id and role attributes, by the part of a page that they hint at.
 CUE_WORDS = {

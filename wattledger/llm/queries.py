@@ -110,6 +110,15 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256"))
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        substring_dedup, secret_scan, simhash_near_dedup, token_counts, benchmark_decontamination, html_extraction,
+        toxicity_scores, quality_rules, source_mixing, line_dedup,
+    )
+}
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

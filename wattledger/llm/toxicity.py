@@ -53,6 +53,7 @@ _VECTOR = "array<struct<feature: int, value: double>>"
 class ToxicityTraining:
     """How to fit. At most ``max_per_class`` documents of each label, chosen by hash, are learned from.
 
+    Of the ways in which swaps change their sentences, the ``max_swap_patterns`` most frequent are penalised.
     ``sparsity`` is the price of a unit of weight, and is raised for features that may be telling only by chance.
     """
 
@@ -63,6 +64,7 @@ class ToxicityTraining:
     shrinkage: float = 0.05
     counterfactual_penalty: float = 1.0
     swaps_per_sentence: int = 4
+    max_swap_patterns: int = 100_000
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
 
 
@@ -184,7 +186,7 @@ def _swap_differences(
 
     swaps = with_result(examples, "differences", f"array<{_VECTOR}>", differences, "text")
     counted = swaps.select(F.explode("differences").alias("difference")).groupBy("difference").count()
-    return counted.withColumn("order", F.xxhash64("difference")).toArrow().sort_by("order")
+    return counted.orderBy(F.desc("count"), "difference").limit(training.max_swap_patterns).toArrow()
 
 
 def _normalise(text: str) -> str:
