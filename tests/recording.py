@@ -38,7 +38,7 @@ def recorded_plans(describe: Callable[[DataFrame], object] = physical_plan) -> I
         _note.reset(outer)
 
 
-def shuffled_columns(rows: DataFrame) -> set[str]:
-    """The names of the columns that enter any shuffle of a plan."""
+def shuffles(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle of a plan, the names of the columns that enter it."""
     plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput.*", plan))))
+    return [set(re.findall(r"(\w+)#", inputs)) for inputs in re.findall(r"\) Exchange\nInput.*", plan)]

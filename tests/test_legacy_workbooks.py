@@ -85,7 +85,7 @@ def test_legacy_files_are_scanned_and_damaged_ones_set_aside(spark, tmp_path):
         "encrypted.xls": raw_legacy_workbook({"S": b""}, record(0x2F, bytes(6))),
     }
     stored = [(path, datetime(2005, 1, 1), content) for path, content in files.items()]
-    data = write_tables(tmp_path / "data", legacy_workbook_files=stored[1:], workbook_files=stored[:1])
+    data = write_tables(tmp_path / "data", legacy_workbook_files=stored[:1], workbook_files=stored[1:])
     assert_same_rows(scan_legacy_workbooks(spark, data, f"{tmp_path}/out"), [
         (path, 0, "S", 1, *entry) for path in ("good.xls", "misnamed.xlsx") for entry in [(0, "a" * 5000), (2, "12")]
     ])

@@ -142,7 +142,7 @@ def test_comparisons_grow_far_slower_than_the_square_of_a_block(spark):
     chance = random.Random(7)
     words = ["".join(chance.choices("aeioubdklmnrst", k=6)) for _ in range(300)]
     names = [(n, f"{' '.join(chance.sample(words, 2))} {chance.choice(['Solar', 'Wind'])} Farm") for n in range(4_000)]
-    sets = spark.createDataFrame(names, "set_id long, name string")
+    sets = spark.createDataFrame(names, "id long, name string").groupBy("name").agg(F.min("id").alias("set_id"))
     sets = sets.withColumns({"block": F.lit("x"), "tokens": trigrams("name")})
     few, many = (band_meetings(sets.where(F.col("set_id") < count), 0.7).count() for count in (1_000, 4_000))
     assert many < 6 * few

@@ -6,14 +6,17 @@ import pytest
 
 from tests.builders import sheet, snapshot, table, write_tables
 from tests.compare import assert_same_rows, physical_plan
-from tests.recording import recorded_plans, shuffled_columns
+from tests.recording import recorded_plans, shuffles
 from wattledger.catalog import QUERIES
 from wattledger.operators import joins
 from wattledger.plans.fleet.history import status_periods
+from wattledger.plans.ingest.preflight import stage_registers
 from wattledger.plans.ingest.register_sheets import route_sheets, stack_snapshots
 from wattledger.plans.inventory.publication import build_inventory
 from wattledger.plans.inventory.reports import listings
 from wattledger.plans.production import series
+from wattledger.sources.workbooks import read_workbooks, readable_rows
+from wattledger.streaming.workbook_ingest import WorkbookIngest
 
 
 @pytest.fixture(scope="module")
@@ -56,14 +59,19 @@ def test_a_job_reads_the_wide_columns_once(spark, data_dir, query, table_name, c
     assert (len(found), sum(column in scan for scan in found)) == (scans, scans_of_column)
 
 
-@pytest.mark.parametrize("query", ["generator_inventory_from_workbooks", "stream_workbook_ingest"])
-def test_workbook_bytes_are_never_shuffled(spark, data_dir, session_settings, monkeypatch, query):
-    expected = QUERIES[query](spark, data_dir).collect()
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_workbook_bytes_are_never_shuffled(spark, data_dir, tmp_path, session_settings, monkeypatch, broadcast_rows):
+    pages, files = f"{data_dir}/index_pages.parquet", f"{data_dir}/workbook_files.parquet"
+    expected = stage_registers(spark, pages, files).scan
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
-    with recorded_plans(shuffled_columns) as shuffled:
-        assert_same_rows(QUERIES[query](spark, data_dir), expected)
-    assert "path" in set().union(*shuffled) and "content" not in set().union(*shuffled)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    ingest = WorkbookIngest(spark, str(tmp_path))
+    with recorded_plans(shuffles) as plans:
+        assert_same_rows(stage_registers(spark, pages, files).scan, expected)
+        ingest.apply(spark.read.parquet(files), 0)
+    assert_same_rows(ingest.sheet_rows(), readable_rows(read_workbooks(spark.read.parquet(files))))
+    shuffled = {column for plan in plans for columns in plan for column in columns}
+    assert "path" in shuffled and "content" not in shuffled
 
 
 def test_only_the_cells_of_the_requested_metric_are_read(spark, data_dir):

@@ -49,7 +49,7 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
 
 
 def band_meetings(sets: DataFrame, threshold: float) -> DataFrame:
-    """A row for each band in which two sets of ``set_id``, ``block`` and ``tokens`` agree.
+    """A row for each band in which two distinct sets of ``set_id``, ``block`` and ``tokens`` agree.
 
     The sets of a crowded band value are cut into pieces, each of which meets its own copy of the others.
     """
@@ -68,7 +68,7 @@ def _band_values(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set's value in every ``band``, a fixed random choice of its MinHashes. Tokens flip ``fingerprint`` bits."""
     band_counts = [math.ceil(math.log(_MISS_RATE) / math.log1p(-min(threshold, 0.99) ** n)) for n in _BAND_WIDTHS]
     band_counts = [count for count in band_counts if count <= max(500, band_counts[0])]
-    step = f"least(greatest(int(log2(block_sets)) - 5, 0), {len(band_counts) - 1})"
+    step = f"least(greatest(int(1.5 * log2(block_sets)) - 10, 0), {len(band_counts) - 1})"
     signed = with_group_totals(sets, ["block"], "set_id", block_sets=F.count("*")).selectExpr(
         "set_id", "block", "size(tokens) AS size",
         "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, pmod(hash(token), 64))) AS fingerprint",

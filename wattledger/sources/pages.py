@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import computed_once
+
 # Attributes up to the end of a tag; a quoted value may hold ">".
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 
@@ -32,7 +34,7 @@ def extract_links(pages: DataFrame, pattern: str) -> DataFrame:
 
     ``link_no`` numbers a page's matches from 1 in document order, and ``link_url`` is the page's
     scheme and host followed by the ``href``. Pages are searched in the JVM; Python sees only the
-    ``href`` values, to decode character entities, for which Spark has no function.
+    ``href`` values with an ampersand, to decode character entities, for which Spark has no function.
     """
     anchors = F.array_remove(F.regexp_extract_all("html", F.lit(_MARKUP), 1), "")
     hrefs = F.array_remove(F.regexp_extract_all("attributes", F.lit(_HREF), 1), "")
@@ -40,7 +42,8 @@ def extract_links(pages: DataFrame, pattern: str) -> DataFrame:
     links = (
         pages.withColumn("origin", F.regexp_extract("url", _ORIGIN, 0))
         .select("page_id", "origin", F.posexplode(anchors).alias("position", "attributes"))
-        .withColumn("href", _decode_entities(as_written))
+        .withColumn("href", computed_once(as_written))
+        .withColumn("href", _decode_entities(F.col("href")))
         .where(F.col("href").rlike(pattern))
     )
     return links.select(
@@ -61,4 +64,4 @@ def _decode_entities(text: Column) -> Column:
         return values.map(lambda value: _ENTITY.sub(character, value), na_action="ignore")
 
     # The mark keeps Spark from running the function a second time for the filter on its result.
-    return decode.asNondeterministic()(text)
+    return F.coalesce(decode.asNondeterministic()(F.when(text.contains("&"), text)), text)

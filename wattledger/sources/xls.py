@@ -142,7 +142,7 @@ def _texts(pieces: Sequence[bytes], position: int) -> Iterator[str]:
 
 
 def _numeral(value: float) -> str:
-    return str(int(Decimal(repr(value)))) if value.is_integer() else repr(value)
+    return str(int(Decimal(repr(value)))) if value.is_integer() else format(Decimal(repr(value)), "f")
 
 
 def _split(data: bytes, size: int) -> list[bytes]:
