@@ -15,9 +15,13 @@ from wattledger.operators.reshape import per_month
 # places; each further 18 powers of ten are added apart, in units of 10^scale.
 _SCALE = "greatest(int(18 * floor((coalesce(log10(abs(value)), 0) + 6) / 18)), -306)"
 _SCALED_VALUE = "CAST(value / pow(10, scale) AS decimal(38, 15))"
-_MEAN = """IF(distinct_values = 1, value, aggregate(
-    totals, 0D, (mean, part) -> mean + double(part.total) / distinct_values * pow(10, part.scale)
-))"""
+
+# A total three scales below another is too small to change a double. So the highest of every third scale is
+# all that counts, and those three are added in a fixed order.
+_MEAN = " + ".join(
+    f"coalesce(max_by(double(total), {highest}) / sum(readings) * pow(10, max({highest})), 0)"
+    for highest in (f"IF(total != 0 AND pmod(scale, 54) = {offset}, scale, NULL)" for offset in (0, 18, 36))
+)
 
 
 def distinct_means(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,10 +30,8 @@ def distinct_means(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(F.expr(_SCALED_VALUE)).alias("total"), F.count("*").alias("readings"), F.min("value").alias("value")
     )
     return scales.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("scale", "total"))).alias("totals"),
-        F.sum("readings").alias("distinct_values"),
-        F.min("value").alias("value"),
-    ).selectExpr(*keys, f"{_MEAN} AS value", "distinct_values")
+        F.expr(f"IF(sum(readings) = 1, min(value), {_MEAN}) AS value"), F.sum("readings").alias("distinct_values")
+    )
 
 
 def mean_of_distinct(year_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,15 +43,21 @@ def mean_of_distinct(year_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = [*keys, "year"]
     labels = [column for column in year_rows.columns if column not in (*group, "numbers")]
     in_group = Window.partitionBy(*group)
-    counted = year_rows.distinct().withColumns({
+    # Spark compiles an aggregation by twelve columns, but not one by an array of them.
+    counted = year_rows.selectExpr(*group, *labels, *_each_month("numbers[{month}] AS month_{month}")).distinct()
+    counted = counted.withColumns({
         "alone": F.count("*").over(in_group) == 1, **{label: F.min(label).over(in_group) for label in labels},
     })
     # Most groups have a single row. It is its own mean, and passes through in one piece.
-    carried = [*group, *labels, "whole"]
     readings = counted.selectExpr(
-        *group, *labels, "IF(alone, numbers, NULL) AS whole",
-        "posexplode_outer(IF(alone, NULL, numbers)) AS (month, value)",
-    ).where("whole IS NOT NULL OR value IS NOT NULL")
-    months = distinct_means(readings, [*carried, "month"]).groupBy(*carried)
-    packed = months.agg(per_month("max(IF(month = {month}, value, NULL))").alias("means"))
-    return packed.selectExpr(*group, *labels, "coalesce(whole, means) AS numbers")
+        *group, *labels, "alone", *_each_month("IF(alone, month_{month}, NULL) AS month_{month}"),
+        f"posexplode_outer(IF(alone, NULL, array({', '.join(_each_month('month_{month}'))}))) AS (month, value)",
+    ).where("alone OR value IS NOT NULL")
+    carried = [*group, *labels, *_each_month("month_{month}")]
+    numbers = per_month("coalesce(month_{month}, max(IF(month = {month}, value, NULL)))")
+    packed = distinct_means(readings, [*carried, "month"]).groupBy(*carried).agg(numbers.alias("numbers"))
+    return packed.select(*group, *labels, "numbers")
+
+
+def _each_month(expression: str) -> list[str]:
+    return [expression.format(month=month) for month in range(12)]

@@ -11,7 +11,7 @@ from wattledger.sources.lookup_files import (
     incomplete_code_lists, malformed_state_mappings, parse_code_lists, parse_state_mappings,
 )
 from wattledger.sources.pages import extract_links
-from wattledger.sources.tables import read_table, read_tables, use_all_cores
+from wattledger.sources.tables import read_table, read_tables
 from wattledger.sources.workbooks import legacy_files, read_workbooks, readable_rows, unreadable_files
 from wattledger.workspace import materialize, new_folder
 
@@ -102,14 +102,13 @@ def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every stored file into positioned text cells, listing unreadable files with the reason."""
-    files = use_all_cores(read_table(spark, data_dir, "workbook_files"))
-    return scan_files(files, output_dir or new_folder(spark, "scan"))
+    return scan_files(read_table(spark, data_dir, "workbook_files"), output_dir or new_folder(spark, "scan"))
 
 
 def scan_legacy_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the early years' binary .xls workbooks into the same sheet rows and cells as newer files."""
     archived, recent = read_tables(spark, data_dir, "legacy_workbook_files", "workbook_files")
-    return scan_legacy_files(use_all_cores(archived.union(recent)), output_dir or new_folder(spark, "legacy-scan"))
+    return scan_legacy_files(archived.union(recent), output_dir or new_folder(spark, "legacy-scan"))
 
 
 def read_code_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

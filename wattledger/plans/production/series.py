@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.cells import is_filled, is_not, text_or_empty, valid_year
+from wattledger.functions.cells import is_not, text_or_empty, valid_year
 from wattledger.functions.columns import computed_once
 from wattledger.layouts import (
     BLANK_FUEL_CODE, ELECTRIC_FUEL, FAMILIES, GROSS_GENERATION, METRIC_COLUMNS, METRICS, NET_GENERATION, PLACEHOLDER,
@@ -19,9 +19,7 @@ from wattledger.layouts import (
 from wattledger.operators.lookups import CODE_COLUMNS, build_code_book, decode_production_codes
 from wattledger.operators.means import mean_of_distinct
 from wattledger.operators.ranking import number_rows
-from wattledger.operators.reshape import (
-    cell_array, combine_months, month_numbers, pivot_sensors, stack_families, unpack_months,
-)
+from wattledger.operators.reshape import combine_months, month_numbers, pivot_sensors, stack_families, unpack_months
 from wattledger.plans.production.releases import current_rows, load_current_rows
 from wattledger.session import side_by_side
 from wattledger.sinks.tables import publish_tables
@@ -88,7 +86,8 @@ def build_series(reports: DataFrame, code_book: DataFrame, metrics: Sequence[Met
 
 def is_reporting() -> Column:
     """Whether a report row fills in some month cell, whether or not that can be used."""
-    any_filled = F.exists(cell_array([column for family in FAMILIES for column in month_columns(family)]), is_filled)
+    filled = (f"IF({column} != '{PLACEHOLDER}', true, NULL)" for family in FAMILIES for column in month_columns(family))
+    any_filled = F.expr(f"coalesce({', '.join(filled)})")
     return is_not("year", PLACEHOLDER) & is_not(CODE_COLUMNS["fuel"], BLANK_FUEL_CODE) & any_filled
 
 
@@ -98,7 +97,8 @@ def parse_reports(reports: DataFrame, code_book: DataFrame, keep: Sequence[str]
     ``unreadable`` counts the cells with text other than a number or the placeholder. ``year`` is null unless it is
     valid, and ``sensor_name`` unless all codes decode; :func:`parsed_series` leaves such rows out.
     """
-    reporting = use_all_cores(reports).where("plant_id IS NOT NULL").where(is_reporting())
+    flagged = use_all_cores(reports).withColumn("reporting", computed_once(is_reporting()))
+    reporting = flagged.where("plant_id IS NOT NULL AND reporting")
     typed = reporting.withColumns({"year": valid_year("year"), "unit": text_or_empty("nuclear_unit_id")})
     stacked = stack_families(
         decode_production_codes(typed, code_book, "left"),

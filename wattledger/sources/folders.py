@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wattledger.errors import RejectedInput
 from wattledger.paths import arrow_uri
 from wattledger.session import shuffle_partitions
+from wattledger.sources.tables import scan_with_all_cores
 from wattledger.workspace import materialize
 
 # Down to this depth the folders are dealt out anew at each level; below it a task walks its folders to the end.
@@ -51,7 +52,7 @@ def with_content(files: DataFrame) -> DataFrame:
                     yield pa.record_batch({"path": [file["path"]], "content": [stream.read()]})
 
     if "content" in files.columns:
-        return files.select("path", "content")
+        return scan_with_all_cores(files.select("path", "content"), "path")
     dealt = files.repartition(shuffle_partitions(files.sparkSession), "location")
     return dealt.select("path", "folder_uri", "location").mapInArrow(open_files, "path string, content binary")
 

@@ -1,8 +1,10 @@
 """The loaded tables, each stored as ``<data_dir>/<name>.parquet``, and their declared schemas."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.layouts import PRODUCTION_FIELDS, REGISTER_FIELDS, Field
 
@@ -57,8 +59,20 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
     Parquet is split by row group, so a modest file is read by one task. Large tables are not shuffled.
     """
+    tasks = _tasks_worth_using(rows)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
+def scan_with_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`use_all_cores` without a shuffle: each task scans the modest table and keeps its share of keys."""
+    tasks = _tasks_worth_using(rows)
+    shares = (rows.where(F.pmod(F.hash(key), F.lit(tasks)) == task) for task in range(tasks))
+    return reduce(DataFrame.union, shares) if tasks > 1 else rows
+
+
+def _tasks_worth_using(rows: DataFrame) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if _WORTH_DEALING_BYTES < size < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
-        return rows.repartition(min(cores, size // _WORTH_DEALING_BYTES + 1))
-    return rows
+    if size < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
+        return min(cores, size // _WORTH_DEALING_BYTES + 1)
+    return 1
