@@ -106,7 +106,7 @@ def test_production_headers_reach_one_spelling(spark):
         "Year ": "YEAR ",
     })
     assert_maps(
-        spark, headers.without_publisher_initials, {"ABC SECTOR NUMBER": "SECTOR NUMBER", "SECTOR NAME": "SECTOR NAME"}
+        spark, headers.header_role, {"NETGEN MWH JAN": "measure", "NETGEN JAN ": "undated", "OLD YEAR": "other"}
     )
 
 

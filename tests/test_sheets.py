@@ -94,3 +94,12 @@ def test_only_the_misnamed_headers_of_the_tables_get_a_suggestion(spark, large_d
         suggestions.select("header", "suggestion"),
         [("PlantName", "Plant Name"), ("Technology ", "Technology"), ("Retirement Month", "Planned Retirement Month")],
     )
+
+
+def test_an_alias_counts_only_where_the_standard_header_is_absent(spark):
+    rows = table(spark, "production_sheet_rows", [
+        *sheet("both", 0, "Generation", ["Plant Id", "Old Sector Number", "Sector Number"], ["1", "99", "2"]),
+        *sheet("alias", 0, "Generation", ["Plant Id", "Any Sector Number", "Old Sector Number"], ["1", "7", "99"]),
+    ])
+    reports = stack_reports(rows, choose_sheets(rows), aliases={"OLD SECTOR NUMBER": "SECTOR NUMBER"})
+    assert_same_rows(reports.select("path", "sector_number"), [("both", "2"), ("alias", "99")])
