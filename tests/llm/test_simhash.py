@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_columns_untouched, documents, odd_rows, prose, stored_rows, with_clashing_columns
+from tests.recording import shuffles
 from wattledger.llm.gray_index import build_pages, gray_rank, page_pairs
 from wattledger.llm.queries import simhash_near_dedup
 from wattledger.llm.simhash import drop_near_duplicates, fingerprint, group_fingerprints
@@ -85,10 +86,12 @@ def test_upper_levels_rule_out_most_pairs_of_pages(spark):
     assert pages.count() >= 2_000 and page_pairs(pages, 3).count() < 15 * pages.count()
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     edited = prose(4, 60_000).replace(".", "!", 1)
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (9, edited), (10, prose(8).upper())]))
     kept = drop_near_duplicates(docs)
+    assert sum("text" in columns for columns in shuffles(kept)) == 1
     rows = kept.collect()
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in rows) == [-2**63, 1, 4, 5, 6, 6, 10, 2**63 - 1]

@@ -79,5 +79,7 @@ def drop_near_duplicates(
     key, rank = unused_name(docs, "document"), unused_name(docs, "rank")
     keepers = near_duplicate_groups(docs, shingle_words, max_distance).select(F.col("keeper").alias(key)).distinct()
     other_columns = F.struct(*(column_named(name) for name in docs.columns if name != "text")).cast("string")
-    once_each = top_rows(docs.withColumn(key, document_key()), [key], [other_columns], 1, rank)
+    # With exactly the keepers' type, nullability included, the join reuses the shuffle that removes repeated rows.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
+    once_each = top_rows(keyed, [key], [other_columns], 1, rank)
     return once_each.join(keepers, key, "left_semi").drop(key, rank)
