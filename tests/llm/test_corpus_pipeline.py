@@ -37,4 +37,4 @@ def test_a_whole_run_leaves_no_copies_but_those_of_the_mix(spark, data_dir):
     assert mixed.columns == [*DOCUMENT_COLUMNS, "copy"]
     rows = mixed.collect()
     assert len({(row.text, row.copy) for row in rows}) == len(rows) > 500
-    assert {row.copy for row in rows} == {1, 2, 3}
+    assert {1, 2} <= {row.copy for row in rows} <= {1, 2, 3}

@@ -77,6 +77,8 @@ def _labelled_tree(html: str, main_text: str) -> tuple[list[int], list[int], lis
         held[nodes[place].parent] += held[place]
     article = max(place for place, node in enumerate(nodes) if held[place] == held[0] and not node.text)
     states = [BOILERPLATE if not count else LAYOUT if place < article else CONTENT for place, count in enumerate(held)]
+    # The page itself is never boilerplate, which would let one doubtful feature condemn all that it holds.
+    states[0] = states[0] if held[0] else LAYOUT
     features = [",".join(feature_names(kind)) for kind in describe_nodes(nodes)]
     return [node.parent for node in nodes], [node.depth for node in nodes], features, states
 

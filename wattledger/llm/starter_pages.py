@@ -53,7 +53,7 @@ class _Page:
 
     def article(self) -> str:
         inner = ""
-        if self.chance.random() < 0.85:
+        if self.chance.random() < 0.75:
             inner = self.main(self.chance.choice(("h1", "h1", "h1", "h2")), 10)
             inner = _element("header", inner) if self.style == "semantic" and self.chance.random() < 0.3 else inner
         body = self.main("p", self.paragraph_words)

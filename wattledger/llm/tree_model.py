@@ -24,9 +24,11 @@ class Forest:
         self.parents = np.concatenate(parents) + np.repeat(self.starts[:-1], sizes)
         depth = np.concatenate(depths)
         self.roots, *self.levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
-        # Children vote on their parent by their mean, so a thousand comments weigh no more than ten.
-        siblings = np.bincount(self.parents, weights=depth > 0)[self.parents]
-        self.damping = (1 - 1 / np.where(depth > 0, siblings, 1))[:, None, None]
+        # Children share their parent's say about the nodes above, so a thousand paragraphs weigh no more than ten.
+        children, say = np.bincount(self.parents, weights=depth > 0), np.ones(len(depth))
+        for level in self.levels:
+            say[level] = say[self.parents[level]] / children[self.parents[level]]
+        self.damping = (1 - say)[:, None, None]
 
     def pair_marginals(self, scores: np.ndarray) -> np.ndarray:
         """The probability of each pair of states, from the edges' scores; both are by node, parent state and state.
