@@ -14,6 +14,8 @@ from wattledger.llm.fitting import minimise
 
 LAYOUT, CONTENT, BOILERPLATE = STATES = range(3)
 
+_VOTES_PER_DEPTH = 8
+
 
 class Forest:
     """Several trees, each given by its nodes' parents and depths, numbered on from one tree to the next."""
@@ -24,11 +26,13 @@ class Forest:
         self.parents = np.concatenate(parents) + np.repeat(self.starts[:-1], sizes)
         depth = np.concatenate(depths)
         self.roots, *self.levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
-        # Children share their parent's say about the nodes above, so a thousand paragraphs weigh no more than ten.
-        children, say = np.bincount(self.parents, weights=depth > 0), np.ones(len(depth))
+        # Children vote on their parent by their mean, and all nodes of one depth have only so many votes together.
+        # Else the text blocks of a thousand paragraphs would outvote whatever is known of their container.
+        children, shares = np.bincount(self.parents, weights=depth > 0), np.ones(len(depth))
         for level in self.levels:
-            say[level] = say[self.parents[level]] / children[self.parents[level]]
-        self.damping = (1 - say)[:, None, None]
+            shares[level] = shares[self.parents[level]] / children[self.parents[level]]
+        votes = np.minimum(1 / np.where(depth > 0, children[self.parents], 1), _VOTES_PER_DEPTH * shares)
+        self.damping = (1 - votes)[:, None, None]
 
     def pair_marginals(self, scores: np.ndarray) -> np.ndarray:
         """The probability of each pair of states, from the edges' scores; both are by node, parent state and state.
