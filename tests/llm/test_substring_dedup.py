@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -45,6 +47,26 @@ def test_a_passage_inside_a_line_stays_only_in_the_first_document(spark, passage
         assert row.text == text[:start] + text[end:] and row.n_chars == len(text) - row.n_removed_chars
 
 
+@pytest.mark.parametrize("sentence_words", [7, 30, 1_000])
+def test_no_repeat_of_over_fifty_words_is_missed(spark, sentence_words):
+    chance = random.Random(sentence_words)
+
+    def made_up(stem: str, words: int, period: int) -> str:
+        stops = chance.choices((".", ""), (1, sentence_words), k=words)
+        return " ".join(f"{stem}x{place % period}{stop}" for place, stop in enumerate(stops))
+
+    passages = [made_up(f"p{n}", 51, period=chance.choice((1, 2, 5, 51))) for n in range(200)]
+    rows = [
+        (n, f"{made_up(f'a{n}', chance.randrange(40), 40)} {passage} {made_up(f'z{n}', chance.randrange(40), 40)}")
+        for n, passage in enumerate(passages * 2)
+    ]
+    copies = remove_repeated_passages(documents(spark, rows)).where(F.col("doc_id") >= len(passages)).collect()
+    assert len(copies) == len(passages)
+    for row in copies:
+        [(start, end)] = row.removed_spans
+        assert rows[row.doc_id][1][start:end].strip() in passages[row.doc_id - len(passages)]
+
+
 def test_lines_and_paragraphs_are_compared_in_normal_form(spark):
     rows = [(1, "One ﬁne  day\nTwo\n\nThree"), (2, "ONE fine day\nFour\n\nthree\n\nFour")]
     assert texts_after(spark, rows, unit="line", min_words=1) == {1: rows[0][1], 2: "Four\n\n"}

@@ -2,18 +2,21 @@
 
 Texts are cut into units, whose normalised 128-bit digests are grouped over the whole corpus. Each task
 keeps only its own earliest occurrence of a digest before the shuffle, so a unit that is everywhere costs
-one row per task. The winners go back to their documents, where every other unit is a repeat.
+one row per task. The winners' offsets go back to their documents, where all between them is a repeat.
 
 Units are paragraphs, lines, or lines cut again at sentence ends. Only the last finds a passage that was
-pasted into the middle of a line or broken into lines differently, so it is the default.
+pasted into the middle of a line, so it is the default. Long sentences are cut further by winnowing (Schleimer,
+Wilkerson and Aiken, 2003). Wherever a passage stands, it is so cut alike but for ``MAX_PIECE_WORDS`` words at
+either end, and with the default settings no verbatim repeat of more than 50 words is missed.
 """
 
 import re
 import unicodedata
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -30,13 +33,13 @@ UNIT_ENDS = {
     "sentence": re.compile(r"[.!?]\s+|[\n。！？]\s*"),
 }
 MIN_PASSAGE_WORDS = 25
+MAX_PIECE_WORDS = 13
 
 _RESULT_FIELDS = """
     text string, n_removed_words bigint, n_removed_chars bigint, removed_spans array<struct<start: bigint, end: bigint>>
 """
-_LONG_SENTENCE_CHARS = 200
-_WORDS_PER_PIECE = 6
-_WORD_AND_SPACE = re.compile(r"(\S+)\s*")
+_WORD = re.compile(r"\S+")
+_PLACES_PER_START = 2**32
 
 
 def remove_repeated_passages(
@@ -52,23 +55,23 @@ def remove_repeated_passages(
     """
     joined, facts = join_facts(docs, earliest_units(docs, unit, rank))
     name = unused_name(joined, "result")
-    remove = partial(_remove_repeats, unit, min_words)
+    remove = partial(_remove_repeats, min_words)
     cut = with_result(joined, name, _RESULT_FIELDS, remove, text_string(), F.col(facts)["places"]).drop(facts)
     return unpack(replace_text(cut, F.col(name)["text"]).withColumn(name, F.col(name).dropFields("text")), name)
 
 
 def earliest_units(docs: DataFrame, unit: str = "sentence", rank: Column | str | None = None) -> DataFrame:
-    """For each ``document`` that has any: the ``places``, from 0, of its units that occur nowhere earlier."""
+    """For each ``document`` that has any: the ``places`` of its units that occur nowhere earlier.
+
+    A place is one number: the unit's start times 2^32, plus its length.
+    """
     if unit not in UNIT_ENDS:
         raise ValueError(f"A unit is one of {', '.join(UNIT_ENDS)}, not {unit}.")
 
-    def digests(text: str) -> list[bytes]:
-        return [xxhash.xxh3_128_digest(normalise(text[start:end]).encode()) for start, end in split_units(text, unit)]
-
     ranks = {} if rank is None else {"rank": as_column(rank)}
     texts = docs.withColumns(ranks).select(document_key(), "text", *ranks)
-    hashed = with_result(texts, "digests", "array<binary>", digests, text_string())
-    units = hashed.select("document", *ranks, F.posexplode("digests").alias("place", "digest"))
+    hashed = with_result(texts, "digests", "map<binary, bigint>", partial(_first_places, unit), text_string())
+    units = hashed.select("document", *ranks, F.explode("digests").alias("digest", "place"))
     order = [F.asc_nulls_last(name) for name in (*ranks, "document.doc_id", "document.text_hash", "place")]
     earliest = top_rows(units, ["digest"], order, 1, "occurrence")
     return earliest.groupBy("document").agg(F.collect_list("place").alias("places"))
@@ -84,27 +87,35 @@ def split_units(text: str, unit: str) -> list[tuple[int, int]]:
     cuts = {0, len(text), *(ending.end() for ending in UNIT_ENDS[unit].finditer(text))}
     if unit == "sentence":
         for start, end in pairwise(sorted(cuts)):
-            if end - start > _LONG_SENTENCE_CHARS:
+            if len(text[start:end].split(maxsplit=MAX_PIECE_WORDS)) > MAX_PIECE_WORDS:
                 cuts.update(_cuts_by_content(text, start, end))
     return list(pairwise(sorted(cuts)))
 
 
 def _cuts_by_content(text: str, start: int, end: int) -> Iterator[int]:
-    """Cut unpunctuated text after word pairs chosen by their hash, so that a passage is cut alike wherever it is."""
-    for previous, word in pairwise(_WORD_AND_SPACE.finditer(text, start, end)):
-        if zlib.crc32((previous[1] + word[1]).casefold().encode()) % _WORDS_PER_PIECE == 0:
-            yield word.end()
-
-
-def _remove_repeats(unit: str, min_words: int, text: str, earliest: list[int] | None) -> tuple:
-    units, earliest = split_units(text, unit), set(earliest or ())
-    spans, removed_words = [], 0
-    for is_earliest, places in groupby(range(len(units)), earliest.__contains__):
-        if not is_earliest:
-            places = list(places)
-            start, end = units[places[0]][0], units[places[-1]][1]
-            if (words := len(text[start:end].split())) >= min_words:
-                spans.append({"start": start, "end": end})
-                removed_words += words
+    """Of every ``MAX_PIECE_WORDS`` gaps in a row, the first whose two words have the least hash."""
+    gaps = deque(maxlen=MAX_PIECE_WORDS)
+    for before, after in pairwise(_WORD.finditer(text, start, end)):
+        gaps.append((zlib.crc32((before[0] + after[0]).casefold().encode()), after.start()))
+        if len(gaps) == MAX_PIECE_WORDS:
+            yield min(gaps)[1]
+
+
+def _first_places(unit: str, text: str) -> list[tuple[bytes, int]]:
+    places = {}
+    for start, end in split_units(text, unit):
+        digest = xxhash.xxh3_128_digest(normalise(text[start:end]).encode())
+        places.setdefault(digest, start * _PLACES_PER_START + end - start)
+    return list(places.items())
+
+
+def _remove_repeats(min_words: int, text: str, earliest: list[int] | None) -> tuple:
+    spans, removed_words, start = [], 0, 0
+    for place in (*sorted(earliest or ()), len(text) * _PLACES_PER_START):
+        end, length = divmod(place, _PLACES_PER_START)
+        if end > start and (words := len(text[start:end].split())) >= min_words:
+            spans.append({"start": start, "end": end})
+            removed_words += words
+        start = end + length
     kept = cut_spans(text, spans)
     return kept, removed_words, len(text) - len(kept), spans
