@@ -11,7 +11,7 @@ from wattledger.plans.ingest import (
 )
 from wattledger.plans.inventory import master, publication, registry, reports
 from wattledger.plans.models import cancellation, forecast, prime_mover, seasonal_types
-from wattledger.plans.production import export, refresh, releases, series
+from wattledger.plans.production import export, refresh, releases, series, sync
 from wattledger.plans.quality import audit, identity, register_checks, report_checks, series_checks
 from wattledger.streaming import current_tables, load_monitor, stage_alerts, workbook_ingest
 
@@ -48,6 +48,7 @@ QUERIES: dict[str, Query] = {
         export.plant_dimension,
         export.plant_series_files,
         export.read_plant_series_files,
+        sync.plant_files_sync,
         refresh.monthly_series_refresh,
         releases.release_verdicts,
         series.monthly_series,

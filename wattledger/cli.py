@@ -18,10 +18,13 @@ from wattledger.plans.inventory.publication import run_inventory_job
 from wattledger.plans.inventory.registry import GeneratorStore, PlantRegistry
 from wattledger.plans.production.export import run_production_job
 from wattledger.plans.production.refresh import SeriesStore
-from wattledger.plans.production.series import load_code_book
+from wattledger.plans.production.series import load_code_book, load_series_inputs
+from wattledger.plans.production.sync import sync_plant_files
 from wattledger.session import build_session
+from wattledger.sinks.plant_files import plant_folder
 from wattledger.sinks.tables import publish_csv, publish_table
 from wattledger.sources.locations import read_lookup
+from wattledger.sources.plant_files import withdrawn_plants
 from wattledger.sources.tables import read_table_at
 from wattledger.streaming.load_monitor import LoadMonitor
 from wattledger.streaming.runner import Store, start_stream
@@ -103,6 +106,18 @@ def _production(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"Set aside as unreadable cells: {cells}; see {options.output}/quarantined_cells.", file=sys.stderr)
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    folder = plant_folder(options.output)
+    if not matching_paths(spark, folder, "_SUCCESS"):
+        raise RejectedInput(f"{folder} holds no complete export to update; publish one first.")
+    plan = sync_plant_files(*load_series_inputs(spark, options.data), folder)
+    actions = publish_table(plan, options.output, "file_actions")
+    for action, files in sorted(actions.groupBy("action").count().collect()):
+        print(f"{action}: {files}")
+    if files := publish_csv(withdrawn_plants(spark, folder), options.output, "withdrawn_plants").count():
+        print(f"Withdrawn but not deleted: {files}; see {options.output}/withdrawn_plants.", file=sys.stderr)
+
+
 def _preflight(spark: SparkSession, options: argparse.Namespace) -> None:
     findings = run_preflight(spark, options.pages, options.workbooks, options.extracts, options.output, options.xls)
     for job, finding, blocking, cases in sorted(findings.groupBy("job", "finding", "blocking").count().collect()):
@@ -211,6 +226,11 @@ def _parser() -> argparse.ArgumentParser:
     production = commands.add_parser("production", parents=[returns, job], help="publish the dimension and the series")
     production.set_defaults(run=_production)
 
+    sync = commands.add_parser("sync", help="update published per-plant files, writing only those that change")
+    sync.add_argument("--data", required=True, help="folder of the loaded tables")
+    sync.add_argument("--output", required=True, help="folder that holds the published plant_series")
+    sync.set_defaults(run=_sync)
+
     preflight = commands.add_parser("preflight", parents=[registers, returns, output], help="check both jobs' input")
     preflight.set_defaults(run=_preflight)
 

@@ -1,14 +1,19 @@
 """Reading a folder of per-plant CSV files, each under its own header.
 
-A plant's file is ``<id>.csv``, as this library writes it, or ``plant_id=<id>/part-*``.
+A plant's file is ``<id>.csv``, as this library writes it, or ``plant_id=<id>/part-*``. Files that the
+folder's log marks as withdrawn are left out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.csv_text import split_fields, split_records
+from wattledger.paths import matching_paths
 from wattledger.session import setting
 
+WITHDRAWAL_LOG = "_updates/withdrawals"
+
+_LOG_SCHEMA = "plant_id bigint, withdrawn boolean, update_no int"
 _PLANT_IN_PATH = r"/(?:plant_id=)?(-?[0-9]+)(?:\.csv|/part-[^/]*)\z"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -30,7 +35,8 @@ def read_plant_series(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _read_cells(spark: SparkSession, folder: str) -> DataFrame:
+def read_plant_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file: its ``plant_id``, all its ``lines`` and the fields of its ``header``."""
     # Left to itself, Spark would list the plants' folders with a task for each.
     with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
         # Files are read whole because a quoted sensor name may span lines. Data lines are never quoted.
@@ -39,7 +45,27 @@ def _read_cells(spark: SparkSession, folder: str) -> DataFrame:
     return (
         files.select(plant_id.alias("plant_id"), split_records("value").alias("lines"))
         .where("plant_id IS NOT NULL")
+        .join(withdrawn_plants(spark, folder), "plant_id", "left_anti")
         .withColumn("header", split_fields(F.get("lines", 0)))
+    )
+
+
+def withdrawn_plants(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``plant_id`` of every file that no longer counts, and that the folder's owner may delete."""
+    latest = read_withdrawal_log(spark, folder).groupBy("plant_id").agg(F.max_by("withdrawn", "update_no").alias("out"))
+    return latest.where("out").select("plant_id")
+
+
+def read_withdrawal_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each time that a plant's file was ``withdrawn`` or came back, with a rising ``update_no``."""
+    if not matching_paths(spark, folder, WITHDRAWAL_LOG):
+        return spark.createDataFrame([], _LOG_SCHEMA).limit(0)
+    return spark.read.schema(_LOG_SCHEMA).parquet(f"{folder}/{WITHDRAWAL_LOG}")
+
+
+def _read_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return (
+        read_plant_lines(spark, folder)
         .selectExpr("plant_id", "header", "posexplode_outer(lines) AS (line_no, line)")
         .withColumn("cells", F.expr("IF(line_no = 0, header, split(line, ','))"))
         .selectExpr("*", "posexplode_outer(cells) AS (column_no, cell)")
