@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.llm.decontamination import drop_contaminated
 from wattledger.llm.line_dedup import drop_common_lines
 from wattledger.llm.mixing import mix_sources
-from wattledger.llm.quality import keep_good_documents
+from wattledger.llm.quality import fit_bands, keep_good_documents
 from wattledger.llm.simhash import drop_near_duplicates
 from wattledger.llm.tables import read_corpus_table
 from wattledger.workspace import materialize
@@ -18,7 +18,7 @@ from wattledger.workspace import materialize
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that are too short, repetitive or incompressible; null and empty texts are too short."""
-    return keep_good_documents(docs)
+    return keep_good_documents(docs, fit_bands(docs))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

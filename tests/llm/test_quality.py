@@ -1,11 +1,12 @@
 import base64
 import random
 
+import corpus_pipeline
 from tests.compare import physical_plan
 from tests.llm.corpora import (
     assert_columns_untouched, assert_matches_sql, documents, odd_rows, prose, stored_rows, with_clashing_columns,
 )
-from wattledger.llm.quality import QualityRules, judge_quality, keep_good_documents
+from wattledger.llm.quality import QualityRules, fit_bands, judge_quality, keep_good_documents
 from wattledger.llm.queries import quality_rules
 from wattledger.llm.tables import read_corpus_table
 
@@ -57,6 +58,34 @@ def test_documents_labelled_good_are_kept(spark, large_data_dir):
     assert all(row.kept for row in verdicts if row.doc_id in good)
 
 
+def test_most_junk_that_word_statistics_miss_is_rejected(spark, large_data_dir):
+    junk = {row["doc_id"] for row in stored_rows(large_data_dir, "labels") if not row["quality"]}
+    verdicts = quality_rules(spark, large_data_dir).where("NOT base_failed").collect()
+    caught = [not row.kept for row in verdicts if row.doc_id in junk]
+    long_caught = [not row.kept for row in verdicts if row.doc_id in junk and row.n_chunks > 4]
+    assert sum(caught) > 0.5 * len(caught) and sum(long_caught) > 0.95 * len(long_caught)
+    docs = read_corpus_table(spark, large_data_dir, "documents")
+    kept = corpus_pipeline.apply_quality_rules(spark, docs, large_data_dir).select("doc_id").collect()
+    assert {row.doc_id for row in kept} == {row.doc_id for row in verdicts if row.kept}
+
+
+def test_fitted_bands_reject_padding_but_keep_prose_of_any_length_despite_copies(spark):
+    # Deliberately corrupted text, made up for the test.
+    padded = prose(0, 500).replace(" ", " ### ")
+    clean = [prose(seed, 100 + 2 * seed) for seed in range(1, 600)] + [prose(600, 20), prose(601, 300_000)]
+    clean.append(f"{prose(603, 60)} {prose(604, 300)} {prose(603, 60)}")
+    near_copies = [f"{prose(602, 250)} {noise(20)} {number}" for number in range(1_000)]
+    docs = documents(spark, enumerate([*clean, *near_copies, *[padded] * 1_000, None, ""]))
+    assert judged(spark, padded)[0].kept
+    kept = keep_good_documents(docs, fit_bands(docs)).select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(len(clean) + len(near_copies)))
+
+
+def test_too_few_texts_leave_the_bands_as_given(spark):
+    assert fit_bands(with_clashing_columns(documents(spark, odd_rows()))) == QualityRules()
+    assert fit_bands(documents(spark, [])) == QualityRules()
+
+
 def test_odd_rows_are_judged_one_by_one_without_a_shuffle(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = keep_good_documents(docs)

@@ -2,12 +2,13 @@
 
 Prose compresses to a ratio that depends mostly on its length. Text far below that band repeats itself,
 and text above it is noise or encoded data. Fixed chunks are judged as well, since a repetitive half and
-a random half add up to an ordinary ratio. It all happens in the scan: nothing is shuffled.
+a random half add up to an ordinary ratio. Judging happens in the scan: nothing is shuffled. Fitting the
+bands to a corpus takes one more scan, which shuffles a hash and two numbers for each document.
 """
 
 import math
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,7 @@ from wattledger.llm.documents import text_bytes, unused_name
 SYMBOLS = b"#*$%&|<>"
 
 # A length in bytes, with the lowest and highest ratio of compressed to plain size accepted at that length.
+# These outer bands hold any alphabetic prose; ``fit_bands`` narrows them to the prose of one corpus.
 PROSE_BANDS = (
     (64, 0.50, 1.25),
     (256, 0.36, 0.92),
@@ -30,6 +32,14 @@ PROSE_BANDS = (
     (262_144, 0.12, 0.60),
 )
 
+LENGTH_CLASSES_PER_DOUBLING = 2
+MIN_CLASS_TEXTS = 30
+OUTLIER_DEVIATIONS = 3.5
+MIN_MARGIN_PERCENT = 8
+
+# How many standard deviations lie between the median and a quartile of a normal distribution.
+_QUARTILE_DEVIATIONS = 0.6745
+
 QUALITY_FIELDS = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     base_failed boolean, kept boolean, compression_ratio double, n_chunks bigint, n_bad_chunks bigint, reason string
@@ -55,6 +65,32 @@ class QualityRules:
         return float(np.interp(at, known, lowest)), float(np.interp(at, known, highest))
 
 
+def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """The rules with their lower limits raised to fit all distinct texts of ``docs`` that lie within their bands.
+
+    In each class of lengths the limit lies ``OUTLIER_DEVIATIONS`` below the median ratio, and at least
+    ``MIN_MARGIN_PERCENT``. The deviation is read from the nearer quartile, so that junk on one side of the
+    median does not widen the band. Classes of fewer than ``MIN_CLASS_TEXTS`` teach nothing. Beyond the fitted lengths
+    the limit falls as the given one does, since longer prose compresses better; below them the given limits hold.
+    """
+    classes = [cells for cells in _ratio_histograms(docs, rules) if sum(cell[1] for cell in cells) >= MIN_CLASS_TEXTS]
+    if not classes:
+        return rules
+    lengths, limits = map(np.array, zip(*map(_lower_limit, classes)))
+
+    # Near copies can fill one class and make it look narrow, so no class may be stricter than its neighbours suggest.
+    limits[1:-1] = np.minimum(limits[1:-1], (limits[:-2] + limits[2:]) / 2)
+    limits = np.minimum.accumulate(limits)
+
+    def band(length: int) -> tuple[int, float, float]:
+        lowest, highest = rules.band(length)
+        beyond = limits[-1] * lowest / (rules.band(lengths[-1])[0] or 1)
+        fitted = np.interp(np.log(max(length, 1)), np.log(lengths), limits, left=lowest, right=beyond)
+        return length, max(lowest, float(fitted)), highest
+
+    return replace(rules, bands=tuple(map(band, sorted({*lengths.tolist(), *(given[0] for given in rules.bands)}))))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the ``QUALITY_FIELDS`` to every row; each row is judged by its own text alone.
 
@@ -74,6 +110,38 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return _with_quality(docs, name, rules).where(F.col(name)["kept"]).drop(name)
 
 
+def _ratio_histograms(docs: DataFrame, rules: QualityRules) -> list[list[tuple[float, int, int]]]:
+    """For each class of lengths in order: each ratio within the bands, with the number and bytes of its texts.
+
+    Ratios are cut to thousandths, so what is collected does not grow with the corpus.
+    """
+    def compress_batch(texts: list[bytes]) -> map:
+        return map(len, map(zstandard.ZstdCompressor(level=rules.compression_level).compress, texts))
+
+    texts = docs.select(text_bytes().alias("text")).where("length(text) > 0")
+    sizes = with_batch_result(texts, "compressed", "bigint", compress_batch, "text").select(
+        F.xxhash64("text"), F.length("text").alias("plain"), "compressed"
+    ).distinct()
+    cells = sizes.groupBy(
+        F.floor(F.log2("plain") * LENGTH_CLASSES_PER_DOUBLING), F.expr("(1000 * compressed div plain) / 1000")
+    ).agg(F.count("*"), F.sum("plain"))
+    classes = defaultdict(list)
+    for length_class, ratio, n_texts, n_bytes in sorted(cells.collect()):
+        lowest, highest = rules.band(n_bytes // n_texts)
+        if lowest <= ratio <= highest:
+            classes[length_class].append((ratio, n_texts, n_bytes))
+    return list(classes.values())
+
+
+def _lower_limit(cells: list[tuple[float, int, int]]) -> tuple[int, float]:
+    """The mean length of one class, and the lowest ratio that is no outlier in it."""
+    ratios, n_texts, n_bytes = zip(*cells)
+    lower, median, upper = np.quantile(ratios, [0.25, 0.5, 0.75], weights=n_texts, method="inverted_cdf")
+    deviation = min(median - lower, upper - median) / _QUARTILE_DEVIATIONS
+    margin = max(OUTLIER_DEVIATIONS * deviation, median * MIN_MARGIN_PERCENT / 100)
+    return sum(n_bytes) // sum(n_texts), median - margin
+
+
 def _with_quality(docs: DataFrame, name: str, rules: QualityRules) -> DataFrame:
     def judge_batch(texts: list[bytes]) -> map:
         compressor = zstandard.ZstdCompressor(level=rules.compression_level)
@@ -87,16 +155,18 @@ def _judge(rules: QualityRules, compressor: zstandard.ZstdCompressor, text: byte
     lines = [line for line in text.split(b"\n") if line.strip()]
     repeat_words = _count_repeat_words(words, rules.repeat_window)
 
+    # Repeated words have a limit of their own, so what they save in compression is not held against a text again.
+    fresh = 1 - repeat_words / max(len(words), 1)
     ratio = len(compressor.compress(text)) / max(len(text), 1)
     lowest, highest = rules.band(len(text))
     chunk_ratios = [len(compressor.compress(chunk)) / len(chunk) for chunk in _chunks(text, rules.chunk_bytes)]
     chunk_lowest, chunk_highest = rules.band(rules.chunk_bytes)
-    bad_chunks = sum(not chunk_lowest <= chunk_ratio <= chunk_highest for chunk_ratio in chunk_ratios)
+    bad_chunks = sum(not fresh * chunk_lowest <= chunk_ratio <= chunk_highest for chunk_ratio in chunk_ratios)
 
     faults = {
         "too_short": len(words) < rules.min_words,
         "repeated_words": 100 * repeat_words > rules.max_repeat_percent * len(words),
-        "repetitive": ratio < lowest,
+        "repetitive": ratio < fresh * lowest,
         "incompressible": ratio > highest,
         "bad_chunks": 100 * bad_chunks > rules.max_bad_chunk_percent * len(chunk_ratios),
     }

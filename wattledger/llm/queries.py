@@ -7,7 +7,7 @@ from wattledger.llm.decontamination import find_contamination
 from wattledger.llm.html_extraction import extract_main_text, fit_content_model
 from wattledger.llm.line_dedup import drop_common_lines
 from wattledger.llm.mixing import cycle_weights, measure_documents, plan_mix, source_targets
-from wattledger.llm.quality import judge_quality
+from wattledger.llm.quality import fit_bands, judge_quality
 from wattledger.llm.secret_scan import BASE_PATTERNS, assigned_credentials, learn_formats, scan_secrets
 from wattledger.llm.simhash import near_duplicate_groups
 from wattledger.llm.starter_credentials import starter_credentials
@@ -90,8 +90,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word statistics and compression ratios, and whether it is kept."""
-    return judge_quality(_texts(spark, data_dir)).drop("text")
+    """Each document's word statistics and compression ratios, and whether bands fitted to the corpus keep it."""
+    docs = _texts(spark, data_dir)
+    return judge_quality(docs, fit_bands(docs)).drop("text")
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
