@@ -19,6 +19,9 @@ Automaton = list[dict[str, tuple[int, float]]]
 _SYMBOL_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _ALPHABET_SIZE = 64
 
+# Only so many symbols of an example get states of their own. The rest is counted in the states that merging leaves.
+_TREE_DEPTH = 512
+
 
 class _State:
     """How often each symbol, or the end, followed here, and where the symbols lead."""
@@ -44,6 +47,9 @@ def infer_automaton(examples: Sequence[str], significance: float | None = None)
             _fold(parent.next[symbol], candidate)
         else:
             settled.append(candidate)
+    for example in sorted(examples):
+        if len(example) > _TREE_DEPTH:
+            _count_rest(settled[0], example)
     numbers = {state: number for number, state in enumerate(settled)}
     return [
         {
@@ -69,20 +75,31 @@ def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in examples:
         state = root
-        for symbol in example:
+        for symbol in example[:_TREE_DEPTH]:
             state.counts[symbol] += 1
             state = state.next.setdefault(symbol, _State())
-        state.counts[END] += 1
+        if len(example) <= _TREE_DEPTH:
+            state.counts[END] += 1
     return root
 
 
+def _count_rest(state: _State, example: str) -> None:
+    """Count what lies beyond the prefix tree. A symbol that is new to a state leads back to that state."""
+    for symbol in example[:_TREE_DEPTH]:
+        state = state.next[symbol]
+    for symbol in example[_TREE_DEPTH:]:
+        state.counts[symbol] += 1
+        state = state.next.setdefault(symbol, state)
+    state.counts[END] += 1
+
+
 def _compatible(state: _State, candidate: _State, tolerance: float) -> bool:
     """Whether all frequencies lie within the Hoeffding bound, here and in the states that follow."""
     pairs = [(state, candidate)]
     while pairs:
         first, second = pairs.pop()
         n, m = first.counts.total(), second.counts.total()
-        bound = tolerance * (n**-0.5 + m**-0.5)
+        bound = tolerance * (n**-0.5 + m**-0.5) if n and m else math.inf
         if bound < 1:
             for event in (*([symbol] for symbol in first.counts | second.counts), *_SYMBOL_CLASSES):
                 if abs(sum(first.counts[symbol] / n - second.counts[symbol] / m for symbol in event)) > bound:
