@@ -38,6 +38,21 @@ def test_totals_match_another_library_and_a_second_load_changes_nothing(spark, d
         assert_same_rows(totals, [(*group, n_documents[group], n_tokens[group]) for group in n_documents])
 
 
+def test_the_query_revises_deletes_and_replays_on_its_way_to_a_full_recount(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [*odd_rows(), *((number, prose(number)) for number in range(10, 70))])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    commit, applied = TokenLedger.commit, []
+    monkeypatch.setattr(TokenLedger, "commit", lambda *arguments: applied.append(commit(*arguments)))
+    totals = token_counts(spark, str(tmp_path), f"{tmp_path}/ledger")
+    assert applied == [True, True, True, True, False]
+    assert_same_rows(totals, count_tokens(docs).groupBy(*ledgers.GROUP).agg(F.count("*"), F.sum("n_tokens")).collect())
+    revised, deleted = (
+        spark.read.parquet(str(path)).selectExpr("sum(n_documents)", "sum(n_tokens)").first()
+        for path in sorted(tmp_path.glob("ledger/commits/*/deltas"))[2:]
+    )
+    assert revised[0] == 0 < revised[1] and max(deleted) < 0
+
+
 def test_odd_rows_count_alike_with_both_forms_of_a_vocabulary(spark):
     unbroken = [(7, "<|endoftext|>"), (8, " " * 1_200_000 + "end"), (9, "ab" * 100_000), (10, "x" + "\n" * 20_001)]
     docs = with_clashing_columns(documents(spark, [*odd_rows(), *unbroken]))

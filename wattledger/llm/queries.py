@@ -14,7 +14,7 @@ from wattledger.llm.starter_credentials import starter_credentials
 from wattledger.llm.starter_pages import starter_pages
 from wattledger.llm.substring_dedup import remove_repeated_passages
 from wattledger.llm.tables import read_corpus_table
-from wattledger.llm.token_counts import TokenLedger, count_tokens, inserts
+from wattledger.llm.token_counts import TokenLedger, count_tokens, deletes, inserts, revisions
 from wattledger.llm.toxicity import fit_toxicity, score_toxicity
 from wattledger.workspace import new_folder
 
@@ -54,10 +54,25 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, ledger_folder: str | None = None) -> DataFrame:
     """Commit the folder's documents to a ledger, by default a new one, and return its totals.
 
-    The batch is named after the folder, so loading the same folder again changes nothing.
+    The table arrives in two halves. A tenth of it comes first as drafts of half the text and is then revised, another
+    tenth comes with both halves and is deleted once, and one batch is replayed: the totals equal a full recount.
+    The batches are named after the folder, so loading the same folder again changes nothing.
     """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tenth = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    revised, doubled = docs.where(tenth == 0), docs.where(tenth == 4)
+    draft = F.when(tenth == 0, F.expr("left(text, length(text) div 2)")).otherwise(F.col("text"))
+    second_half = ("second-half", inserts(count_tokens(docs.where(tenth >= 4))))
+    batches = [
+        ("first-half", inserts(count_tokens(docs.where(tenth <= 4).withColumn("text", draft)))),
+        second_half,
+        ("revisions", revisions(count_tokens(revised.withColumn("text", draft)), count_tokens(revised))),
+        ("deletes", deletes(count_tokens(doubled))),
+        second_half,
+    ]
     ledger = TokenLedger(spark, ledger_folder or new_folder(spark, "token-ledger"))
-    ledger.commit(data_dir, inserts(count_tokens(read_corpus_table(spark, data_dir, "documents"))))
+    for name, deltas in batches:
+        ledger.commit(f"{data_dir}#{name}", deltas)
     return ledger.totals()
 
 
