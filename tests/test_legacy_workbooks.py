@@ -1,6 +1,7 @@
 """Binary .xls workbooks. All files here are made up, and some are deliberately corrupted."""
 
 import struct
+from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
@@ -14,19 +15,27 @@ from wattledger.layouts import MISSING_MARKERS
 from wattledger.plans.ingest.files import scan_legacy_workbooks, scan_workbooks
 from wattledger.plans.production.export import run_production_job
 from wattledger.sources import xls
+from wattledger.sources.workbooks import read_workbooks, readable_rows, unreadable_files
 
 CONTINUE = 0x3C
 
 
 def read(content: bytes) -> list[tuple]:
-    return list(xls.read_rows(content, MISSING_MARKERS))
+    """The sheet rows that a file's records stand for, put together without Spark."""
+    shared, rows = {}, defaultdict(dict)
+    for *row, column, shared_index, text in xls.read_records(content):
+        if column is None:
+            shared[shared_index] = text
+        elif (text := shared.get(shared_index, text)) and text not in MISSING_MARKERS:
+            rows[tuple(row)][column] = text
+    return [(*row, [texts.get(column) for column in range(max(texts) + 1)]) for row, texts in sorted(rows.items())]
 
 
 def cell(kind: int, value: str) -> bytes:
     return cell_record(kind, 2, 1, bytes.fromhex(value))
 
 
-@pytest.mark.parametrize("records, texts", [
+CELL_CASES = [
     (cell(0x203, "00 00 00 00 00 00 28 40"), ["12"]),
     (cell(0x203, "00 00 00 00 00 00 F8 BF"), ["-1.5"]),
     (cell(0x27E, "00 00 F0 3F"), ["1"]),
@@ -43,7 +52,10 @@ def cell(kind: int, value: str) -> bytes:
     (cell(0x06, "02 00 07 00 00 00 FF FF"), []),
     (cell(0x06, "00 00 00 00 00 00 FF FF") + record(0x4BC, bytes(10)) + record(0x207, b"\2\0\0 a"), [" a"]),
     (part(0x20, cell_record(0x205, 0, 0, b"\1\0")) + cell(0x205, "00 00"), ["False"]),
-])
+]
+
+
+@pytest.mark.parametrize("records, texts", CELL_CASES)
 def test_cell_texts(records, texts):
     expected = [(1, "Données", 2, [None, *texts])] if texts else []
     assert read(raw_legacy_workbook({"Empty": b"", "Données": records})) == expected
@@ -74,6 +86,25 @@ def test_a_file_with_more_sectors_than_its_header_can_list():
     assert read(legacy_workbook({"S": rows})) == [(0, "S", index, [text, str(n)]) for index, (text, n) in rows.items()]
 
 
+def test_the_decoder_leaves_shared_texts_and_markers_as_stored():
+    assert list(xls.read_records(legacy_workbook({"S": {3: ["N/A", 2.0]}}))) == [
+        (None, None, None, None, 0, "N/A"), (0, "S", 3, 0, 0, None), (0, "S", 3, 1, None, "2"),
+    ]
+
+
+def test_spark_assembles_the_rows_of_each_file_by_itself(spark):
+    cases = [*CELL_CASES, (cell(0x205, "01 00") + cell(0x205, "00 00") + cell(0x204, "02 00 00 4E 41"), ["False"])]
+    files = [(str(number), raw_legacy_workbook({"S": records})) for number, (records, _) in enumerate(cases)]
+    files += [("same", legacy_workbook({"S": {0: [text, "N/A", "", text, "null"]}})) for text in "aab"]
+    files += [("dangling", raw_legacy_workbook({"S": cell(0x205, "01 00") + cell(0xFD, "00 00 00 00")}))]
+    scan = read_workbooks(spark.createDataFrame(files, "path string, content binary"), legacy=True)
+    assert_same_rows(readable_rows(scan).selectExpr("path", "row_index", "array_join(cells, ',', '-')"), [
+        *((str(number), 2, ",".join(["-", *texts])) for number, (_, texts) in enumerate(cases) if texts),
+        *(("same", 0, f"{text},-,-,{text}") for text in "aab"),
+    ])
+    assert_same_rows(unreadable_files(scan).select("path"), [("dangling",)])
+
+
 def test_legacy_files_are_scanned_and_damaged_ones_set_aside(spark, tmp_path):
     good = legacy_workbook({"S": {1: ["a" * 5000, None, 12.0]}})
     files = {

@@ -1,6 +1,7 @@
 """Workbook bytes to sheet rows, in parallel by file."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from wattledger.operators.joins import small_copy
 from wattledger.sources import xls, xlsx
 from wattledger.sources.folders import with_content
 from wattledger.sources.tables import SHEET_ROWS_SCHEMA
+from wattledger.workspace import materialize
 
 # The cell readers travel with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xls)
@@ -22,39 +24,31 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 10_000
 
+# ``file_id`` tells apart files that share a path. ``cells`` holds the finished rows of .xlsx files.
+_RECORDS_SCHEMA = """
+    path string, file_id string, position bigint, sheet_index int, sheet_name string, row_index bigint,
+    column_index int, shared_index bigint, text string, cells array<string>, error string
+"""
+
 
 def read_workbooks(files: DataFrame, legacy: bool = False) -> DataFrame:
     """Read every stored or listed .xlsx file into sheet rows, and with ``legacy`` binary .xls files too.
 
     A file that cannot be read whole gives a single row with no sheet and the reason in ``error``, so
     one pass yields both :func:`readable_rows` and :func:`unreadable_files`. Store the result before
-    using it more than once.
+    using it more than once. With ``legacy`` the files are decoded at once, into an intermediate table.
     """
-    schema = StructType.fromDDL(SHEET_ROWS_SCHEMA)
-    row_type = pa.struct(to_arrow_schema(schema))
     missing = frozenset(MISSING_MARKERS)
 
-    def packed(rows: Iterator[tuple]) -> list[pa.RecordBatch]:
-        chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
-        return [pa.RecordBatch.from_struct_array(pa.array(chunk, row_type)) for chunk in chunks]
-
-    # A file's rows are held back, packed tight, until its last part has been read.
-    def read_file(path: str, content: bytes) -> list[pa.RecordBatch]:
-        try:
-            reader = xls if legacy and content.startswith(xls.SIGNATURE) else xlsx
-            return packed((path, *row, None) for row in reader.read_rows(content, missing))
-        except MemoryError:
-            raise
-        except Exception as error:
-            # Damaged bytes can fail in the archive, the XML or a cell, each with errors of its own.
-            return packed(iter([(path, None, None, None, None, f"{type(error).__name__}: {error}")]))
-
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                yield from read_file(path.as_py(), content.as_py())
+    def records(content: bytes) -> Iterator[tuple]:
+        if not content.startswith(xls.SIGNATURE):
+            return ((None, None, *place, None, None, None, cells) for *place, cells in xlsx.read_rows(content, missing))
+        file_id = uuid.uuid4().hex
+        return ((file_id, position, *record, None) for position, record in enumerate(xls.read_records(content)))
 
-    return with_content(files).mapInArrow(read_batches, schema)
+    if legacy:
+        return _assemble_rows(materialize(_decode(files, _RECORDS_SCHEMA, records), "workbook-records"))
+    return _decode(files, SHEET_ROWS_SCHEMA, lambda content: xlsx.read_rows(content, missing))
 
 
 def read_chosen_workbooks(files: DataFrame, paths: DataFrame) -> DataFrame:
@@ -86,3 +80,48 @@ def unreadable_files(scan: DataFrame) -> DataFrame:
     """The files that could not be read, as rows of an error table."""
     failures = scan.where("sheet_index IS NULL")
     return failures.selectExpr("path", "sheet_name", "'unreadable' AS problem", "error AS detail")
+
+
+def _decode(files: DataFrame, fields: str, read: Callable[[bytes], Iterator[tuple]]) -> DataFrame:
+    """What ``read`` makes of each file's bytes, between the first of the ``fields``, ``path``, and ``error``."""
+    schema = StructType.fromDDL(fields)
+    row_type = pa.struct(to_arrow_schema(schema))
+    blanks = [None] * (len(schema) - 2)
+
+    def packed(rows: Iterator[tuple]) -> list[pa.RecordBatch]:
+        chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
+        return [pa.RecordBatch.from_struct_array(pa.array(chunk, row_type)) for chunk in chunks]
+
+    # A file's rows are held back, packed tight, until its last part has been read.
+    def read_file(path: str, content: bytes) -> list[pa.RecordBatch]:
+        try:
+            return packed((path, *row, None) for row in read(content))
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Damaged bytes can fail in the archive, the XML or a cell, each with errors of its own.
+            return packed(iter([(path, *blanks, f"{type(error).__name__}: {error}")]))
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield from read_file(path.as_py(), content.as_py())
+
+    return with_content(files).mapInArrow(read_batches, schema)
+
+
+def _assemble_rows(records: DataFrame) -> DataFrame:
+    """Sheet rows from records: shared texts are looked up and missing markers dropped. A cell's last value wins."""
+    row = ["file_id", "path", "sheet_index", "sheet_name", "row_index"]
+    link = ["file_id", "shared_index"]
+    cells = records.where("column_index IS NOT NULL")
+    shared = records.where("column_index IS NULL").select(*link, "text")
+    texts = cells.where("shared_index IS NULL").unionByName(cells.drop("text").join(shared, link))
+    values = texts.where(~F.col("text").isin("", *MISSING_MARKERS)).repartition(*row)
+    last_values = values.groupBy(*row, "column_index").agg(F.max_by("text", "position").alias("text"))
+    rows = last_values.groupBy(*row).agg(
+        F.map_from_entries(F.collect_list(F.struct("column_index", "text"))).alias("texts"),
+        F.max("column_index").alias("last_column"),
+    ).select(*row[1:], F.expr("transform(sequence(0, last_column), i -> try_element_at(texts, i))").alias("cells"))
+    finished = records.where("file_id IS NULL").select(*row[1:], "cells", "error")
+    return finished.unionByName(rows, allowMissingColumns=True)

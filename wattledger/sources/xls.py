@@ -1,11 +1,10 @@
-"""The cell texts of one binary .xls file of 1997 or later. This runs inside Spark tasks, as the .xlsx reader does.
+"""The cell and shared-text records of one binary .xls file of 1997 or later. This runs inside Spark tasks.
 
 Only values are read, following the published specifications [MS-CFB] and [MS-XLS].
 """
 
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from itertools import accumulate
 from struct import iter_unpack, pack, unpack, unpack_from
@@ -21,10 +20,13 @@ _VERSION = 0x600
 _END_OF_CHAIN = -2
 
 
-def read_rows(content: bytes, missing: Container[str]) -> Iterator[tuple[int, str, int, list[str | None]]]:
-    """``(sheet_index, sheet_name, row_index, cells)`` for every row with a value; raises if any part is damaged."""
+def read_records(content: bytes) -> Iterator[tuple]:
+    """``(sheet_index, sheet_name, row_index, column_index, shared_index, text)``; raises if any part is damaged.
+
+    A shared text has no place. A cell has either a text of its own or the index of a shared one.
+    """
     stream = _workbook_stream(content)
-    sheets, shared = [], []
+    sheets, n_shared = [], 0
     for kind, pieces in _records(stream, 0):
         if kind == _PASSWORD:
             raise ValueError("the workbook is encrypted")
@@ -32,14 +34,17 @@ def read_rows(content: bytes, missing: Container[str]) -> Iterator[tuple[int, st
             start, length = unpack_from("<I2xB", pieces[0])
             sheets.append((next(_texts([pack("<H", length) + pieces[0][7:]], 0)), start))
         elif kind == _SHARED_TEXTS:
-            shared = list(_texts(pieces, 8))
+            for text in _texts(pieces, 8):
+                yield None, None, None, None, n_shared, text
+                n_shared += 1
     for sheet_index, (name, start) in enumerate(sheets):
-        rows = defaultdict(dict)
-        for row_index, column, text in _cells(stream, start, shared):
-            if text and text not in missing:
-                rows[row_index][column] = text
-        for row_index, texts in sorted(rows.items()):
-            yield sheet_index, name, row_index, [texts.get(column) for column in range(max(texts) + 1)]
+        for row_index, column, value in _cells(stream, start):
+            if isinstance(value, str):
+                yield sheet_index, name, row_index, column, None, value
+            elif value < n_shared:
+                yield sheet_index, name, row_index, column, value, None
+            else:
+                raise ValueError("a cell refers to a shared text that the workbook lacks")
 
 
 def _workbook_stream(content: bytes) -> bytes:
@@ -93,13 +98,13 @@ def _records(stream: bytes, position: int) -> Iterator[tuple[int, list[bytes]]]:
         pieces.append(stream[position - length:position])
 
 
-def _cells(stream: bytes, start: int, shared: Sequence[str]) -> Iterator[tuple[int, int, str]]:
+def _cells(stream: bytes, start: int) -> Iterator[tuple[int, int, str | int]]:
     formula_place = None
     for kind, pieces in _records(stream, start):
         data = pieces[0]
         place = unpack_from("<HH", data.ljust(4))
         if kind == _SHARED_TEXT:
-            yield *place, shared[unpack_from("<I", data, 6)[0]]
+            yield *place, unpack_from("<I", data, 6)[0]
         elif kind == _TEXT:
             yield *place, next(_texts(pieces, 6))
         elif kind in (_PACKED, _PACKED_RUN):
