@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.compare import assert_same_rows, physical_plan
-from wattledger.operators import joins, lookups, reshape
+from wattledger.operators import joins, lookups, partitioning, reshape
 from wattledger.operators.deliveries import split_by_arrival
 from wattledger.operators.means import distinct_means, mean_of_distinct
 from wattledger.operators.ranking import exact_medians, number_rows, spreads_evenly, top_rows
+from wattledger.workspace import materialize
 
 ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -129,6 +130,26 @@ def test_a_hot_plant_and_its_copies_are_averaged_by_many_tasks(spark, session_se
     assert "collect_list(numbers" not in physical_plan(means)
 
 
+def test_more_year_rows_are_averaged_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "SOURCE_BYTES_PER_TASK", 8 * 1024)
+
+    def largest_task(count: int) -> float:
+        year_rows = spark.range(count, numPartitions=1).selectExpr(
+            "xxhash64(id) AS plant", "2024 AS year", "array_repeat(double(id % 11), 12) AS numbers"
+        )
+        means = mean_of_distinct(materialize(year_rows, "year-rows"), ["plant"])
+        assert_same_rows(means, year_rows)
+        return count * largest_partition_share(means)
+
+    assert largest_task(40_000) < 1.5 * largest_task(10_000)
+
+
+def test_small_sources_and_those_of_unknown_size_get_no_extra_tasks(spark, skewed):
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (None,)]), "key long")
+    for rows in (skewed, unknown, skewed.join(skewed.select("id"), "id")):
+        assert "REPARTITION_BY_NUM" not in physical_plan(partitioning.in_small_tasks(rows, "key"))
+
+
 def test_the_mean_of_distinct_values_matches_plain_python(spark):
     chance = random.Random(2)
     rows = [

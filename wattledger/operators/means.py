@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.operators.partitioning import in_small_tasks
 from wattledger.operators.reshape import per_month
 
 # One decimal type cannot span all doubles. Readings from 1e-6 up to 1e12 have the scale 0 and are added to 15
@@ -38,14 +39,15 @@ def mean_of_distinct(year_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One year row per ``keys`` and ``year``, each month the mean of its distinct ``numbers``.
 
     Other columns take their least value. Repeated rows are removed before they are shuffled, and the rest are
-    spread by all keys and the year, so a plant with a third of the rows goes to many tasks.
+    spread by all keys and the year, so a plant with a third of the rows goes to many tasks. A task holds its unpacked
+    months several times over, so larger inputs get more tasks instead of larger ones.
     """
     group = [*keys, "year"]
     labels = [column for column in year_rows.columns if column not in (*group, "numbers")]
     in_group = Window.partitionBy(*group)
     # Spark compiles an aggregation by twelve columns, but not one by an array of them.
     counted = year_rows.selectExpr(*group, *labels, *_each_month("numbers[{month}] AS month_{month}")).distinct()
-    counted = counted.withColumns({
+    counted = in_small_tasks(counted, *group).withColumns({
         "alone": F.count("*").over(in_group) == 1, **{label: F.min(label).over(in_group) for label in labels},
     })
     # Most groups have a single row. It is its own mean, and passes through in one piece.

@@ -18,6 +18,7 @@ from wattledger.layouts import (
 )
 from wattledger.operators.lookups import CODE_COLUMNS, build_code_book, decode_production_codes
 from wattledger.operators.means import mean_of_distinct
+from wattledger.operators.partitioning import in_small_tasks
 from wattledger.operators.ranking import number_rows
 from wattledger.operators.reshape import combine_months, month_numbers, pivot_sensors, stack_families, unpack_months
 from wattledger.plans.production.releases import current_rows, load_current_rows
@@ -74,7 +75,7 @@ def series_years(reports: DataFrame, code_book: DataFrame, metrics: Sequence[Met
     name; should different parts spell the same name, the least stand for the whole series. The
     reduced rows are partitioned by plant, which saves the reports on them their own shuffles.
     """
-    means = mean_of_distinct(sensor_year_rows(reports, code_book, metrics), SENSOR).repartition("plant_id")
+    means = in_small_tasks(mean_of_distinct(sensor_year_rows(reports, code_book, metrics), SENSOR), "plant_id")
     named = means.withColumn("parts", F.min("parts").over(Window.partitionBy(*SENSOR)))
     return named.select(*SENSOR, "parts.*", "year", "numbers")
 
@@ -166,7 +167,7 @@ def total_by_plant_month(series: DataFrame) -> DataFrame:
 
 def plant_output(generation_years: DataFrame, aggregate: str = "sum") -> DataFrame:
     """``net_mwh`` per plant and month, the SQL ``aggregate`` over its sensors, partitioned by plant."""
-    plant_years = combine_months(generation_years, ["plant_id"], aggregate).repartition("plant_id")
+    plant_years = in_small_tasks(combine_months(generation_years, ["plant_id"], aggregate), "plant_id")
     return unpack_months(plant_years).withColumnRenamed("value", "net_mwh")
 
 

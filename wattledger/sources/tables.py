@@ -15,6 +15,7 @@ SHEET_ROWS_SCHEMA = (
 _FILES_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 _WORTH_DEALING_BYTES = 256 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_UNKNOWN_BYTES = 2**50
 
 
 def _loaded_rows_schema(fields: Iterable[Field]) -> str:
@@ -70,6 +71,13 @@ def scan_with_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return reduce(DataFrame.union, shares) if tasks > 1 else rows
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` are computed from. Sources of unknown size count as empty."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def _tasks_worth_using(rows: DataFrame) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
