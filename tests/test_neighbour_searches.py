@@ -2,12 +2,14 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.recording import recorded_plans
 from wattledger.functions.text import trigrams
 from wattledger.operators import proximity
 from wattledger.operators.components import connected_components, merge_into_stars
@@ -146,3 +148,15 @@ def test_comparisons_grow_far_slower_than_the_square_of_a_block(spark):
     sets = sets.withColumns({"block": F.lit("x"), "tokens": trigrams("name")})
     few, many = (band_meetings(sets.where(F.col("set_id") < count), 0.7).count() for count in (1_000, 4_000))
     assert many < 6 * few
+
+
+def test_band_values_are_made_and_shuffled_once_by_tasks_of_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr("wattledger.operators.similarity.SETS_PER_TASK", 10)
+    sets = spark.range(200).select(
+        F.col("id").alias("set_id"), F.lit("x").alias("block"), trigrams(F.expr("md5(string(id))")).alias("tokens")
+    )
+    with recorded_plans() as plans:
+        band_meetings(sets, 0.7)
+    plan = "\n".join(plans)
+    assert plan.count("Generate explode(slice(") == 1 and "transform(" not in plan
+    assert re.findall(r"Exchange hashpartitioning\(.*\bband#.*?, (\d+)\)", plan) == ["20"]

@@ -9,16 +9,20 @@ at the threshold is still found more than 99 times in 100. More similar pairs ar
 import math
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.statistics import jaccard
 from wattledger.operators.joins import salted_join, with_group_totals
+from wattledger.operators.partitioning import MAX_TASKS
 from wattledger.workspace import materialize
 
 SETS_PER_PIECE = 5_000
+SETS_PER_TASK = 2_000
 
 _MIN_HASHES = 256
+# Spark compiles an aggregation as a whole only if it has few columns.
+_HASHES_AT_ONCE = 32
 _BAND_WIDTHS = range(2, 13)
 _MISS_RATE = 0.001
 
@@ -40,7 +44,7 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     unequal = (
         _hopeful(band_meetings(sets, threshold), threshold)
         .join(sets, "set_id")
-        .join(sets.selectExpr("set_id AS other_set_id", "tokens AS other_tokens"), "other_set_id")
+        .join(sets.selectExpr("set_id AS other_set_id", "block", "tokens AS other_tokens"), ["other_set_id", "block"])
         .select("set_id", "other_set_id", jaccard(F.col("tokens"), F.col("other_tokens")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -51,38 +55,56 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
 def band_meetings(sets: DataFrame, threshold: float) -> DataFrame:
     """A row for each band in which two distinct sets of ``set_id``, ``block`` and ``tokens`` agree.
 
-    The sets of a crowded band value are cut into pieces, each of which meets its own copy of the others.
+    Band values far outnumber the sets, and nearly all occur once. So they are computed and shuffled only once, as
+    four numbers a row, by as many tasks as the number of sets calls for. The sets of a crowded band value are cut
+    into pieces, each of which meets its own copy of the others.
     """
-    shared = with_group_totals(_band_values(sets, threshold), ["block", "band"], "set_id", frequency=F.count("*"))
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(math.ceil(sets.count() / SETS_PER_TASK), MAX_TASKS))
+    values = _band_values(sets, threshold, tasks).repartition(tasks, "band")
+    shared = values.withColumn("frequency", F.count("*").over(Window.partitionBy("band")))
     shared = materialize(shared.where("frequency > 1"), "shared-bands")
     pieces = f"ceil(frequency / {SETS_PER_PIECE})"
     others = shared.selectExpr(
-        "block", "band", f"explode(sequence(0, {pieces} - 1)) AS piece",
+        "band", f"explode(sequence(0, {pieces} - 1)) AS piece",
         *(f"{column} AS other_{column}" for column in ("set_id", "fingerprint", "size")),
     )
     in_pieces = shared.withColumn("piece", F.expr(f"pmod(xxhash64(set_id), {pieces})"))
-    return in_pieces.join(others, ["block", "band", "piece"]).where("other_set_id < set_id")
+    return in_pieces.join(others, ["band", "piece"]).where("other_set_id < set_id")
 
 
-def _band_values(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's value in every ``band``, a fixed random choice of its MinHashes. Tokens flip ``fingerprint`` bits."""
+def _band_values(sets: DataFrame, threshold: float, tasks: int) -> DataFrame:
+    """Each set's value in every ``band``: a hash of its block and of a fixed random choice of its MinHashes.
+
+    Tokens flip ``fingerprint`` bits. The hashes are spelled out so that Spark compiles them, which a lambda is not.
+    """
     band_counts = [math.ceil(math.log(_MISS_RATE) / math.log1p(-min(threshold, 0.99) ** n)) for n in _BAND_WIDTHS]
     band_counts = [count for count in band_counts if count <= max(500, band_counts[0])]
     step = f"least(greatest(int(1.5 * log2(block_sets)) - 10, 0), {len(band_counts) - 1})"
-    signed = with_group_totals(sets, ["block"], "set_id", block_sets=F.count("*")).selectExpr(
-        "set_id", "block", "size(tokens) AS size",
+    described = with_group_totals(sets, ["block"], "set_id", block_sets=F.count("*")).selectExpr(
+        "set_id", "block", "tokens", "size(tokens) AS size",
         "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, pmod(hash(token), 64))) AS fingerprint",
-        f"transform(sequence(1, {_MIN_HASHES}), n -> array_min(transform(tokens, token -> hash(n, token)))) AS lowest",
         f"{_BAND_WIDTHS[0]} + {step} AS width", f"array({', '.join(map(str, band_counts))})[{step}] AS bands",
     )
+    signed = _min_hashes(described.repartition(tasks, "set_id"))
     chance = random.Random(0)
     choices = [chance.sample(range(_MIN_HASHES), _BAND_WIDTHS[-1]) for _ in range(band_counts[-1])]
     chosen = F.slice(F.from_json(F.lit(str(choices)), "array<array<int>>"), 1, "bands")
-    return materialize(signed, "min-hashes").withColumn("places", F.explode(chosen)).selectExpr(
-        "set_id", "block", "size", "fingerprint", "xxhash64(transform(slice(places, 1, width), n -> lowest[n])) AS band"
+    in_band = ", ".join(f"IF({n} < width, lowest[places[{n}]], NULL)" for n in range(_BAND_WIDTHS[-1]))
+    return signed.withColumn("places", F.explode(chosen)).selectExpr(
+        "set_id", "size", "fingerprint", f"xxhash64(block, {in_band}) AS band"
     )
 
 
+def _min_hashes(sets: DataFrame) -> DataFrame:
+    """Replace each set's ``tokens`` by the ``lowest`` value that each hash function takes on them."""
+    keys = [column for column in sets.columns if column != "tokens"]
+    lowest = ", ".join(f"min(hash(seed + {n}, token))" for n in range(_HASHES_AT_ONCE))
+    seeded = sets.withColumn("seed", F.expr(f"explode(sequence(1, {_MIN_HASHES}, {_HASHES_AT_ONCE}))"))
+    runs = seeded.withColumn("token", F.explode("tokens")).groupBy(*keys, "seed").agg(F.expr(f"array({lowest}) AS run"))
+    return runs.groupBy(*keys).agg(F.expr("flatten(sort_array(collect_list(struct(seed, run))).run) AS lowest"))
+
+
 def _hopeful(meetings: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs that can still reach the overlap they need. The others are dropped inside the join."""
     # Each bit in which the fingerprints differ takes at least one token that only one set has.
