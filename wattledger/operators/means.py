@@ -27,39 +27,61 @@ _MEAN = " + ".join(
 
 def distinct_means(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``keys``: the mean of the distinct numbers in ``value``, under that name, and the ``distinct_values``."""
-    scales = readings.select(*keys, "value").distinct().withColumn("scale", F.expr(_SCALE)).groupBy(*keys, "scale").agg(
-        F.sum(F.expr(_SCALED_VALUE)).alias("total"), F.count("*").alias("readings"), F.min("value").alias("value")
-    )
-    return scales.groupBy(*keys).agg(
-        F.expr(f"IF(sum(readings) = 1, min(value), {_MEAN}) AS value"), F.sum("readings").alias("distinct_values")
-    )
+    return _exact_means(readings.select(*keys, "value").distinct(), keys)
 
 
 def mean_of_distinct(year_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One year row per ``keys`` and ``year``, each month the mean of its distinct ``numbers``.
 
     Other columns take their least value. Repeated rows are removed before they are shuffled, and the rest are
-    spread by all keys and the year, so a plant with a third of the rows goes to many tasks. A task holds its unpacked
-    months several times over, so larger inputs get more tasks instead of larger ones.
+    spread by all keys and the year, so a plant with a third of the rows goes to many tasks. Larger inputs get more
+    tasks instead of larger ones. A task holds each unpacked reading once, without the other columns.
     """
     group = [*keys, "year"]
     labels = [column for column in year_rows.columns if column not in (*group, "numbers")]
-    in_group = Window.partitionBy(*group)
     # Spark compiles an aggregation by twelve columns, but not one by an array of them.
-    counted = year_rows.selectExpr(*group, *labels, *_each_month("numbers[{month}] AS month_{month}")).distinct()
-    counted = in_small_tasks(counted, *group).withColumns({
-        "alone": F.count("*").over(in_group) == 1, **{label: F.min(label).over(in_group) for label in labels},
-    })
-    # Most groups have a single row. It is its own mean, and passes through in one piece.
-    readings = counted.selectExpr(
-        *group, *labels, "alone", *_each_month("IF(alone, month_{month}, NULL) AS month_{month}"),
-        f"posexplode_outer(IF(alone, NULL, array({', '.join(_each_month('month_{month}'))}))) AS (month, value)",
-    ).where("alone OR value IS NOT NULL")
-    carried = [*group, *labels, *_each_month("month_{month}")]
-    numbers = per_month("coalesce(month_{month}, max(IF(month = {month}, value, NULL)))")
-    packed = distinct_means(readings, [*carried, "month"]).groupBy(*carried).agg(numbers.alias("numbers"))
+    rows = year_rows.selectExpr(*group, *labels, *_each_month("numbers[{month}] AS month_{month}")).distinct()
+    readings = _heads_and_readings(in_small_tasks(rows, *group), group, labels)
+    # A sort holds the readings once, where distinct() would hold them in two hash tables.
+    previous = F.lag("value").over(Window.partitionBy(*group, "month").orderBy("value"))
+    distinct = readings.withColumn("previous", previous).where("previous IS NULL OR value != previous")
+    packed = _exact_means(distinct, [*group, "head", "month"]).groupBy(*group).agg(
+        *(F.max(f"head.{label}").alias(label) for label in labels),
+        per_month("max(IF(month = {month}, value, head.month_{month}))").alias("numbers"),
+    )
     return packed.select(*group, *labels, "numbers")
 
 
+def _heads_and_readings(rows: DataFrame, group: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """Per group, one row with its least ``labels`` in a ``head``, and a row per ``month`` and ``value`` of a reading.
+
+    Most groups have a single row. It is its own mean, so its months stay in the head and are not unpacked.
+    """
+    # Any row of the group can give its head, so the order need not tell them apart.
+    in_group = Window.partitionBy(*group).orderBy("year")
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = rows.withColumns({
+        "is_first": F.row_number().over(in_group) == 1,
+        "alone": F.count("*").over(whole_group) == 1,
+        **{label: F.min(label).over(whole_group) for label in labels},
+    })
+    head = ", ".join([*labels, *_each_month("IF(alone, month_{month}, NULL) AS month_{month}")])
+    slots = f"IF(alone, array(NULL), array(NULL, {', '.join(_each_month('month_{month}'))}))"
+    return (
+        counted.selectExpr("*", f"posexplode_outer({slots}) AS (slot, value)")
+        .where("IF(slot = 0, is_first, value IS NOT NULL)")
+        .selectExpr(*group, f"IF(slot = 0, struct({head}), NULL) AS head", "slot - 1 AS month", "value")
+    )
+
+
+def _exact_means(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    scales = readings.withColumn("scale", F.expr(_SCALE)).groupBy(*keys, "scale").agg(
+        F.sum(F.expr(_SCALED_VALUE)).alias("total"), F.count("*").alias("readings"), F.min("value").alias("value")
+    )
+    return scales.groupBy(*keys).agg(
+        F.expr(f"IF(sum(readings) = 1, min(value), {_MEAN}) AS value"), F.sum("readings").alias("distinct_values")
+    )
+
+
 def _each_month(expression: str) -> list[str]:
     return [expression.format(month=month) for month in range(12)]
