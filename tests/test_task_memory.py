@@ -16,6 +16,7 @@ from wattledger.operators.means import mean_of_distinct
 
 AVERAGING_QUERIES = [
     "plant_coverage",
+    "plant_export_outcomes",
 ]
 
 
