@@ -18,6 +18,7 @@ AVERAGING_QUERIES = [
     "plant_coverage",
     "plant_export_outcomes",
     "plant_monthly_totals",
+    "sensor_catalog",
 ]
 
 
