@@ -19,6 +19,7 @@ AVERAGING_QUERIES = [
     "plant_export_outcomes",
     "plant_monthly_totals",
     "sensor_catalog",
+    "series_gaps",
 ]
 
 
