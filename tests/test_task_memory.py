@@ -20,6 +20,7 @@ AVERAGING_QUERIES = [
     "plant_monthly_totals",
     "sensor_catalog",
     "series_gaps",
+    "monthly_series",
 ]
 
 
