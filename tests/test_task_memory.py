@@ -22,6 +22,7 @@ AVERAGING_QUERIES = [
     "series_gaps",
     "monthly_series",
     "plant_series_files",
+    "read_plant_series_files",
 ]
 
 
