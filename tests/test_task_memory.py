@@ -23,6 +23,7 @@ AVERAGING_QUERIES = [
     "monthly_series",
     "plant_series_files",
     "read_plant_series_files",
+    "monthly_series_refresh",
 ]
 
 
