@@ -24,6 +24,7 @@ AVERAGING_QUERIES = [
     "plant_series_files",
     "read_plant_series_files",
     "monthly_series_refresh",
+    "fuel_use_curves",
 ]
 
 
