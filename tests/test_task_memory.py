@@ -25,6 +25,7 @@ AVERAGING_QUERIES = [
     "read_plant_series_files",
     "monthly_series_refresh",
     "fuel_use_curves",
+    "plant_heat_rates",
 ]
 
 
