@@ -26,6 +26,7 @@ AVERAGING_QUERIES = [
     "monthly_series_refresh",
     "fuel_use_curves",
     "plant_heat_rates",
+    "station_own_use",
 ]
 
 
