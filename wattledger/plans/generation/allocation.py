allocate_generation_to_generators: join by year instead of by month

Symptom: Sorts and aggregations held a row for every generator and month, and that join ran twice, so tasks short of memory spilled.
Evidence: On 0.094 GB the query shuffled 20,754,928 rows (312 MB), and a task summing capacity by month held up to 118 MB.
Fix: Carry each fuel's amounts as year rows, sum the capacity in service once, and unpack the months only after the last join.
Effect: at 1 GB of input CPU 1021 -> 833 s, shuffle 1.98 -> 0.86 GB, spill 0.06 -> 0.00 GB, read 0.62 -> 0.64 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5128 -> 2493 s, shuffle 27.76 -> 8.07 GB, spill 5.90 -> 0.00 GB, read 3.71 -> 3.85 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 1411 -> 772 MB; with hot keys, at 1 GB of input CPU 1012 -> 801 s, shuffle 1.77 -> 0.82 GB, spill 0.06 -> 0.00 GB, read 0.58 -> 0.60 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,14 +10,14 @@ from wattledger.functions.columns import computed_once
 from wattledger.layouts import ANNUAL_TOTALS, NET_GENERATION
 from wattledger.operators.joins import broadcast_if_small, join_summary, salted, salted_join, salts_in_use
 from wattledger.operators.lookups import CODE_COLUMNS
-from wattledger.operators.reshape import family_cells, month_numbers, per_month
+from wattledger.operators.reshape import family_cells, month_numbers, per_month, unpack_months
 from wattledger.plans.inventory.master import load_generators_by_source
 from wattledger.plans.production.releases import load_current_rows
 from wattledger.plans.production.series import load_generation
 from wattledger.session import side_by_side
 from wattledger.workspace import materialize
 
-_IN_SERVICE = "(online_on IS NULL OR online_on <= measured_on) AND (last_month IS NULL OR last_month >= measured_on)"
+_IN_SERVICE = "(online_on IS NULL OR online_on <= {day}) AND (last_month IS NULL OR last_month >= {day})"
 
 
 def split_among_generators(generation: DataFrame, generators: DataFrame) -> DataFrame:
@@ -25,24 +25,35 @@ def split_among_generators(generation: DataFrame, generators: DataFrame) -> Data
 
     An amount that no generator can have made stays whole, with a null ``generator_id``. Generators
     stay spread over the cluster and the few monthly amounts travel to them, so a plant with very
-    many generators is no bottleneck and the large result is never shuffled.
+    many generators is no bottleneck and the large result is never shuffled. Amounts travel as year rows,
+    so the sorts and aggregations hold a generator once per year; months are unpacked after the last join.
     """
     pool = ["plant_id", "fuel"]
     built = generators.where("stage IN ('operating', 'retired') AND capacity_mw > 0").selectExpr(
         "plant_id", "energy_source AS fuel", "generator_id", "capacity_mw", "online_on",
         "IF(stage = 'retired', retire_on, NULL) AS last_month",
     )
-    amounts = generation.groupBy(*pool, "measured_on").agg(F.sum("value").alias("mwh"))
+    amounts = generation.groupBy(*pool, F.year("measured_on").alias("year")).agg(
+        per_month("sum(IF(month(measured_on) = {month} + 1, value, NULL))").alias("numbers")
+    )
     built, amounts = side_by_side(
         built.sparkSession, partial(materialize, built, "generators"), partial(materialize, amounts, "fuel-amounts")
     )
 
-    serving = salted(salted_join(built, amounts, pool, "generator_id").where(_IN_SERVICE), "generator_id")
-    served = serving.groupBy(*amounts.columns).agg(F.sum("capacity_mw").alias("pool_mw"), salts_in_use())
-    shares = join_summary(salted(built, "generator_id"), served, pool).where(_IN_SERVICE).selectExpr(
-        "plant_id", "measured_on", "fuel", "generator_id", "mwh * (capacity_mw / pool_mw) AS allocated_mwh"
+    generator_years = salted(salted_join(built, amounts.drop("numbers"), pool, "generator_id"), "generator_id")
+    serves_month = _IN_SERVICE.format(day="make_date(year, {month} + 1, 1)")
+    capacities = generator_years.groupBy(*pool, "year").agg(
+        per_month(f"sum(IF({serves_month}, capacity_mw, NULL))").alias("pool_mw"), salts_in_use()
+    )
+    pools = materialize(amounts.join(capacities, [*pool, "year"], "left"), "pools")
+
+    pool_mw = F.element_at("pool_mw", F.month("measured_on"))
+    generator_months = unpack_months(join_summary(salted(built, "generator_id"), pools, pool))
+    shares = generator_months.where(_IN_SERVICE.format(day="measured_on")).select(
+        "plant_id", "measured_on", "fuel", "generator_id",
+        (F.col("value") * (F.col("capacity_mw") / pool_mw)).alias("allocated_mwh"),
     )
-    unserved = amounts.join(served, [*pool, "measured_on"], "left_anti").withColumnRenamed("mwh", "allocated_mwh")
+    unserved = unpack_months(pools).where(pool_mw.isNull()).selectExpr(*pool, "measured_on", "value AS allocated_mwh")
     return shares.unionByName(unserved, allowMissingColumns=True)
 
 
