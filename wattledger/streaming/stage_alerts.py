@@ -7,10 +7,11 @@ from wattledger.operators.ranking import top_rows
 from wattledger.plans.inventory.reports import GENERATOR, dated_reports
 from wattledger.sinks.stored_tables import AppendTable, KeyedTable
 from wattledger.streaming.runner import replay
-from wattledger.workspace import new_folder
+from wattledger.workspace import materialize, new_folder
 
 # A stored stage has neither column, so it sorts before every arriving row.
 _ARRIVAL_ORDER = ["loaded_at", "record_id"]
+_STAGE_CHANGED = "old_stage != new_stage"
 
 _ALERTS_SCHEMA = """
     record_id bigint, plant_id bigint, generator_id string, report_date date, old_stage string, new_stage string,
@@ -33,12 +34,15 @@ class StageAlerts:
     def apply(self, snapshots: DataFrame, delivery: int) -> None:
         """Store a delivery's alerts, and only then move the known stages on."""
         self.alerts.require_in_order(delivery)
+        if self.stages.has_reached(delivery):
+            return
         reports = dated_reports(snapshots).where("generator_id IS NOT NULL")
-        stored = self.stages.read_once(self.stages.scope_of(reports.select(*GENERATOR)))
-        arrivals = reports.unionByName(stored, allowMissingColumns=True)
-        self.alerts.append(find_alerts(arrivals), delivery)
-        last_news = top_rows(arrivals, GENERATOR, [F.desc("report_date"), *_ARRIVAL_ORDER], 1)
-        self.stages.merge(last_news, delivery, replacing=stored)
+        # The keys alone give the scope: a stored stage without a usable new report stays as it is.
+        stored = self.stages.read_once(self.stages.scope_of(snapshots.select(*GENERATOR)))
+        news = find_alerts(reports.unionByName(stored, allowMissingColumns=True), with_latest=True)
+        news = materialize(news.select(*self.alerts.schema.names, "is_latest"), "news")
+        self.alerts.append(news.where(_STAGE_CHANGED), delivery)
+        self.stages.merge(news.where("is_latest").withColumnRenamed("new_stage", "stage"), delivery, replacing=stored)
 
     def last_delivery(self) -> int:
         """The highest delivery number in use."""
@@ -49,16 +53,23 @@ class StageAlerts:
         return self.alerts.read()
 
 
-def find_alerts(arrivals: DataFrame) -> DataFrame:
-    """The news among dated reports whose ``new_stage`` differs from the ``old_stage`` of the news before."""
+def find_alerts(arrivals: DataFrame, with_latest: bool = False) -> DataFrame:
+    """The news among dated reports whose ``new_stage`` differs from the ``old_stage`` of the news before.
+
+    ``with_latest``, the same pass also keeps each generator's last news, which is marked ``is_latest``.
+    """
     # Only the first arrival for a month can be news, which leaves a generator one row per month.
     firsts = top_rows(arrivals, [*GENERATOR, "report_date"], _ARRIVAL_ORDER, 1)
     timeline = Window.partitionBy(*GENERATOR).orderBy(*_ARRIVAL_ORDER)
-    return (
+    news = (
         firsts.withColumn("reached", F.max("report_date").over(timeline))
         .where("report_date = reached")
         .withColumns({"old_stage": F.lag("stage").over(timeline), "new_stage": F.col("stage")})
-        .where("old_stage != new_stage")
+    )
+    if not with_latest:
+        return news.where(_STAGE_CHANGED)
+    return news.withColumn("is_latest", F.lead("report_date").over(timeline).isNull()).where(
+        f"{_STAGE_CHANGED} OR is_latest"
     )
 
 
